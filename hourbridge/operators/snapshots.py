@@ -25,18 +25,19 @@ def compare_snapshot(stored: DataFrame, snapshot: DataFrame, key: str, defaults:
     """
     differs = _differences(snapshot, key)
     change = f"""
-        CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'absent'
-             WHEN {" OR ".join(differs.values()) or "false"} THEN 'update' ELSE 'unchanged' END"""
+        CASE WHEN old_{key} IS NULL THEN 'insert' WHEN new_{key} IS NULL THEN 'absent'
+             WHEN {" OR ".join(differs.values()) or "false"} THEN 'update' ELSE 'unchanged' END AS change"""
 
     def merged(name: str) -> Column:
         if name == key:
-            return F.col(key)
+            return F.coalesce(f"old_{key}", f"new_{key}")
         if name in differs:
-            return F.expr(f"IF(old IS NULL OR (new IS NOT NULL AND {differs[name]}), new.{name}, old.{name})")
-        return F.when(F.isnull("old"), defaults[name]).otherwise(F.col(f"old.{name}"))
+            takes_new = f"old_{key} IS NULL OR (new_{key} IS NOT NULL AND {differs[name]})"
+            return F.expr(f"IF({takes_new}, new_{name}, old_{name})")
+        return F.when(F.isnull(f"old_{key}"), defaults[name]).otherwise(F.col(f"old_{name}"))
 
     columns = (merged(name).alias(name) for name in stored.columns)
-    return _pair(stored, snapshot, key, "full").select(*columns, F.expr(change).alias("change"))
+    return _pair(stored, snapshot, key, "full").select(*columns, F.expr(change))
 
 
 def changed_cells(stored: DataFrame, snapshot: DataFrame, key: str) -> DataFrame:
@@ -44,28 +45,29 @@ def changed_cells(stored: DataFrame, snapshot: DataFrame, key: str) -> DataFrame
     types = dict(snapshot.dtypes)
 
     def text(side: str, name: str) -> Column:
-        value = F.col(f"{side}.{name}")
+        value = F.col(f"{side}_{name}")
         return (utc_text(value) if types[name] == "timestamp" else value.cast("string")).alias(f"{side}_value")
 
-    differs = _differences(snapshot, key)
     cells = [
         F.when(F.expr(condition), F.struct(F.lit(name).alias("column_name"), text("old", name), text("new", name)))
-        for name, condition in differs.items()
+        for name, condition in _differences(snapshot, key).items()
     ]
-    updated = _pair(stored.select(*snapshot.columns), snapshot, key, "inner").where(" OR ".join(differs.values()))
-    return updated.select(key, F.inline(F.array(*cells))).where("column_name IS NOT NULL")
+    pairs = _pair(stored, snapshot, key, "inner")
+    return pairs.select(F.col(f"old_{key}").alias(key), F.inline(F.array(*cells))).where("column_name IS NOT NULL")
 
 
 def _pair(stored: DataFrame, snapshot: DataFrame, key: str, how: str) -> DataFrame:
-    return stored.selectExpr(key, "struct(*) AS old").join(snapshot.selectExpr(key, "struct(*) AS new"), key, how)
+    old = stored.toDF(*(f"old_{name}" for name in stored.columns))
+    new = snapshot.toDF(*(f"new_{name}" for name in snapshot.columns))
+    return old.join(new, F.col(f"old_{key}") == F.col(f"new_{key}"), how)
 
 
 def _differences(snapshot: DataFrame, key: str) -> dict[str, str]:
-    """Per compared column, the condition that ``old`` and ``new`` differ in it."""
+    """Per compared column, the condition that its old and new value differ."""
     return {
-        name: f"ifnull(old.{name}, '') != ifnull(new.{name}, '')"
+        name: f"ifnull(old_{name}, '') != ifnull(new_{name}, '')"
         if data_type == "string"
-        else f"(old.{name} IS DISTINCT FROM new.{name})"
+        else f"(old_{name} IS DISTINCT FROM new_{name})"
         for name, data_type in snapshot.dtypes
         if name != key
     }

@@ -47,7 +47,7 @@ def predict_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_work_profiles(spark: SparkSession, data_dir: str, *, clusters: int = 5, min_entries: int = 20) -> DataFrame:
     """Group accounts into roles by k-means on how their hours divide among the activities."""
     entries = Tables(spark, data_dir).live_entries.where("activity_id != 0 AND hours > 0")
-    pivoted = entries.groupBy("user_id").pivot("activity_id").agg(F.struct(F.count("*").alias("entries"), F.sum("hours").alias("hours")))
+    pivoted = entries.groupBy("user_id").pivot("activity_id").agg(F.struct(F.count("hours").alias("entries"), F.sum("hours").alias("hours")))
     activities = pivoted.columns[1:]
     nobody = entries.where("false").selectExpr("user_id", "0L AS entries", "0 AS cluster", "0D AS distance")
     if not activities:
