@@ -38,8 +38,10 @@ def read_records(pages: DataFrame, *specs: FeedSpec, every_fetch: bool = False)
 
     fetches = parse_fetches(pages, picks)
     records = explode_records(fetches if every_fetch else counted_fetches(fetches))
+    # Filters are not pushed through a generator, so one on the verdict does not repeat every cast.
+    casts = F.inline(F.array(F.struct(*(_typed(field).alias(field.name) for field in fields if field.convert))))
     return (
-        records.withColumns({field.name: _typed(field) for field in fields})
+        records.select("*", casts, *(_typed(field).alias(field.name) for field in fields if not field.convert))
         .withColumn("fault", _first_fault(fields))
         .withColumn("verdict", _verdict(fields))
         .drop("record")

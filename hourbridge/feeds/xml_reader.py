@@ -107,12 +107,13 @@ def parse_page(picks: Sequence[Pick]) -> Column:
     page = StructType.fromDDL(f"problem string, total_count bigint, records array<struct<{record}>>")
     arrow_page = to_arrow_type(page)
 
+    def parse_one(feed: str, body: str | None) -> pa.Array:
+        readers = [pick.read if pick.feed in (None, feed) else None for pick in picks]
+        return pa.array([_read_page(body, readers)], arrow_page)
+
     @F.arrow_udf(page)
     def parse_xml(feeds: pa.Array, bodies: pa.Array) -> pa.Array:
-        pages = [
-            _read_page(body.as_py(), [pick.read if pick.feed in (None, feed) else None for pick in picks])
-            for feed, body in zip(feeds.to_pylist(), bodies)
-        ]
-        return pa.array(pages, arrow_page)
+        # Each page goes back to Arrow at once, so only one is ever held as Python objects.
+        return pa.concat_arrays([parse_one(feed.as_py(), body.as_py()) for feed, body in zip(feeds, bodies)])
 
     return parse_xml("feed", "body")

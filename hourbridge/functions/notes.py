@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hourbridge.functions import ColumnOrName, as_column
-from hourbridge.functions.strict import matches, to_day
+from hourbridge.functions.hours import HOURS
 
 # Fixed wording: "Imported from the tracker." and "Planned hours updated. Was - <old> Now <new>".
 IMPORT_SUFFIX = " Импортировано из трекера. "
@@ -16,8 +16,21 @@ PLAN_WAS = " Обновление планируемых часов. Было -
 PLAN_NOW = " Стало "
 NOTE_END = "\n\r"
 
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_REAL_DAYS = (
+    r"(?:0[1-9]|1\d|2[0-8])\.(?:0[1-9]|1[0-2])\.(?!0000)\d{4}",
+    r"(?:29|30)\.(?:0[13-9]|1[0-2])\.(?!0000)\d{4}",
+    r"31\.(?:0[13578]|1[02])\.(?!0000)\d{4}",
+    rf"29\.02\.(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)",
+)
+_OPENING = rf"(?:{'|'.join(_REAL_DAYS)})\Q{PLAN_WAS}\E"
 _NUMBER = r"-?\d{1,8}(?:\.\d{1,4})?"
-_NOTE = rf"(\d\d)\.(\d\d)\.(\d{{4}})\Q{PLAN_WAS}\E({_NUMBER}){PLAN_NOW}({_NUMBER}|\*)"
+_CHANGE = rf"{_NUMBER}{PLAN_NOW}(?:{_NUMBER}|\*)"
+_LINE_START, _LINE_END = r"(?<![^\r\n])", r"(?![^\r\n])"
+
+# A whole line that is a note, and a note with its line end when the same change is noted right below.
+NOTE_PATTERN = f"{_LINE_START}{_OPENING}{_CHANGE}{_LINE_END}"
+REPEATED_NOTE_PATTERN = rf"{_LINE_START}{_OPENING}({_CHANGE}){NOTE_END}(?={_OPENING}\1{_LINE_END})"
 
 
 def with_import_suffix(comment: ColumnOrName) -> Column:
@@ -36,18 +49,17 @@ def plan_note(run_date: date, old_text: Column, new_text: Column) -> Column:
     return F.concat(opening, old_text, F.lit(PLAN_NOW), new_text, F.lit(NOTE_END))
 
 
-def log_lines(log: ColumnOrName) -> Column:
-    """A log cut into lines that keep their line breaks, so that joining them restores it."""
-    return F.regexp_extract_all(log, F.lit(r"[^\r\n]+[\r\n]*|[\r\n]+"), 0)
+def plan_changes(log: ColumnOrName) -> Column:
+    """A log's notes, oldest first, as structs of changed_on, note_no, old_hours and new_hours."""
 
+    def change(note: Column, index: Column) -> Column:
+        day, month, year = (F.substring(note, start, length).cast("int") for start, length in ((1, 2), (4, 2), (7, 4)))
+        old_text = F.substring_index(F.substring_index(note, " ", -3), " ", 1)
+        return F.struct(
+            F.make_date(year, month, day).alias("changed_on"),
+            (index + 1).alias("note_no"),
+            old_text.try_cast(HOURS).alias("old_hours"),
+            F.substring_index(note, " ", -1).try_cast(HOURS).alias("new_hours"),
+        )
 
-def parse_plan_note(line: Column) -> Column:
-    """One of `log_lines` as a struct of changed_on, old_text and new_text; null if it is no note."""
-    pattern = rf"{_NOTE}[\r\n]*"
-    changed_on = to_day(F.regexp_replace(line, pattern, "$3-$2-$1"))
-    note = F.struct(
-        changed_on.alias("changed_on"),
-        F.regexp_extract(line, pattern, 4).alias("old_text"),
-        F.regexp_extract(line, pattern, 5).alias("new_text"),
-    )
-    return F.when(matches(line, pattern) & changed_on.isNotNull(), note)
+    return F.transform(F.reverse(F.regexp_extract_all(log, F.lit(NOTE_PATTERN), 0)), change)

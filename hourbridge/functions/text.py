@@ -25,9 +25,9 @@ def normal_comment(comment: ColumnOrName) -> Column:
 
 
 def distinct_words(text: ColumnOrName) -> Column:
-    """The sorted set of lower-cased runs of letters and digits, in any script."""
+    """The set of lower-cased runs of letters and digits, in any script."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{Nd}]+"), 0)))
+    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{Nd}]+"), 0))
 
 
 def fingerprint(*values: ColumnOrName) -> Column:

@@ -22,12 +22,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return source_bytes(rows) <= threshold
 
 
-def frequent_values(rows: DataFrame, value: Column, share: float) -> list:
-    """At most ``1 / share`` values, among them all that more than that share of the rows hold.
+def frequent_values(rows: DataFrame, value: Column, one_in: int) -> DataFrame:
+    """``value`` and estimated ``count`` of every value that at least one row in ``one_in`` holds.
 
-    One pass with a fixed-size summary per task; the rows are not shuffled.
+    One pass with a fixed-size sketch per task; the rows are not shuffled. An estimate is never
+    too low, and too high by less than an eighth of the threshold.
     """
-    return rows.select(value.alias("value")).freqItems(["value"], share).first()[0]
+    summary = rows.select(value.alias("value")).selectExpr(
+        "count(*) AS size", f"approx_top_k(value, {2 * one_in}, {32 * one_in}) AS top"
+    )
+    return summary.selectExpr("size", "inline(top) AS (value, count)").where(f"count * {one_in} >= size").drop("size")
 
 
 def skew_join(
@@ -56,11 +60,11 @@ def skew_join(
 
     slices = min(MAX_SLICES, 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     key_hash = "xxhash64({})".format(", ".join(f"CAST({key} AS {dict(left.dtypes)[key]})" for key in keys))
-    hot_hashes = frequent_values(left if keys_from is None else keys_from, F.expr(key_hash), 1 / slices)
-    if not hot_hashes:
+    hot_keys = frequent_values(left if keys_from is None else keys_from, F.expr(key_hash), slices).collect()
+    if not hot_keys:
         return left.join(right, keys, how)
 
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot_hashes))})")
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(str(key.value) for key in hot_keys)})")
     slice_count = F.when(is_hot, slices).otherwise(1).cast("bigint")
     dealt = left.withColumn("_slice", F.pmod(F.xxhash64(*_names(spread_by)), slice_count))
     copied = right.withColumn("_slice", F.explode(F.sequence(F.lit(0), slice_count - 1)))

@@ -1,55 +1,89 @@
 """An exact self-join of sets by Jaccard similarity, without comparing all pairs.
 
-Order every set's items from rarest to commonest. If two sets must share ``k`` items, then each
-has a shared item among all but its last ``k - 1``, and it is the same one. Only sets that meet on
-such a rare item are compared, and they are compared whole. See Xiao, Wang, Lin and Yu, "Efficient
-similarity joins for near duplicate detection" (WWW 2008).
+Order every set's items from rarest to commonest. If two sets must share ``k`` items, the first
+shared one lies before the last ``k - 1`` items of both. Only sets that meet on such a rare item
+are compared, and they are compared whole. See Xiao, Wang, Lin and Yu, "Efficient similarity
+joins for near duplicate detection" (WWW 2008).
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from math import log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbridge.operators.joins import skew_join
 from hourbridge.sources.storage import stage
 
+RARITY_BUCKETS = 16_384
 
-def similar_sets(rows: DataFrame, key: str, items: str, threshold: Fraction, *, same: str, near: str, within: int) -> DataFrame:
-    """Each pair of rows, once, whose ``items`` are at least ``threshold`` similar; a row pairs with itself.
 
-    Rows must agree in column ``same`` and be at most ``within`` apart in the integer column
-    ``near``. Returns their keys as ``a`` and ``b``, with ``similarity`` and ``apart``.
+def similar_sets(rows: DataFrame, threshold: Fraction, *, within: int, min_size: int = 1) -> DataFrame:
+    """The pairs of rows with one ``owner``, at most ``within`` apart in ``at``, whose ``items`` are similar.
+
+    ``rows`` has a unique id, owner, the integer at, and items without repeats. Returns first_id,
+    the higher second_id, similarity and apart. Rows that differ only in id are searched as one
+    set and told apart again just to list the result.
+    """
+    ordered = stage(rows.withColumn("items", _rarest_first(rows))).where(F.size("items") >= min_size)
+    alike = stage(_alike(stage(ordered.groupBy("owner", "at", "items").count()), threshold, within))
+
+    def members(side: str) -> DataFrame:
+        return ordered.selectExpr("owner", f"at AS at_{side}", f"items AS items_{side}", f"id AS id_{side}")
+
+    # The result can be far longer than its input, so it is spread by row before it grows.
+    halves = stage(skew_join(members("a"), alike, ["owner", "at_a", "items_a"], spread_by="id_a").drop("items_a"))
+    spread = halves.repartition(rows.sparkSession.sparkContext.defaultParallelism, "id_a")
+    pairs = skew_join(spread, members("b"), ["owner", "at_b", "items_b"], spread_by="id_a", keys_from=halves)
+    return pairs.where("NOT same_set OR id_a < id_b").selectExpr(
+        "least(id_a, id_b) AS first_id", "greatest(id_a, id_b) AS second_id", "similarity", "abs(at_a - at_b) AS apart"
+    )
+
+
+def _rarest_first(rows: DataFrame) -> Column:
+    """``items`` in one global order that puts rare ones first.
+
+    Any order gives the same result, so rough counts will do: one byte for each of a fixed number
+    of hash buckets. As a constant they let every row be sorted where it is, without a join.
     """
-    sets = stage(_rarest_first(rows, key, items))
+
+    def bucket(item: Column) -> Column:
+        return F.pmod(F.hash(item), RARITY_BUCKETS)
+
+    counts = dict(rows.select(F.explode("items").alias("item")).groupBy(bucket(F.col("item"))).count().collect())
+    commonness = F.lit(bytes(int(4 * log2(counts.get(index, 1))) for index in range(RARITY_BUCKETS)))
+    ranked = F.transform("items", lambda item: F.struct(F.substring(commonness, bucket(item) + 1, 1), item.alias("item")))
+    return F.sort_array(ranked)["item"]
+
+
+def _alike(sets: DataFrame, threshold: Fraction, within: int) -> DataFrame:
+    """Each similar pair of distinct sets once, and each repeated set with itself."""
     width = 2 * within + 1
+    # A bit in which two masks differ is an item in which the sets differ, which rules most pairs out cheaply.
+    mask = "aggregate(items, 0L, (bits, item) -> bits | shiftleft(1L, hash(item) & 63))"
 
-    def rare_items(side: str, shared: Fraction, windows: str) -> DataFrame:
-        must_share = f"(size({items}) * {shared.numerator} + {shared.denominator - 1}) DIV {shared.denominator}"
-        described = f"named_struct('size', size({items}), 'key', {key}, 'at', {near}, 'items', {items}) AS {side}"
-        return sets.selectExpr(
-            same, near, described, f"explode(slice({items}, 1, int(size({items}) - {must_share} + 1))) AS item"
-        ).selectExpr(same, side, "item", f"explode({windows}) AS window")
+    def by_rare_item(side: str, must_share: Fraction, reach: int) -> DataFrame:
+        rare = f"size(items) * {must_share.denominator - must_share.numerator} DIV {must_share.denominator} + 1"
+        windows = f"sequence(floor((at - {reach}) / {width}), floor((at + {reach}) / {width}))"
+        return (
+            sets.selectExpr("*", "size(items) AS size", f"{mask} AS mask")
+            .withColumn("item", F.expr(f"explode(slice(items, 1, int({rare})))"))
+            .withColumn("window", F.expr(f"explode({windows})"))
+            .withColumnsRenamed({name: f"{name}_{side}" for name in ("at", "items", "size", "mask", "count")})
+        )
 
     # The smaller set of a pair must have more of its items shared, so it needs fewer rare ones.
-    larger = rare_items("a", threshold, f"array(floor({near} / {width}))")
-    reach = f"sequence(floor(({near} - {within}) / {width}), floor(({near} + {within}) / {width}))"
-    smaller = rare_items("b", 2 * threshold / (1 + threshold), reach)
+    larger, smaller = by_rare_item("a", threshold, 0), by_rare_item("b", 2 * threshold / (1 + threshold), within)
+    slack = (1 - threshold) / (1 + threshold)
+    at_most = f"* {slack.denominator} <= (size_a + size_b) * {slack.numerator}"
     return (
-        skew_join(larger, smaller, [same, "window", "item"], spread_by="a.key")
-        .where(f"abs(a.at - b.at) <= {within} AND (b.size < a.size OR b.size = a.size AND b.key <= a.key)")
-        .where(f"b.size * {threshold.denominator} >= a.size * {threshold.numerator}")
-        .selectExpr("a", "b", "size(array_intersect(a.items, b.items)) AS shared")
-        .where(f"shared * {threshold.denominator + threshold.numerator} >= (a.size + b.size) * {threshold.numerator}")
-        .selectExpr("a.key AS a", "b.key AS b", "shared / (a.size + b.size - shared) AS similarity", "abs(a.at - b.at) AS apart")
-        .distinct()
+        skew_join(larger, smaller, ["owner", "window", "item"], spread_by=["at_a", "items_a"])
+        .where(f"abs(at_a - at_b) <= {within} AND bit_count(mask_a ^ mask_b) {at_most}")
+        .where("size_b < size_a OR size_b = size_a AND (at_b < at_a OR at_b = at_a AND items_b <= items_a)")
+        .selectExpr("*", "at_a = at_b AND items_a = items_b AS same_set", "array_intersect(items_a, items_b) AS shared")
+        .where(f"(count_a > 1 OR NOT same_set) AND shared[0] = item AND (size_a + size_b - 2 * size(shared)) {at_most}")
+        .withColumn("similarity", F.expr("size(shared) / (size_a + size_b - size(shared))"))
+        .select("owner", "at_a", "items_a", "at_b", "items_b", "same_set", "similarity")
     )
-
-
-def _rarest_first(rows: DataFrame, key: str, items: str) -> DataFrame:
-    occurrences = rows.select(key, F.explode(items).alias("item"))
-    counted = skew_join(occurrences, occurrences.groupBy("item").count(), "item", spread_by=key)
-    ordered = counted.groupBy(key).agg(F.expr(f"sort_array(collect_list(struct(count, item))).item AS {items}"))
-    return rows.drop(items).join(ordered, key)

@@ -59,25 +59,23 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_heavy_keys(spark: SparkSession, data_dir: str, *, min_percent: int = 1) -> DataFrame:
+def approx_heavy_keys(spark: SparkSession, data_dir: str, *, one_in: int = 100) -> DataFrame:
     """Find the issues, accounts and work orders that each attract at least a set share of all live entries.
 
-    Accounts are shortlisted by a fixed-size summary, so only the shortlist is ever grouped.
-    Work orders need a count per issue in any case, which settles the issues too. The counts
-    that come out are exact.
+    Accounts are counted by a fixed-size sketch, without a shuffle. Work orders need a count per
+    issue in any case, so for them and for issues the answer is exact.
     """
     tables = Tables(spark, data_dir)
     entries = tables.live_entries
-    size, shortlist = side_by_side(spark, entries.count, lambda: frequent_values(entries, F.col("user_id"), min_percent / 200))
     per_issue = entries.groupBy("issue_id").count()
     per_order = per_issue.join(tables.issue_orders, "issue_id").groupBy("work_order_id").sum("count")
-    per_user = entries.where(F.col("user_id").isin(shortlist)).groupBy("user_id").count()
 
-    def heavy(dimension: str, counts: DataFrame) -> DataFrame:
-        named = counts.toDF("key_id", "estimated_entries").select(F.lit(dimension).alias("dimension"), "*")
-        return named.where(F.col("estimated_entries") * 100 >= size * min_percent)
+    def dimension(name: str, counts: DataFrame) -> DataFrame:
+        return counts.toDF("key_id", "estimated_entries").select(F.lit(name).alias("dimension"), "*")
 
-    return heavy("issue", per_issue).union(heavy("user", per_user)).union(heavy("work_order", per_order))
+    counted = dimension("issue", per_issue).union(dimension("work_order", per_order))
+    heavy = counted.where(F.col("estimated_entries") * one_in >= entries.select(F.count("*")).scalar())
+    return heavy.union(dimension("user", frequent_values(entries, F.col("user_id"), one_in)))
 
 
 def approx_missing_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -39,21 +39,13 @@ def due_entries(tables: Tables) -> DataFrame:
     return skew_join(unbooked, tables.issue_orders, "issue_id", spread_by="id", keys_from=waiting)
 
 
-def highest_ledger_id(*holders: DataFrame) -> int:
-    """The greatest ledger_id in any of the tables. Entries remember the ids of retracted rows."""
-    ids = holders[0].select("ledger_id")
-    for holder in holders[1:]:
-        ids = ids.union(holder.select("ledger_id"))
-    return ids.agg(F.max("ledger_id")).first()[0] or 0
+def highest_ledger_id(ledger: DataFrame, entries: DataFrame) -> int:
+    """The highest key ever given. Entries remember the keys of retracted rows, which are not used again."""
+    return ledger.select("ledger_id").union(entries.select("ledger_id")).agg(F.max("ledger_id")).first()[0] or 0
 
 
-def new_postings(tables: Tables, last_id: int | None = None) -> DataFrame:
-    """One ledger row per due entry, numbered in entry order from just above ``last_id``.
-
-    By default that is the highest key ever given, so a retracted row's key is not used again.
-    """
-    if last_id is None:
-        last_id = highest_ledger_id(tables.work_ledger, tables.time_entries)
+def new_postings(tables: Tables, last_id: int) -> DataFrame:
+    """One ledger row per due entry, numbered in entry order from just above ``last_id``."""
     names = ledger_names(tables.tracker_users, tables.employees)
     waiting = tables.live_entries.where("NOT posted")
     bookings = skew_join(due_entries(tables), names, "user_id", "left", spread_by="id", keys_from=waiting).select(

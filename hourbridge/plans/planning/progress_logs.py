@@ -1,35 +1,20 @@
 """Reading plan changes back out of free-text progress logs.
 
-A log is one value of one row, so it is taken apart with array functions and needs no shuffle.
+A log is one value of one row, so it is taken apart where it is read and needs no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourbridge.functions.hours import HOURS
-from hourbridge.functions.notes import NOTE_END, log_lines, parse_plan_note
-from hourbridge.functions.strict import matches
+from hourbridge.functions.hours import HOURS, or_zero
+from hourbridge.functions.notes import REPEATED_NOTE_PATTERN, plan_changes
 from hourbridge.operators.joins import skew_join
 from hourbridge.sources.storage import output_folder
 from hourbridge.sources.tables import Tables
 
 
-def plan_changes(log: str) -> Column:
-    """A log's notes, oldest first, as structs of changed_on, note_no, old_hours and new_hours."""
-
-    def change(note: Column, index: Column) -> Column:
-        return F.struct(
-            note["changed_on"].alias("changed_on"),
-            (index + 1).alias("note_no"),
-            note["old_text"].try_cast(HOURS).alias("old_hours"),
-            note["new_text"].try_cast(HOURS).alias("new_hours"),
-        )
-
-    return F.transform(F.reverse(F.array_compact(F.transform(log_lines(log), parse_plan_note))), change)
-
-
 def plan_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the table of plan changes from the notes in progress logs.
 
@@ -46,23 +31,12 @@ def plan_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_progress_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Shrink logs in which one change was noted run after run; of each series the oldest note stays."""
-
-    def is_needed(line: Column, index: Column) -> Column:
-        note, below = F.get("notes", index), F.get("notes", index + 1)
-        same_change = (note["old_text"] == below["old_text"]) & (note["new_text"] == below["new_text"])
-        return ~(same_change & matches(line, rf"[^\r\n]+{NOTE_END}")).eqNullSafe(True)
-
-    compacted = (
-        Tables(spark, data_dir)
-        .work_orders.withColumn("lines", log_lines("progress_log"))
-        .withColumn("notes", F.transform("lines", parse_plan_note))
-        .withColumn("kept", F.filter("lines", is_needed))
-        .selectExpr(
-            "work_order_id",
-            "planned_hours",
-            "array_join(kept, '') AS progress_log",
-            "ifnull(array_size(lines) - array_size(kept), 0) AS notes_removed",
-        )
+    repeated = F.lit(REPEATED_NOTE_PATTERN)
+    compacted = Tables(spark, data_dir).work_orders.withColumns(
+        {
+            "progress_log": F.regexp_replace("progress_log", repeated, F.lit("")),
+            "notes_removed": or_zero(F.regexp_count("progress_log", repeated)),
+        }
     )
     output_folder(spark, out_dir).write("work_orders", compacted.drop("notes_removed"))
     return compacted.drop("planned_hours")

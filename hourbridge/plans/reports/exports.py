@@ -36,7 +36,7 @@ def audit_sample(spark: SparkSession, data_dir: str, *, one_in: int = 50) -> Dat
     """Draw a repeatable sample of each month's ledger rows, with weights that add up to the whole ledger.
 
     A row's ticket is the SHA-256 of ``audit:<ledger_id>``, and a month's lowest tickets are drawn,
-    so that auditors can redo the draw. Tickets are counted in 65,536 bands by their leading
+    so that auditors can redo the draw. Tickets are counted in 4,096 bands by their leading
     digits to find the band in which each month's quota runs out. Only the bands up to there are
     shuffled and ranked, each on its own.
     """
@@ -44,7 +44,7 @@ def audit_sample(spark: SparkSession, data_dir: str, *, one_in: int = 50) -> Dat
     tickets = (
         Tables(spark, data_dir)
         .work_ledger.select("ledger_id", month_start("work_date"), "work_order_id", "hours", ticket.alias("ticket"))
-        .withColumn("band", F.substring("ticket", 1, 4))
+        .withColumn("band", F.substring("ticket", 1, 3))
     )
     month = Window.partitionBy("month_start")
     one_row_per_month = (

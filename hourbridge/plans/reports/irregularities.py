@@ -16,6 +16,7 @@ from hourbridge.sources.storage import stage
 from hourbridge.sources.tables import Tables
 
 MIN_WORDS = 3
+MIN_SIMILARITY = Fraction(3, 4)
 MIN_SPREAD = Decimal("0.25")
 
 
@@ -40,28 +41,17 @@ def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_entries(
-    spark: SparkSession, data_dir: str, *, min_similarity: Fraction = Fraction(3, 4), max_days_apart: int = 3
+    spark: SparkSession, data_dir: str, *, min_similarity: Fraction = MIN_SIMILARITY, max_days_apart: int = 3
 ) -> DataFrame:
     """Find pairs of entries by one account, days apart, whose comments have nearly the same words.
 
-    No qualifying pair is missed. Entries with the same account, day and words are searched as
-    one wording and told apart again only to list the pairs.
+    Similarity is the share of the two comments' distinct words that both have. No pair is missed.
     """
-    entries = stage(
-        Tables(spark, data_dir)
-        .live_entries.select("id", "user_id", F.unix_date("spent_on").alias("day"), distinct_words("comments").alias("words"))
-        .withColumn("wording", fingerprint("user_id", "day", "words"))
-    ).where(F.size("words") >= MIN_WORDS)
-    wordings = entries.drop("id").distinct()
-    alike = stage(similar_sets(wordings, "wording", "words", min_similarity, same="user_id", near="day", within=max_days_apart))
-
-    # The listing can be far longer than its input, so it is spread by entry before it grows.
-    halves = skew_join(entries.selectExpr("wording AS a", "id AS one"), alike, "a", spread_by="one")
-    spread = halves.repartition(spark.sparkContext.defaultParallelism, "one")
-    pairs = skew_join(spread, entries.selectExpr("wording AS b", "id AS other"), "b", spread_by="one", keys_from=halves)
-    return pairs.where("a != b OR one < other").selectExpr(
-        "least(one, other) AS first_id", "greatest(one, other) AS second_id", "similarity", "apart AS days_apart"
+    entries = Tables(spark, data_dir).live_entries.select(
+        "id", F.col("user_id").alias("owner"), F.unix_date("spent_on").alias("at"), distinct_words("comments").alias("items")
     )
+    pairs = similar_sets(entries, min_similarity, within=max_days_apart, min_size=MIN_WORDS)
+    return pairs.withColumnRenamed("apart", "days_apart")
 
 
 def unusual_hours(spark: SparkSession, data_dir: str, *, spreads: int = 10) -> DataFrame:

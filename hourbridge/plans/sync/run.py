@@ -22,7 +22,6 @@ from collections.abc import Collection, Sequence
 from datetime import date
 from decimal import Decimal
 from functools import partial
-from threading import Lock
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -31,12 +30,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hourbridge.feeds.completeness import audit_feeds, audit_listings
-from hourbridge.feeds.pages import latest_run, of_feeds, of_run
-from hourbridge.feeds.records import quarantine, read_records
-from hourbridge.feeds.specs import FeedSpec
+from hourbridge.feeds.pages import latest_run
 from hourbridge.functions.hours import HOURS_PER_POINT
-from hourbridge.plans.sync.steps import STEP_NAMES, STEPS, WAVES, Step, StepInput
+from hourbridge.plans.ledger.posting import highest_ledger_id
+from hourbridge.plans.sync.intake import Intake
+from hourbridge.plans.sync.steps import STEP_NAMES, STEPS, WAVES, Step, Workspace
 from hourbridge.session import side_by_side
 from hourbridge.sources.storage import Folder, literal_table
 from hourbridge.sources.tables import Tables
@@ -83,9 +81,6 @@ class SyncRun:
         self._steps = {step.name: step for step in STEPS if step.name in steps}
         self._hours_per_point = hours_per_point
         self._outcomes: dict[str, Outcome] = {}
-        self._rows: dict[str, DataFrame] = {}
-        self._changed: dict[str, DataFrame] = {}
-        self._audit_lock = Lock()
         self.run_date = self._pin_run(run_date)
 
     @property
@@ -106,12 +101,17 @@ class SyncRun:
         if self._folder.has_table("report"):
             return self
 
-        records = self._parse_pages()
-        chores = [] if self._folder.has_table("quarantine") else [partial(quarantine, records, self._folder)]
+        before, feeds = self._before, [step.feed for step in self._steps.values() if step.feed]
+        intake = Intake(before.feed_pages, self.run_date, feeds, self._folder)
+        _, last_id = side_by_side(
+            self._spark,
+            lambda: intake.records,
+            lambda: highest_ledger_id(before.work_ledger, before.time_entries) if "postings" in self._steps else 0,
+        )
+        work = Workspace(before.replace(), intake, self.run_date, self._hours_per_point, last_id)
         for wave in WAVES:
-            side_by_side(self._spark, *(partial(self._run_chain, chain, records, stop_after) for chain in wave), *chores)
-            chores = []
-        self._publish_state()
+            side_by_side(self._spark, intake.check, *(partial(self._run_chain, chain, work, stop_after) for chain in wave))
+        self._publish_state(work.tables)
         self._folder.write("report", literal_table(self._spark, self._report_lines(), REPORT_SCHEMA).coalesce(1))
 
         errors = [f"{name}: {outcome.error}" for name, outcome in self._outcomes.items() if outcome.error]
@@ -119,10 +119,6 @@ class SyncRun:
             raise SyncFailed("; ".join(errors))
         return self
 
-    @property
-    def _tables(self) -> Tables:
-        return self._before.replace(**self._changed)
-
     @property
     def _written_tables(self) -> list[str]:
         return sorted({step.table for step in self._steps.values()})
@@ -140,60 +136,43 @@ class SyncRun:
             raise ValueError(f"{self._folder.path} belongs to another run: {stored}")
         return chosen
 
-    def _parse_pages(self) -> DataFrame:
-        feeds = [step.feed for step in self._steps.values() if step.feed]
-        records = read_records(of_feeds(of_run(self._before.feed_pages, self.run_date), *feeds), *feeds)
-        if self._folder.has_table("records"):
-            return self._folder.read("records", records.schema)
-        return self._folder.write("records", records)
-
-    def _feed_is(self, quality: str, spec: FeedSpec, records: DataFrame) -> bool:
-        """A column of `audit_feeds` for this feed; false if it has no pages. All feeds are audited once."""
-        with self._audit_lock:
-            feeds = self._folder.load_note("feeds")
-            if feeds is None:
-                audited = audit_feeds(audit_listings(records)).drop("run_date").collect()
-                feeds = self._folder.save_note("feeds", {row.feed: row.asDict() for row in audited})
-        return feeds.get(spec.name, {}).get(quality, False)
-
-    def _run_chain(self, chain: Sequence[str], records: DataFrame, stop_after: str | None) -> None:
+    def _run_chain(self, chain: Sequence[str], work: Workspace, stop_after: str | None) -> None:
         journal = self._folder / "steps"
         for step in (self._steps[name] for name in chain if name in self._steps):
-            stored = journal.load_note(step.name) or journal.save_note(step.name, self._attempt(step, records)._asdict())
+            stored = journal.load_note(step.name) or journal.save_note(step.name, self._attempt(step, work)._asdict())
             outcome = self._outcomes[step.name] = Outcome(**stored)
             log.info("%s %s: %s, %d rows changed", self.run_date, step.name, outcome.status, outcome.changed_rows)
             if outcome.rows_table:
-                self._rows[step.name] = journal.read(outcome.rows_table, outcome.rows_schema)
+                work.step_rows[step.name] = journal.read(outcome.rows_table, outcome.rows_schema)
             if outcome.changed_rows:
-                self._changed.update(step.apply(self._tables, self._rows[step.name].where(step.changed)))
+                step.apply(work.tables, work.step_rows[step.name].where(step.changed))
             if step.name == stop_after:
                 raise SyncStopped(f"stopped after {step.name}; run again on {self._folder.path} to resume")
 
-    def _attempt(self, step: Step, records: DataFrame) -> Outcome:
+    def _attempt(self, step: Step, work: Workspace) -> Outcome:
         same_stage = (self._outcomes.get(other.name) for other in self._steps.values() if other.stage == step.stage)
         if any(outcome and outcome.status == "failed" for outcome in same_stage):
             return Outcome("skipped")
-        if step.needs_records and not self._feed_is("has_records", step.needs_records, records):
+        if step.needs_records and not work.intake.has_records(step.needs_records):
             return Outcome("failed")
 
         rows_table, counter = f"{step.name}-{uuid4().hex}", Observation()
         try:
-            rows = step.compute(StepInput(self._tables, records, self._rows, self.run_date, self._hours_per_point))
+            # A few changes out of a large table would otherwise be scattered over as many files.
+            rows = step.compute(work).hint("rebalance")
             (self._folder / "steps").write(rows_table, rows.observe(counter, F.expr(f"count_if({step.changed}) AS rows")))
         except (OSError, Py4JJavaError, PySparkException) as error:
             log.exception("%s %s could not store its rows", self.run_date, step.name)
             return Outcome("failed", error=f"{type(error).__name__}: {error}")
 
         # The accepted records of an incomplete feed still merge, but nothing may build on them.
-        complete = step.feed is None or self._feed_is("feed_complete", step.feed, records)
+        complete = step.feed is None or work.intake.is_complete(step.feed)
         return Outcome("ok" if complete else "failed", counter.get["rows"], rows_table, rows.schema.toDDL())
 
-    def _publish_state(self) -> None:
-        if (self._folder / "state").exists():
-            return
-        tables = self._tables
-        with self._folder.publishing("state") as draft:
-            side_by_side(self._spark, *(partial(draft.write, name, tables[name]) for name in self._written_tables))
+    def _publish_state(self, tables: Tables) -> None:
+        if not (self._folder / "state").exists():
+            with self._folder.publishing("state") as draft:
+                side_by_side(self._spark, *(partial(draft.write, name, tables[name]) for name in self._written_tables))
 
     def _report_lines(self) -> list[tuple]:
         failed = {step.part_of or name for name, step in self._steps.items() if self._outcomes[name].status == "failed"}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from decimal import Decimal
 
@@ -17,18 +17,20 @@ from hourbridge.plans.ledger.posting import new_flags, new_postings, new_retract
 from hourbridge.plans.mirrors.changes import compare_mirror
 from hourbridge.plans.mirrors.tombstones import new_tombstones
 from hourbridge.plans.planning.replanning import replanned
+from hourbridge.plans.sync.intake import Intake
 from hourbridge.sources.tables import KEYS, Tables
 
 
 @dataclass(frozen=True)
-class StepInput:
-    """What a step may look at. ``earlier`` holds the stored rows of finished steps by name."""
+class Workspace:
+    """What the steps of one run share: the tables as changed so far, the feeds and each step's stored rows."""
 
     tables: Tables
-    records: DataFrame
-    earlier: dict[str, DataFrame]
+    intake: Intake
     run_date: date
     hours_per_point: Decimal
+    last_ledger_id: int
+    step_rows: dict[str, DataFrame] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -43,29 +45,30 @@ class Step:
     stage: int
     name: str
     table: str
-    compute: Callable[[StepInput], DataFrame]
+    compute: Callable[[Workspace], DataFrame]
     changed: str = "true"
     feed: FeedSpec | None = None
     needs_records: FeedSpec | None = None
     part_of: str | None = None
 
-    def apply(self, tables: Tables, rows: DataFrame) -> dict[str, DataFrame]:
-        """The new version of each table that the changed rows touch."""
-        return {self.table: upsert_rows(tables[self.table], rows, [KEYS[self.table]])}
+    def apply(self, tables: Tables, rows: DataFrame) -> None:
+        """Let ``tables`` show the changed rows."""
+        tables[self.table] = upsert_rows(tables[self.table], rows, [KEYS[self.table]])
 
 
 class AppendStep(Step):
     """A step whose rows all have fresh keys, so that adding them needs no join."""
 
-    def apply(self, tables: Tables, rows: DataFrame) -> dict[str, DataFrame]:
-        return {self.table: tables[self.table].unionByName(rows)}
+    def apply(self, tables: Tables, rows: DataFrame) -> None:
+        tables[self.table] = tables[self.table].unionByName(rows)
 
 
 class RetractStep(Step):
     """A step whose entries also take their rows out of the ledger."""
 
-    def apply(self, tables: Tables, rows: DataFrame) -> dict[str, DataFrame]:
-        return {**super().apply(tables, rows), "work_ledger": without_retracted(tables.work_ledger, rows)}
+    def apply(self, tables: Tables, rows: DataFrame) -> None:
+        super().apply(tables, rows)
+        tables["work_ledger"] = without_retracted(tables.work_ledger, rows)
 
 
 def _merge(stage: int, name: str, spec: FeedSpec) -> Step:
@@ -74,24 +77,24 @@ def _merge(stage: int, name: str, spec: FeedSpec) -> Step:
     changed = "change IN ('insert', 'update')"
     kept = f"{changed} OR (change = 'absent' AND NOT deleted)" if spec is TIME_ENTRIES else changed
 
-    def compute(given: StepInput) -> DataFrame:
-        return compare_mirror(given.tables, given.records, spec).where(kept)
+    def compute(work: Workspace) -> DataFrame:
+        return compare_mirror(work.tables, work.intake.records, spec).where(kept)
 
     return Step(stage, name, spec.table, compute, changed, feed=spec)
 
 
-def _links(given: StepInput) -> DataFrame:
-    unlinked = given.tables.tracker_users.where("employee_id = 0")
-    return linked_users(unlinked, given.tables.employees).where("newly_linked")
+def _links(work: Workspace) -> DataFrame:
+    unlinked = work.tables.tracker_users.where("employee_id = 0")
+    return linked_users(unlinked, work.tables.employees).where("newly_linked")
 
 
-def _tombstones(given: StepInput) -> DataFrame:
-    not_accepted = given.earlier["entries"].where("change = 'absent'").drop("change")
-    return new_tombstones(not_accepted, listed_ids(given.records.where("verdict != 'accepted'"), TIME_ENTRIES))
+def _tombstones(work: Workspace) -> DataFrame:
+    not_accepted = work.step_rows["entries"].where("change = 'absent'").drop("change")
+    return new_tombstones(not_accepted, listed_ids(work.intake.records.where("verdict != 'accepted'"), TIME_ENTRIES))
 
 
-def _plans(given: StepInput) -> DataFrame:
-    return replanned(given.tables, given.run_date, given.hours_per_point).where("changed")
+def _plans(work: Workspace) -> DataFrame:
+    return replanned(work.tables, work.run_date, work.hours_per_point).where("changed")
 
 
 STEPS = (
@@ -100,9 +103,9 @@ STEPS = (
     _merge(2, "issues", ISSUES),
     _merge(3, "entries", TIME_ENTRIES),
     Step(3, "tombstones", "time_entries", _tombstones, needs_records=TIME_ENTRIES),
-    AppendStep(3, "postings", "work_ledger", lambda given: new_postings(given.tables)),
-    Step(3, "flags", "time_entries", lambda given: new_flags(given.tables), part_of="postings"),
-    RetractStep(4, "retractions", "time_entries", lambda given: new_retractions(given.tables)),
+    AppendStep(3, "postings", "work_ledger", lambda work: new_postings(work.tables, work.last_ledger_id)),
+    Step(3, "flags", "time_entries", lambda work: new_flags(work.tables), part_of="postings"),
+    RetractStep(4, "retractions", "time_entries", lambda work: new_retractions(work.tables)),
     Step(5, "plans", "work_orders", _plans),
 )
 STEP_NAMES = tuple(step.name for step in STEPS)

@@ -48,6 +48,9 @@ class Tables:
             self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
         return self._frames[name]
 
+    def __setitem__(self, name: str, rows: DataFrame) -> None:
+        self._frames[name] = rows
+
     def replace(self, **frames: DataFrame) -> Tables:
         """A copy in which the named tables are the given DataFrames."""
         return Tables(self.spark, self.folder, **{**self._frames, **frames})
