@@ -46,33 +46,42 @@ def predict_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_work_profiles(spark: SparkSession, data_dir: str, *, clusters: int = 5, min_entries: int = 20) -> DataFrame:
     """Group accounts into roles by k-means on how their hours divide among the activities."""
-    entries = Tables(spark, data_dir).live_entries.where("activity_id != 0 AND hours > 0")
-    pivoted = entries.groupBy("user_id").pivot("activity_id").agg(F.struct(F.count("hours").alias("entries"), F.sum("hours").alias("hours")))
-    activities = pivoted.columns[1:]
-    nobody = entries.where("false").selectExpr("user_id", "0L AS entries", "0 AS cluster", "0D AS distance")
-    if not activities:
-        return nobody
-    profiles, counts = stage_measured(
-        pivoted.select("user_id", F.array(*activities).alias("work"))
-        .selectExpr(
-            "user_id",
-            "aggregate(work.entries, 0L, (sum, n) -> sum + ifnull(n, 0)) AS entries",
-            "transform(work.hours, hours -> double(ifnull(hours, 0))) AS hours",
-        )
-        .where(F.col("entries") >= min_entries)
-        .selectExpr("user_id", "entries", "transform(hours, h -> h / aggregate(hours, 0D, (sum, x) -> sum + x)) AS shares"),
+    profiles, found = stage_measured(
+        _work_profiles(Tables(spark, data_dir).live_entries).where(F.col("entries") >= min_entries),
         users=F.count("*"),
+        activities=F.max(F.size("shares")),
+        differ=F.expr("min(shares) < max(shares)"),
     )
-    if not counts["users"]:
-        return nobody
+    if not found["differ"]:
+        return profiles.selectExpr("user_id", "entries", "0 AS cluster", "0D AS distance")
 
     # The seeding samples by partition and position, so both are made to depend on the data alone.
-    arranged = profiles.repartition(counts["users"] // PROFILES_PER_TASK + 1, "user_id").sortWithinPartitions("user_id")
-    points = arranged.withColumn("features", array_to_vector("shares"))
-    model = KMeans(k=clusters, seed=CLUSTER_SEED, maxIter=100, tol=1e-6, predictionCol="cluster").fit(points)
-    assigned = model.transform(points)
+    arranged = profiles.repartition(found["users"] // PROFILES_PER_TASK + 1, "user_id").sortWithinPartitions("user_id")
+    model = KMeans(k=clusters, seed=CLUSTER_SEED, maxIter=100, tol=1e-6, predictionCol="cluster").fit(
+        arranged.withColumn("features", array_to_vector("shares"))
+    )
+    assigned = model.transform(profiles.withColumn("features", array_to_vector("shares")))
 
-    centre = F.array(*(F.avg(F.col("shares")[index]) for index in range(len(activities))))
+    centre = F.array(*(F.avg(F.col("shares")[index]) for index in range(found["activities"])))
     one_row_per_cluster = assigned.groupBy("cluster").agg(centre.alias("centre"))
-    distance = "sqrt(aggregate(zip_with(shares, centre, (a, b) -> pow(a - b, 2)), 0D, (sum, x) -> sum + x)) AS distance"
-    return assigned.join(F.broadcast(one_row_per_cluster), "cluster").selectExpr("user_id", "entries", "cluster", distance)
+    squares = "zip_with(shares, centre, (share, mean) -> pow(share - mean, 2))"
+    return assigned.join(F.broadcast(one_row_per_cluster), "cluster").selectExpr(
+        "user_id", "entries", "cluster", f"sqrt({_array_sum(squares)}) AS distance"
+    )
+
+
+def _work_profiles(entries: DataFrame) -> DataFrame:
+    """Per user_id: the number of ``entries`` that count, and the ``shares`` of their hours by activity."""
+    counted = entries.where("activity_id != 0 AND hours > 0")
+    work = F.struct(F.count("hours"), F.sum("hours"))
+    pivoted = counted.groupBy("user_id").pivot("activity_id").agg(work)
+    by_activity = F.array(*pivoted.columns[1:]).cast("array<struct<entries: bigint, hours: double>>")
+    return pivoted.withColumn("work", by_activity).selectExpr(
+        "user_id",
+        f"bigint({_array_sum('work.entries')}) AS entries",
+        f"transform(work.hours, hours -> ifnull(hours, 0) / {_array_sum('work.hours')}) AS shares",
+    )
+
+
+def _array_sum(values: str) -> str:
+    return f"aggregate({values}, 0D, (sum, value) -> sum + ifnull(value, 0))"

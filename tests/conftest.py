@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from hourbridge.session import build_session
-from tests.support import settings
+from tests.builders import write_tables
+from tests.messy import messy_tables
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -31,9 +33,12 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def messy(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
+
+
 @pytest.fixture
 def as_if_large(spark):
-    """Plans as they are on large tables: no broadcasts by size, and no merging of small partitions."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

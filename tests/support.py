@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hourbridge.definitions import definition
+from hourbridge.sources.storage import Folder
 from hourbridge.sources.tables import SCHEMAS
 
+# Plans as they are on large tables: no broadcasts by size, and no merging of small partitions.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @contextmanager
 def settings(spark, values):
@@ -26,6 +32,24 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+def fail_to_write(table: str):
+    """Within the block, writing a table whose name starts like this fails."""
+    write = Folder.write
+
+    def failing(folder, name, *args, **options):
+        if name.startswith(table):
+            raise OSError("made-up disk failure")
+        return write(folder, name, *args, **options)
+
+    return patch.object(Folder, "write", failing)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def sql(folder, statement: str) -> pa.Table:
     """Run DuckDB over the tables that the folder holds."""
     with duckdb.connect() as connection:

@@ -1,15 +1,59 @@
-"""Every job whose result can be stated in SQL gives exactly that result on the sample tables."""
+"""Every job whose result can be stated in SQL gives exactly that result."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from hourbridge.catalog import jobs
 from hourbridge.definitions import defined_results
-from tests.support import assert_as_defined
+from tests.builders import write_tables
+from tests.support import AS_IF_LARGE, assert_as_defined, settings
 
 DEFINED_JOBS = sorted(jobs().keys() & defined_results().keys())
+# These apply the newest landed run, so they refuse to start when nothing has landed.
+NEED_A_RUN = {"sync_all", "sync_all_resume", "sync_users", "sync_issues", "sync_time_entries", "upsert_snapshot"}
+
+
+def checked(spark, folder):
+    """Each job's comparison as a finished future. The jobs are small, so several run at once."""
+
+    def check(name):
+        assert_as_defined(jobs()[name](spark, str(folder)), folder, name)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in DEFINED_JOBS}
+
+
+@pytest.fixture(scope="module")
+def on_samples(spark, samples):
+    return checked(spark, samples / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def on_messy_tables(spark, messy):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        return checked(spark, messy)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, tmp_path_factory):
+    return checked(spark, write_tables(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.mark.parametrize("name", DEFINED_JOBS)
+def test_sample_tables(on_samples, name):
+    on_samples[name].result()
+
+
+@pytest.mark.parametrize("name", DEFINED_JOBS)
+def test_messy_tables_with_large_plans_in_another_time_zone(on_messy_tables, name):
+    on_messy_tables[name].result()
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition(spark, samples, name):
-    folder = samples / "sf0.01"
-    assert_as_defined(jobs()[name](spark, str(folder)), folder, name)
+def test_empty_tables(on_empty_tables, name):
+    if name in NEED_A_RUN:
+        with pytest.raises(ValueError, match="no pages have landed"):
+            on_empty_tables[name].result()
+    else:
+        on_empty_tables[name].result()
