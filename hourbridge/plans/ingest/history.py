@@ -57,7 +57,7 @@ def snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     The counts are ``trusted`` when the feed was complete in both runs.
     """
     pages = Tables(spark, data_dir).feed_pages
-    steps = [(spec.name, run, previous) for spec in FEEDS for previous, run in pairwise(run_dates(pages))]
+    steps = [(spec.name, run, previous) for previous, run in pairwise(run_dates(pages)) for spec in FEEDS]
     one_row_per_feed_and_day = literal_table(spark, steps, "feed string, run_date date, previous_run date")
     records = stage(read_records(of_feeds(pages, *FEEDS), *FEEDS))
 

@@ -20,13 +20,16 @@ from hourbridge.sources.storage import output_folder
 from hourbridge.sources.tables import KEYS, Tables
 
 # Each finding about an entry, with its condition on the columns of `_beside_booking`.
-FINDINGS = {
-    "missing_row": "posted AND NOT retracted AND booked IS NULL",
-    "not_removed": "deleted AND booked IS NOT NULL",
+DIFFERENCES = {
     "hours_differ": "standing AND hours IS DISTINCT FROM booked.hours",
     "date_differs": "standing AND spent_on IS DISTINCT FROM booked.work_date",
     "work_order_differs": "standing AND wanted_order IS DISTINCT FROM booked.work_order_id",
 }
+FINDINGS = {
+    "missing_row": "posted AND NOT retracted AND booked IS NULL",
+    "not_removed": "deleted AND booked IS NOT NULL",
+    **DIFFERENCES,
+}
 
 # Foreign keys as (table, column, target table, rows to check).
 FOREIGN_KEYS = (
@@ -44,8 +47,9 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every ledger row that is missing, left over, doubled or different from its entry."""
     tables = Tables(spark, data_dir)
     findings = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in FINDINGS.items())
+    entries = tables.time_entries.where("posted OR (deleted AND ledger_id > 0)")
     about_entries = (
-        _beside_booking(tables, "posted OR (deleted AND ledger_id > 0)")
+        _beside_booking(entries, tables.work_ledger.where("ledger_id > 0"), tables.issue_orders)
         .selectExpr(f"explode(array({findings})) AS finding", "id AS entry_id", "ledger_id")
         .where("finding IS NOT NULL")
     )
@@ -62,9 +66,10 @@ def ledger_corrections(spark: SparkSession, data_dir: str, out_dir: str | None =
                      'work_date', booked.work_date, 'hours', CAST(-ifnull(booked.hours, 0) AS {HOURS})),
         named_struct('kind', 'rebook', 'ledger_id', ledger_id, 'work_order_id', wanted_order,
                      'work_date', spent_on, 'hours', hours)))"""
-    edited = " OR ".join(f"({FINDINGS[name]})" for name in ("hours_differ", "date_differs", "work_order_differs"))
-    entries = _beside_booking(Tables(spark, data_dir), "posted AND NOT deleted AND ledger_id > 0").where(edited)
-    return output_folder(spark, out_dir).write("ledger_corrections", entries.selectExpr("id AS entry_id", corrections))
+    tables = Tables(spark, data_dir)
+    entries = _beside_booking(tables.live_entries.where("posted"), tables.work_ledger, tables.issue_orders)
+    edited = entries.where(" OR ".join(DIFFERENCES.values()))
+    return output_folder(spark, out_dir).write("ledger_corrections", edited.selectExpr("id AS entry_id", corrections))
 
 
 def ledger_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,16 +131,15 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, (orphans(*foreign_key) for foreign_key in FOREIGN_KEYS))
 
 
-def _beside_booking(tables: Tables, condition: str) -> DataFrame:
-    """The entries that meet the condition, each beside the ledger row whose key it holds.
+def _beside_booking(entries: DataFrame, ledger: DataFrame, issue_orders: DataFrame) -> DataFrame:
+    """Each entry beside the ledger row whose key it holds.
 
     ``booked`` is that row or null, ``standing`` tells that the booking is meant to stay, and
     ``wanted_order`` is the issue's work order or, if that is unknown, the booked one.
     """
-    entries = tables.time_entries.where(condition)
-    rows = tables.work_ledger.where("ledger_id > 0").selectExpr("ledger_id", "struct(work_order_id, work_date, hours) AS booked")
+    rows = ledger.selectExpr("ledger_id", "struct(work_order_id, work_date, hours) AS booked")
     paired = skew_join(entries, rows, "ledger_id", "left", spread_by="id")
-    return skew_join(paired, tables.issue_orders, "issue_id", "left", spread_by="id", keys_from=entries).selectExpr(
+    return skew_join(paired, issue_orders, "issue_id", "left", spread_by="id", keys_from=entries).selectExpr(
         "*",
         "posted AND NOT deleted AND booked IS NOT NULL AS standing",
         "ifnull(work_order_id, booked.work_order_id) AS wanted_order",

@@ -50,16 +50,15 @@ def cluster_work_profiles(spark: SparkSession, data_dir: str, *, clusters: int =
         _work_profiles(Tables(spark, data_dir).live_entries).where(F.col("entries") >= min_entries),
         users=F.count("*"),
         activities=F.max(F.size("shares")),
-        differ=F.expr("min(shares) < max(shares)"),
     )
-    if not found["differ"]:
+    if not found["users"]:
         return profiles.selectExpr("user_id", "entries", "0 AS cluster", "0D AS distance")
 
     # The seeding samples by partition and position, so both are made to depend on the data alone.
     arranged = profiles.repartition(found["users"] // PROFILES_PER_TASK + 1, "user_id").sortWithinPartitions("user_id")
-    model = KMeans(k=clusters, seed=CLUSTER_SEED, maxIter=100, tol=1e-6, predictionCol="cluster").fit(
-        arranged.withColumn("features", array_to_vector("shares"))
-    )
+    # The default block solver fails when there are fewer distinct profiles than clusters.
+    k_means = KMeans(k=clusters, seed=CLUSTER_SEED, maxIter=100, tol=1e-6, solver="row", predictionCol="cluster")
+    model = k_means.fit(arranged.withColumn("features", array_to_vector("shares")))
     assigned = model.transform(profiles.withColumn("features", array_to_vector("shares")))
 
     centre = F.array(*(F.avg(F.col("shares")[index]) for index in range(found["activities"])))

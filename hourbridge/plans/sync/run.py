@@ -36,7 +36,7 @@ from hourbridge.plans.ledger.posting import highest_ledger_id
 from hourbridge.plans.sync.intake import Intake
 from hourbridge.plans.sync.steps import STEP_NAMES, STEPS, WAVES, Step, Workspace
 from hourbridge.session import side_by_side
-from hourbridge.sources.storage import Folder, literal_table
+from hourbridge.sources.storage import Folder, literal_table, staging_scope
 from hourbridge.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -126,15 +126,16 @@ class SyncRun:
     def _pin_run(self, run_date: date | None) -> date:
         """Fix the run's settings on its first start, so that pages landing later cannot change them."""
         stored = self._folder.load_note("run")
-        chosen = run_date or (date.fromisoformat(stored["run_date"]) if stored else latest_run(self._before.feed_pages))
-        if chosen is None:
-            raise ValueError("no pages have landed, so there is no run to apply")
-        settings = {"run_date": chosen.isoformat(), "steps": list(self._steps), "hours_per_point": str(self._hours_per_point)}
+        if run_date is None and stored:
+            run_date = date.fromisoformat(stored["run_date"])
+        # With nothing landed every feed is incomplete, and only retractions and plans go ahead.
+        run_date = run_date or latest_run(self._before.feed_pages) or date.today()
+        settings = {"run_date": str(run_date), "steps": list(self._steps), "hours_per_point": str(self._hours_per_point)}
         if stored is None:
             self._folder.save_note("run", settings)
         elif stored != settings:
             raise ValueError(f"{self._folder.path} belongs to another run: {stored}")
-        return chosen
+        return run_date
 
     def _run_chain(self, chain: Sequence[str], work: Workspace, stop_after: str | None) -> None:
         journal = self._folder / "steps"
@@ -158,9 +159,11 @@ class SyncRun:
 
         rows_table, counter = f"{step.name}-{uuid4().hex}", Observation()
         try:
-            # A few changes out of a large table would otherwise be scattered over as many files.
-            rows = step.compute(work).hint("rebalance")
-            (self._folder / "steps").write(rows_table, rows.observe(counter, F.expr(f"count_if({step.changed}) AS rows")))
+            with staging_scope():
+                # A few changes out of a large table would otherwise be scattered over as many files.
+                rows = step.compute(work).hint("rebalance")
+                counted = rows.observe(counter, F.expr(f"count_if({step.changed}) AS rows"))
+                (self._folder / "steps").write(rows_table, counted)
         except (OSError, Py4JJavaError, PySparkException) as error:
             log.exception("%s %s could not store its rows", self.run_date, step.name)
             return Outcome("failed", error=f"{type(error).__name__}: {error}")

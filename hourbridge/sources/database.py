@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 from hourbridge.session import is_local, side_by_side
 from hourbridge.sources.tables import KEYS, SCHEMAS
 
+MIN_ROWS_PER_READ = 5_000
+LOAD_ATTEMPTS = 3
+
 
 class Change(NamedTuple):
     """Rows to insert, the key and new values of rows to update, or the keys of rows to delete."""
@@ -50,12 +53,7 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """The table in its declared schema, read by key ranges; filters and columns are pushed down."""
-        key = f'"{KEYS[table]}"'
-        with closing(self._connect()) as connection:
-            bounds = connection.createStatement().executeQuery(f"SELECT MIN({key}), MAX({key}) FROM {table}")
-            bounds.next()
-            lowest, highest = bounds.getLong(1), bounds.getLong(2)
-        rows = self._spark.read.jdbc(self._url, table, key, lowest, highest, self._connections, properties=self._properties)
+        rows = self._spark.read.jdbc(self._url, table, predicates=self._key_ranges(table), properties=self._properties)
         return rows.to(StructType.fromDDL(SCHEMAS[table]))
 
     def apply(self, *changes: Change) -> None:
@@ -68,9 +66,33 @@ class Database:
         finally:
             self._execute([f"DROP TABLE {name}" for name in staged if self.has_table(name)])
 
+    def _key_ranges(self, table: str) -> list[str]:
+        """Conditions that cut the table into equal parts. Spark's equal key strides would not, as ids have gaps."""
+        key = f'"{KEYS[table]}"'
+        with closing(self._connect()) as connection:
+
+            def ask(query: str) -> int | None:
+                answer = connection.createStatement().executeQuery(query)
+                return answer.getLong(1) if answer.next() else None
+
+            part = max(MIN_ROWS_PER_READ, ask(f"SELECT COUNT(*) FROM {table}") // self._connections + 1)
+            skip_part = f"ORDER BY {key} OFFSET {part} ROWS FETCH NEXT 1 ROWS ONLY"
+            ranges, rest = [], "1 = 1"
+            while (cut := ask(f"SELECT {key} FROM {table} WHERE {rest} {skip_part}")) is not None:
+                ranges.append(f"{rest} AND {key} < {cut}")
+                rest = f"{key} >= {cut}"
+        return [*ranges, rest]
+
     def _load(self, table: str, rows: DataFrame, key: str) -> None:
-        rows.write.option("numPartitions", self._connections).jdbc(self._url, table, properties=self._properties)
-        self._execute([f'CREATE INDEX {table}_key ON {table} ("{key}")'])
+        """Write a new table. A task that is retried after its commit doubles its rows; the load is then redone."""
+        for attempts_left in reversed(range(LOAD_ATTEMPTS)):
+            rows.write.option("numPartitions", self._connections).jdbc(self._url, table, properties=self._properties)
+            try:
+                return self._execute([f'CREATE UNIQUE INDEX {table}_key ON {table} ("{key}")'])
+            except Py4JJavaError:
+                self._execute([f"DROP TABLE {table}"])
+                if not attempts_left:
+                    raise
 
     def _execute(self, statements: Sequence[str]) -> None:
         with closing(self._connect()) as connection:

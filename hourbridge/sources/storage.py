@@ -10,6 +10,7 @@ import json
 import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -18,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_staged_in_scope: ContextVar[list[Folder]] = ContextVar("staged_in_scope")
+
 
 class Folder:
     """A folder of Parquet tables, stored as ``<name>.parquet``, and small JSON notes."""
@@ -110,15 +113,30 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and return them as read back.
 
     This cuts the lineage, survives lost executors and gives later joins a true size to plan
-    with. The table made here is removed when the application ends.
+    with. The table made here lasts until its `staging_scope` ends, or else the application.
     """
     spark = rows.sparkSession
     table = Folder(spark, f"{shared_folder(spark)}/staged-{uuid4().hex}")
     rows.write.option("maxRecordsPerFile", 0).parquet(table.path)
     table._files.deleteOnExit(table._location)
+    _staged_in_scope.get([]).append(table)
     return spark.read.schema(rows.schema).parquet(table.path)
 
 
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove the tables that `stage` makes within the block, so that a long-lived job does not pile them up."""
+    made: list[Folder] = []
+    token = _staged_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for table in made:
+            table._files.cancelDeleteOnExit(table._location)
+            table._files.delete(table._location, True)
+
+
 def stage_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`stage` the rows and evaluate aggregates over them in the same pass."""
     observation = Observation()

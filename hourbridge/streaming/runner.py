@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hourbridge.sources.storage import Folder, output_folder, stage
+from hourbridge.sources.storage import Folder, output_folder, stage, staging_scope
 from hourbridge.sources.tables import SCHEMAS, Tables
 
 BatchHandler = Callable[[DataFrame, int], object]
@@ -61,8 +61,13 @@ class StreamJob:
 
         A batch is passed again, under the same number, if the job stopped during it.
         """
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            with staging_scope():
+                on_batch(batch, batch_id)
+
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
         query = writer.option("checkpointLocation", (self.out / "checkpoint").path).start()
         try:
             yield query

@@ -133,10 +133,14 @@ def test_clusters_are_tight_and_settled(spark, sample):
     assert (found.distance**2).sum() <= ((profiles - profiles.mean(axis=0)) ** 2).sum() / 2
 
 
-def test_equal_profiles_share_a_cluster(spark, tmp_path):
-    data = write_tables(tmp_path, time_entries=[entry(key, user_id=key % 3, hours=1 + key % 3) for key in range(60)])
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_equal_profiles_share_a_cluster_even_with_fewer_kinds_than_clusters(spark, tmp_path, kinds):
+    entries = [entry(key, user_id=key % 6, activity_id=1 + key % kinds, hours=1 + key % 6) for key in range(120)]
 
-    assert set(keyed(cluster_work_profiles(spark, data), "user_id", "cluster", "distance").values()) == {(0, 0)}
+    found = keyed(cluster_work_profiles(spark, write_tables(tmp_path, time_entries=entries)), "user_id", "cluster", "distance")
+
+    assert set(found.values()) == {(cluster, 0) for cluster in range(kinds)}
+    assert all(found[key] == found[key % kinds] for key in range(6))
 
 
 def test_three_in_four_held_out_links_are_recovered(spark, sample):

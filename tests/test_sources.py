@@ -9,12 +9,14 @@ from urllib.parse import unquote
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from hourbridge.plans.ingest.landing import fetch_run
 from hourbridge.plans.ingest.quality import feed_completeness
 from hourbridge.plans.ledger.in_database import sync_database_tables
+from hourbridge.session import side_by_side
 from hourbridge.sources.database import Change, Database, embedded_database
-from hourbridge.sources.storage import Folder, shared_folder, stage
+from hourbridge.sources.storage import Folder, shared_folder, stage, staging_scope
 from hourbridge.sources.tables import Tables
 from hourbridge.sources.tracker import HttpSource
 from tests.builders import RUN, body, booking, entry, issue, read_table, user, user_xml, write_tables
@@ -38,6 +40,15 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stage(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_the_tables_staged_within_it(spark):
+    outside = stage(spark.range(3))
+    with staging_scope():
+        (inside,) = side_by_side(spark, lambda: stage(outside).inputFiles()[0])
+        assert Folder(spark, inside).exists()
+
+    assert not Folder(spark, inside).exists() and outside.count() == 3
+
+
 def test_a_cluster_gets_neither_a_local_folder_nor_an_embedded_database(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
@@ -77,6 +88,23 @@ def test_database_changes_are_all_or_nothing(spark, tmp_path):
         assert_same_rows(database.read("issues"), issues)
 
 
+def test_a_table_with_clustered_ids_is_read_in_equal_parts(spark):
+    issues = spark.range(18_000).selectExpr("IF(id = 0, 900000000000000000, id) AS id", "1L AS work_order_id", "1.0 AS story_points")
+
+    with embedded_database(spark) as url:
+        database = Database(spark, url, connections=3)
+        database.create("issues", issues)
+        parts = database.read("issues").groupBy(F.spark_partition_id()).count().collect()
+    assert sorted(size for _, size in parts) == [5_998, 6_001, 6_001]
+
+
+def test_a_load_with_doubled_keys_leaves_no_table(spark):
+    with embedded_database(spark) as url:
+        with pytest.raises(Py4JJavaError):
+            Database(spark, url).create("issues", spark.range(2).union(spark.range(1)))
+        assert not Database(spark, url).has_table("issues")
+
+
 def test_pages_are_requested_by_the_first_total_and_land_unchanged(spark, tmp_path):
     users = [user_xml(user(key, lastname="Ёж\r\n")) for key in range(250)]
     served = {

@@ -2,6 +2,8 @@
 
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -112,6 +114,27 @@ def test_a_run_is_synced_once_its_last_page_lands(spark, shuffled, tmp_path):
         assert_same_rows(read_table(out / f"runs/{runs[1]}/state", name), model.rows(name))
 
 
+def test_a_continuous_sync_picks_up_a_run_that_lands_while_it_waits(spark, shuffled, tmp_path):
+    data, out = write_tables(tmp_path, **shuffled | {"feed_pages": []}), tmp_path / "out"
+
+    def wait_for(path):
+        deadline = time.monotonic() + 120
+        while not path.exists() and not running.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_sync_all, spark, data, out, pace=Pace(interval="1 second"))
+        wait_for(out / "checkpoint/commits/0")
+        land(data, "feed_pages", [page for page in shuffled["feed_pages"] if page["run_date"] == RUNS[0]])
+        wait_for(report := out / f"runs/{RUNS[0]}/report.parquet")
+        synced_while_running = report.exists() and not running.done()
+        for query in spark.streams.active:
+            query.stop()
+
+    assert keyed(running.result(), "step", "status", "changed_rows") == RowByRowSync(shuffled).run(RUNS[0])
+    assert synced_while_running
+
+
 def test_keyed_table_reads_the_same_across_whole_rewrites(spark, tmp_path):
     schema, dice, expected, history = "key int, value int", random.Random(5), {}, []
     table = KeyedTable.empty(Folder(spark, tmp_path), ["key"], schema)
