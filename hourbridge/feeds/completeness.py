@@ -15,12 +15,28 @@ from hourbridge.feeds.pages import LISTING_KEY, of_feeds
 from hourbridge.feeds.specs import PAGE_SIZE, FeedSpec
 from hourbridge.operators.joins import skew_join
 
+PAGES_PER_CHUNK = 10_000
+
 
 def page_count(total_count: str) -> Column:
     """How many pages a listing of that many records has: at least one, and null if it is unknown."""
     return F.expr(f"IF({total_count} = 0, 1, ({total_count} + {PAGE_SIZE - 1}) DIV {PAGE_SIZE})")
 
 
+def later_pages(listings: DataFrame) -> DataFrame:
+    """One row per ``page_offset`` after the first that a listing's total_count calls for.
+
+    A long listing is cut into chunks that different tasks expand.
+    """
+    chunks = listings.withColumn("last_page", page_count("total_count") - 1).selectExpr(
+        "*", f"explode(sequence(0, last_page, {PAGES_PER_CHUNK})) AS first_page"
+    )
+    pages = chunks.repartition(*LISTING_KEY, "first_page").selectExpr(
+        "*", f"explode(sequence(first_page, least(first_page + {PAGES_PER_CHUNK - 1}, last_page))) AS page"
+    )
+    return pages.where("page > 0").selectExpr(*listings.columns, f"page * {PAGE_SIZE} AS page_offset")
+
+
 def with_expectation(pages: DataFrame) -> DataFrame:
     """Judge pages by their listing's first page.
 

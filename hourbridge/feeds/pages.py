@@ -30,9 +30,9 @@ def of_run(pages: DataFrame, run_date: date | None) -> DataFrame:
     return pages.where(F.col("run_date") == F.lit(run_date))
 
 
-def of_latest_run(pages: DataFrame) -> DataFrame:
-    """The newest run's pages, by a literal date so that the scan skips the other runs."""
-    return of_run(pages, latest_run(pages))
+def of_latest_run(pages: DataFrame, *specs: FeedSpec) -> DataFrame:
+    """These feeds' pages in the newest run of any feed, by a literal date so that the scan skips other runs."""
+    return of_feeds(of_run(pages, latest_run(pages)), *specs)
 
 
 def of_feeds(rows: DataFrame, *specs: FeedSpec) -> DataFrame:

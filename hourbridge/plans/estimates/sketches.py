@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbridge.feeds.completeness import trusted_runs
-from hourbridge.feeds.pages import of_feeds, of_latest_run
+from hourbridge.feeds.pages import of_latest_run
 from hourbridge.feeds.records import listed_ids, read_records
 from hourbridge.feeds.specs import TIME_ENTRIES
 from hourbridge.functions.dates import month_start, seconds_after
@@ -85,7 +85,7 @@ def approx_missing_keys(spark: SparkSession, data_dir: str, out_dir: str | None
     no rows unless that run's feed is complete and has records.
     """
     tables = Tables(spark, data_dir)
-    pages = of_feeds(of_latest_run(tables.feed_pages), TIME_ENTRIES)
+    pages = of_latest_run(tables.feed_pages, TIME_ENTRIES)
     records, counts = stage_measured(read_records(pages), ids=F.count("id"))
     words = filter_size(counts["ids"])
     live_keys = build_filter(listed_ids(records, TIME_ENTRIES), "id", words).withColumn("words", F.lit(words).cast("bigint"))

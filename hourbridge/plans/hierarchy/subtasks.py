@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbridge.feeds.pages import of_feeds, of_latest_run
+from hourbridge.feeds.pages import of_latest_run
 from hourbridge.feeds.records import last_raw_records
 from hourbridge.feeds.specs import ISSUES, WORK_ORDER_FIELD
 from hourbridge.feeds.xml_reader import Pick, child_attribute, custom_field
@@ -21,7 +21,7 @@ from hourbridge.sources.tables import Tables
 def newest_issue_links(pages: DataFrame) -> DataFrame:
     """id, parent and work_order_id of every issue in the newest run; null where blank or unreadable."""
     picks = Pick("parent", child_attribute("parent", "id")), Pick("work_order_id", custom_field(WORK_ORDER_FIELD))
-    issues = last_raw_records(of_feeds(of_latest_run(pages), ISSUES), *picks)
+    issues = last_raw_records(of_latest_run(pages, ISSUES), *picks)
     return stage(issues.select("id", *(to_id(pick.name).alias(pick.name) for pick in picks)))
 
 

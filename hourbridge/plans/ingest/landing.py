@@ -9,15 +9,13 @@ from urllib.parse import urlencode
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbridge.feeds.completeness import page_count
+from hourbridge.feeds.completeness import later_pages
 from hourbridge.feeds.pages import LISTING_KEY, PAGE_KEY, parse_fetches
 from hourbridge.feeds.specs import FEEDS, PAGE_SIZE
 from hourbridge.sources.storage import Folder, literal_table, output_folder, stage
 from hourbridge.sources.tables import SCHEMAS, Tables
 from hourbridge.sources.tracker import HttpSource, PageSource, RecordedSource
 
-PAGES_PER_CHUNK = 10_000
-
 
 def land_pages(source: PageSource, listings: DataFrame, folder: Folder) -> DataFrame:
     """Fetch every page of the listings, append the responses to ``feed_pages`` and return them.
@@ -42,7 +40,7 @@ def land_pages(source: PageSource, listings: DataFrame, folder: Folder) -> DataF
 
     before = land(listings.withColumn("page_offset", F.lit(0).cast("bigint")))
     totals = parse_fetches(landed_after(before)).select(*LISTING_KEY, "total_count")
-    land(_later_pages(stage(totals.join(listings, LISTING_KEY))))
+    land(later_pages(stage(totals.join(listings, LISTING_KEY))))
     return landed_after(before)
 
 
@@ -102,16 +100,5 @@ def _resource() -> Column:
     return F.concat("feed", F.lit(".xml?"), F.concat_ws("&", *feed_filters, "listing_filter", paging))
 
 
-def _later_pages(listings: DataFrame) -> DataFrame:
-    """The offsets after the first. A long listing is cut into chunks that different tasks expand."""
-    chunks = listings.withColumn("last_page", page_count("total_count") - 1).selectExpr(
-        "*", f"explode(sequence(0, last_page, {PAGES_PER_CHUNK})) AS first_page"
-    )
-    pages = chunks.repartition(*LISTING_KEY, "first_page").selectExpr(
-        "*", f"explode(sequence(first_page, least(first_page + {PAGES_PER_CHUNK - 1}, last_page))) AS page"
-    )
-    return pages.where("page > 0").withColumn("page_offset", F.col("page") * PAGE_SIZE)
-
-
 def _receipts(landed: DataFrame) -> DataFrame:
     return landed.selectExpr(*PAGE_KEY, "body IS NOT NULL AS ok", "sha2(body, 256) AS body_sha256")

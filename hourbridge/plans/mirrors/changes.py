@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbridge.feeds.pages import of_feeds, of_latest_run
+from hourbridge.feeds.pages import of_latest_run
 from hourbridge.feeds.records import newest_snapshot, read_records
 from hourbridge.feeds.specs import FEEDS, FeedSpec
 from hourbridge.operators.snapshots import changed_cells, compare_snapshot
@@ -38,6 +38,6 @@ def diff_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def _for_each_feed(
     tables: Tables, compare: Callable[[Tables, DataFrame, FeedSpec], DataFrame], *columns: str
 ) -> DataFrame:
-    records = stage(read_records(of_feeds(of_latest_run(tables.feed_pages), *FEEDS), *FEEDS))
+    records = stage(read_records(of_latest_run(tables.feed_pages, *FEEDS), *FEEDS))
     parts = (compare(tables, records, spec).select(F.lit(spec.name).alias("feed"), "id", *columns) for spec in FEEDS)
     return reduce(DataFrame.union, parts)

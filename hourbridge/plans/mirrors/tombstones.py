@@ -76,7 +76,7 @@ def stale_issue_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     no rows unless that run's issues feed is complete.
     """
     tables = Tables(spark, data_dir)
-    records = stage(read_records(of_feeds(of_latest_run(tables.feed_pages), ISSUES), ISSUES))
+    records = stage(read_records(of_latest_run(tables.feed_pages, ISSUES), ISSUES))
     complete = any(feed.feed_complete for feed in audit_feeds(audit_listings(records)).collect())
     fresh = records.where("verdict != 'skipped'").selectExpr("id", "true AS fresh").distinct()
     hours, stale = story_hours("story_points"), F.isnull("fresh")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourbridge.functions.hours import or_zero, total
@@ -19,7 +19,9 @@ SHRINKAGE = 5
 
 DEFAULT_ORIGIN = date(2023, 11, 6)
 BASELINE_WEEKS = 8
-SMOOTHING_FACTORS = (0.05, 0.1, 0.2, 0.3, 0.5)
+# Each week counts this much of the one after it, and this share of the fitted trend is carried forward.
+WEEKLY_DISCOUNT = 0.94
+TREND_DAMPING = 0.5
 
 
 def fit_hours_per_point(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,39 +71,39 @@ def predict_issue_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("id", "held_out", "actual_hours", predicted.alias("predicted_hours"))
 
 
-def forecast_weekly_hours(spark: SparkSession, data_dir: str, *, origin: date = DEFAULT_ORIGIN, weeks: int = 4) -> DataFrame:
+def forecast_weekly_hours(
+    spark: SparkSession, data_dir: str, *, origin: date = DEFAULT_ORIGIN, weeks: int = 4
+) -> DataFrame:
     """Forecast each activity's hours for the weeks from ``origin``, beside the actual hours and a baseline.
 
-    The model is exponential smoothing with the factor that best predicted the activity's own
-    history one week ahead. Weekly hours are noisy, so its level is averaged with the baseline,
-    the mean of the last eight weeks. A series has one value per week: the calendar bounds it.
+    The model is a damped linear trend, fitted by least squares with recent weeks counting more.
+    Weeks without entries count as 0. The baseline is the mean of the last eight weeks.
     """
     week = F.floor(F.datediff("spent_on", F.lit(origin)) / 7).cast("int").alias("week")
+    logged = Tables(spark, data_dir).live_entries.groupBy("activity_id", week).agg(total("hours").alias("hours"))
+    activity = Window.partitionBy("activity_id")
+    up_to_next = F.sequence("week", F.lead("week", default=weeks).over(activity.orderBy("week")) - 1)
     series = (
-        Tables(spark, data_dir)
-        .live_entries.groupBy("activity_id", week)
-        .agg(total("hours").alias("hours"))
-        .groupBy("activity_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(week, hours))) AS logged"), F.min("week").alias("first_week"))
-        .where("first_week < 0")
-        .withColumn("history", F.expr("transform(sequence(first_week, -1), w -> double(ifnull(logged[w], 0)))"))
+        logged.where(F.col("week") < weeks)
+        .withColumn("covers", up_to_next)
+        .selectExpr("activity_id", "hours", "posexplode(covers) AS (idle, week)")
+        .withColumn("hours", F.expr("IF(idle = 0, hours, 0)"))
     )
-    # While few weeks are known the level is their plain mean, so the first one does not linger.
-    best_fit = f"""array_min(transform(array{SMOOTHING_FACTORS}, factor -> aggregate(
-        history,
-        named_struct('error', 0D, 'level', 0D, 'seen', 0),
-        (fit, hours) -> named_struct(
-            'error', fit.error + pow(hours - fit.level, 2),
-            'level', fit.level + greatest(factor, 1 / (fit.seen + 1)) * (hours - fit.level),
-            'seen', fit.seen + 1))))"""
-    recent = f"aggregate(slice(reverse(history), 1, {BASELINE_WEEKS}), 0D, (sum, hours) -> sum + hours)"
-    fitted = series.selectExpr(
-        "activity_id", "logged", f"{best_fit}.level AS level", f"round({recent}, 4) / {BASELINE_WEEKS} AS baseline_hours"
-    )
-    return fitted.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1)))).select(
+
+    x, y = F.col("week"), F.col("hours")
+    weight = F.when(x < 0, F.pow(F.lit(WEEKLY_DISCOUNT), -x))
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value).over(activity), F.sum(weight).over(activity))
+
+    centred = series.withColumns({"dx": x - mean(x), "level": mean(y), "history": F.count(weight).over(activity)})
+    dx, level = F.col("dx"), F.col("level")
+    slope = F.when(F.col("history") > 1, F.try_divide(mean(dx * (y - level)), mean(dx * dx))).otherwise(0)
+    recent = F.sum(F.when(x.between(-BASELINE_WEEKS, -1), y)).over(activity)
+    return centred.where("history > 0").select(
         "activity_id",
-        F.date_add(F.lit(origin), F.col("week") * 7).alias("week_start"),
-        or_zero(F.expr("logged[week]")).alias("actual_hours"),
-        "baseline_hours",
-        F.expr("greatest(0D, (level + baseline_hours) / 2) AS forecast_hours"),
-    )
+        F.date_add(F.lit(origin), x * 7).alias("week_start"),
+        y.alias("actual_hours"),
+        (recent.cast("double") / BASELINE_WEEKS).alias("baseline_hours"),
+        F.greatest(F.lit(0.0), level + TREND_DAMPING * slope * dx).alias("forecast_hours"),
+    ).where(F.col("week_start") >= origin)

@@ -21,17 +21,22 @@ LEGACY_MAX_PLAN = 32_767
 LEGACY_MAX_NOTED = 999
 
 
+def story_hours_per_order(issues: DataFrame, hours_per_point: Decimal = HOURS_PER_POINT) -> DataFrame:
+    """Per work_order_id, ``estimated_hours``: its issues' story points as exact hours."""
+    hours = story_hours(F.sum("story_points"), hours_per_point)
+    return issues.groupBy("work_order_id").agg(hours.alias("estimated_hours"))
+
+
 def with_estimates(work_orders: DataFrame, issues: DataFrame, hours_per_point: Decimal = HOURS_PER_POINT) -> DataFrame:
     """Add the unrounded ``estimated_hours``, 0 without issues, and ``plan_stale``.
 
     A plan is stale when a positive estimate, rounded, differs from it. It is not reset when the
     points fall to zero.
     """
-    points = issues.groupBy("work_order_id").agg(F.sum("story_points").alias("points"))
-    estimate = story_hours(or_zero("points"), hours_per_point)
+    estimate = or_zero("estimated_hours")
     stale = (estimate > 0) & (whole_hours(estimate) != or_zero("planned_hours"))
-    estimated = work_orders.join(points, "work_order_id", "left")
-    return estimated.withColumns({"estimated_hours": estimate, "plan_stale": stale}).drop("points")
+    estimated = work_orders.join(story_hours_per_order(issues, hours_per_point), "work_order_id", "left")
+    return estimated.withColumns({"estimated_hours": estimate, "plan_stale": stale})
 
 
 def replanned(tables: Tables, run_date: date, hours_per_point: Decimal = HOURS_PER_POINT) -> DataFrame:

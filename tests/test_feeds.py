@@ -4,7 +4,7 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 from hourbridge.plans.ingest.history import entry_version_history
-from hourbridge.plans.ingest.quality import feed_completeness, feed_field_profile, quarantine_feed_rejects
+from hourbridge.plans.ingest.quality import feed_completeness, feed_field_profile, pages_to_refetch, quarantine_feed_rejects
 from hourbridge.plans.ingest.scans import explode_xml_pages, extract_custom_fields, scan_issues, scan_time_entries, scan_users
 from tests.builders import RUN, body, entry, entry_xml, fetch, issue, issue_xml, pages, user, user_xml, write_tables
 from tests.support import keyed, records
@@ -104,7 +104,8 @@ def test_a_listing_is_complete_when_pages_and_ids_add_up(spark, tmp_path):
         pages("users", users(1), listing=4, total=10**17),
         pages("issues", []),
     ]
-    audit = feed_completeness(spark, write_tables(tmp_path, feed_pages=[page for listing in listings for page in listing]))
+    data = write_tables(tmp_path, feed_pages=[page for listing in listings for page in listing])
+    audit = feed_completeness(spark, data)
 
     assert keyed(audit.where("feed = 'users'"), "listing_id", "expected_pages", "missing_pages", "distinct_ids", "complete") == {
         0: (1, 0, 0, True),
@@ -119,6 +120,14 @@ def test_a_listing_is_complete_when_pages_and_ids_add_up(spark, tmp_path):
     assert keyed(audit.select("feed", "feed_complete").distinct(), "feed", "feed_complete") == {"users": False, "issues": True}
 
 
+def test_pages_to_refetch_are_the_expected_ones_without_a_readable_body(spark, tmp_path):
+    long_listing = [fetch("users", body([], 2_500_001)), fetch("users", body([]), 100), fetch("users", "", 200)]
+    others = [fetch("issues", None), fetch("issues", "<cut"), fetch("issues", body([]), 100), fetch("users", "", 50)]
+    lacking = pages_to_refetch(spark, write_tables(tmp_path, feed_pages=long_listing + others + others))
+
+    assert keyed(lacking, "page_offset", "failed_fetches") == {0: 2, 200: 1} | dict.fromkeys(range(300, 2_500_001, 100), 0)
+
+
 def test_field_profile_counts_first_children_and_notices_new_fields(spark, tmp_path):
     earlier = pages("users", ["<u><id>1</id></u>"], run=date(2024, 1, 1))
     later = pages("users", ['<u><id/><id x="1">2</id><Id> </Id><team name=""/></u>', "<u/>"])
