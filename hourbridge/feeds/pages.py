@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from hourbridge.feeds.specs import ID, FeedSpec
 from hourbridge.feeds.xml_reader import Pick, parse_page
+from hourbridge.functions import unpack_once
+from hourbridge.operators.joins import source_bytes
 from hourbridge.operators.keyed import latest_per_key
 
 LISTING_KEY = ["run_date", "feed", "listing_id"]
 PAGE_KEY = [*LISTING_KEY, "page_offset"]
+SMALL_BYTES_PER_CORE = 64 * 2**20
 
 
 def run_dates(pages: DataFrame) -> list[date]:
@@ -42,7 +45,7 @@ def of_feeds(rows: DataFrame, *specs: FeedSpec) -> DataFrame:
 def parse_fetches(pages: DataFrame, picks: Sequence[Pick] = ()) -> DataFrame:
     """Each landed row with problem, total_count and records, which hold the raw id and ``picks``."""
     page = parse_page([Pick(ID.name, ID.read), *picks])
-    return _use_all_cores(pages).withColumn("_page", page).select(*pages.columns, "_page.*")
+    return _use_all_cores(pages).select("*", unpack_once(page))
 
 
 def counted_fetches(fetches: DataFrame) -> DataFrame:
@@ -59,11 +62,9 @@ def explode_records(fetches: DataFrame) -> DataFrame:
 
 
 def _use_all_cores(pages: DataFrame) -> DataFrame:
-    """Deal out an input of few splits, since XML compresses tenfold and parsing dwarfs the scan.
+    """Deal out a small input, which has few splits although parsing it is much work.
 
     A large input is parsed where it is read, and its raw bodies are never shuffled.
     """
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.isStreaming or pages.rdd.getNumPartitions() >= 2 * cores:
-        return pages
-    return pages.repartition(cores)
+    return pages.repartition(cores) if source_bytes(pages) < cores * SMALL_BYTES_PER_CORE else pages

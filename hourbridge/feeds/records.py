@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hourbridge.feeds.pages import counted_fetches, explode_records, of_feeds, parse_fetches
 from hourbridge.feeds.specs import ID, FeedSpec, Field
 from hourbridge.feeds.xml_reader import Pick
+from hourbridge.functions import unpack_once
 from hourbridge.functions.strict import matches
 from hourbridge.operators.keyed import latest_per_key
 from hourbridge.sources.storage import Folder
@@ -38,8 +39,7 @@ def read_records(pages: DataFrame, *specs: FeedSpec, every_fetch: bool = False)
 
     fetches = parse_fetches(pages, picks)
     records = explode_records(fetches if every_fetch else counted_fetches(fetches))
-    # Filters are not pushed through a generator, so one on the verdict does not repeat every cast.
-    casts = F.inline(F.array(F.struct(*(_typed(field).alias(field.name) for field in fields if field.convert))))
+    casts = unpack_once(F.struct(*(_typed(field).alias(field.name) for field in fields if field.convert)))
     return (
         records.select("*", casts, *(_typed(field).alias(field.name) for field in fields if not field.convert))
         .withColumn("fault", _first_fault(fields))

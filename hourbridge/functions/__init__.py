@@ -11,3 +11,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def unpack_once(struct: Column) -> Column:
+    """A costly struct's fields as columns, computed once and at this place in the plan.
+
+    Spark copies an ordinary expression into every filter on it and pushes those towards the scan.
+    It does not do so through a generator.
+    """
+    return F.inline(F.array(struct))

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_SLICES = 2048
+MAX_SLICES = 8192
+# Hot keys are looked for in about this much of the left side; the join itself takes every row.
+SCOUTED_BYTES = 256 * 2**20
+UNKNOWN_BYTES = 2**63 - 1
 
 
 def source_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that ``rows`` is computed from; huge where it is unknown."""
+    """The stored size of everything that ``rows`` is computed from; at least `UNKNOWN_BYTES` if unknown."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
 
@@ -23,7 +28,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def frequent_values(rows: DataFrame, value: Column, one_in: int) -> DataFrame:
-    """``value`` and estimated ``count`` of every value that at least one row in ``one_in`` holds.
+    """``value``, estimated ``count`` and ``share`` of every value that at least one row in ``one_in`` holds.
 
     One pass with a fixed-size sketch per task; the rows are not shuffled. An estimate is never
     too low, and too high by less than an eighth of the threshold.
@@ -31,7 +36,8 @@ def frequent_values(rows: DataFrame, value: Column, one_in: int) -> DataFrame:
     summary = rows.select(value.alias("value")).selectExpr(
         "count(*) AS size", f"approx_top_k(value, {2 * one_in}, {32 * one_in}) AS top"
     )
-    return summary.selectExpr("size", "inline(top) AS (value, count)").where(f"count * {one_in} >= size").drop("size")
+    frequent = summary.selectExpr("size", "inline(top) AS (value, count)").where(f"count * {one_in} >= size")
+    return frequent.selectExpr("value", "count", "count / size AS share")
 
 
 def skew_join(
@@ -58,18 +64,27 @@ def skew_join(
     if fits_broadcast(right):
         return left.join(F.broadcast(right), keys, how)
 
-    slices = min(MAX_SLICES, 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    key_hash = "xxhash64({})".format(", ".join(f"CAST({key} AS {dict(left.dtypes)[key]})" for key in keys))
-    hot_keys = frequent_values(left if keys_from is None else keys_from, F.expr(key_hash), slices).collect()
-    if not hot_keys:
+    types = dict(left.dtypes)
+    key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
+    slices = _slices_per_key(left if keys_from is None else keys_from, key_hash)
+    if slices is None:
         return left.join(right, keys, how)
-
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(str(key.value) for key in hot_keys)})")
-    slice_count = F.when(is_hot, slices).otherwise(1).cast("bigint")
-    dealt = left.withColumn("_slice", F.pmod(F.xxhash64(*_names(spread_by)), slice_count))
-    copied = right.withColumn("_slice", F.explode(F.sequence(F.lit(0), slice_count - 1)))
+    dealt = left.withColumn("_slice", F.pmod(F.xxhash64(*_names(spread_by)), slices))
+    copied = right.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
+def _slices_per_key(rows: DataFrame, key_hash: str) -> Column | None:
+    """How many slices a row's key is cut into, in step with its share of the rows; None if no key is hot."""
+    finest = min(MAX_SLICES, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if SCOUTED_BYTES < (size := source_bytes(rows)) < UNKNOWN_BYTES:
+        rows = rows.sample(SCOUTED_BYTES / size, seed=0)
+    tiers = defaultdict(list)
+    for hot in frequent_values(rows, F.expr(key_hash), finest).collect():
+        tiers[4 ** ceil(log(4 * finest * hot.share, 4))].append(str(hot.value))
+    cases = " ".join(f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {count}L" for count, hashes in tiers.items())
+    return F.expr(f"CASE {cases} ELSE 1L END") if tiers else None
+
+
 def _names(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)

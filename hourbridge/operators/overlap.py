@@ -14,6 +14,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourbridge.functions.text import fingerprint
 from hourbridge.operators.joins import skew_join
 from hourbridge.sources.storage import stage
 
@@ -27,18 +28,20 @@ def similar_sets(rows: DataFrame, threshold: Fraction, *, within: int, min_size:
     the higher second_id, similarity and apart. Rows that differ only in id are searched as one
     set and told apart again just to list the result.
     """
-    ordered = stage(rows.withColumn("items", _rarest_first(rows))).where(F.size("items") >= min_size)
-    alike = stage(_alike(stage(ordered.groupBy("owner", "at", "items").count()), threshold, within))
-
-    def members(side: str) -> DataFrame:
-        return ordered.selectExpr("owner", f"at AS at_{side}", f"items AS items_{side}", f"id AS id_{side}")
+    ordered = rows.withColumn("items", _rarest_first(rows)).withColumn("key", fingerprint("owner", "at", "items"))
+    members = stage(ordered).where(F.size("items") >= min_size)
+    sets = stage(members.groupBy("key", "owner", "at", "items").count())
+    with_itself = sets.where("count > 1").selectExpr("key AS key_a", "key AS key_b", "0 AS apart", "1D AS similarity")
+    alike = stage(_verified(stage(_candidates(sets, threshold, within)), sets, threshold).unionByName(with_itself))
 
     # The result can be far longer than its input, so it is spread by row before it grows.
-    halves = stage(skew_join(members("a"), alike, ["owner", "at_a", "items_a"], spread_by="id_a").drop("items_a"))
+    halves = skew_join(members.selectExpr("key AS key_a", "id AS id_a"), alike, "key_a", spread_by="id_a")
     spread = halves.repartition(rows.sparkSession.sparkContext.defaultParallelism, "id_a")
-    pairs = skew_join(spread, members("b"), ["owner", "at_b", "items_b"], spread_by="id_a", keys_from=halves)
-    return pairs.where("NOT same_set OR id_a < id_b").selectExpr(
-        "least(id_a, id_b) AS first_id", "greatest(id_a, id_b) AS second_id", "similarity", "abs(at_a - at_b) AS apart"
+    others = members.selectExpr("key AS key_b", "id AS id_b")
+    return (
+        skew_join(spread, others, "key_b", spread_by="id_a", keys_from=halves)
+        .where("key_a != key_b OR id_a < id_b")
+        .selectExpr("least(id_a, id_b) AS first_id", "greatest(id_a, id_b) AS second_id", "similarity", "apart")
     )
 
 
@@ -58,32 +61,41 @@ def _rarest_first(rows: DataFrame) -> Column:
     return F.sort_array(ranked)["item"]
 
 
-def _alike(sets: DataFrame, threshold: Fraction, within: int) -> DataFrame:
-    """Each similar pair of distinct sets once, and each repeated set with itself."""
+def _candidates(sets: DataFrame, threshold: Fraction, within: int) -> DataFrame:
+    """key_a, key_b and apart of the pairs of different sets that may be similar, each once."""
     width = 2 * within + 1
-    # A bit in which two masks differ is an item in which the sets differ, which rules most pairs out cheaply.
     mask = "aggregate(items, 0L, (bits, item) -> bits | shiftleft(1L, hash(item) & 63))"
 
     def by_rare_item(side: str, must_share: Fraction, reach: int) -> DataFrame:
-        rare = f"size(items) * {must_share.denominator - must_share.numerator} DIV {must_share.denominator} + 1"
+        may_differ = 1 - must_share
+        rare = f"slice(items, 1, int(size * {may_differ.numerator} DIV {may_differ.denominator}) + 1)"
         windows = f"sequence(floor((at - {reach}) / {width}), floor((at + {reach}) / {width}))"
+        described = (f"{name} AS {name}_{side}" for name in ("key", "at", "size", "mask"))
         return (
             sets.selectExpr("*", "size(items) AS size", f"{mask} AS mask")
-            .withColumn("item", F.expr(f"explode(slice(items, 1, int({rare})))"))
-            .withColumn("window", F.expr(f"explode({windows})"))
-            .withColumnsRenamed({name: f"{name}_{side}" for name in ("at", "items", "size", "mask", "count")})
+            .selectExpr("*", f"explode({windows}) AS window")
+            .selectExpr("owner", "window", f"explode({rare}) AS item", *described)
         )
 
     # The smaller set of a pair must have more of its items shared, so it needs fewer rare ones.
     larger, smaller = by_rare_item("a", threshold, 0), by_rare_item("b", 2 * threshold / (1 + threshold), within)
+    # A bit in which two masks differ is an item that one set lacks, which rules most pairs out cheaply.
     slack = (1 - threshold) / (1 + threshold)
-    at_most = f"* {slack.denominator} <= (size_a + size_b) * {slack.numerator}"
+    unshared = "greatest(bit_count(mask_a ^ mask_b), size_a - size_b)"
     return (
-        skew_join(larger, smaller, ["owner", "window", "item"], spread_by=["at_a", "items_a"])
-        .where(f"abs(at_a - at_b) <= {within} AND bit_count(mask_a ^ mask_b) {at_most}")
-        .where("size_b < size_a OR size_b = size_a AND (at_b < at_a OR at_b = at_a AND items_b <= items_a)")
-        .selectExpr("*", "at_a = at_b AND items_a = items_b AS same_set", "array_intersect(items_a, items_b) AS shared")
-        .where(f"(count_a > 1 OR NOT same_set) AND shared[0] = item AND (size_a + size_b - 2 * size(shared)) {at_most}")
-        .withColumn("similarity", F.expr("size(shared) / (size_a + size_b - size(shared))"))
-        .select("owner", "at_a", "items_a", "at_b", "items_b", "same_set", "similarity")
+        skew_join(larger, smaller, ["owner", "window", "item"], spread_by="key_a")
+        .where(f"{unshared} * {slack.denominator} <= (size_a + size_b) * {slack.numerator}")
+        .where(f"abs(at_a - at_b) <= {within} AND (size_b < size_a OR size_b = size_a AND key_b < key_a)")
+        .selectExpr("key_a", "key_b", "abs(at_a - at_b) AS apart")
+        .distinct()
     )
+
+
+def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    pairs = candidates
+    for side in "ab":
+        items = sets.selectExpr(f"key AS key_{side}", f"items AS items_{side}")
+        pairs = skew_join(pairs, items, f"key_{side}", spread_by=["key_a", "key_b"], keys_from=candidates)
+    shared, either = F.size(F.array_intersect("items_a", "items_b")), F.size(F.array_union("items_a", "items_b"))
+    similar = pairs.where(shared * threshold.denominator >= either * threshold.numerator)
+    return similar.select(*candidates.columns, (shared / either).alias("similarity"))

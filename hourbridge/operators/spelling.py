@@ -1,21 +1,21 @@
 """An exact join of texts within two edits of each other, without comparing all pairs.
 
-A known text is cut into equal pieces. Two edits touch at most two pieces, so a misspelling
-agrees with it everywhere else. Both sides emit a signature for each choice of two pieces to
-leave out, and only texts that share one are compared. A signature keeps seven eighths of the
-text, so a common part such as a mail domain does not bring strangers together, and the number of
-signatures does not grow with the length of the text.
+A known text is cut into pieces of about two characters. Two edits touch at most two pieces, so a
+misspelling agrees with it everywhere else. Both sides emit a signature for each choice of two
+pieces to leave out, and only texts that share one are compared. A signature keeps all the rest,
+so a common part such as a mail domain does not bring strangers together. Very long texts get
+longer pieces, which bounds the number of signatures.
 """
 
 from __future__ import annotations
 
-from itertools import combinations, product
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_EDITS = 2
-PIECES = 16
+MIN_PIECES, MAX_PIECES = 8, 64
 
 
 def near_spellings(texts: DataFrame, known: DataFrame) -> DataFrame:
@@ -33,23 +33,21 @@ def near_spellings(texts: DataFrame, known: DataFrame) -> DataFrame:
 
 def _signatures(rows: DataFrame, text: str, growths: list[tuple[int, int]]) -> DataFrame:
     """One row per signature, given by how much the edits may have lengthened the two left-out pieces."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    each_growth = f"inline(array({', '.join(f'struct{growth}' for growth in growths)}))"
 
     def cut(piece: str) -> str:
-        return f"int(({piece}) * _length DIV {PIECES})"
+        return f"int(({piece}) * _length DIV _pieces)"
 
     signature = f"""xxhash64(_length, _i, _j,
         left({text}, {cut("_i")}),
         substring({text}, {cut("_i + 1")} + _grew_i + 1, {cut("_j")} - {cut("_i + 1")}),
         substring({text}, {cut("_j + 1")} + _grew_i + _grew_j + 1))"""
     return (
-        rows.repartition(cores, text)
-        .selectExpr("*", f"{_each_pair(growths)} AS (_grew_i, _grew_j)")
+        rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, text)
+        .selectExpr("*", f"{each_growth} AS (_grew_i, _grew_j)")
         .selectExpr("*", f"bigint(length({text})) - _grew_i - _grew_j AS _length")
-        .selectExpr("*", f"{_each_pair(list(combinations(range(PIECES), 2)))} AS (_i, _j)")
+        .selectExpr("*", f"least({MAX_PIECES}, greatest({MIN_PIECES}, ceil(_length / 2))) AS _pieces")
+        .selectExpr("*", "explode(sequence(1, _pieces - 1)) AS _j")
+        .selectExpr("*", "explode(sequence(0, _j - 1)) AS _i")
         .selectExpr(*rows.columns, f"{signature} AS _signature")
     )
-
-
-def _each_pair(pairs: list[tuple[int, int]]) -> str:
-    return f"inline(array({', '.join(f'struct{pair}' for pair in pairs)}))"

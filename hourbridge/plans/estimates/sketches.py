@@ -75,7 +75,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, *, one_in: int = 100)
 
     counted = dimension("issue", per_issue).union(dimension("work_order", per_order))
     heavy = counted.where(F.col("estimated_entries") * one_in >= entries.select(F.count("*")).scalar())
-    return heavy.union(dimension("user", frequent_values(entries, F.col("user_id"), one_in)))
+    return heavy.union(dimension("user", frequent_values(entries, F.col("user_id"), one_in).drop("share")))
 
 
 def approx_missing_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cached_property
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -21,18 +20,14 @@ class Intake:
     """One run's feeds. Each result is worked out once and kept in ``folder``, where a restart finds it."""
 
     def __init__(self, pages: DataFrame, run_date: date, feeds: Sequence[FeedSpec], folder: Folder) -> None:
-        self._pages = of_feeds(of_run(pages, run_date), *feeds)
-        self._feeds = feeds
+        """Parse the run's pages into ``records``, unless the folder already holds them."""
+        parsed = read_records(of_feeds(of_run(pages, run_date), *feeds), *feeds)
+        if not folder.has_table("records"):
+            folder.write("records", parsed)
+        self.records = folder.read("records", parsed.schema)
         self._folder = folder
         self._audit_lock = Lock()
 
-    @cached_property
-    def records(self) -> DataFrame:
-        parsed = read_records(self._pages, *self._feeds)
-        if self._folder.has_table("records"):
-            return self._folder.read("records", parsed.schema)
-        return self._folder.write("records", parsed)
-
     def check(self) -> None:
         """Write the quarantine and audit the feeds."""
         side_by_side(self._folder.spark, self._audit, self._quarantine)

@@ -5,16 +5,21 @@ Each writes a run folder, described in `hourbridge.plans.sync.run`, to ``out_dir
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
 from decimal import Decimal
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hourbridge.feeds.pages import run_dates
+from hourbridge.feeds.specs import FEEDS
 from hourbridge.functions.hours import HOURS_PER_POINT
+from hourbridge.plans.sync.intake import Intake
 from hourbridge.plans.sync.run import STATE_TABLES, SyncRun, SyncStopped
+from hourbridge.session import side_by_side
 from hourbridge.sources.storage import Folder, output_folder
 from hourbridge.sources.tables import Tables
 
@@ -57,12 +62,23 @@ def sync_all_resume(
     return SyncRun(Tables(spark, data_dir), folder).execute().state.work_ledger
 
 
-def replay(tables: Tables, runs: Iterable[date], folder: Folder) -> list[SyncRun]:
-    """Apply runs in order, each in a folder named by its date. Finished runs cost nothing again."""
+def replay(tables: Tables, runs: Sequence[date], folder: Folder) -> list[SyncRun]:
+    """Apply runs in order, each in a folder named by its date. Finished runs are not applied again.
+
+    A run's pages do not depend on the runs before it, so they are parsed while the last is applied.
+    """
+    pages = tables.feed_pages
+
+    def read_ahead(run_date: date | None) -> None:
+        if run_date and not (folder / str(run_date)).exists():
+            Intake(pages, run_date, FEEDS, folder / str(run_date)).check()
+
     applied = []
-    for run_date in runs:
-        applied.append(SyncRun(tables, folder / run_date.isoformat(), run_date=run_date).execute())
-        tables = applied[-1].state
+    for run_date, following in pairwise([*runs, None]):
+        run = SyncRun(tables, folder / str(run_date), run_date=run_date)
+        side_by_side(folder.spark, run.execute, partial(read_ahead, following))
+        applied.append(run)
+        tables = run.state
     return applied
 
 

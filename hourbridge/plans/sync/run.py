@@ -102,10 +102,9 @@ class SyncRun:
             return self
 
         before, feeds = self._before, [step.feed for step in self._steps.values() if step.feed]
-        intake = Intake(before.feed_pages, self.run_date, feeds, self._folder)
-        _, last_id = side_by_side(
+        intake, last_id = side_by_side(
             self._spark,
-            lambda: intake.records,
+            lambda: Intake(before.feed_pages, self.run_date, feeds, self._folder),
             lambda: highest_ledger_id(before.work_ledger, before.time_entries) if "postings" in self._steps else 0,
         )
         work = Workspace(before.replace(), intake, self.run_date, self._hours_per_point, last_id)

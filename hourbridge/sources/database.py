@@ -49,7 +49,7 @@ class Database:
 
     def create(self, table: str, rows: DataFrame) -> None:
         """Load a new table and index its key. It fails if the table exists."""
-        self._load(table, rows, KEYS[table])
+        self._load(table, rows.repartition(self._connections, KEYS[table]), KEYS[table])
 
     def read(self, table: str) -> DataFrame:
         """The table in its declared schema, read by key ranges; filters and columns are pushed down."""

@@ -11,6 +11,7 @@ import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
@@ -19,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 _staged_in_scope: ContextVar[list[Folder]] = ContextVar("staged_in_scope")
 
 
@@ -28,8 +31,14 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _location(self) -> Any:
+        return getattr(self.spark._jvm, HADOOP_PATH)(self.path)
+
+    @cached_property
+    def _files(self) -> Any:
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")

@@ -1,7 +1,7 @@
 """Page sources: the tracker's HTTP API, or an earlier recording of it.
 
 A source takes a DataFrame of requests, with the page key and a ``resource`` such as
-``users.xml?limit=100&offset=0``, and adds ``body``, which is null where the request failed.
+``users.xml?limit=100&offset=0``, and returns the page key with ``body``, null where the request failed.
 """
 
 from __future__ import annotations
@@ -86,6 +86,6 @@ class RecordedSource:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         fetches = parse_fetches(self.pages.join(requests, PAGE_KEY, "left_semi")).where("problem IS NULL")
-        bodies = latest_per_key(fetches.select(*PAGE_KEY, "fetch_id", "body"), PAGE_KEY, ["fetch_id"])
-        # Bodies are ten times their stored size, so they must not be picked for a broadcast.
-        return requests.join(bodies.drop("fetch_id").hint("merge"), PAGE_KEY, "left")
+        answers = fetches.select(*PAGE_KEY, "fetch_id", "body")
+        with_failures = answers.unionByName(requests.select(*PAGE_KEY), allowMissingColumns=True)
+        return latest_per_key(with_failures, PAGE_KEY, ["fetch_id"]).drop("fetch_id")

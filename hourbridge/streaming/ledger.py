@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hourbridge.functions.hours import HOURS, total
 from hourbridge.operators.joins import skew_join

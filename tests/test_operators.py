@@ -35,7 +35,9 @@ def test_skew_join_equals_a_plain_join(spark, as_if_large, dice, how):
     assert_same_rows(skew_join(left, right, "key", how, spread_by="id"), left.join(right, "key", how))
 
 
-def test_skew_join_spreads_a_hot_key_over_the_tasks(spark, as_if_large):
+@pytest.mark.parametrize("scouted_bytes", [2**16, 2**30])
+def test_skew_join_spreads_a_hot_key_over_the_tasks(spark, as_if_large, monkeypatch, scouted_bytes):
+    monkeypatch.setattr("hourbridge.operators.joins.SCOUTED_BYTES", scouted_bytes)
     left = spark.range(60_000).withColumn("key", F.expr("IF(id % 3 = 0, 1, id)"))
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         joined = skew_join(left, spark.range(60_000).toDF("key"), "key", spread_by="id")
@@ -87,7 +89,7 @@ def test_near_spellings_misses_no_pair(spark, dice):
         place = dice.randint(0, len(text))
         return text[:place] + dice.choice(["", "a", "ж", "😀"]) + text[place + dice.randint(0, 1) :]
 
-    known = {"".join(dice.choices("abж😀", k=size)) for size in (1, 2, 3, 5, 15, 16, 17, 31, 32, 33, 70) for _ in range(3)}
+    known = {"".join(dice.choices("abж😀", k=size)) for size in (1, 2, 3, 5, 15, 16, 17, 31, 32, 33, 70, 129) for _ in range(3)}
     texts = {variant for text in known for _ in range(3) for variant in (slip(text), slip(slip(text)), slip(slip(slip(text))))}
     found = near_spellings(literal_table(spark, zip(texts), "text string"), literal_table(spark, zip(known), "known string"))
 

@@ -15,17 +15,17 @@ from hourbridge.plans.reports.hours import top_contributors
 from hourbridge.sources.storage import stage
 from hourbridge.sources.tables import Tables
 from tests.builders import RUN
-from tests.support import plan_of, settings
+from tests.support import plan_of
 
 
 def nodes(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
-def test_a_large_feed_is_parsed_once_where_it_is_read(spark, samples, as_if_large):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
-        pages = of_feeds(of_run(Tables(spark, samples / "sf0.01").feed_pages, RUN), TIME_ENTRIES)
-        plan = plan_of(newest_snapshot(read_records(pages, TIME_ENTRIES), TIME_ENTRIES))
+def test_a_large_feed_is_parsed_once_where_it_is_read(spark, messy, as_if_large, monkeypatch):
+    monkeypatch.setattr("hourbridge.feeds.pages.SMALL_BYTES_PER_CORE", 1024)
+    pages = of_feeds(of_run(Tables(spark, messy).feed_pages, RUN), TIME_ENTRIES)
+    plan = plan_of(newest_snapshot(read_records(pages, TIME_ENTRIES), TIME_ENTRIES))
 
     assert nodes(plan, "ArrowEvalPython") == 1 and nodes(plan, "Exchange") == 2
     assert not re.search(r"Exchange\nInput .*body", plan)
