@@ -21,7 +21,11 @@ def jobs() -> dict[str, Job]:
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+            found.update(inspect.getmembers(importlib.import_module(module.name), _is_job))
     return dict(sorted(found.items()))
+
+
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]

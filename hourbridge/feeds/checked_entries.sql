@@ -16,8 +16,10 @@ typed AS (
     SELECT *, ${decoded_texts} AS texts,
            CASE WHEN regexp_full_match(issue_text, '\d{0,18}') THEN CAST('0' || issue_text AS BIGINT) END AS issue_id,
            CASE WHEN regexp_full_match(user_text, '\d{0,18}') THEN CAST('0' || user_text AS BIGINT) END AS user_id,
-           CASE WHEN regexp_full_match(activity_text, '\d{0,18}') THEN CAST('0' || activity_text AS BIGINT) END AS activity_id,
-           CASE WHEN regexp_full_match(hours_text, '-?\d+(\.\d+)?') THEN TRY_CAST(hours_text AS DECIMAL(12, 4)) END AS hours,
+           CASE WHEN regexp_full_match(activity_text, '\d{0,18}')
+                THEN CAST('0' || activity_text AS BIGINT) END AS activity_id,
+           CASE WHEN regexp_full_match(hours_text, '-?\d+(\.\d+)?')
+                THEN TRY_CAST(hours_text AS DECIMAL(12, 4)) END AS hours,
            CASE WHEN regexp_full_match(spent_text, '\d{4}-\d\d-\d\d') THEN TRY_CAST(spent_text AS DATE) END AS spent_on,
            CASE WHEN regexp_full_match(created_text, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)')
                 THEN TRY_CAST(created_text AS TIMESTAMPTZ) END AS created_on,
@@ -35,5 +37,6 @@ judged AS (
                 WHEN created_on IS NULL THEN ['created_on', created_text]
                 WHEN updated_on IS NULL THEN ['updated_on', updated_text] END AS fault
     FROM typed)
-SELECT *, texts[1] AS user_name, texts[2] AS activity_name, texts[3] AS comments, fault[1] AS reason, fault[2] AS raw_value
+SELECT *, texts[1] AS user_name, texts[2] AS activity_name, texts[3] AS comments, fault[1] AS reason,
+       fault[2] AS raw_value
 FROM judged

@@ -7,5 +7,6 @@ SELECT *,
             WHEN total_count IS NULL THEN 'no_count' END AS problem
 FROM (
     SELECT DISTINCT ON (fetch_id) *,
-           TRY_CAST(regexp_extract(body, '^(?:<\?[^>]*>)?\s*<[^>]* total_count="(\d{1,18})"', 1) AS BIGINT) AS total_count
+           TRY_CAST(regexp_extract(body, '^(?:<\?[^>]*>)?\s*<[^>]* total_count="(\d{1,18})"', 1) AS BIGINT)
+               AS total_count
     FROM feed_pages)

@@ -11,7 +11,7 @@ import re
 import sys
 from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
-from xml.etree.ElementTree import Element, ParseError, fromstring
+from xml.etree.ElementTree import Element, ParseError, XMLParser, fromstring
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -88,11 +88,12 @@ def field_outline(record: Element) -> list[tuple[str, bool]]:
     return list(outline.items())
 
 
-def _read_page(body: str | None, readers: Sequence[Reader | None]) -> tuple:
+def _read_page(body: bytes | None, readers: Sequence[Reader | None]) -> tuple:
     if not body:
         return "no_body", None, None
     try:
-        root = fromstring(body)
+        # A stored body is UTF-8, whatever its declaration says it once was.
+        root = fromstring(body, XMLParser(encoding="utf-8"))
     except ParseError:
         return "malformed", None, None
     total_count = root.get("total_count", "")
@@ -107,13 +108,14 @@ def parse_page(picks: Sequence[Pick]) -> Column:
     page = StructType.fromDDL(f"problem string, total_count bigint, records array<struct<{record}>>")
     arrow_page = to_arrow_type(page)
 
-    def parse_one(feed: str, body: str | None) -> pa.Array:
+    def parse_one(feed: str, body: bytes | None) -> pa.Array:
         readers = [pick.read if pick.feed in (None, feed) else None for pick in picks]
         return pa.array([_read_page(body, readers)], arrow_page)
 
     @F.arrow_udf(page)
     def parse_xml(feeds: pa.Array, bodies: pa.Array) -> pa.Array:
         # Each page goes back to Arrow at once, so only one is ever held as Python objects.
-        return pa.concat_arrays([parse_one(feed.as_py(), body.as_py()) for feed, body in zip(feeds, bodies)])
+        pages = zip(feeds, bodies.cast(pa.large_binary()))
+        return pa.concat_arrays([parse_one(feed.as_py(), body.as_py()) for feed, body in pages])
 
     return parse_xml("feed", "body")

@@ -31,5 +31,6 @@ def certainly_absent(rows: DataFrame, key: str, bloom_filter: DataFrame, words:
 
 
 def _with_probe(rows: DataFrame, key: str, words: int) -> DataFrame:
-    mask = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}, 1), {6 * bit}) & 63))" for bit in range(BITS_PER_KEY))
+    places = (f"int(shiftright(xxhash64({key}, 1), {6 * bit}) & 63)" for bit in range(BITS_PER_KEY))
+    mask = " | ".join(f"shiftleft(1L, {place})" for place in places)
     return rows.selectExpr("*", f"pmod(xxhash64({key}), {words}) AS word", f"{mask} AS mask")

@@ -30,3 +30,8 @@ def upsert_rows(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
     table, and filters on the result still reach the table's scan.
     """
     return delete_rows(table, rows, keys).union(rows.selectExpr(*table.columns))
+
+
+def update_rows(table: DataFrame, rows: DataFrame, keys: Sequence[str], among: str) -> DataFrame:
+    """`upsert_rows` where every replaced row is known to meet ``among``; the other rows bypass the join."""
+    return table.where(f"({among}) IS NOT TRUE").union(upsert_rows(table.where(among), rows, keys))

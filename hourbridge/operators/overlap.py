@@ -57,8 +57,11 @@ def _rarest_first(rows: DataFrame) -> Column:
 
     counts = dict(rows.select(F.explode("items").alias("item")).groupBy(bucket(F.col("item"))).count().collect())
     commonness = F.lit(bytes(int(4 * log2(counts.get(index, 1))) for index in range(RARITY_BUCKETS)))
-    ranked = F.transform("items", lambda item: F.struct(F.substring(commonness, bucket(item) + 1, 1), item.alias("item")))
-    return F.sort_array(ranked)["item"]
+
+    def ranked(item: Column) -> Column:
+        return F.struct(F.substring(commonness, bucket(item) + 1, 1), item.alias("item"))
+
+    return F.sort_array(F.transform("items", ranked))["item"]
 
 
 def _candidates(sets: DataFrame, threshold: Fraction, within: int) -> DataFrame:

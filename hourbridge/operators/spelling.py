@@ -26,7 +26,8 @@ def near_spellings(texts: DataFrame, known: DataFrame) -> DataFrame:
     growth = range(-MAX_EDITS, MAX_EDITS + 1)
     growths = [pair for pair in product(growth, repeat=2) if sum(map(abs, pair)) <= MAX_EDITS]
     # Signatures multiply the rows, which Spark's size estimate misses, so a broadcast is ruled out.
-    candidates = _signatures(texts, "text", growths).join(_signatures(known, "known", [(0, 0)]).hint("merge"), "_signature")
+    index = _signatures(known, "known", [(0, 0)]).hint("merge")
+    candidates = _signatures(texts, "text", growths).join(index, "_signature")
     measured = candidates.drop("_signature").withColumn("distance", F.levenshtein("text", "known", MAX_EDITS))
     return measured.where("distance >= 0").distinct()
 

@@ -88,7 +88,7 @@ def approx_missing_keys(spark: SparkSession, data_dir: str, out_dir: str | None
     pages = of_latest_run(tables.feed_pages, TIME_ENTRIES)
     records, counts = stage_measured(read_records(pages), ids=F.count("id"))
     words = filter_size(counts["ids"])
-    live_keys = build_filter(listed_ids(records, TIME_ENTRIES), "id", words).withColumn("words", F.lit(words).cast("bigint"))
+    live_keys = build_filter(listed_ids(records, TIME_ENTRIES), "id", words).selectExpr("*", f"{words}L AS words")
     summary, trusted = side_by_side(
         spark,
         lambda: output_folder(spark, out_dir).write("live_key_filter", live_keys),

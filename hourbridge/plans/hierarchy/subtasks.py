@@ -35,7 +35,8 @@ def inherit_work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     owners = issues.where("work_order_id IS NOT NULL").selectExpr("id AS root", "work_order_id")
     inherited = skew_join(roots.where("depth > 0"), owners, "root", spread_by="node").withColumnRenamed("node", "id")
 
-    lacking = with_actual_hours(issues.where("work_order_id IS NULL").select("id"), tables.live_entries.where("NOT posted"))
+    unposted = tables.live_entries.where("NOT posted")
+    lacking = with_actual_hours(issues.where("work_order_id IS NULL").select("id"), unposted)
     return lacking.join(inherited, "id", "left").select(
         F.col("id").alias("issue_id"),
         F.col("root").alias("ancestor_id"),

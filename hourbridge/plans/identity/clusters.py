@@ -28,7 +28,8 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_names = named.groupBy("name").agg(F.min("node").alias("b"), F.expr("min(kind) != max(kind) AS both_kinds"))
     by_name = skew_join(named, shared_names.where("both_kinds"), "name", spread_by="member_id")
     staff = members.where("kind = 'employee'").selectExpr("employee_id", "node AS b")
-    by_link = skew_join(members.where("kind = 'user' AND employee_id != 0"), staff, "employee_id", spread_by="member_id")
+    linked = members.where("kind = 'user' AND employee_id != 0")
+    by_link = skew_join(linked, staff, "employee_id", spread_by="member_id")
     components = connected_components(by_name.selectExpr("node AS a", "b").union(by_link.selectExpr("node AS a", "b")))
 
     labelled = skew_join(members, components, "node", "left", spread_by="member_id")

@@ -1,7 +1,9 @@
 WITH staff AS (SELECT *, nullif(lower(rtrim(email, ' ')), '') AS address FROM employees),
 accounts AS (
-    SELECT u.id, u.employee_id, u.address, count(s.employee_id) AS matches, count(*) FILTER (NOT s.dismissed) AS active_matches
-    FROM (SELECT *, nullif(lower(rtrim(mail, ' ')), '') AS address FROM tracker_users) u LEFT JOIN staff s USING (address)
+    SELECT u.id, u.employee_id, u.address, count(s.employee_id) AS matches,
+           count(*) FILTER (NOT s.dismissed) AS active_matches
+    FROM (SELECT *, nullif(lower(rtrim(mail, ' ')), '') AS address FROM tracker_users) u
+    LEFT JOIN staff s USING (address)
     GROUP BY ALL)
 SELECT a.id,
        CASE WHEN a.employee_id <> 0 AND s.employee_id IS NULL THEN 'unknown_employee'
@@ -14,5 +16,6 @@ SELECT a.id,
             WHEN matches > 0 THEN 'only_inactive'
             ELSE 'no_match' END AS status,
        active_matches,
-       (SELECT CAST(coalesce(sum(hours), 0) AS DECIMAL(22, 4)) FROM time_entries WHERE user_id = a.id AND NOT deleted) AS live_hours
+       (SELECT CAST(coalesce(sum(hours), 0) AS DECIMAL(22, 4))
+        FROM time_entries WHERE user_id = a.id AND NOT deleted) AS live_hours
 FROM accounts a LEFT JOIN staff s ON s.employee_id = a.employee_id

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbridge.functions.hours import or_zero, total
+from hourbridge.functions.hours import total
 from hourbridge.functions.text import match_key
 from hourbridge.operators.joins import skew_join
 from hourbridge.operators.spelling import near_spellings
@@ -21,7 +21,9 @@ def staff_addresses(employees: DataFrame) -> DataFrame:
     """Per ``address``: ``active_matches`` and ``best_match``, the highest id of an active employee."""
     active_id = F.expr("IF(NOT dismissed, employee_id, NULL)")
     addressed = employees.withColumn("address", match_key("email")).where("address IS NOT NULL")
-    return addressed.groupBy("address").agg(F.count(active_id).alias("active_matches"), F.max(active_id).alias("best_match"))
+    return addressed.groupBy("address").agg(
+        F.count(active_id).alias("active_matches"), F.max(active_id).alias("best_match")
+    )
 
 
 def with_staff_matches(users: DataFrame, employees: DataFrame) -> DataFrame:
@@ -68,8 +70,10 @@ def identity_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
              WHEN active_matches = 0 THEN 'only_inactive'
              ELSE 'no_match' END AS status"""
     matched = with_staff_matches(users, tables.employees)
-    reviewed = skew_join(matched, staff, "employee_id", "left", spread_by="id", keys_from=users).join(hours, "id", "left")
-    return reviewed.select("id", F.expr(status), *(or_zero(name).alias(name) for name in ("active_matches", "live_hours")))
+    reviewed = skew_join(matched, staff, "employee_id", "left", spread_by="id", keys_from=users)
+    return reviewed.join(hours, "id", "left").selectExpr(
+        "id", status, "ifnull(active_matches, 0) AS active_matches", "ifnull(live_hours, 0) AS live_hours"
+    )
 
 
 def suggest_identity_links(spark: SparkSession, data_dir: str) -> DataFrame:

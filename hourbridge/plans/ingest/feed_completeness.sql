@@ -1,5 +1,6 @@
 WITH pages AS (
-    SELECT run_date, feed, listing_id, max(total_count) FILTER (page_offset = 0) AS total_count, list(page_offset) AS offsets
+    SELECT run_date, feed, listing_id, max(total_count) FILTER (page_offset = 0) AS total_count,
+           list(page_offset) AS offsets
     FROM ${readable_fetches} WHERE counted GROUP BY ALL),
 contents AS (
     SELECT run_date, feed, listing_id, count(*) AS listed, count(DISTINCT record_id) AS ids

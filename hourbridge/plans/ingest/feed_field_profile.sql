@@ -7,7 +7,8 @@ WITH records AS (
     FROM ${fetched_records} WHERE counted),
 first_children AS (
     SELECT DISTINCT ON (fetch_id, position, tag) *, regexp_extract(child, '<(\w+)', 1) AS tag
-    FROM (SELECT * EXCLUDE (children), unnest(children) AS child, generate_subscripts(children, 1) AS place FROM records)
+    FROM (SELECT * EXCLUDE (children), unnest(children) AS child, generate_subscripts(children, 1) AS place
+          FROM records)
     ORDER BY place),
 fields AS (
     SELECT run_date, feed, feed_size, feed_since, tag AS field, regexp_full_match(child, '<\w+\s*/?>') AS is_blank

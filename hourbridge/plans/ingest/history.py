@@ -62,7 +62,9 @@ def snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     records = stage(read_records(of_feeds(pages, *FEEDS), *FEEDS))
 
     key = ["feed", "run_date", "id"]
-    digests = (accepted(records, spec).select(*key, *FEED_ORDER, fingerprint(*spec.values).alias("digest")) for spec in FEEDS)
+    digests = (
+        accepted(records, spec).select(*key, *FEED_ORDER, fingerprint(*spec.values).alias("digest")) for spec in FEEDS
+    )
     by_run = Window.partitionBy("feed", "id").orderBy("run_date")
     counts = (
         latest_per_key(reduce(DataFrame.union, digests), key, FEED_ORDER)

@@ -18,7 +18,9 @@ def trace_sources(ledger: DataFrame, entries: DataFrame) -> DataFrame:
 
     Rows that already name their entry bypass the join.
     """
-    claims = entries.where("ledger_id > 0").groupBy("ledger_id").agg(F.count("*").alias("claims"), F.min("id").alias("claimant"))
+    claims = entries.where("ledger_id > 0").groupBy("ledger_id").agg(
+        F.count("*").alias("claims"), F.min("id").alias("claimant")
+    )
     origin = (
         F.when(F.col("claims") == 1, "backfilled")
         .when(F.col("claims") > 1, "ambiguous")

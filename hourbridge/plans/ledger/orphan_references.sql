@@ -9,7 +9,8 @@ WITH dangling(reference, missing_id) AS (
     SELECT 'tracker_users.employee_id', employee_id FROM tracker_users
     WHERE employee_id NOT IN (SELECT employee_id FROM employees)
     UNION ALL
-    SELECT 'issues.work_order_id', work_order_id FROM issues WHERE work_order_id NOT IN (SELECT work_order_id FROM work_orders)
+    SELECT 'issues.work_order_id', work_order_id
+    FROM issues WHERE work_order_id NOT IN (SELECT work_order_id FROM work_orders)
     UNION ALL
     SELECT 'work_ledger.work_order_id', work_order_id FROM work_ledger
     WHERE work_order_id NOT IN (SELECT work_order_id FROM work_orders)

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from hourbridge.functions.notes import with_import_suffix
 from hourbridge.operators.joins import skew_join
-from hourbridge.operators.keyed import delete_rows, upsert_rows
+from hourbridge.operators.keyed import delete_rows, update_rows
 from hourbridge.operators.numbering import number_rows
 from hourbridge.sources.storage import output_folder, stage
 from hourbridge.sources.tables import Tables
 
 # An entry whose flags may still be set; one that is deleted and retracted is final.
 OPEN_ENTRY = "NOT posted AND NOT (deleted AND retracted)"
+DELETED_WITH_KEY = "deleted AND NOT retracted AND ledger_id > 0"
 
 
 def ledger_rows_per_entry(ledger: DataFrame) -> DataFrame:
@@ -63,13 +64,14 @@ def new_postings(tables: Tables, last_id: int) -> DataFrame:
 def new_flags(tables: Tables) -> DataFrame:
     """The open entries that exactly one ledger row names, as rows marked posted under its key."""
     booked_once = ledger_rows_per_entry(tables.work_ledger).where("ledger_rows = 1")
-    flagged = tables.time_entries.where(OPEN_ENTRY).join(booked_once, "id")
-    return flagged.withColumns({"posted": F.lit(True), "ledger_id": F.col("booked_as")}).drop("ledger_rows", "booked_as")
+    entries = tables.time_entries.where(OPEN_ENTRY)
+    flags = {"posted": F.lit(True), "ledger_id": F.col("booked_as")}
+    return entries.join(booked_once, "id").withColumns(flags).selectExpr(*entries.columns)
 
 
 def new_retractions(tables: Tables) -> DataFrame:
     """The deleted entries of mirrored issues that still hold a ledger key, as rows marked retracted."""
-    waiting = tables.time_entries.where("deleted AND NOT retracted AND ledger_id > 0")
+    waiting = tables.time_entries.where(DELETED_WITH_KEY)
     due = skew_join(waiting, tables.issues.selectExpr("id AS issue_id"), "issue_id", "left_semi", spread_by="id")
     return due.withColumn("retracted", F.lit(True)).selectExpr(*waiting.columns)
 
@@ -91,7 +93,7 @@ def post_to_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ledger = Tables(spark, out.path).work_ledger
     if not out.has_table("time_entries"):
         flags = stage(new_flags(tables.replace(work_ledger=ledger)))
-        out.write("time_entries", upsert_rows(tables.time_entries, flags, ["id"]))
+        out.write("time_entries", update_rows(tables.time_entries, flags, ["id"], among=OPEN_ENTRY))
     return ledger.where(F.col("ledger_id") > last_id)
 
 
@@ -100,21 +102,24 @@ def retract_postings(spark: SparkSession, data_dir: str, out_dir: str | None = N
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
     retractions = stage(new_retractions(tables))
     ledger = out.write("work_ledger", without_retracted(tables.work_ledger, retractions))
-    out.write("time_entries", upsert_rows(tables.time_entries, retractions, ["id"]))
+    out.write("time_entries", update_rows(tables.time_entries, retractions, ["id"], among=DELETED_WITH_KEY))
     return ledger
 
 
 def repair_posting_flags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set the flags of open entries that the ledger already names, where the match is unique."""
     tables = Tables(spark, data_dir)
+    repaired = update_rows(tables.time_entries, stage(new_flags(tables)), ["id"], among=OPEN_ENTRY)
+    output_folder(spark, out_dir).write("time_entries", repaired)
+
     outcome = f"""
         CASE WHEN {OPEN_ENTRY} AND ledger_rows = 1 THEN 'repaired'
              WHEN {OPEN_ENTRY} AND ledger_rows > 1 THEN 'ambiguous' ELSE 'unchanged' END"""
-    repairs = {
-        "posted": F.expr("posted OR outcome = 'repaired'"),
-        "ledger_id": F.expr("IF(outcome = 'repaired', booked_as, ledger_id)"),
-    }
-    judged = tables.time_entries.join(ledger_rows_per_entry(tables.work_ledger), "id", "left")
-    repaired = judged.withColumn("outcome", F.expr(outcome)).withColumns(repairs)
-    output_folder(spark, out_dir).write("time_entries", repaired.selectExpr(*tables.time_entries.columns))
-    return repaired.selectExpr("id", "posted", "ledger_id", "ifnull(ledger_rows, 0) AS ledger_rows", "outcome")
+    counted = tables.time_entries.join(ledger_rows_per_entry(tables.work_ledger), "id", "left")
+    return counted.withColumn("outcome", F.expr(outcome)).selectExpr(
+        "id",
+        "posted OR outcome = 'repaired' AS posted",
+        "IF(outcome = 'repaired', booked_as, ledger_id) AS ledger_id",
+        "ifnull(ledger_rows, 0) AS ledger_rows",
+        "outcome",
+    )

@@ -112,10 +112,10 @@ def posting_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("issue_id", month_start("spent_on"), F.expr(state_of_entry))
         .agg(F.count("*").alias("entries"), F.sum("hours").alias("hours"), F.min("created_on").alias("oldest"))
     )
-    return (
-        per_issue.join(tables.issues.selectExpr("id AS issue_id", "work_order_id", "true AS mirrored"), "issue_id", "left")
-        .groupBy("month_start", F.expr(state_given_issue))
-        .agg(F.sum("entries").alias("entries"), total("hours").alias("hours"), F.min("oldest").alias("oldest_created_on"))
+    issues = tables.issues.selectExpr("id AS issue_id", "work_order_id", "true AS mirrored")
+    states = per_issue.join(issues, "issue_id", "left").groupBy("month_start", F.expr(state_given_issue))
+    return states.agg(
+        F.sum("entries").alias("entries"), total("hours").alias("hours"), F.min("oldest").alias("oldest_created_on")
     )
 
 
@@ -124,8 +124,9 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
 
     def orphans(table: str, column: str, target: str, checked: str) -> DataFrame:
-        pointers = tables[table].where(f"{checked} AND {column} != 0").groupBy(F.col(column).alias("missing_id")).count()
-        dangling = pointers.join(tables[target].selectExpr(f"{KEYS[target]} AS missing_id"), "missing_id", "left_anti")
+        pointers = tables[table].where(f"{checked} AND {column} != 0").selectExpr(f"{column} AS missing_id")
+        targets = tables[target].selectExpr(f"{KEYS[target]} AS missing_id")
+        dangling = pointers.groupBy("missing_id").count().join(targets, "missing_id", "left_anti")
         return dangling.selectExpr(f"'{table}.{column}' AS reference", "missing_id", "count AS referring_rows")
 
     return reduce(DataFrame.union, (orphans(*foreign_key) for foreign_key in FOREIGN_KEYS))

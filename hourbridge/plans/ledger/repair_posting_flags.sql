@@ -5,5 +5,6 @@ WITH judged AS (
     GROUP BY ALL)
 SELECT id, posted OR (is_open AND ledger_rows = 1) AS posted,
        CASE WHEN is_open AND ledger_rows = 1 THEN booked_as ELSE ledger_id END AS ledger_id, ledger_rows,
-       CASE WHEN NOT is_open OR ledger_rows = 0 THEN 'unchanged' WHEN ledger_rows = 1 THEN 'repaired' ELSE 'ambiguous' END AS outcome
+       CASE WHEN NOT is_open OR ledger_rows = 0 THEN 'unchanged' WHEN ledger_rows = 1 THEN 'repaired'
+            ELSE 'ambiguous' END AS outcome
 FROM judged

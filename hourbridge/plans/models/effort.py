@@ -59,7 +59,9 @@ def predict_issue_hours(spark: SparkSession, data_dir: str) -> DataFrame:
         least=F.min("y"),
         most=F.max("y"),
     )
-    slope, mean_x, mean_y, least, most = (F.lit(fit[name]).cast("double") for name in ("slope", "mean_x", "mean_y", "least", "most"))
+    slope, mean_x, mean_y, least, most = (
+        F.lit(fit[name]).cast("double") for name in ("slope", "mean_x", "mean_y", "least", "most")
+    )
 
     scored = issues.withColumn("fitted", mean_y + slope * (F.col("x") - mean_x))
     for group in ("story_points", "work_order_id"):

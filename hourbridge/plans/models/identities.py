@@ -13,6 +13,7 @@ candidates to an account, not one per holder.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
@@ -56,13 +57,18 @@ def learn_identity_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     features = ", ".join(f"double(({condition}) IS TRUE)" for condition in (*AGREEMENTS, "active"))
     candidates, examples = stage_measured(
         _candidates(accounts, tables.employees)
-        .selectExpr("id", "employee_id", f"array({features}) AS agrees", "IF(split = 'train', int(link = employee_id), NULL) AS label")
+        .selectExpr(
+            "id",
+            "employee_id",
+            f"array({features}) AS agrees",
+            "IF(split = 'train', int(link = employee_id), NULL) AS label",
+        )
         .distinct(),
         both_kinds=F.expr("min(label) < max(label)"),
     )
     scored = candidates.select("id", "employee_id", _probability(candidates, examples["both_kinds"]).alias("score"))
-    best = latest_per_key(scored, ["id"], ["score", "employee_id"]).withColumnRenamed("employee_id", "proposed_employee_id")
-    return accounts.select("id", "split").join(best, "id", "left")
+    best = latest_per_key(scored, ["id"], ["score", "employee_id"])
+    return accounts.join(best, "id", "left").selectExpr("id", "split", "employee_id AS proposed_employee_id", "score")
 
 
 def _candidates(accounts: DataFrame, employees: DataFrame) -> DataFrame:
@@ -74,11 +80,12 @@ def _candidates(accounts: DataFrame, employees: DataFrame) -> DataFrame:
         person_key("user_name").alias("staff_name"),
     )
     key = ["address_key", "name_key"]
-    newest = latest_per_key(_lookup_keys(staff, ["staff_address", "staff_mailbox"], ["staff_name"]), [*key, "active"], ["employee_id"])
+    findable = _lookup_keys(staff, ["staff_address", "staff_mailbox"], ["staff_name"])
+    newest = latest_per_key(findable, [*key, "active"], ["employee_id"])
     return skew_join(_lookup_keys(accounts, ADDRESS_SPELLINGS, NAME_SPELLINGS), newest, key, spread_by="id")
 
 
-def _lookup_keys(people: DataFrame, addresses: list[str], names: list[str]) -> DataFrame:
+def _lookup_keys(people: DataFrame, addresses: Sequence[str], names: Sequence[str]) -> DataFrame:
     """One row per pair of an address spelling and a name spelling, where either may be left blank."""
     for key, spellings in (("address_key", addresses), ("name_key", names)):
         people = people.withColumn(key, F.explode(F.array_distinct(F.array_compact(F.array(F.lit(""), *spellings)))))

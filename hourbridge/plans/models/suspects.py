@@ -45,9 +45,13 @@ def score_suspect_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     for counts in (habits, accounts, habits.groupBy("aspect", "trait").agg(F.sum("own").alias("anyone"))):
         known = skew_join(known, counts, counts.columns[:-1], spread_by="id", keys_from=pending)
     likelihood = f"(own - 1 + {PRIOR_ENTRIES} * anyone / {everyone}) / (logged - 1 + {PRIOR_ENTRIES})"
-    surprises = stage(known.groupBy("id", "user_id", "hours", "aspect").agg(F.expr(f"avg(-ln({likelihood})) AS surprise")))
+    surprises = stage(
+        known.groupBy("id", "user_id", "hours", "aspect").agg(F.expr(f"avg(-ln({likelihood})) AS surprise"))
+    )
 
-    one_row_per_aspect = surprises.groupBy("aspect").agg(F.avg("surprise").alias("usual"), F.stddev_pop("surprise").alias("spread"))
+    one_row_per_aspect = surprises.groupBy("aspect").agg(
+        F.avg("surprise").alias("usual"), F.stddev_pop("surprise").alias("spread")
+    )
     excess = f"round(greatest(0, surprise - usual) / greatest(spread, 1e-3), {FITTED_DIGITS})"
     scored = (
         surprises.join(F.broadcast(one_row_per_aspect), "aspect")
@@ -76,5 +80,6 @@ def _traits() -> Column:
         "work_order": F.coalesce("work_order_id", F.lit(0)),
         "activity": F.col("activity_id"),
     }
-    aspects = {name: F.array(trait.cast("string")) for name, trait in single.items()} | {"wording": distinct_words("comments")}
+    aspects = {name: F.array(trait.cast("string")) for name, trait in single.items()}
+    aspects["wording"] = distinct_words("comments")
     return F.map_from_arrays(F.lit(list(aspects)), F.array(*aspects.values()))

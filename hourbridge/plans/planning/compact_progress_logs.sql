@@ -1,6 +1,6 @@
 WITH judged AS (
-    SELECT *, coalesce(changed_on IS NOT NULL AND lead(changed_on) OVER down IS NOT NULL AND note.ending = chr(10) || chr(13)
-                       AND note.was = lead(note.was) OVER down AND note.now = lead(note.now) OVER down, false) AS redundant
+    SELECT *, (changed_on IS NOT NULL AND lead(changed_on) OVER down IS NOT NULL AND note.ending = chr(10) || chr(13)
+               AND note.was = lead(note.was) OVER down AND note.now = lead(note.now) OVER down) IS TRUE AS redundant
     FROM ${progress_log_lines}
     WINDOW down AS (PARTITION BY work_order_id ORDER BY line_no))
 SELECT work_order_id,

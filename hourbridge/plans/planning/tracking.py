@@ -47,7 +47,8 @@ def plan_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
             "booked_hours",
             "pending_hours",
             "remaining_hours",
-            "CASE WHEN planned_hours <= 0 THEN 'unplanned' WHEN remaining_hours < 0 THEN 'over' ELSE 'within' END AS status",
+            """CASE WHEN planned_hours <= 0 THEN 'unplanned' WHEN remaining_hours < 0 THEN 'over'
+                    ELSE 'within' END AS status""",
             "plan_stale",
         )
     )
@@ -96,7 +97,9 @@ def estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(actual < estimate * (1 - ESTIMATE_TOLERANCE), issues).otherwise(0)).alias("under_estimate"),
         F.sum(F.when(actual > estimate * (1 + ESTIMATE_TOLERANCE), issues).otherwise(0)).alias("over_estimate"),
     )
-    quantiles = exact_quantiles(outcomes, "story_points", "actual_hours", "count", {"median_hours": 50, "p90_hours": 90})
+    quantiles = exact_quantiles(
+        outcomes, "story_points", "actual_hours", "count", {"median_hours": 50, "p90_hours": 90}
+    )
     return summary.join(quantiles, "story_points").select(
         "story_points", "issues", "total_hours", "median_hours", "p90_hours", "under_estimate", "over_estimate"
     )

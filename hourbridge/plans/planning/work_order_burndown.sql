@@ -2,7 +2,8 @@ WITH booked AS (
     SELECT work_order_id, CAST(date_trunc('week', work_date) AS DATE) AS week_start, sum(hours) AS amount
     FROM work_ledger WHERE work_date IS NOT NULL GROUP BY ALL),
 weeks AS (
-    SELECT work_order_id, CAST(unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY)) AS DATE) AS week_start
+    SELECT work_order_id,
+           CAST(unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY)) AS DATE) AS week_start
     FROM booked GROUP BY work_order_id),
 running AS (
     SELECT work_order_id, week_start, CAST(coalesce(amount, 0) AS DECIMAL(22, 4)) AS hours,

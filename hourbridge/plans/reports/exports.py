@@ -53,7 +53,9 @@ def audit_sample(spark: SparkSession, data_dir: str, *, one_in: int = 50) -> Dat
         .withColumns({"through": F.sum("count").over(month.orderBy("band")), "size": F.sum("count").over(month)})
         .selectExpr("*", "through - count AS before", f"(size + {one_in - 1}) DIV {one_in} AS quota")
         .where("before < quota AND quota <= through")
-        .selectExpr("month_start AS month", "band AS last_band", "quota - before AS left_over", "size / quota AS weight")
+        .selectExpr(
+            "month_start AS month", "band AS last_band", "quota - before AS left_over", "size / quota AS weight"
+        )
     )
     in_band = Window.partitionBy("month_start", "band").orderBy("ticket", "ledger_id")
     return (

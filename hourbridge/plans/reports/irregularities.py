@@ -27,7 +27,9 @@ def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     copies and not with their pairs.
     """
     work = fingerprint("user_id", "issue_id", "activity_id", "spent_on", "hours", normal_comment("comments"))
-    entries = stage(Tables(spark, data_dir).live_entries.select(work.alias("work"), "id", "created_on", "hours", "posted"))
+    entries = stage(
+        Tables(spark, data_dir).live_entries.select(work.alias("work"), "id", "created_on", "hours", "posted")
+    )
     repeated = (
         entries.groupBy("work")
         .agg(F.min(F.struct("created_on", "id", "posted")).alias("original"), F.count("*").alias("copies"))
@@ -48,7 +50,10 @@ def near_duplicate_entries(
     Similarity is the share of the two comments' distinct words that both have. No pair is missed.
     """
     entries = Tables(spark, data_dir).live_entries.select(
-        "id", F.col("user_id").alias("owner"), F.unix_date("spent_on").alias("at"), distinct_words("comments").alias("items")
+        "id",
+        F.col("user_id").alias("owner"),
+        F.unix_date("spent_on").alias("at"),
+        distinct_words("comments").alias("items"),
     )
     pairs = similar_sets(entries, min_similarity, within=max_days_apart, min_size=MIN_WORDS)
     return pairs.withColumnRenamed("apart", "days_apart")
@@ -69,7 +74,9 @@ def unusual_hours(spark: SparkSession, data_dir: str, *, spreads: int = 10) -> D
         .withColumn("spread", F.greatest("spread", F.lit(MIN_SPREAD)))
         .join(medians, "activity_id")
     )
-    reason = f"CASE WHEN hours - median_hours > {spreads} * spread THEN 'too_high' WHEN hours <= 0 THEN 'not_positive' END"
+    reason = (
+        f"CASE WHEN hours - median_hours > {spreads} * spread THEN 'too_high' WHEN hours <= 0 THEN 'not_positive' END"
+    )
     return (
         skew_join(entries, norms, "activity_id", spread_by="id")
         .selectExpr("id", "activity_id", "hours", "median_hours", "spread", f"{reason} AS reason")

@@ -36,7 +36,9 @@ def timesheet_gaps(spark: SparkSession, data_dir: str, *, min_working_days: int
     days = Tables(spark, data_dir).live_entries.where("hours > 0").select("user_id", "spent_on").distinct()
     next_logged = F.lead("spent_on").over(Window.partitionBy("user_id").orderBy("spent_on"))
     return (
-        days.select("user_id", F.date_add("spent_on", 1).alias("gap_start"), F.date_sub(next_logged, 1).alias("gap_end"))
+        days.select(
+            "user_id", F.date_add("spent_on", 1).alias("gap_start"), F.date_sub(next_logged, 1).alias("gap_end")
+        )
         .withColumn("working_days", working_days("gap_start", "gap_end"))
         .where(F.col("working_days") >= min_working_days)
     )

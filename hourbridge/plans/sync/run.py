@@ -8,18 +8,18 @@ rows. Each large table is thus written once, at the end. A run's folder holds::
     feeds.json            whether each feed is complete and has records
     quarantine.parquet    unreadable fetches and rejected records
     steps/                each finished step's outcome and changed rows
-    state/                the new tables, which appear together or not at all
-    report.parquet        one row per step
+    failures/             the report of each attempt in which a step could not store its rows
+    state/                the new tables and the report, which appear together or not at all
 
 Whatever is already there is reused, so a new run on the same folder carries on where the last
-one stopped. The input tables are only ever read.
+one stopped or failed. The input tables are only ever read.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from functools import partial
 from typing import NamedTuple
@@ -50,7 +50,7 @@ class SyncStopped(Exception):
 
 
 class SyncFailed(Exception):
-    """A step could not store its rows. The run was finished without them, and the report says so."""
+    """A step could not store its rows. Nothing is published, and resuming tries that step again."""
 
 
 class Outcome(NamedTuple):
@@ -60,11 +60,10 @@ class Outcome(NamedTuple):
     changed_rows: int = 0
     rows_table: str | None = None
     rows_schema: str | None = None
-    error: str | None = None
 
 
 class SyncRun:
-    """Applies one landed run, the newest unless ``run_date`` is given, to ``tables``."""
+    """One attempt to apply a landed run, the newest unless ``run_date`` is given, to ``tables``."""
 
     def __init__(
         self,
@@ -78,50 +77,45 @@ class SyncRun:
         self._spark = tables.spark
         self._before = tables
         self._folder = folder
+        self._journal = folder / "steps"
+        self._published = folder / "state"
         self._steps = {step.name: step for step in STEPS if step.name in steps}
+        self._written_tables = sorted({step.table for step in self._steps.values()})
         self._hours_per_point = hours_per_point
         self._outcomes: dict[str, Outcome] = {}
+        self._errors: dict[str, Exception] = {}
         self.run_date = self._pin_run(run_date)
 
     @property
     def state(self) -> Tables:
         """The tables as the finished run left them."""
-        published = Tables(self._spark, (self._folder / "state").path)
+        published = Tables(self._spark, self._published.path)
         return self._before.replace(**{name: published[name] for name in self._written_tables})
 
     @property
     def report(self) -> DataFrame:
         """stage, step, status and changed_rows of the finished run."""
-        return self._folder.read("report", REPORT_SCHEMA)
+        return self._published.read("report", REPORT_SCHEMA)
 
     def execute(self, stop_after: str | None = None) -> SyncRun:
         """Do whatever the folder does not hold yet; raise `SyncStopped` after the step ``stop_after``."""
         if stop_after is not None and stop_after not in self._steps:
             raise ValueError(f"stop_after must be one of {', '.join(self._steps)}")
-        if self._folder.has_table("report"):
+        if self._published.exists():
             return self
 
-        before, feeds = self._before, [step.feed for step in self._steps.values() if step.feed]
-        intake, last_id = side_by_side(
-            self._spark,
-            lambda: Intake(before.feed_pages, self.run_date, feeds, self._folder),
-            lambda: highest_ledger_id(before.work_ledger, before.time_entries) if "postings" in self._steps else 0,
-        )
-        work = Workspace(before.replace(), intake, self.run_date, self._hours_per_point, last_id)
+        work = self._prepare()
         for wave in WAVES:
-            side_by_side(self._spark, intake.check, *(partial(self._run_chain, chain, work, stop_after) for chain in wave))
-        self._publish_state(work.tables)
-        self._folder.write("report", literal_table(self._spark, self._report_lines(), REPORT_SCHEMA).coalesce(1))
-
-        errors = [f"{name}: {outcome.error}" for name, outcome in self._outcomes.items() if outcome.error]
-        if errors:
-            raise SyncFailed("; ".join(errors))
+            chains = (partial(self._run_chain, chain, work, stop_after) for chain in wave)
+            side_by_side(self._spark, work.intake.check, *chains)
+
+        if self._errors:
+            (self._folder / "failures").write(f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}", self._report())
+            steps, errors = zip(*self._errors.items())
+            raise SyncFailed(f"{', '.join(steps)} failed; run again on {self._folder.path} to resume") from errors[0]
+        self._publish({"report": self._report()} | {name: work.tables[name] for name in self._written_tables})
         return self
 
-    @property
-    def _written_tables(self) -> list[str]:
-        return sorted({step.table for step in self._steps.values()})
-
     def _pin_run(self, run_date: date | None) -> date:
         """Fix the run's settings on its first start, so that pages landing later cannot change them."""
         stored = self._folder.load_note("run")
@@ -129,57 +123,82 @@ class SyncRun:
             run_date = date.fromisoformat(stored["run_date"])
         # With nothing landed every feed is incomplete, and only retractions and plans go ahead.
         run_date = run_date or latest_run(self._before.feed_pages) or date.today()
-        settings = {"run_date": str(run_date), "steps": list(self._steps), "hours_per_point": str(self._hours_per_point)}
+        settings = {
+            "run_date": str(run_date),
+            "steps": list(self._steps),
+            "hours_per_point": str(self._hours_per_point),
+        }
         if stored is None:
             self._folder.save_note("run", settings)
         elif stored != settings:
             raise ValueError(f"{self._folder.path} belongs to another run: {stored}")
         return run_date
 
+    def _prepare(self) -> Workspace:
+        before, feeds = self._before, [step.feed for step in self._steps.values() if step.feed]
+        intake, last_id = side_by_side(
+            self._spark,
+            lambda: Intake(before.feed_pages, self.run_date, feeds, self._folder),
+            lambda: highest_ledger_id(before.work_ledger, before.time_entries) if "postings" in self._steps else 0,
+        )
+        return Workspace(before.replace(), intake, self.run_date, self._hours_per_point, last_id)
+
     def _run_chain(self, chain: Sequence[str], work: Workspace, stop_after: str | None) -> None:
-        journal = self._folder / "steps"
         for step in (self._steps[name] for name in chain if name in self._steps):
-            stored = journal.load_note(step.name) or journal.save_note(step.name, self._attempt(step, work)._asdict())
-            outcome = self._outcomes[step.name] = Outcome(**stored)
+            outcome = self._outcomes[step.name] = self._outcome_of(step, work)
             log.info("%s %s: %s, %d rows changed", self.run_date, step.name, outcome.status, outcome.changed_rows)
             if outcome.rows_table:
-                work.step_rows[step.name] = journal.read(outcome.rows_table, outcome.rows_schema)
+                work.step_rows[step.name] = self._journal.read(outcome.rows_table, outcome.rows_schema)
             if outcome.changed_rows:
                 step.apply(work.tables, work.step_rows[step.name].where(step.changed))
             if step.name == stop_after:
                 raise SyncStopped(f"stopped after {step.name}; run again on {self._folder.path} to resume")
 
+    def _outcome_of(self, step: Step, work: Workspace) -> Outcome:
+        if stored := self._journal.load_note(step.name):
+            return Outcome(**stored)
+        outcome = self._attempt(step, work)
+        # From a failed write on, outcomes hold for this attempt only: a retry may change their input.
+        if not self._errors:
+            self._journal.save_note(step.name, outcome._asdict())
+        return outcome
+
     def _attempt(self, step: Step, work: Workspace) -> Outcome:
         same_stage = (self._outcomes.get(other.name) for other in self._steps.values() if other.stage == step.stage)
         if any(outcome and outcome.status == "failed" for outcome in same_stage):
             return Outcome("skipped")
         if step.needs_records and not work.intake.has_records(step.needs_records):
             return Outcome("failed")
-
-        rows_table, counter = f"{step.name}-{uuid4().hex}", Observation()
         try:
-            with staging_scope():
-                # A few changes out of a large table would otherwise be scattered over as many files.
-                rows = step.compute(work).hint("rebalance")
-                counted = rows.observe(counter, F.expr(f"count_if({step.changed}) AS rows"))
-                (self._folder / "steps").write(rows_table, counted)
+            outcome = self._store_rows(step, work)
         except (OSError, Py4JJavaError, PySparkException) as error:
             log.exception("%s %s could not store its rows", self.run_date, step.name)
-            return Outcome("failed", error=f"{type(error).__name__}: {error}")
-
+            self._errors[step.name] = error
+            return Outcome("failed")
         # The accepted records of an incomplete feed still merge, but nothing may build on them.
-        complete = step.feed is None or work.intake.is_complete(step.feed)
-        return Outcome("ok" if complete else "failed", counter.get["rows"], rows_table, rows.schema.toDDL())
-
-    def _publish_state(self, tables: Tables) -> None:
-        if not (self._folder / "state").exists():
-            with self._folder.publishing("state") as draft:
-                side_by_side(self._spark, *(partial(draft.write, name, tables[name]) for name in self._written_tables))
-
-    def _report_lines(self) -> list[tuple]:
-        failed = {step.part_of or name for name, step in self._steps.items() if self._outcomes[name].status == "failed"}
-        return [
-            (step.stage, name, "failed" if name in failed else self._outcomes[name].status, self._outcomes[name].changed_rows)
-            for name, step in self._steps.items()
-            if step.part_of is None
-        ]
+        if step.feed and not work.intake.is_complete(step.feed):
+            return outcome._replace(status="failed")
+        return outcome
+
+    def _store_rows(self, step: Step, work: Workspace) -> Outcome:
+        rows_table, counter = f"{step.name}-{uuid4().hex}", Observation()
+        with staging_scope():
+            # A few changes out of a large table would otherwise be scattered over as many files.
+            rows = step.compute(work).hint("rebalance")
+            self._journal.write(rows_table, rows.observe(counter, F.expr(f"count_if({step.changed}) AS rows")))
+        return Outcome("ok", counter.get["rows"], rows_table, rows.schema.toDDL())
+
+    def _publish(self, tables: dict[str, DataFrame]) -> None:
+        with self._folder.publishing("state") as draft:
+            side_by_side(self._spark, *(partial(draft.write, name, rows) for name, rows in tables.items()))
+
+    def _report(self) -> DataFrame:
+        lines = {}
+        for name, step in self._steps.items():
+            outcome = self._outcomes[name]
+            if step.part_of is None:
+                lines[name] = outcome
+            elif outcome.status == "failed":
+                lines[step.part_of] = lines[step.part_of]._replace(status="failed")
+        rows = [(self._steps[name].stage, name, line.status, line.changed_rows) for name, line in lines.items()]
+        return literal_table(self._spark, rows, REPORT_SCHEMA).hint("rebalance")

@@ -1,8 +1,10 @@
 WITH synced_issues AS MATERIALIZED (FROM ${sync_issues}),
 changed(step) AS MATERIALIZED (
-    SELECT CASE feed WHEN 'time_entries' THEN 'entries' ELSE feed END FROM ${classify_changes} WHERE change IN ('insert', 'update')
+    SELECT CASE feed WHEN 'time_entries' THEN 'entries' ELSE feed END
+    FROM ${classify_changes} WHERE change IN ('insert', 'update')
     UNION ALL
-    SELECT 'links' FROM ${sync_users} n LEFT JOIN tracker_users o USING (id) WHERE n.employee_id <> coalesce(o.employee_id, 0)
+    SELECT 'links' FROM ${sync_users} n
+    LEFT JOIN tracker_users o USING (id) WHERE n.employee_id <> coalesce(o.employee_id, 0)
     UNION ALL
     SELECT 'tombstones' FROM ${tombstoned_entries} n JOIN time_entries o USING (id) WHERE n.deleted AND NOT o.deleted
     UNION ALL

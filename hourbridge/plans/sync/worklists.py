@@ -30,7 +30,8 @@ def anti_join_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     records = stage(read_records(of_latest_run(tables.feed_pages, TIME_ENTRIES)))
     trusted = F.lit(bool(trusted_runs(records, TIME_ENTRIES))).alias("trusted")
-    return new_tombstones(tables.time_entries, listed_ids(records, TIME_ENTRIES)).select("id", "hours", "posted", trusted)
+    missing = new_tombstones(tables.time_entries, listed_ids(records, TIME_ENTRIES))
+    return missing.select("id", "hours", "posted", trusted)
 
 
 def semi_join_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

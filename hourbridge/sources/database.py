@@ -35,7 +35,9 @@ class Change(NamedTuple):
 class Database:
     """A database at a JDBC ``url``. One read or write uses at most ``connections`` at a time."""
 
-    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8) -> None:
+    def __init__(
+        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8
+    ) -> None:
         self._spark = spark
         self._url = url
         self._properties = dict(properties or {})
@@ -120,7 +122,9 @@ def _statement(staging: str, change: Change) -> str:
         return f"INSERT INTO {table} ({', '.join(columns)}) SELECT {', '.join(columns)} FROM {staging}"
     if change.action == "delete":
         return f"DELETE FROM {table} WHERE {is_staged}"
-    new_values = (f"{name} = (SELECT s.{name} FROM {staging} s WHERE s.{key} = {table}.{key})" for name in columns if name != key)
+    new_values = (
+        f"{name} = (SELECT s.{name} FROM {staging} s WHERE s.{key} = {table}.{key})" for name in columns if name != key
+    )
     return f"UPDATE {table} SET {', '.join(new_values)} WHERE {is_staged}"
 
 

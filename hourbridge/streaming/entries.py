@@ -18,7 +18,9 @@ SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 SESSION_KEY = ["user_id", "session_start"]
 
 
-def stream_daily_hours(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_daily_hours(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep live hours per work order and day current; work logged late counts on its own day."""
     job = StreamJob(spark, data_dir, out_dir, pace)
     tables = job.tables
@@ -37,7 +39,9 @@ def stream_daily_hours(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table.read()
 
 
-def stream_logging_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_logging_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Group each account's entries into sittings at most 30 minutes apart, to spot timesheets filled in bulk.
 
     A late entry may join two sittings, so each batch is merged with its accounts' stored ones.
@@ -46,10 +50,16 @@ def stream_logging_sessions(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     job = StreamJob(spark, data_dir, out_dir, pace)
     moments = job.stream("time_entries").selectExpr(
-        "user_id", "created_on AS session_start", "created_on AS session_end", "1 AS entries", "hours", "spent_on AS earliest_spent_on"
+        "user_id",
+        "created_on AS session_start",
+        "created_on AS session_end",
+        "1 AS entries",
+        "hours",
+        "spent_on AS earliest_spent_on",
     )
     half_hour = F.expr(f"unix_micros(session_start) - pmod(unix_micros(session_start), {SESSION_GAP_MICROS})")
-    sessions = KeyedTable.empty(job.out / "logging_sessions", SESSION_KEY, _combine(moments.withColumn("sitting", half_hour)).schema)
+    schema = _combine(moments.withColumn("sitting", half_hour)).schema
+    sessions = KeyedTable.empty(job.out / "logging_sessions", SESSION_KEY, schema)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spans = stage(_combine(batch.withColumn("sitting", half_hour)))

@@ -16,7 +16,9 @@ from hourbridge.streaming.sinks import GrowingTable, KeyedTable
 ALERT_PERCENTS = (80, 100, 150)
 
 
-def stream_post_to_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_post_to_ledger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Post due entries as they arrive, each exactly once even across restarts, and return the postings.
 
     Keys continue above every key in the ledger, in the entries landed so far and in earlier batches.
@@ -34,7 +36,9 @@ def stream_post_to_ledger(spark: SparkSession, data_dir: str, out_dir: str | Non
     return postings.read()
 
 
-def stream_match_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_match_postings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Match entries with their ledger rows as both arrive, and show where hours or dates disagree.
 
     Either side may come first, by any delay. A stream-to-stream join would hold both tables in
@@ -68,13 +72,19 @@ def stream_match_postings(spark: SparkSession, data_dir: str, out_dir: str | Non
         )
         matches.append(compared, batch_id)
 
-    entry_side = job.stream("time_entries").selectExpr("id AS entry_id", "hours", "spent_on", "IF(posted, ledger_id, NULL) AS claims")
-    row_side = job.stream("work_ledger").selectExpr("source_entry_id AS entry_id", "ledger_id", "hours AS booked", "work_date")
+    entry_side = job.stream("time_entries").selectExpr(
+        "id AS entry_id", "hours", "spent_on", "IF(posted, ledger_id, NULL) AS claims"
+    )
+    row_side = job.stream("work_ledger").selectExpr(
+        "source_entry_id AS entry_id", "ledger_id", "hours AS booked", "work_date"
+    )
     job.run(entry_side.unionByName(row_side.where("entry_id IS NOT NULL"), allowMissingColumns=True), on_batch)
     return matches.read()
 
 
-def stream_overrun_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_overrun_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep the open alerts for work orders whose booked hours reach 80, 100 or 150 percent of plan.
 
     An alert is withdrawn when negative bookings bring the sum back under its threshold.

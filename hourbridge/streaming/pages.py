@@ -60,7 +60,9 @@ class LiveMirror:
         return self._table.read().drop("origin")
 
 
-def stream_mirror_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_mirror_entries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep the time entry mirror current as pages land; late and repeated pages never overwrite newer data."""
     job = StreamJob(spark, data_dir, out_dir, pace)
     mirror = LiveMirror(job, TIME_ENTRIES)
@@ -68,7 +70,9 @@ def stream_mirror_entries(spark: SparkSession, data_dir: str, out_dir: str | Non
     return mirror.read()
 
 
-def stream_plan_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_plan_rollup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep estimated hours per work order current as issue pages land.
 
     A changed issue is taken off its old work order and put on its new one, so a batch touches
@@ -81,7 +85,9 @@ def stream_plan_rollup(spark: SparkSession, data_dir: str, out_dir: str | None =
         return issues.where("work_order_id IS NOT NULL").select("work_order_id", F.lit(sign).alias("issues"), hours)
 
     def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("work_order_id").agg(F.sum("issues").alias("issues"), total("estimated_hours").alias("estimated_hours"))
+        return rows.groupBy("work_order_id").agg(
+            F.sum("issues").alias("issues"), total("estimated_hours").alias("estimated_hours")
+        )
 
     mirror = LiveMirror(job, ISSUES)
     rollup = KeyedTable(job.out / "plan_rollup", ["work_order_id"], summed(shares(job.tables.issues, 1)))
@@ -96,7 +102,9 @@ def stream_plan_rollup(spark: SparkSession, data_dir: str, out_dir: str | None =
     return rollup.read()
 
 
-def stream_distinct_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_distinct_versions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Turn repeated full snapshots into a change stream that holds each version of a time entry once.
 
     A version may come again after any delay, so the output itself is the memory of what was seen.
@@ -119,7 +127,9 @@ class FetchProgress:
     """Per listing, how far its fetch has come. A batch recounts only the listings that it touches."""
 
     def __init__(self, job: StreamJob) -> None:
-        fetch = "run_date date, feed string, listing_id bigint, page_offset bigint, fetch_id bigint, fetched_at timestamp"
+        fetch = (
+            "run_date date, feed string, listing_id bigint, page_offset bigint, fetch_id bigint, fetched_at timestamp"
+        )
         self._fetches = GrowingTable(job.out / "fetches", f"{fetch}, total_count bigint")
         self._progress = KeyedTable.empty(job.out / "feed_progress", LISTING_KEY, PROGRESS)
 
@@ -150,7 +160,9 @@ class FetchProgress:
         return self._progress.read()
 
 
-def stream_feed_progress(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_feed_progress(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Watch fetches as they land: attempts, failures and how many of each listing's pages have arrived."""
     job = StreamJob(spark, data_dir, out_dir, pace)
     progress = FetchProgress(job)

@@ -1,6 +1,7 @@
 WITH newest AS (
     SELECT DISTINCT ON (id)
-           id, issue_id, user_id, user_name, activity_id, activity_name, hours, comments, spent_on, created_on, updated_on
+           id, issue_id, user_id, user_name, activity_id, activity_name, hours, comments, spent_on, created_on,
+           updated_on
     FROM ${checked_entries}
     WHERE reason IS NULL
     ORDER BY run_date DESC, listing_id DESC, page_offset DESC, fetch_id DESC, position DESC)

@@ -19,7 +19,9 @@ from hourbridge.streaming.runner import CATCH_UP, Pace, StreamJob
 POLL_SECONDS = 5
 
 
-def stream_sync_all(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_sync_all(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Sync each run as soon as its pages have landed, and return the step reports with their run_date.
 
     The stream tracks which pages are in. Whenever it has caught up with the landing folder, the

@@ -53,12 +53,16 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 def read_table(folder: Path | str, name: str) -> list[dict]:
     table = pq.read_table(Path(folder) / f"{name}.parquet", coerce_int96_timestamp_unit="us")
-    instants = [field.with_type(_TYPES["timestamp"]) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    instants = [
+        field.with_type(_TYPES["timestamp"]) if pa.types.is_timestamp(field.type) else field for field in table.schema
+    ]
     return table.cast(pa.schema(instants)).to_pylist()
 
 
 def user(key, mail="", employee_id=0, **values) -> dict:
-    return dict(id=key, login=f"u{key}", firstname="First", lastname="Last", mail=mail, employee_id=employee_id) | values
+    return (
+        dict(id=key, login=f"u{key}", firstname="First", lastname="Last", mail=mail, employee_id=employee_id) | values
+    )
 
 
 def employee(key, email=None, user_name=None, dismissed=False) -> dict:
@@ -112,7 +116,9 @@ def issue_xml(row: dict, parent=None) -> str:
 
 
 def entry_xml(row: dict) -> str:
-    named = "".join(f'<{tag} id="{_text(row[f"{tag}_id"])}" name="{_text(row[f"{tag}_name"])}"/>' for tag in ("user", "activity"))
+    named = "".join(
+        f'<{tag} id="{_text(row[f"{tag}_id"])}" name="{_text(row[f"{tag}_name"])}"/>' for tag in ("user", "activity")
+    )
     details = _elements(row, "hours", "comments", "spent_on", "created_on", "updated_on")
     return f'<time_entry>{_elements(row, "id")}<issue id="{_text(row["issue_id"])}"/>{named}{details}</time_entry>'
 

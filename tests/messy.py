@@ -27,7 +27,10 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         return 1 if dice.random() < 1 / 3 else pick([0, 999, *ids(size)])
 
     def address():
-        plain = pick(["desk@example.org"] * 5 + [f"{name}@example.org" for name in "an ann anna bob bo cy ёж éva dan nad".split()])
+        plain = pick(
+            ["desk@example.org"] * 5
+            + [f"{name}@example.org" for name in "an ann anna bob bo cy ёж éva dan nad".split()]
+        )
         return pick([plain, plain, plain, plain.upper(), f"{plain}  ", f" {plain}", f"x{plain}"[:-1], "", " ", None])
 
     def name():
@@ -37,7 +40,9 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         return date(2023, 12, 24) + timedelta(days=pick([0, 1, 2, 4, 7, 8, 9, 16, 45, 70]))
 
     def instant():
-        return datetime(2023, 12, 31, 23, tzinfo=UTC) + timedelta(minutes=30 * pick([*range(9), 400, 3000]), seconds=pick([0, 0, 1]))
+        return datetime(2023, 12, 31, 23, tzinfo=UTC) + timedelta(
+            minutes=30 * pick([*range(9), 400, 3000]), seconds=pick([0, 0, 1])
+        )
 
     def comment():
         words = dice.sample(WORDS[: pick([5, 7, len(WORDS)])], pick([2, 3, 4, 5]))
@@ -45,25 +50,38 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
 
     def log():
         days = ["24.12.2023", "26.12.2023", "01.01.2024", "30.02.2023", "29.02.2024", "1.1.2024"]
-        lines = [make.note(pick(days), pick([1, 1, "1.0", "-2.5"]), pick([1, 1, 12, "*", "1 "])) for _ in range(9)] + ["remark"]
-        return pick([None, "", *["".join(pick(lines) + pick(["\n\r"] * 6 + ["\r\n", "\n\r\n", ""]) for _ in range(12))] * 4])
+        lines = (
+            [make.note(pick(days), pick([1, 1, "1.0", "-2.5"]), pick([1, 1, 12, "*", "1 "])) for _ in range(9)]
+            + ["remark"]
+        )
+        return pick(
+            [None, "", *["".join(pick(lines) + pick(["\n\r"] * 6 + ["\r\n", "\n\r\n", ""]) for _ in range(12))] * 4]
+        )
 
     def new_user(key):
         return make.user(key, address(), pick([0, 0, hot(30)]), login=name(), firstname=pick([None, "", "Ann"]))
 
     def new_issue(key):
-        return make.issue(key, pick([None, hot(12), hot(12), hot(12)]), pick([None, 0, 0.01, 0.3125, 0.4375, 1, 1, 2, -1, 130, 5000]))
+        return make.issue(
+            key, pick([None, hot(12), hot(12), hot(12)]), pick([None, 0, 0.01, 0.3125, 0.4375, 1, 1, 2, -1, 130, 5000])
+        )
 
     def new_entry(key):
-        work = dict(activity_id=pick([0, 8, 8, 9]), hours=pick([0, -1, 0.0001, 1, 1, 1, 2.5, 45, 480]), comments=comment())
+        work = dict(
+            activity_id=pick([0, 8, 8, 9]), hours=pick([0, -1, 0.0001, 1, 1, 1, 2.5, 45, 480]), comments=comment()
+        )
         times = dict(spent_on=day(), created_on=instant(), updated_on=instant(), user_name=name())
         flags = {flag: dice.random() < share for flag, share in (("deleted", 0.2), ("posted", 0.4), ("retracted", 0.2))}
         return make.entry(key, hot(40), hot(30), ledger_id=pick([0, hot(200), hot(200), -1]), **work, **times, **flags)
 
     def new_booking(key):
         notes = pick([None, "typed", "x Импортировано из трекера. ", "x Импортировано из трекера."])
-        booked = dict(work_order_id=pick([None, *[hot(12)] * 5]), work_date=pick([None, *[day()] * 5]), who=pick([None, name()]))
-        return make.booking(key, pick([None, hot(300), hot(300)]), hours=pick([None, -8, 1, 1, 2.5]), notes=notes, **booked)
+        booked = dict(
+            work_order_id=pick([None, *[hot(12)] * 5]), work_date=pick([None, *[day()] * 5]), who=pick([None, name()])
+        )
+        return make.booking(
+            key, pick([None, hot(300), hot(300)]), hours=pick([None, -8, 1, 1, 2.5]), notes=notes, **booked
+        )
 
     tables = {
         "tracker_users": [new_user(key) for key in ids(30)],
@@ -75,7 +93,11 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     }
 
     def listed(table, new_row, to_xml, faults):
-        rows = [row if dice.random() < 0.8 else new_row(row["id"]) for row in tables[table] if row["id"] and dice.random() < 0.9]
+        rows = [
+            row if dice.random() < 0.8 else new_row(row["id"])
+            for row in tables[table]
+            if row["id"] and dice.random() < 0.9
+        ]
         rows += [new_row(key) for key in ["", *dice.sample(range(500, 520), 12)]]
         return [to_xml(row | pick(faults) if dice.random() < 0.1 else row) for row in dice.sample(rows, len(rows))]
 
@@ -88,14 +110,21 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         broken = [make.fetch(feed, text, 0, run) for text in (None, "", "<errors/>", first[0]["body"][:-30])]
         return first + first + superseded + again + broken + broken[:1]
 
-    entry_faults = [{"hours": "1,5"}, {"spent_on": "2023-02-30"}, {"issue_id": "#1"}, {"updated_on": ""}, {"hours": "0.12345"}]
+    entry_faults = [
+        {"hours": "1,5"}, {"spent_on": "2023-02-30"}, {"issue_id": "#1"}, {"updated_on": ""}, {"hours": "0.12345"}
+    ]
     issue_faults = [{"work_order_id": -3}, {"work_order_id": "x"}, {"story_points": "?"}, {"story_points": 10**9}]
     tables["feed_pages"] = [
         page
         for run in RUNS
         for feed, records in (
             ("users", listed("tracker_users", new_user, make.user_xml, [{}])),
-            ("issues", listed("issues", new_issue, lambda row: make.issue_xml(row, pick([None, *[hot(40)] * 4])), issue_faults)),
+            (
+                "issues",
+                listed(
+                    "issues", new_issue, lambda row: make.issue_xml(row, pick([None, *[hot(40)] * 4])), issue_faults
+                ),
+            ),
             ("time_entries", listed("time_entries", new_entry, make.entry_xml, entry_faults)),
         )
         for page in landed(feed, records, run, spoiled=run == RUNS[1])

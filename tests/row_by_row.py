@@ -56,7 +56,9 @@ def _entry(node):
     row = {f"{tag}_id": _number(_text(node, tag, "id")) for tag in ("issue", "user", "activity")}
     row |= {f"{tag}_name": _text(node, tag, "name") for tag in ("user", "activity")}
     for tag in ("created_on", "updated_on"):
-        row[tag] = datetime.fromisoformat(_checked(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)", _text(node, tag)))
+        row[tag] = datetime.fromisoformat(
+            _checked(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)", _text(node, tag))
+        )
     row["spent_on"] = date.fromisoformat(_checked(r"\d{4}-\d\d-\d\d", _text(node, "spent_on")))
     return row | {"hours": _amount(_text(node, "hours")), "comments": _text(node, "comments")}
 
@@ -81,7 +83,9 @@ def _read_feed(fetches, convert):
                 rows[key] = {"id": key} | convert(node)
             except ValueError:
                 continue
-        complete &= 0 in counted and counted[0][0] == len(ids) and all(offset in counted for offset in range(0, len(ids), 100))
+        complete &= 0 in counted and counted[0][0] == len(ids) and all(
+            offset in counted for offset in range(0, len(ids), 100)
+        )
         listed |= ids
     return rows, listed, complete
 
@@ -108,7 +112,9 @@ class RowByRowSync:
         if mirror("users", "users", "tracker_users", _user, employee_id=0) is not None:
             report["links"] = "ok", sum(map(self._link, self.rows("tracker_users")))
         mirror("issues", "issues", "issues", _issue)
-        listed = mirror("entries", "time_entries", "time_entries", _entry, deleted=False, posted=False, ledger_id=0, retracted=False)
+        listed = mirror(
+            "entries", "time_entries", "time_entries", _entry, deleted=False, posted=False, ledger_id=0, retracted=False
+        )
         if listed:
             gone = [entry for entry in self.rows("time_entries") if not entry["deleted"] and entry["id"] not in listed]
             for entry in gone:
@@ -126,7 +132,9 @@ class RowByRowSync:
             table[row["id"]] = row | defaults
             return True
         stored = table[row["id"]]
-        differing = {name: value for name, value in row.items() if value != ("" if stored[name] is None else stored[name])}
+        differing = {
+            name: value for name, value in row.items() if value != ("" if stored[name] is None else stored[name])
+        }
         stored.update(differing)
         return bool(differing)
 
@@ -164,14 +172,21 @@ class RowByRowSync:
         return last - first
 
     def _retract(self, entry):
-        due = entry["deleted"] and not entry["retracted"] and entry["ledger_id"] > 0 and entry["issue_id"] in self.tables["issues"]
+        due = (
+            entry["deleted"]
+            and not entry["retracted"]
+            and entry["ledger_id"] > 0
+            and entry["issue_id"] in self.tables["issues"]
+        )
         if due:
             self.tables["work_ledger"].pop(entry["ledger_id"], None)
             entry["retracted"] = True
         return due
 
     def _replan(self, order, run_date):
-        hours = 8 * sum(row["story_points"] or 0 for row in self.rows("issues") if row["work_order_id"] == order["work_order_id"])
+        hours = 8 * sum(
+            row["story_points"] or 0 for row in self.rows("issues") if row["work_order_id"] == order["work_order_id"]
+        )
         old = order["planned_hours"] or Decimal(0)
         if hours <= 0 or round(hours) == old:
             return False

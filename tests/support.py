@@ -92,11 +92,13 @@ def bag(rows) -> Counter:
 def assert_same_rows(actual, expected) -> None:
     actual, expected = bag(actual), bag(expected)
     extra, lacking = list(actual - expected), list(expected - actual)
-    assert not extra and not lacking, f"{len(extra)} extra, e.g. {extra[:2]}\n{len(lacking)} lacking, e.g. {lacking[:2]}"
+    assert not extra + lacking, f"{len(extra)} extra, e.g. {extra[:2]}\n{len(lacking)} lacking, e.g. {lacking[:2]}"
 
 
 def assert_as_defined(result: DataFrame, folder, name: str) -> None:
     """The same columns, types and rows as the SQL definition gives."""
     actual, expected = result.toArrow(), defined(folder, name)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert_same_rows(actual, expected)

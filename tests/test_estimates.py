@@ -3,7 +3,12 @@
 import pytest
 
 from hourbridge.definitions import definition
-from hourbridge.plans.estimates.sketches import approx_active_counts, approx_heavy_keys, approx_lag_quantiles, approx_missing_keys
+from hourbridge.plans.estimates.sketches import (
+    approx_active_counts,
+    approx_heavy_keys,
+    approx_lag_quantiles,
+    approx_missing_keys,
+)
 from tests.builders import entry, entry_xml, pages, write_tables
 from tests.support import keyed, sql
 
@@ -26,7 +31,9 @@ def test_active_counts_are_within_five_percent(spark, data):
                  FROM time_entries WHERE NOT deleted)
            GROUP BY ALL ORDER BY ALL""",
     )
-    for found, true in zip(approx_active_counts(spark, data).orderBy("grain", "period_start").collect(), exact, strict=True):
+    for found, true in zip(
+        approx_active_counts(spark, data).orderBy("grain", "period_start").collect(), exact, strict=True
+    ):
         assert found[:3] == true[:3]
         assert found[3:] == pytest.approx(true[3:], rel=0.05, abs=2)
 
@@ -41,7 +48,9 @@ def test_lag_quantiles_are_within_half_a_point_of_their_rank(spark, data):
     )
     found = approx_lag_quantiles(spark, data).collect()
 
-    assert sorted(row[:2] for row in found) == [(month, percent) for month in sorted(months) for percent in (50, 90, 99)]
+    assert sorted(row[:2] for row in found) == [
+        (month, percent) for month in sorted(months) for percent in (50, 90, 99)
+    ]
     for month, percent, entries, value in found:
         lags = months[month]
         assert entries == len(lags) and value in lags
@@ -53,7 +62,8 @@ def test_heavy_keys_are_all_found_and_none_is_light(spark, data):
     counts = rows_of(
         data,
         """SELECT dimension, key, count(*)
-           FROM (SELECT unnest(['issue', 'user', 'work_order']) AS dimension, unnest([issue_id, user_id, work_order_id]) AS key
+           FROM (SELECT unnest(['issue', 'user', 'work_order']) AS dimension,
+                        unnest([issue_id, user_id, work_order_id]) AS key
                  FROM time_entries e LEFT JOIN issues i ON i.id = e.issue_id WHERE NOT deleted)
            WHERE key IS NOT NULL GROUP BY ALL""",
     )
@@ -79,6 +89,8 @@ def test_missing_keys_are_truly_missing_and_nearly_all_found(spark, data):
 
 
 def test_an_incomplete_feed_names_no_missing_key(spark, tmp_path):
-    data = write_tables(tmp_path, time_entries=[entry(2)], feed_pages=pages("time_entries", [entry_xml(entry(1))], total=2))
+    data = write_tables(
+        tmp_path, time_entries=[entry(2)], feed_pages=pages("time_entries", [entry_xml(entry(1))], total=2)
+    )
 
     assert approx_missing_keys(spark, data).isEmpty()

@@ -4,8 +4,19 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 from hourbridge.plans.ingest.history import entry_version_history
-from hourbridge.plans.ingest.quality import feed_completeness, feed_field_profile, pages_to_refetch, quarantine_feed_rejects
-from hourbridge.plans.ingest.scans import explode_xml_pages, extract_custom_fields, scan_issues, scan_time_entries, scan_users
+from hourbridge.plans.ingest.quality import (
+    feed_completeness,
+    feed_field_profile,
+    pages_to_refetch,
+    quarantine_feed_rejects,
+)
+from hourbridge.plans.ingest.scans import (
+    explode_xml_pages,
+    extract_custom_fields,
+    scan_issues,
+    scan_time_entries,
+    scan_users,
+)
 from tests.builders import RUN, body, entry, entry_xml, fetch, issue, issue_xml, pages, user, user_xml, write_tables
 from tests.support import keyed, records
 
@@ -40,7 +51,9 @@ def test_unreadable_bodies_give_no_records_and_are_quarantined_once(spark, tmp_p
 
 
 def test_any_child_of_any_root_is_a_record_of_the_last_readable_fetch(spark, tmp_path):
-    children = "<a><id>7</id><id>8</id></a> text <!-- c --><b/><a><id> 9</id></a><c><x><id>5</id></x></c><d><id>007</id></d>"
+    children = (
+        "<a><id>7</id><id>8</id></a> text <!-- c --><b/><a><id> 9</id></a><c><x><id>5</id></x></c><d><id>007</id></d>"
+    )
     first, counted, failed = (fetch("other", text) for text in (body(["<a/>"]), body([children], 5), "<cut"))
     data = write_tables(tmp_path, feed_pages=[failed, counted, first, counted])
 
@@ -51,9 +64,13 @@ def test_any_child_of_any_root_is_a_record_of_the_last_readable_fetch(spark, tmp
 def test_text_is_verbatim_and_the_last_record_wins_whole(spark, tmp_path):
     tricky = "<u><id>1</id><login> a&amp;b&#13;\n</login><login>2</login><mail><![CDATA[<Ё>]]>x<b>y</b>z</mail></u>"
     declared = '<?xml version="1.0" encoding="windows-1251"?>' + body([tricky])
-    data = write_tables(tmp_path, feed_pages=[fetch("users", declared, listing=2), *pages("users", [user_xml(user(1))])])
+    data = write_tables(
+        tmp_path, feed_pages=[fetch("users", declared, listing=2), *pages("users", [user_xml(user(1))])]
+    )
 
-    assert records(scan_users(spark, data)) == [dict(run_date=RUN, id=1, login=" a&b\r\n", firstname="", lastname="", mail="<Ё>xyz")]
+    assert records(scan_users(spark, data)) == [
+        dict(run_date=RUN, id=1, login=" a&b\r\n", firstname="", lastname="", mail="<Ё>xyz")
+    ]
 
 
 def test_entry_fields_are_validated_strictly(spark, tmp_path):
@@ -61,7 +78,9 @@ def test_entry_fields_are_validated_strictly(spark, tmp_path):
         "hours": ["", "1,5", " 1", "1\n", "1e2", "+1", ".5", "5.", "٣", "99999999.99995"],
         "issue_id": ["-1", "1.0", "1" * 19],
         "spent_on": ["2023-02-29", "2023-1-05", "2023-01", "0000-01-01", "2023-01-05T00:00:00Z"],
-        "updated_on": ["2024-01-15T10:00:00", "2024-01-15T24:00:00Z", "2024-01-15T10:00:00.5Z", "2024-01-15T10:00:00+0300"],
+        "updated_on": [
+            "2024-01-15T10:00:00", "2024-01-15T24:00:00Z", "2024-01-15T10:00:00.5Z", "2024-01-15T10:00:00+0300"
+        ],
     }
     cases = dict(enumerate(((name, text) for name, texts in bad.items() for text in texts), start=10))
     good = [
@@ -75,20 +94,30 @@ def test_entry_fields_are_validated_strictly(spark, tmp_path):
     scanned = keyed(scan_time_entries(spark, data), "id")
     assert {key: row["hours"] for key, row in scanned.items()} == {1: Decimal("-0.0001"), 2: Decimal("2.6667")}
     assert (scanned[1]["issue_id"], scanned[1]["created_on"]) == (0, datetime(2023, 12, 31, 22, 30, tzinfo=UTC))
-    assert keyed(quarantine_feed_rejects(spark, data), "record_id", "reason", "raw_value") == cases | {2: ("user_id", "x")}
+    assert (
+        keyed(quarantine_feed_rejects(spark, data), "record_id", "reason", "raw_value") == cases | {2: ("user_id", "x")}
+    )
 
 
 def test_issues_without_a_work_order_are_skipped_not_rejected(spark, tmp_path):
-    plain = [issue(1, 0, ""), issue(2, "", "bad"), issue(3, -4), issue("n/a", ""), issue(4, "four"), issue(5, 1, "1 sp")]
+    plain = [
+        issue(1, 0, ""), issue(2, "", "bad"), issue(3, -4), issue("n/a", ""), issue(4, "four"), issue(5, 1, "1 sp")
+    ]
     repeated = custom((9, "<value>0.5</value>"), ("x", ""), (5, "<value>3</value>"), ("05", "<value>4</value>"))
     first_is_blank = custom((5, ""), (5, "<value>4</value>"))
-    odd = [f"<issue><id>6</id>{repeated}</issue>", f"<issue><id>7</id>{first_is_blank}</issue>", "<issue><id>8</id></issue>"]
+    odd = [
+        f"<issue><id>6</id>{repeated}</issue>",
+        f"<issue><id>7</id>{first_is_blank}</issue>",
+        "<issue><id>8</id></issue>",
+    ]
     data = write_tables(tmp_path, feed_pages=pages("issues", [*map(issue_xml, plain), *odd]))
 
     assert keyed(scan_issues(spark, data), "id", "work_order_id", "story_points") == {1: (0, 0), 6: (3, 0.5)}
     assert keyed(quarantine_feed_rejects(spark, data), "record_id", "reason") == {4: "work_order_id", 5: "story_points"}
     fields = extract_custom_fields(spark, data).where("issue_id = 6")
-    assert keyed(fields, "field_id", "field_name", "field_value", "occurrences") == {9: ("n9", "0.5", 1), 5: ("n5", "3", 2)}
+    assert keyed(fields, "field_id", "field_name", "field_value", "occurrences") == {
+        9: ("n9", "0.5", 1), 5: ("n5", "3", 2)
+    }
 
 
 def test_a_listing_is_complete_when_pages_and_ids_add_up(spark, tmp_path):
@@ -107,7 +136,8 @@ def test_a_listing_is_complete_when_pages_and_ids_add_up(spark, tmp_path):
     data = write_tables(tmp_path, feed_pages=[page for listing in listings for page in listing])
     audit = feed_completeness(spark, data)
 
-    assert keyed(audit.where("feed = 'users'"), "listing_id", "expected_pages", "missing_pages", "distinct_ids", "complete") == {
+    verdict = "expected_pages", "missing_pages", "distinct_ids", "complete"
+    assert keyed(audit.where("feed = 'users'"), "listing_id", *verdict) == {
         0: (1, 0, 0, True),
         99: (1, 0, 99, True),
         100: (1, 0, 100, True),
@@ -117,7 +147,9 @@ def test_a_listing_is_complete_when_pages_and_ids_add_up(spark, tmp_path):
         3: (1, 0, 2, False),
         4: (10**15, 10**15 - 1, 1, False),
     }
-    assert keyed(audit.select("feed", "feed_complete").distinct(), "feed", "feed_complete") == {"users": False, "issues": True}
+    assert keyed(audit.select("feed", "feed_complete").distinct(), "feed", "feed_complete") == {
+        "users": False, "issues": True
+    }
 
 
 def test_pages_to_refetch_are_the_expected_ones_without_a_readable_body(spark, tmp_path):
@@ -125,7 +157,9 @@ def test_pages_to_refetch_are_the_expected_ones_without_a_readable_body(spark, t
     others = [fetch("issues", None), fetch("issues", "<cut"), fetch("issues", body([]), 100), fetch("users", "", 50)]
     lacking = pages_to_refetch(spark, write_tables(tmp_path, feed_pages=long_listing + others + others))
 
-    assert keyed(lacking, "page_offset", "failed_fetches") == {0: 2, 200: 1} | dict.fromkeys(range(300, 2_500_001, 100), 0)
+    assert (
+        keyed(lacking, "page_offset", "failed_fetches") == {0: 2, 200: 1} | dict.fromkeys(range(300, 2_500_001, 100), 0)
+    )
 
 
 def test_field_profile_counts_first_children_and_notices_new_fields(spark, tmp_path):
@@ -143,8 +177,13 @@ def test_field_profile_counts_first_children_and_notices_new_fields(spark, tmp_p
 
 def test_a_version_outlasts_an_absence_and_a_return_is_a_new_one(spark, tmp_path):
     hours = {1: "2", 2: None, 3: "2.0", 4: "3", 5: "2"}
-    runs = [pages("time_entries", [entry_xml(entry(1, hours=text))] if text else [], date(2024, 1, day)) for day, text in hours.items()]
+    runs = [
+        pages("time_entries", [entry_xml(entry(1, hours=text))] if text else [], date(2024, 1, day))
+        for day, text in hours.items()
+    ]
     history = entry_version_history(spark, write_tables(tmp_path, feed_pages=[run[0] for run in runs]))
 
-    periods = history.selectExpr("version", "day(valid_from) AS first", "day(last_seen) AS last", "day(valid_to) AS next")
+    periods = history.selectExpr(
+        "version", "day(valid_from) AS first", "day(last_seen) AS last", "day(valid_to) AS next"
+    )
     assert keyed(periods, "version", "first", "last", "next") == {1: (1, 3, 4), 2: (4, 4, 5), 3: (5, 5, None)}

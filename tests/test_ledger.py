@@ -47,7 +47,12 @@ def test_written_table_holds_the_result_and_a_second_run_changes_nothing(spark,
 def test_posting_stopped_between_its_two_writes_posts_nothing_twice(spark, tmp_path):
     retracted = entry(1, deleted=True, posted=True, ledger_id=9, retracted=True)
     entries = [entry(5, comments=None), entry(4, 101), retracted, entry(2), entry(6, 102), entry(7, 999)]
-    data = write_tables(tmp_path, time_entries=entries, issues=[issue(100), issue(101, 0), issue(102, None)], work_ledger=[booking(3, 2)])
+    data = write_tables(
+        tmp_path,
+        time_entries=entries,
+        issues=[issue(100), issue(101, 0), issue(102, None)],
+        work_ledger=[booking(3, 2)],
+    )
     out = tmp_path / "out"
 
     with fail_to_write("time_entries"), pytest.raises(OSError):
@@ -55,7 +60,9 @@ def test_posting_stopped_between_its_two_writes_posts_nothing_twice(spark, tmp_p
     posted = post_to_ledger(spark, data, out)
 
     assert keyed(posted, "source_entry_id", "ledger_id", "work_order_id") == {4: (10, 0), 5: (11, 1)}
-    assert keyed(read_table(out, "work_ledger"), "ledger_id", "notes") == {3: None, 10: "c4 Импортировано из трекера. ", 11: None}
+    assert keyed(read_table(out, "work_ledger"), "ledger_id", "notes") == {
+        3: None, 10: "c4 Импортировано из трекера. ", 11: None
+    }
     assert keyed(read_table(out, "time_entries"), "id", "ledger_id") == {1: 9, 2: 3, 4: 10, 5: 11, 6: 0, 7: 0}
     assert post_to_ledger(spark, completed_from(data, out)).isEmpty()
 
@@ -67,7 +74,12 @@ def test_retraction_goes_by_ledger_key_and_flags_only_after_the_ledger_is_writte
         entry(3, 999, deleted=True, ledger_id=13),
         entry(4, deleted=True),
     ]
-    data = write_tables(tmp_path, time_entries=entries, issues=[issue(100, None)], work_ledger=[booking(11, 1), booking(12, 1), booking(13, 3)])
+    data = write_tables(
+        tmp_path,
+        time_entries=entries,
+        issues=[issue(100, None)],
+        work_ledger=[booking(11, 1), booking(12, 1), booking(13, 3)],
+    )
     out = tmp_path / "out"
 
     with fail_to_write("work_ledger"), pytest.raises(OSError):

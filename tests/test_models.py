@@ -9,13 +9,25 @@ import numpy as np
 import pytest
 
 from hourbridge.plans.models.activities import cluster_work_profiles, predict_activity
-from hourbridge.plans.models.effort import DEFAULT_ORIGIN, fit_hours_per_point, forecast_weekly_hours, predict_issue_hours
+from hourbridge.plans.models.effort import (
+    DEFAULT_ORIGIN,
+    fit_hours_per_point,
+    forecast_weekly_hours,
+    predict_issue_hours,
+)
 from hourbridge.plans.models.identities import learn_identity_matches
 from hourbridge.plans.models.suspects import score_suspect_entries
 from tests.builders import LOGGED, employee, entry, issue, read_table, user, write_tables
 from tests.support import AS_IF_LARGE, assert_same_rows, keyed, records, settings, sql
 
-MODELS = (predict_issue_hours, predict_activity, forecast_weekly_hours, cluster_work_profiles, learn_identity_matches, score_suspect_entries)
+MODELS = (
+    predict_issue_hours,
+    predict_activity,
+    forecast_weekly_hours,
+    cluster_work_profiles,
+    learn_identity_matches,
+    score_suspect_entries,
+)
 INPUTS = ("time_entries", "issues", "tracker_users", "employees")
 
 
@@ -51,7 +63,9 @@ def test_empty_tables_give_no_rows_and_messy_ones_give_some(spark, messy, tmp_pa
 
 def test_fit_recovers_an_exact_power_law(spark, tmp_path):
     issues = [issue(points, 1, points) for points in (1, 4, 9)]
-    data = write_tables(tmp_path, issues=issues, time_entries=[entry(key, key, hours=5 * math.isqrt(key)) for key in (1, 4, 9)])
+    data = write_tables(
+        tmp_path, issues=issues, time_entries=[entry(key, key, hours=5 * math.isqrt(key)) for key in (1, 4, 9)]
+    )
 
     assert tuple(fit_hours_per_point(spark, data).first()) == pytest.approx((3, 5, 0.5, 0), abs=1e-7)
 
@@ -74,7 +88,9 @@ def test_held_out_hours_do_not_move_any_prediction(spark, small, tmp_path):
 
 def test_one_example_is_enough_and_none_gives_nulls(spark, tmp_path):
     issues = [issue(1), issue(5, None, 9000)]
-    one = write_tables(tmp_path / "one", issues=issues, time_entries=[entry(1, 1, hours=3, comments=None), entry(5, 5, activity_id=0)])
+    one = write_tables(
+        tmp_path / "one", issues=issues, time_entries=[entry(1, 1, hours=3, comments=None), entry(5, 5, activity_id=0)]
+    )
     none = write_tables(tmp_path / "none", issues=issues, time_entries=[entry(5, 5)])
 
     assert keyed(predict_issue_hours(spark, one), "id", "predicted_hours") == pytest.approx({1: 3, 5: 3})
@@ -89,13 +105,17 @@ def test_activities_beat_the_commonest_by_25_points(spark, sample):
     commonest = mode(row.activity_id for row in rows if row.split == "train")
     held_out = [row for row in rows if row.split == "test"]
 
-    assert fmean((row.predicted_activity_id == row.activity_id) - (row.activity_id == commonest) for row in held_out) >= 0.25
+    assert fmean(
+        (row.predicted_activity_id == row.activity_id) - (row.activity_id == commonest) for row in held_out
+    ) >= 0.25
 
 
 def test_held_out_activities_do_not_move_any_prediction(spark, small, tmp_path):
     changed = altered(small, tmp_path, "time_entries", lambda row: {"activity_id": 99} if row["id"] % 5 == 0 else {})
 
-    assert_same_rows(*(predict_activity(spark, data).select("id", "predicted_activity_id") for data in (small, changed)))
+    assert_same_rows(
+        *(predict_activity(spark, data).select("id", "predicted_activity_id") for data in (small, changed))
+    )
 
 
 def test_forecast_is_about_as_good_as_the_baseline_or_better(spark, sample):
@@ -108,17 +128,23 @@ def test_forecast_is_about_as_good_as_the_baseline_or_better(spark, sample):
         GROUP BY 1, 2 HAVING bool_or(spent_on < origin)"""
 
     assert_same_rows(forecast.drop("forecast_hours"), sql(sample, exact))
-    assert forecast.selectExpr("sum(abs(forecast_hours - actual_hours)) / sum(abs(baseline_hours - actual_hours))").first()[0] <= 1.25
+    assert (
+        forecast.selectExpr("sum(abs(forecast_hours - actual_hours)) / sum(abs(baseline_hours - actual_hours))")
+        .first()[0] <= 1.25
+    )
 
 
 def test_the_future_does_not_move_the_forecast(spark, small, tmp_path):
-    changed = altered(small, tmp_path, "time_entries", lambda row: {"hours": 77} if row["spent_on"] >= DEFAULT_ORIGIN else {})
+    changed = altered(
+        small, tmp_path, "time_entries", lambda row: {"hours": 77} if row["spent_on"] >= DEFAULT_ORIGIN else {}
+    )
 
     assert_same_rows(*(forecast_weekly_hours(spark, data).drop("actual_hours") for data in (small, changed)))
 
 
 def test_clusters_are_tight_and_settled(spark, sample):
-    work = sql(sample, "SELECT user_id, activity_id, hours::DOUBLE AS h FROM time_entries WHERE NOT deleted AND activity_id <> 0 AND hours > 0")
+    counted = "NOT deleted AND activity_id <> 0 AND hours > 0"
+    work = sql(sample, f"SELECT user_id, activity_id, hours::DOUBLE AS h FROM time_entries WHERE {counted}")
     work = work.to_pandas().groupby("user_id").filter(lambda rows: len(rows) >= 20)
     hours = work.pivot_table("h", "user_id", "activity_id", "sum", fill_value=0)
     profiles = hours.div(hours.sum(axis=1), axis=0).to_numpy()
@@ -137,7 +163,9 @@ def test_clusters_are_tight_and_settled(spark, sample):
 def test_equal_profiles_share_a_cluster_even_with_fewer_kinds_than_clusters(spark, tmp_path, kinds):
     entries = [entry(key, user_id=key % 6, activity_id=1 + key % kinds, hours=1 + key % 6) for key in range(120)]
 
-    found = keyed(cluster_work_profiles(spark, write_tables(tmp_path, time_entries=entries)), "user_id", "cluster", "distance")
+    found = keyed(
+        cluster_work_profiles(spark, write_tables(tmp_path, time_entries=entries)), "user_id", "cluster", "distance"
+    )
 
     assert set(found.values()) == {(cluster, 0) for cluster in range(kinds)}
     assert all(found[key] == found[key % kinds] for key in range(6))
@@ -160,7 +188,10 @@ def test_held_out_links_do_not_move_any_proposal(spark, small, tmp_path):
 
 def test_a_name_picks_the_right_holder_of_a_shared_address(spark, tmp_path):
     # Made-up people.
-    staff = [employee(key, "desk@example.org", f"other{key}") for key in range(2, 200)] + [employee(1, "desk@example.org", "izhukov")]
+    staff = (
+        [employee(key, "desk@example.org", f"other{key}") for key in range(2, 200)]
+        + [employee(1, "desk@example.org", "izhukov")]
+    )
     users = [user(1, "desk@example.org", firstname="Иван", lastname="Жуков"), user(2, None, login=None, firstname=None)]
     proposals = learn_identity_matches(spark, write_tables(tmp_path, employees=staff, tracker_users=users))
 
@@ -170,9 +201,14 @@ def test_a_name_picks_the_right_holder_of_a_shared_address(spark, tmp_path):
 def test_an_entry_unlike_its_author_ranks_first_even_if_usual_for_others(spark, tmp_path):
     dice = random.Random(2)
     night_shift = dict(hours=11, comments="watched the night backup", created_on=LOGGED + timedelta(hours=13))
-    entries = [entry(key, user_id=1, hours=dice.choice([1, 2]), comments="fixed the parser", posted=key > 30) for key in range(100)]
+    entries = [
+        entry(key, user_id=1, hours=dice.choice([1, 2]), comments="fixed the parser", posted=key > 30)
+        for key in range(100)
+    ]
     entries += [entry(key, user_id=2, posted=key > 130, **night_shift) for key in range(100, 200)]
-    ranking = score_suspect_entries(spark, write_tables(tmp_path, time_entries=[*entries, entry(999, user_id=1, **night_shift)]))
+    ranking = score_suspect_entries(
+        spark, write_tables(tmp_path, time_entries=[*entries, entry(999, user_id=1, **night_shift)])
+    )
 
     ranked = keyed(ranking, "review_rank", "id")
     assert ranked[1] == 999 and sorted(ranked) == list(range(1, 64))

@@ -30,7 +30,9 @@ def dice():
 def test_skew_join_equals_a_plain_join(spark, as_if_large, dice, how):
     keys = [dice.choice([1, 1, None, dice.randrange(200)]) for _ in range(600)]
     left = literal_table(spark, enumerate(keys), "id bigint, key bigint")
-    right = literal_table(spark, [(1, "twice"), (None, "null"), *((key, "once") for key in range(100))], "key int, label string")
+    right = literal_table(
+        spark, [(1, "twice"), (None, "null"), *((key, "once") for key in range(100))], "key int, label string"
+    )
 
     assert_same_rows(skew_join(left, right, "key", how, spread_by="id"), left.join(right, "key", how))
 
@@ -64,7 +66,11 @@ def test_numbering_is_gapless_however_the_keys_are_spread(spark, as_if_large, di
 
 
 def test_quantiles_are_exact_across_bands(spark, dice):
-    rows = [(key, Decimal(dice.randrange(-900, 900)) / 2, dice.randint(1, 4)) for key in range(12) for _ in range(key * key + 1)]
+    rows = [
+        (key, Decimal(dice.randrange(-900, 900)) / 2, dice.randint(1, 4))
+        for key in range(12)
+        for _ in range(key * key + 1)
+    ]
     values = defaultdict(list)
     for key, value, weight in sorted(rows):
         values[key] += [value] * weight
@@ -72,7 +78,9 @@ def test_quantiles_are_exact_across_bands(spark, dice):
     table = literal_table(spark, rows, "key int, value decimal(12,4), weight int")
     found = keyed(exact_quantiles(table, "key", "value", "weight", {"half": 50, "most": 90}), "key", "half", "most")
 
-    assert found == {key: tuple(group[-(-len(group) * percent // 100) - 1] for percent in (50, 90)) for key, group in values.items()}
+    assert found == {
+        key: tuple(group[-(-len(group) * percent // 100) - 1] for percent in (50, 90)) for key, group in values.items()
+    }
 
 
 def edit_distance(one, other):
@@ -89,9 +97,20 @@ def test_near_spellings_misses_no_pair(spark, dice):
         place = dice.randint(0, len(text))
         return text[:place] + dice.choice(["", "a", "ж", "😀"]) + text[place + dice.randint(0, 1) :]
 
-    known = {"".join(dice.choices("abж😀", k=size)) for size in (1, 2, 3, 5, 15, 16, 17, 31, 32, 33, 70, 129) for _ in range(3)}
-    texts = {variant for text in known for _ in range(3) for variant in (slip(text), slip(slip(text)), slip(slip(slip(text))))}
-    found = near_spellings(literal_table(spark, zip(texts), "text string"), literal_table(spark, zip(known), "known string"))
+    known = {
+        "".join(dice.choices("abж😀", k=size))
+        for size in (1, 2, 3, 5, 15, 16, 17, 31, 32, 33, 70, 129)
+        for _ in range(3)
+    }
+    texts = {
+        variant
+        for text in known
+        for _ in range(3)
+        for variant in (slip(text), slip(slip(text)), slip(slip(slip(text))))
+    }
+    found = near_spellings(
+        literal_table(spark, zip(texts), "text string"), literal_table(spark, zip(known), "known string")
+    )
 
     pairs = [(text, other) for text in texts for other in known if abs(len(text) - len(other)) <= 2]
     measured = [dict(text=text, known=other, distance=edit_distance(text, other)) for text, other in pairs]
@@ -105,7 +124,9 @@ def test_similar_sets_misses_no_pair(spark, as_if_large, dice, threshold):
         return [f"w{word}" for word in dice.sample(range(size), size - dice.randint(0, 1 + size // 4))]
 
     rows = [(key, dice.choice([1, 1, 2]), dice.randint(-8, 8), items()) for key in range(400)]
-    found = similar_sets(literal_table(spark, rows, "id int, owner int, at int, items array<string>"), threshold, within=3, min_size=3)
+    found = similar_sets(
+        literal_table(spark, rows, "id int, owner int, at int, items array<string>"), threshold, within=3, min_size=3
+    )
 
     expected = [
         dict(first_id=a[0], second_id=b[0], similarity=float(similarity), apart=abs(a[2] - b[2]))
@@ -121,9 +142,15 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, dice):
     edges += [(dice.randrange(2000, 2200), dice.randrange(2200, 2400)) for _ in range(150)]
     groups = []
     for edge in ({a, b} for a, b in edges if a != b):
-        groups = [edge.union(*(group for group in groups if group & edge)), *(group for group in groups if not group & edge)]
+        groups = [
+            edge.union(*(group for group in groups if group & edge)), *(group for group in groups if not group & edge)
+        ]
 
-    found = connected_components(literal_table(spark, edges, "a bigint, b bigint")).groupBy("component").agg(F.collect_list("node"))
+    found = (
+        connected_components(literal_table(spark, edges, "a bigint, b bigint"))
+        .groupBy("component")
+        .agg(F.collect_list("node"))
+    )
 
     assert sorted(sorted(nodes) for _, nodes in found.collect()) == sorted(map(sorted, groups))
 
@@ -132,7 +159,9 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, dice):
 def test_climb_handles_deep_chains_hubs_and_loops(spark, dice, with_loops):
     parents = {node: node - 1 for node in range(130)} | dict.fromkeys(range(200, 300), 64) | {300: None}
     if with_loops:
-        parents |= {node: 400 + (node - 399) % 37 for node in range(400, 437)} | {node: node + 1 for node in range(350, 400)}
+        parents |= (
+            {node: 400 + (node - 399) % 37 for node in range(400, 437)} | {node: node + 1 for node in range(350, 400)}
+        )
         parents |= {500: 500, 501: 500} | {node: dice.randrange(600, 705) for node in range(600, 700)}
     expected = {node: [None, None, 0] for node in parents}
     for node in parents:
@@ -144,15 +173,21 @@ def test_climb_handles_deep_chains_hubs_and_loops(spark, dice, with_loops):
         for ancestor in path:
             expected[ancestor][2] += node
 
-    nodes = literal_table(spark, [(node, parent, node) for node, parent in parents.items()], "node bigint, parent bigint, weight bigint")
+    nodes = literal_table(
+        spark, [(node, parent, node) for node, parent in parents.items()], "node bigint, parent bigint, weight bigint"
+    )
 
-    assert keyed(climb(nodes, ["weight"]), "node", "root", "depth", "weight") == {node: tuple(row) for node, row in expected.items()}
+    assert keyed(climb(nodes, ["weight"]), "node", "root", "depth", "weight") == {
+        node: tuple(row) for node, row in expected.items()
+    }
 
 
 def test_bloom_filter_never_denies_a_key_and_rarely_admits_a_stranger(spark):
     words = filter_size(30_000)
     bloom_filter = build_filter(spark.range(0, 60_000, 2), "id", words)
 
-    absent = dict(certainly_absent(spark.range(60_000), "id", bloom_filter, words).groupBy(F.col("id") % 2).count().collect())
+    absent = dict(
+        certainly_absent(spark.range(60_000), "id", bloom_filter, words).groupBy(F.col("id") % 2).count().collect()
+    )
 
     assert 0 not in absent and absent[1] > 0.995 * 30_000

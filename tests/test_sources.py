@@ -84,12 +84,17 @@ def test_database_changes_are_all_or_nothing(spark, tmp_path):
         database = Database(spark, url)
         database.create("issues", issues)
         with pytest.raises(Py4JJavaError):
-            database.apply(Change("delete", "issues", issues.select("id")), Change("update", "issues", issues.selectExpr("id", "1 AS unknown")))
+            database.apply(
+                Change("delete", "issues", issues.select("id")),
+                Change("update", "issues", issues.selectExpr("id", "1 AS unknown")),
+            )
         assert_same_rows(database.read("issues"), issues)
 
 
 def test_a_table_with_clustered_ids_is_read_in_equal_parts(spark):
-    issues = spark.range(18_000).selectExpr("IF(id = 0, 900000000000000000, id) AS id", "1L AS work_order_id", "1.0 AS story_points")
+    issues = spark.range(18_000).selectExpr(
+        "IF(id = 0, 900000000000000000, id) AS id", "1L AS work_order_id", "1.0 AS story_points"
+    )
 
     with embedded_database(spark) as url:
         database = Database(spark, url, connections=3)
@@ -121,7 +126,17 @@ def test_pages_are_requested_by_the_first_total_and_land_unchanged(spark, tmp_pa
         for resource, text in served.items():
             Path(f"{tracker}/{unquote(resource)}&key={KEY}").write_bytes(text.encode())
         projects = {"time_entries": ["project_id=1", "project_id=2"]}
-        return records(fetch_run(spark, data, endpoint=tracker.as_uri(), run_date=RUN, access_key=KEY, max_requests=2, listing_filters=projects))
+        return records(
+            fetch_run(
+                spark,
+                data,
+                endpoint=tracker.as_uri(),
+                run_date=RUN,
+                access_key=KEY,
+                max_requests=2,
+                listing_filters=projects,
+            )
+        )
 
     assert sorted((row["feed"], row["listing_id"], row["page_offset"], row["ok"]) for row in serve_and_fetch()) == [
         ("issues", 1, 0, True),
@@ -142,7 +157,9 @@ def test_pages_are_requested_by_the_first_total_and_land_unchanged(spark, tmp_pa
 
 
 def test_requests_are_limited_to_a_number_of_tasks(spark):
-    requests = spark.range(50).selectExpr("current_date() AS run_date", "'users' AS feed", "1 AS listing_id", "id AS page_offset", "'' AS resource")
+    requests = spark.range(50).selectExpr(
+        "current_date() AS run_date", "'users' AS feed", "1 AS listing_id", "id AS page_offset", "'' AS resource"
+    )
 
     assert HttpSource("http://tracker.invalid", max_requests=3).answer(requests).rdd.getNumPartitions() == 3
 

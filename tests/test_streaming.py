@@ -65,7 +65,9 @@ def test_each_entry_is_posted_once_under_a_fresh_key(spark, messy, shuffled, tmp
     postings = trickle(spark, "stream_post_to_ledger", shuffled, ["time_entries"], tmp_path)
 
     assert_same_rows(postings.drop("ledger_id"), defined(messy, "post_to_ledger").drop_columns("ledger_id"))
-    assert min(keyed(postings, "ledger_id")) > max(row["ledger_id"] for row in shuffled["time_entries"] + shuffled["work_ledger"])
+    assert min(keyed(postings, "ledger_id")) > max(
+        row["ledger_id"] for row in shuffled["time_entries"] + shuffled["work_ledger"]
+    )
 
 
 def test_a_late_entry_joins_two_sessions(spark, tmp_path):
@@ -81,7 +83,9 @@ def test_a_late_entry_joins_two_sessions(spark, tmp_path):
 
 
 def test_an_alert_is_withdrawn_when_the_hours_fall_back(spark, tmp_path):
-    data, out = write_tables(tmp_path, work_orders=[work_order(1, 10)], work_ledger=[booking(1, hours=15)]), tmp_path / "out"
+    data, out = write_tables(
+        tmp_path, work_orders=[work_order(1, 10)], work_ledger=[booking(1, hours=15)]
+    ), tmp_path / "out"
     assert keyed(stream_overrun_alerts(spark, data, out), "threshold", "booked_hours") == {80: 15, 100: 15, 150: 15}
 
     land(data, "work_ledger", [booking(2, hours=-7)])
@@ -90,7 +94,9 @@ def test_an_alert_is_withdrawn_when_the_hours_fall_back(spark, tmp_path):
 
 def test_hours_move_with_an_issue_and_an_emptied_work_order_goes(spark, tmp_path):
     data, out = write_tables(tmp_path, issues=[issue(1, 7, 2), issue(2, 8, None)]), tmp_path / "out"
-    assert keyed(stream_plan_rollup(spark, data, out), "work_order_id", "issues", "estimated_hours") == {7: (1, 16), 8: (1, 0)}
+    assert keyed(stream_plan_rollup(spark, data, out), "work_order_id", "issues", "estimated_hours") == {
+        7: (1, 16), 8: (1, 0)
+    }
 
     land(data, "feed_pages", pages("issues", [issue_xml(issue(1, 8, 3))]))
     assert keyed(stream_plan_rollup(spark, data, out), "work_order_id", "issues", "estimated_hours") == {8: (2, 24)}
@@ -100,7 +106,9 @@ def test_a_run_is_synced_once_its_last_page_lands(spark, shuffled, tmp_path):
     runs = RUNS[-2:]
     shuffled["feed_pages"] = [page for page in shuffled["feed_pages"] if page["run_date"] in runs]
     late = [page for page in shuffled["feed_pages"] if (page["run_date"], page["page_offset"]) == (runs[1], 100)]
-    data = write_tables(tmp_path, **shuffled | {"feed_pages": [page for page in shuffled["feed_pages"] if page not in late]})
+    data = write_tables(
+        tmp_path, **shuffled | {"feed_pages": [page for page in shuffled["feed_pages"] if page not in late]}
+    )
     out = tmp_path / "out"
 
     assert {row.run_date for row in stream_sync_all(spark, data, out).collect()} == {runs[0]}
@@ -126,7 +134,7 @@ def test_a_continuous_sync_picks_up_a_run_that_lands_while_it_waits(spark, shuff
         running = pool.submit(stream_sync_all, spark, data, out, pace=Pace(interval="1 second"))
         wait_for(out / "checkpoint/commits/0")
         land(data, "feed_pages", [page for page in shuffled["feed_pages"] if page["run_date"] == RUNS[0]])
-        wait_for(report := out / f"runs/{RUNS[0]}/report.parquet")
+        wait_for(report := out / f"runs/{RUNS[0]}/state/report.parquet")
         synced_while_running = report.exists() and not running.done()
         for query in spark.streams.active:
             query.stop()

@@ -16,7 +16,11 @@ from tests.row_by_row import RowByRowSync
 from tests.support import assert_same_rows, fail_to_write, keyed
 
 STORED = {
-    "employees": [employee(1, "ann@example.org", "ann"), employee(2, "bob@example.org", "bob", True), employee(3, "CY@example.org", "cy")],
+    "employees": [
+        employee(1, "ann@example.org", "ann"),
+        employee(2, "bob@example.org", "bob", True),
+        employee(3, "CY@example.org", "cy"),
+    ],
     "tracker_users": [user(10, "ann@example.org", 1, lastname="Old")],
     "issues": [issue(100, 1, 1)],
     "time_entries": [entry(1, hours=2, posted=True, ledger_id=501), entry(2, posted=True, ledger_id=502), entry(3)],
@@ -29,7 +33,11 @@ ENTRIES = [entry(1, hours=3), entry(4, 101, 12, hours=1.5), entry(5, 102, 11, ho
 
 
 def scenario(folder, entries=ENTRIES, **totals):
-    feeds = {"users": map(make.user_xml, USERS), "issues": map(make.issue_xml, ISSUES), "time_entries": map(make.entry_xml, entries)}
+    feeds = {
+        "users": map(make.user_xml, USERS),
+        "issues": map(make.issue_xml, ISSUES),
+        "time_entries": map(make.entry_xml, entries),
+    }
     landed = [page for feed, records in feeds.items() for page in pages(feed, list(records), total=totals.get(feed))]
     return write_tables(folder, feed_pages=landed, **STORED)
 
@@ -43,7 +51,7 @@ def model_of(data):
 
 
 def assert_run_matches(model, run_date, folder):
-    assert statuses(read_table(folder, "report")) == model.run(run_date)
+    assert statuses(read_table(folder / "state", "report")) == model.run(run_date)
     for name in STATE_TABLES:
         assert_same_rows(read_table(folder / "state", name), model.rows(name))
 
@@ -121,19 +129,22 @@ def test_a_run_stopped_after_every_step_ends_like_an_unbroken_one(spark, tmp_pat
         sync_all(spark, data, out, hours_per_point=Decimal(6))
 
 
-def test_a_failed_write_fails_its_stage_and_the_next_run_catches_up(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("broken", "affected"),
+    [("users", {"users": "failed", "links": "skipped"}), ("flags", {"postings": "failed"})],
+)
+def test_a_failed_write_fails_its_stage_and_a_retry_ends_like_an_unbroken_run(spark, tmp_path, broken, affected):
     data, out = scenario(tmp_path), tmp_path / "out"
 
-    with fail_to_write("flags"), pytest.raises(SyncFailed, match="flags"):
+    with fail_to_write(broken), pytest.raises(SyncFailed, match=broken):
         sync_all(spark, data, out)
-    report = keyed(read_table(out, "report"), "step", "status")
-    assert [step for step, status in report.items() if status != "ok"] == ["postings"]
+    (failure,) = out.glob("failures/*.parquet")
+    report = keyed(read_table(failure.parent, failure.stem), "step", "status")
+    assert {step: status for step, status in report.items() if status != "ok"} == affected
+    assert len(report) == 8 and not (out / "state").exists()
 
-    sync_all(spark, data, tmp_path / "next", state_dir=str(out / "state"))
-    model = model_of(data)
-    model.run(make.RUN)
-    for name in STATE_TABLES:
-        assert_same_rows(read_table(tmp_path / "next/state", name), model.rows(name))
+    sync_all(spark, data, out)
+    assert_run_matches(model_of(data), make.RUN, out)
 
 
 def test_no_table_is_published_unless_all_are(spark, tmp_path):
