@@ -1,9 +1,10 @@
 """Connected components by repeated contraction.
 
-In each pass every node merges into the neighbour, or itself, with the lowest hash, and the edges
-are rewritten between the survivors. The graph shrinks by a constant share in expectation, so
-even a long chain needs a logarithmic number of passes, and finished components drop out. See
-Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+In each pass every node looks to its neighbour with the lowest hash and merges into the lowest
+node around that one; the edges are then rewritten between the survivors. A star collapses at
+once, and any graph shrinks by a constant share in expectation, so even a long chain needs a
+logarithmic number of passes. Finished components drop out. This is a two-hop form of Bögeholz,
+Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    neighbourhoods = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
-    lowest = F.min_by("candidate", F.xxhash64("candidate", F.lit(seed)))
-    return neighbourhoods.groupBy("node").agg(lowest.alias("component"))
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    lowest = both_ways.groupBy("node").agg(F.expr(f"min_by(neighbour, xxhash64(neighbour, {seed})) AS via"))
+    lowest_around = f"IF(xxhash64(node, {seed}) < xxhash64(via, {seed}), node, via)"
+    offers = lowest.selectExpr(f"{lowest_around} AS component", "node AS via")
+    return skew_join(lowest, offers, "via", spread_by="node").drop("via")
