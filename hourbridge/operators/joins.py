@@ -1,4 +1,4 @@
-"""An equi-join that stays balanced when a few keys hold much of the left side."""
+"""Equi-joins that stay balanced when a few keys are hot, and that broadcast only behind a size check."""
 
 from __future__ import annotations
 
@@ -27,6 +27,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return source_bytes(rows) <= threshold
 
 
+def narrow_to(table: DataFrame, probes: DataFrame) -> DataFrame:
+    """Before ``probes`` are looked up in a large table, drop its rows that match none of them in their columns.
+
+    Spark cannot broadcast the kept side of an outer or anti join, so it would shuffle the whole
+    table for a handful of probes. Probes that fail the size check leave the table as it is.
+    """
+    if not fits_broadcast(probes):
+        return table
+    return table.join(F.broadcast(probes), probes.columns, "left_semi").selectExpr(*table.columns)
+
+
 def frequent_values(rows: DataFrame, value: Column, one_in: int) -> DataFrame:
     """``value``, estimated ``count`` and ``share`` of every value that at least one row in ``one_in`` holds.
 

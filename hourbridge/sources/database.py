@@ -51,6 +51,8 @@ class Database:
 
     def create(self, table: str, rows: DataFrame) -> None:
         """Load a new table and index its key. It fails if the table exists."""
+        if self.has_table(table):
+            raise ValueError(f"the database already has a table {table}")
         self._load(table, rows.repartition(self._connections, KEYS[table]), KEYS[table])
 
     def read(self, table: str) -> DataFrame:
@@ -86,13 +88,20 @@ class Database:
         return [*ranges, rest]
 
     def _load(self, table: str, rows: DataFrame, key: str) -> None:
-        """Write a new table. A task that is retried after its commit doubles its rows; the load is then redone."""
+        """Write a new table whole or leave none.
+
+        A task that is retried after its commit doubles its rows. The unique index shows that,
+        and the load is then redone.
+        """
+        writer = rows.write.option("numPartitions", self._connections)
         for attempts_left in reversed(range(LOAD_ATTEMPTS)):
-            rows.write.option("numPartitions", self._connections).jdbc(self._url, table, properties=self._properties)
             try:
-                return self._execute([f'CREATE UNIQUE INDEX {table}_key ON {table} ("{key}")'])
+                writer.jdbc(self._url, table, properties=self._properties)
+                self._execute([f'CREATE UNIQUE INDEX {table}_key ON {table} ("{key}")'])
+                return
             except Py4JJavaError:
-                self._execute([f"DROP TABLE {table}"])
+                if self.has_table(table):
+                    self._execute([f"DROP TABLE {table}"])
                 if not attempts_left:
                     raise
 

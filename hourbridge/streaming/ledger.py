@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourbridge.functions.hours import HOURS, total
-from hourbridge.operators.joins import skew_join
+from hourbridge.operators.joins import narrow_to, skew_join
 from hourbridge.operators.keyed import latest_per_key
 from hourbridge.plans.ledger.posting import highest_ledger_id, new_postings
 from hourbridge.session import side_by_side
@@ -29,7 +29,8 @@ def stream_post_to_ledger(
     def on_batch(waiting: DataFrame, batch_id: int) -> None:
         tables = job.tables
         ledger = tables.work_ledger.union(postings.read(before=batch_id))
-        batch = tables.replace(time_entries=latest_per_key(waiting, ["id"], ["updated_on"]), work_ledger=ledger)
+        booked = narrow_to(ledger, waiting.selectExpr("id AS source_entry_id"))
+        batch = tables.replace(time_entries=latest_per_key(waiting, ["id"], ["updated_on"]), work_ledger=booked)
         postings.append(new_postings(batch, highest_ledger_id(ledger, tables.time_entries)), batch_id)
 
     job.run(job.stream("time_entries").where("NOT deleted AND NOT posted"), on_batch)

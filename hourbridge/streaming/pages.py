@@ -14,7 +14,7 @@ from hourbridge.feeds.pages import LISTING_KEY, PAGE_KEY, of_feeds, parse_fetche
 from hourbridge.feeds.records import accepted, read_records, rejects
 from hourbridge.feeds.specs import ISSUES, TIME_ENTRIES, FeedSpec
 from hourbridge.functions.hours import story_hours, total
-from hourbridge.operators.joins import skew_join
+from hourbridge.operators.joins import narrow_to, skew_join
 from hourbridge.operators.keyed import delete_rows, latest_per_key
 from hourbridge.session import side_by_side
 from hourbridge.sources.storage import stage
@@ -44,13 +44,11 @@ class LiveMirror:
         origin = "struct(run_date, listing_id, page_offset, fetch_id, position) AS origin"
         incoming = latest_per_key(accepted(records, spec).selectExpr("id", *spec.values, origin), ["id"], ["origin"])
         local = {name: F.coalesce(f"old.{name}", F.lit(default)) for name, default in spec.local_defaults.items()}
+        stored = narrow_to(self._table.read(before=batch_id), records.select("id"))
+        paired = incoming.join(stored.selectExpr("id", "struct(*) AS old"), "id", "left")
         newer, _ = side_by_side(
             pages.sparkSession,
-            lambda: stage(
-                incoming.join(self._table.read(before=batch_id).selectExpr("id", "struct(*) AS old"), "id", "left")
-                .where("old.origin IS NULL OR origin > old.origin")
-                .withColumns(local)
-            ),
+            lambda: stage(paired.where("old.origin IS NULL OR origin > old.origin").withColumns(local)),
             lambda: self._quarantine.upsert(rejects(records).distinct(), batch_id),
         )
         self._table.upsert(newer, batch_id)
@@ -117,7 +115,8 @@ def stream_distinct_versions(
 
     def on_batch(pages: DataFrame, batch_id: int) -> None:
         seen = accepted(read_records(pages, TIME_ENTRIES, every_fetch=True), TIME_ENTRIES).select(*version).distinct()
-        versions.append(delete_rows(seen, versions.read(before=batch_id), version), batch_id)
+        known = narrow_to(versions.read(before=batch_id), seen)
+        versions.append(delete_rows(seen, known, version), batch_id)
 
     job.run(of_feeds(job.stream("feed_pages"), TIME_ENTRIES), on_batch)
     return versions.read()

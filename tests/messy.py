@@ -80,7 +80,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             work_order_id=pick([None, *[hot(12)] * 5]), work_date=pick([None, *[day()] * 5]), who=pick([None, name()])
         )
         return make.booking(
-            key, pick([None, hot(300), hot(300)]), hours=pick([None, -8, 1, 1, 2.5]), notes=notes, **booked
+            key, pick([None, hot(300), hot(300)]), hours=pick([None, -4, 1, 2.5, 8]), notes=notes, **booked
         )
 
     tables = {
@@ -92,6 +92,9 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "work_orders": [make.work_order(key, pick([None, 0, -1, 2, 2.5, 8, 40]), log()) for key in [0, *ids(12)]],
     }
 
+    resent = dice.choices(tables["time_entries"][:10], k=25)
+    tables["time_entries"] += [row | {"id": 400 + n, "created_on": instant()} for n, row in enumerate(resent)]
+
     def listed(table, new_row, to_xml, faults):
         rows = [
             row if dice.random() < 0.8 else new_row(row["id"])
@@ -108,6 +111,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         again = [make.fetch(feed, page["body"], page["page_offset"], run, WIDE) for page in second]
         superseded = [page | {"body": page["body"].replace("<id>", "<id>6")} for page in second]
         broken = [make.fetch(feed, text, 0, run) for text in (None, "", "<errors/>", first[0]["body"][:-30])]
+        if spoiled:
+            broken += [make.fetch(feed, None, 0, run, listing=2), make.fetch(feed, make.body([], 250), 0, run, 3)]
         return first + first + superseded + again + broken + broken[:1]
 
     entry_faults = [

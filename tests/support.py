@@ -95,10 +95,11 @@ def assert_same_rows(actual, expected) -> None:
     assert not extra + lacking, f"{len(extra)} extra, e.g. {extra[:2]}\n{len(lacking)} lacking, e.g. {lacking[:2]}"
 
 
-def assert_as_defined(result: DataFrame, folder, name: str) -> None:
-    """The same columns, types and rows as the SQL definition gives."""
+def assert_as_defined(result: DataFrame, folder, name: str) -> int:
+    """The same columns, types and rows as the SQL definition gives. Returns how many rows that is."""
     actual, expected = result.toArrow(), defined(folder, name)
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema
     ]
     assert_same_rows(actual, expected)
+    return actual.num_rows

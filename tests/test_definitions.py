@@ -16,7 +16,7 @@ def checked(spark, folder):
     """Each job's comparison as a finished future. The jobs are small, so several run at once."""
 
     def check(name):
-        assert_as_defined(jobs()[name](spark, str(folder)), folder, name)
+        return assert_as_defined(jobs()[name](spark, str(folder)), folder, name)
 
     with ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(check, name) for name in DEFINED_JOBS}
@@ -45,7 +45,7 @@ def test_sample_tables(on_samples, name):
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
 def test_messy_tables_with_large_plans_in_another_time_zone(on_messy_tables, name):
-    on_messy_tables[name].result()
+    assert on_messy_tables[name].result() > 0
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)

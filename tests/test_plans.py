@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from hourbridge.feeds.pages import of_feeds, of_run
 from hourbridge.feeds.records import newest_snapshot, read_records
 from hourbridge.feeds.specs import TIME_ENTRIES
+from hourbridge.operators.joins import narrow_to
 from hourbridge.plans.ledger.posting import due_entries
 from hourbridge.plans.mirrors.changes import compare_mirror
 from hourbridge.plans.planning.progress_logs import plan_change_history
@@ -51,6 +52,13 @@ def test_contributors_are_cut_to_the_top_before_the_shuffle(spark, messy, as_if_
     assert "row_number(), 3, Partial" in plan_of(top_contributors(spark, messy))
 
 
+def test_a_few_probes_reach_a_large_table_without_shuffling_it(spark):
+    narrowed = narrow_to(spark.range(10**12), spark.range(5))
+
+    assert nodes(plan_of(narrowed), "Exchange") == 0 and nodes(plan_of(narrowed), "BroadcastHashJoin") == 1
+    assert "Join" not in plan_of(narrow_to(spark.range(5), spark.range(10**12)))
+
+
 def test_logs_are_parsed_without_a_shuffle(spark, messy):
     assert nodes(plan_of(plan_change_history(spark, messy)), "Exchange") == 0
 
