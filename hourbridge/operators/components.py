@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbridge.operators.joins import skew_join
-from hourbridge.sources.storage import stage, stage_measured
+from hourbridge.sources.storage import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,9 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     while True:
-        between = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        edges, size = stage_measured(between, edges=F.count("*"))
-        if not size["edges"]:
+        edges = stage(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        if edges.isEmpty():
             break
         merges.append(stage(_merge_targets(edges, seed=len(merges))))
         contracted = edges

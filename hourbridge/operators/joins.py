@@ -9,6 +9,8 @@ from math import ceil, log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourbridge.session import task_count
+
 MAX_SLICES = 8192
 # Hot keys are looked for in about this much of the left side; the join itself takes every row.
 SCOUTED_BYTES = 256 * 2**20
@@ -87,7 +89,7 @@ def skew_join(
 
 def _slices_per_key(rows: DataFrame, key_hash: str) -> Column | None:
     """How many slices a row's key is cut into, in step with its share of the rows; None if no key is hot."""
-    finest = min(MAX_SLICES, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    finest = min(MAX_SLICES, 4 * task_count(rows.sparkSession))
     if SCOUTED_BYTES < (size := source_bytes(rows)) < UNKNOWN_BYTES:
         rows = rows.sample(SCOUTED_BYTES / size, seed=0)
     tiers = defaultdict(list)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hourbridge.functions.text import fingerprint
 from hourbridge.operators.joins import skew_join
+from hourbridge.session import task_count
 from hourbridge.sources.storage import stage
 
 RARITY_BUCKETS = 16_384
@@ -36,7 +37,7 @@ def similar_sets(rows: DataFrame, threshold: Fraction, *, within: int, min_size:
 
     # The result can be far longer than its input, so it is spread by row before it grows.
     halves = skew_join(members.selectExpr("key AS key_a", "id AS id_a"), alike, "key_a", spread_by="id_a")
-    spread = halves.repartition(rows.sparkSession.sparkContext.defaultParallelism, "id_a")
+    spread = halves.repartition(task_count(rows.sparkSession), "id_a")
     others = members.selectExpr("key AS key_b", "id AS id_b")
     return (
         skew_join(spread, others, "key_b", spread_by="id_a", keys_from=halves)

@@ -14,6 +14,8 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourbridge.session import task_count
+
 MAX_EDITS = 2
 MIN_PIECES, MAX_PIECES = 8, 64
 
@@ -44,7 +46,7 @@ def _signatures(rows: DataFrame, text: str, growths: list[tuple[int, int]]) -> D
         substring({text}, {cut("_i + 1")} + _grew_i + 1, {cut("_j")} - {cut("_i + 1")}),
         substring({text}, {cut("_j + 1")} + _grew_i + _grew_j + 1))"""
     return (
-        rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, text)
+        rows.repartition(task_count(rows.sparkSession), text)
         .selectExpr("*", f"{each_growth} AS (_grew_i, _grew_j)")
         .selectExpr("*", f"bigint(length({text})) - _grew_i - _grew_j AS _length")
         .selectExpr("*", f"least({MAX_PIECES}, greatest({MIN_PIECES}, ceil(_length / 2))) AS _pieces")

@@ -13,7 +13,7 @@ from hourbridge.functions.dates import month_start, seconds_after
 from hourbridge.operators.bloom import build_filter, certainly_absent, filter_size
 from hourbridge.operators.joins import frequent_values
 from hourbridge.session import side_by_side
-from hourbridge.sources.storage import output_folder, stage_measured
+from hourbridge.sources.storage import output_folder, stage
 from hourbridge.sources.tables import Tables
 
 # 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 KB.
@@ -86,8 +86,8 @@ def approx_missing_keys(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     tables = Tables(spark, data_dir)
     pages = of_latest_run(tables.feed_pages, TIME_ENTRIES)
-    records, counts = stage_measured(read_records(pages), ids=F.count("id"))
-    words = filter_size(counts["ids"])
+    records = stage(read_records(pages))
+    words = filter_size(records.count())
     live_keys = build_filter(listed_ids(records, TIME_ENTRIES), "id", words).selectExpr("*", f"{words}L AS words")
     summary, trusted = side_by_side(
         spark,

@@ -27,8 +27,7 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from hourbridge.feeds.pages import latest_run
 from hourbridge.functions.hours import HOURS_PER_POINT
@@ -181,12 +180,11 @@ class SyncRun:
         return outcome
 
     def _store_rows(self, step: Step, work: Workspace) -> Outcome:
-        rows_table, counter = f"{step.name}-{uuid4().hex}", Observation()
+        rows_table = f"{step.name}-{uuid4().hex}"
         with staging_scope():
             # A few changes out of a large table would otherwise be scattered over as many files.
-            rows = step.compute(work).hint("rebalance")
-            self._journal.write(rows_table, rows.observe(counter, F.expr(f"count_if({step.changed}) AS rows")))
-        return Outcome("ok", counter.get["rows"], rows_table, rows.schema.toDDL())
+            rows = self._journal.write(rows_table, step.compute(work).hint("rebalance"))
+        return Outcome("ok", rows.where(step.changed).count(), rows_table, rows.schema.toDDL())
 
     def _publish(self, tables: dict[str, DataFrame]) -> None:
         with self._folder.publishing("state") as draft:

@@ -38,6 +38,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a heavy stage should have. The cores alone say too little while executors are still starting."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's tail does not idle the cluster.
 

@@ -16,7 +16,7 @@ from typing import Any
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -147,10 +147,12 @@ def staging_scope() -> Iterator[None]:
 
 
 def stage_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`stage` the rows and evaluate aggregates over them in the same pass."""
-    observation = Observation()
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return stage(rows.observe(observation, *named)), observation.get
+    """`stage` the rows and evaluate aggregates over the staged table.
+
+    An Observation would save a job, but it waits for ever if a busy cluster drops its listener event.
+    """
+    staged = stage(rows)
+    return staged, staged.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items())).first().asDict()
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:

@@ -4,5 +4,5 @@ Each reads the files landing in a table's folder and keeps its output under ``ou
 By default a job works off what has landed and returns its output; called again with the same
 ``out_dir`` it carries on from there. `runner.Pace` makes it run continuously instead.
 
-Work is logged months late and pages land out of order, so no job drops a row for lateness.
+Work is logged months late and pages land out of order, so no job uses a watermark.
 """

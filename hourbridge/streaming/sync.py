@@ -27,6 +27,7 @@ def stream_sync_all(
     The stream tracks which pages are in. Whenever it has caught up with the landing folder, the
     runs that are due are applied in order under ``runs/<date>``. Deciding only then keeps a
     backlog, read in several batches, from passing for a finished run and tombstoning the rest.
+    A run is applied once: pages that land for it afterwards are overtaken by the next full snapshot.
     """
     job = StreamJob(spark, data_dir, out_dir, pace)
     progress, runs = FetchProgress(job), job.out / "runs"
