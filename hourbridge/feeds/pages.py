@@ -42,7 +42,12 @@ def of_feeds(rows: DataFrame, *specs: FeedSpec) -> DataFrame:
     return rows.where(F.col("feed").isin([spec.name for spec in specs]))
 
 
-def parse_fetches(pages: DataFrame, picks: Sequence[Pick] = ()) -> DataFrame:
+def check_fetches(pages: DataFrame) -> DataFrame:
+    """Each landed row with its total_count if the body is readable, and else with the problem."""
+    return _use_all_cores(pages).select("*", unpack_once(parse_page([])))
+
+
+def parse_fetches(pages: DataFrame, picks: Sequence[Pick]) -> DataFrame:
     """Each landed row with problem, total_count and records, which hold the raw id and ``picks``."""
     page = parse_page([Pick(ID.name, ID.read), *picks])
     return _use_all_cores(pages).select("*", unpack_once(page))
@@ -55,6 +60,17 @@ def counted_fetches(fetches: DataFrame) -> DataFrame:
     return latest_per_key(marked, [*PAGE_KEY, "_failed_fetch"], ["fetch_id"]).drop("_failed_fetch")
 
 
+def attempts_per_page(fetches: DataFrame) -> DataFrame:
+    """Per page: its fetches, failed_fetches and last fetched_at, and the last readable fetch's total_count."""
+    once_each = fetches.select(*PAGE_KEY, "fetch_id", "fetched_at", "total_count").distinct()
+    return once_each.groupBy(*PAGE_KEY).agg(
+        F.expr("count(*) AS fetches"),
+        F.expr("count_if(total_count IS NULL) AS failed_fetches"),
+        F.expr("max(fetched_at) AS fetched_at"),
+        F.expr("max_by(total_count, fetch_id) FILTER (WHERE total_count IS NOT NULL) AS total_count"),
+    )
+
+
 def explode_records(fetches: DataFrame) -> DataFrame:
     """One row per record with its position; a page without records keeps one row with nulls there."""
     page_columns = [*PAGE_KEY, "fetch_id", "problem", "total_count"]

@@ -12,6 +12,7 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 from xml.etree.ElementTree import Element, ParseError, XMLParser, fromstring
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -69,10 +70,15 @@ def custom_fields(record: Element) -> list[tuple[str, str, str]]:
 
 def custom_field(field_id: int) -> Reader:
     """The value of the first custom field with this id; empty if there is none."""
+    wanted = str(field_id).lstrip("0")
 
     def read(record: Element) -> str:
-        values = (value for key, _, value in custom_fields(record) if _is_number(key) and int(key) == field_id)
-        return next(values, "")
+        for group in record.findall("custom_fields"):
+            for field in group.findall("custom_field"):
+                key = field.get("id", "")
+                if key.lstrip("0") == wanted and _is_number(key):
+                    return _value_text(field)
+        return ""
 
     return read
 
@@ -88,24 +94,45 @@ def field_outline(record: Element) -> list[tuple[str, bool]]:
     return list(outline.items())
 
 
-def _read_page(body: bytes | None, readers: Sequence[Reader | None]) -> tuple:
+def _whole_tree(body: bytes) -> Element:
+    # A stored body is UTF-8, whatever its declaration says it once was.
+    return fromstring(body, XMLParser(encoding="utf-8"))
+
+
+def _root_only(body: bytes) -> Element:
+    """Check the whole body but build only its root, which takes a third of the time."""
+    if b"<!DOCTYPE" in body:
+        # Only the tree builder refuses entities that a document type leaves unresolved.
+        return Element("root", _whole_tree(body).attrib)
+    root, parser = Element("root"), expat.ParserCreate("utf-8", "}")
+
+    def take_attributes(tag: str, attributes: dict[str, str]) -> None:
+        root.attrib, parser.StartElementHandler = attributes, None
+
+    parser.StartElementHandler = take_attributes
+    parser.Parse(body, True)
+    return root
+
+
+def _read_page(body: bytes | None, readers: Sequence[Reader | None]) -> dict:
     if not body:
-        return "no_body", None, None
+        return {"problem": "no_body"}
     try:
-        # A stored body is UTF-8, whatever its declaration says it once was.
-        root = fromstring(body, XMLParser(encoding="utf-8"))
-    except ParseError:
-        return "malformed", None, None
+        root = _whole_tree(body) if readers else _root_only(body)
+    except (ParseError, expat.ExpatError):
+        return {"problem": "malformed"}
     total_count = root.get("total_count", "")
     if not _is_number(total_count):
-        return "no_count", None, None
-    return None, int(total_count), [tuple([read and read(record) for read in readers]) for record in root]
+        return {"problem": "no_count"}
+    records = [tuple([read and read(record) for read in readers]) for record in root]
+    return {"total_count": int(total_count), "records": records}
 
 
 def parse_page(picks: Sequence[Pick]) -> Column:
-    """The ``body`` column as a struct of problem, total_count and records; problem is null if readable."""
+    """The ``body`` column as a struct of problem, null if it is readable, total_count and, given picks, records."""
     record = ", ".join(f"{pick.name}: {pick.data_type}" for pick in picks)
-    page = StructType.fromDDL(f"problem string, total_count bigint, records array<struct<{record}>>")
+    records = f", records array<struct<{record}>>" if picks else ""
+    page = StructType.fromDDL(f"problem string, total_count bigint{records}")
     arrow_page = to_arrow_type(page)
 
     def parse_one(feed: str, body: bytes | None) -> pa.Array:

@@ -4,7 +4,7 @@ A known text is cut into pieces of about two characters. Two edits touch at most
 misspelling agrees with it everywhere else. Both sides emit a signature for each choice of two
 pieces to leave out, and only texts that share one are compared. A signature keeps all the rest,
 so a common part such as a mail domain does not bring strangers together. Very long texts get
-longer pieces, which bounds the number of signatures.
+a few long pieces instead, which bounds the number of signatures.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from hourbridge.session import task_count
 
 MAX_EDITS = 2
-MIN_PIECES, MAX_PIECES = 8, 64
+MIN_PIECES = 8
+LONG_TEXT = 128
 
 
 def near_spellings(texts: DataFrame, known: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def _signatures(rows: DataFrame, text: str, growths: list[tuple[int, int]]) -> D
         rows.repartition(task_count(rows.sparkSession), text)
         .selectExpr("*", f"{each_growth} AS (_grew_i, _grew_j)")
         .selectExpr("*", f"bigint(length({text})) - _grew_i - _grew_j AS _length")
-        .selectExpr("*", f"least({MAX_PIECES}, greatest({MIN_PIECES}, ceil(_length / 2))) AS _pieces")
+        .selectExpr("*", f"greatest({MIN_PIECES}, IF(_length > {LONG_TEXT}, 0, ceil(_length / 2))) AS _pieces")
         .selectExpr("*", "explode(sequence(1, _pieces - 1)) AS _j")
         .selectExpr("*", "explode(sequence(0, _j - 1)) AS _i")
         .selectExpr(*rows.columns, f"{signature} AS _signature")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbridge.feeds.completeness import later_pages
-from hourbridge.feeds.pages import LISTING_KEY, PAGE_KEY, parse_fetches
+from hourbridge.feeds.pages import LISTING_KEY, PAGE_KEY, check_fetches
 from hourbridge.feeds.specs import FEEDS, PAGE_SIZE
 from hourbridge.sources.storage import Folder, literal_table, output_folder, stage
 from hourbridge.sources.tables import SCHEMAS, Tables
@@ -39,7 +39,7 @@ def land_pages(source: PageSource, listings: DataFrame, folder: Folder) -> DataF
         return last_id
 
     before = land(listings.withColumn("page_offset", F.lit(0).cast("bigint")))
-    totals = parse_fetches(landed_after(before)).select(*LISTING_KEY, "total_count")
+    totals = check_fetches(landed_after(before)).select(*LISTING_KEY, "total_count")
     land(stage(later_pages(totals.join(listings, LISTING_KEY))))
     return landed_after(before)
 

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourbridge.feeds.completeness import audit_feeds, audit_listings, later_pages
-from hourbridge.feeds.pages import LISTING_KEY, PAGE_KEY, counted_fetches, parse_fetches
+from hourbridge.feeds.pages import (
+    LISTING_KEY,
+    PAGE_KEY,
+    attempts_per_page,
+    check_fetches,
+    counted_fetches,
+    parse_fetches,
+)
 from hourbridge.feeds.records import quarantine, read_records
 from hourbridge.feeds.specs import FEEDS
 from hourbridge.feeds.xml_reader import Pick, field_outline
@@ -29,12 +36,7 @@ def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pages that a listing calls for but that have no readable body, with their failed fetches."""
-    fetches = counted_fetches(parse_fetches(Tables(spark, data_dir).feed_pages))
-    pages = stage(
-        fetches.groupBy(*PAGE_KEY).agg(
-            F.max("total_count").alias("total_count"), F.count("problem").alias("failed_fetches")
-        )
-    )
+    pages = stage(attempts_per_page(check_fetches(Tables(spark, data_dir).feed_pages)))
     listings = pages.groupBy(*LISTING_KEY).agg(F.expr("max(total_count) FILTER (WHERE page_offset = 0) AS total_count"))
     wanted = later_pages(listings).unionByName(listings.withColumn("page_offset", F.lit(0))).select(*PAGE_KEY)
     lacking = wanted.join(pages, PAGE_KEY, "left").where("total_count IS NULL")

@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-from hourbridge.feeds.pages import PAGE_KEY, parse_fetches
+from hourbridge.feeds.pages import PAGE_KEY, check_fetches
 from hourbridge.operators.keyed import latest_per_key
 
 # Tasks receive this module with their closure, so executors need not have the package installed.
@@ -85,7 +85,7 @@ class RecordedSource:
     pages: DataFrame
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        fetches = parse_fetches(self.pages.join(requests, PAGE_KEY, "left_semi")).where("problem IS NULL")
+        fetches = check_fetches(self.pages.join(requests, PAGE_KEY, "left_semi")).where("problem IS NULL")
         answers = fetches.select(*PAGE_KEY, "fetch_id", "body")
         with_failures = answers.unionByName(requests.select(*PAGE_KEY), allowMissingColumns=True)
         return latest_per_key(with_failures, PAGE_KEY, ["fetch_id"]).drop("fetch_id")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbridge.feeds.completeness import page_count, with_expectation
-from hourbridge.feeds.pages import LISTING_KEY, PAGE_KEY, of_feeds, parse_fetches
+from hourbridge.feeds.pages import LISTING_KEY, attempts_per_page, check_fetches, of_feeds
 from hourbridge.feeds.records import accepted, read_records, rejects
 from hourbridge.feeds.specs import ISSUES, TIME_ENTRIES, FeedSpec
 from hourbridge.functions.hours import story_hours, total
@@ -133,16 +133,10 @@ class FetchProgress:
         self._progress = KeyedTable.empty(job.out / "feed_progress", LISTING_KEY, PROGRESS)
 
     def update(self, pages: DataFrame, batch_id: int) -> None:
-        touched = self._fetches.append(parse_fetches(pages), batch_id).select(*LISTING_KEY).distinct()
-        fetches = skew_join(self._fetches.read(), touched, LISTING_KEY, "left_semi", spread_by="fetch_id").distinct()
-        per_page = fetches.groupBy(*PAGE_KEY).agg(
-            F.expr("count(*) AS fetches"),
-            F.expr("count_if(total_count IS NULL) AS failed_fetches"),
-            F.expr("max_by(total_count, fetch_id) FILTER (WHERE total_count IS NOT NULL) AS total_count"),
-            F.expr("max(fetched_at) AS fetched_at"),
-        )
+        touched = self._fetches.append(check_fetches(pages), batch_id).select(*LISTING_KEY).distinct()
+        fetches = skew_join(self._fetches.read(), touched, LISTING_KEY, "left_semi", spread_by="fetch_id")
         listings = (
-            with_expectation(stage(per_page))
+            with_expectation(stage(attempts_per_page(fetches)))
             .groupBy(*LISTING_KEY)
             .agg(
                 F.expr("sum(fetches) AS fetches"),

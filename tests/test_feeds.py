@@ -3,6 +3,7 @@
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
+from hourbridge.feeds.pages import check_fetches
 from hourbridge.plans.ingest.history import entry_version_history
 from hourbridge.plans.ingest.quality import (
     feed_completeness,
@@ -17,6 +18,7 @@ from hourbridge.plans.ingest.scans import (
     scan_time_entries,
     scan_users,
 )
+from hourbridge.sources.tables import Tables
 from tests.builders import RUN, body, entry, entry_xml, fetch, issue, issue_xml, pages, user, user_xml, write_tables
 from tests.support import keyed, records
 
@@ -38,6 +40,7 @@ def test_unreadable_bodies_give_no_records_and_are_quarantined_once(spark, tmp_p
         good.replace("First", "a & b"): "malformed",
         good.replace("First", "\x00"): "malformed",
         '<!DOCTYPE p [<!ENTITY x SYSTEM "file:///made/up">]><p total_count="1">&x;</p>': "malformed",
+        good.replace("login", "unbound:login"): "malformed",
         "<errors><error>Slow down</error></errors>": "no_count",
         **{body([], total): "no_count" for total in ("", "-1", "1 ", "1.0", "٣", "1" * 19)},
     }
@@ -47,6 +50,8 @@ def test_unreadable_bodies_give_no_records_and_are_quarantined_once(spark, tmp_p
     assert explode_xml_pages(spark, data).isEmpty()
     reasons = keyed(quarantine_feed_rejects(spark, data, tmp_path / "out"), "fetch_id", "reason", "position")
     assert reasons == {row["fetch_id"]: (expected[row["body"]], -1) for row in fetches}
+    checked = keyed(check_fetches(Tables(spark, data).feed_pages.distinct()), "fetch_id", "problem")
+    assert checked == {row["fetch_id"]: expected[row["body"]] for row in fetches}
     assert (tmp_path / "out/quarantine.parquet/run_date=2024-02-01/feed=users").is_dir()
 
 

@@ -137,6 +137,18 @@ def test_similar_sets_misses_no_pair(spark, as_if_large, dice, threshold):
     assert_same_rows(found, expected)
 
 
+def test_very_long_texts_are_compared_whole(spark, dice):
+    words = [f"w{number}" for number in range(4_000)]
+    comments = [words, words[1_000:], words[1_001:], words[:2_000] + [f"x{word}" for word in words[2_000:]]]
+    rows = [(key, 1, 0, items) for key, items in enumerate(comments)]
+    table = literal_table(spark, rows, "id int, owner int, at int, items array<string>")
+    assert sorted(pair[:2] for pair in similar_sets(table, Fraction(3, 4), within=0).collect()) == [(0, 1), (1, 2)]
+
+    known = "".join(dice.choices("abc", k=20_000))
+    texts = literal_table(spark, [(1, f"x{known}x"), (2, f"{known}xxx")], "id int, text string")
+    assert keyed(near_spellings(texts, literal_table(spark, [[known]], "known string")), "id", "distance") == {1: 2}
+
+
 def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, dice):
     edges = [*pairwise(range(300)), *((1000, leaf) for leaf in range(1001, 1200)), (5000, 5000)]
     edges += [(dice.randrange(2000, 2200), dice.randrange(2200, 2400)) for _ in range(150)]
