@@ -4,6 +4,7 @@ A step stores only the rows that it changes, and later steps see the input table
 rows. Each large table is thus written once, at the end. A run's folder holds::
 
     run.json              the run date and the options, fixed when the run first starts
+    input_bytes.json      the sizes of the input tables, to notice a restart on other ones
     records.parquet       the run's pages, parsed
     feeds.json            whether each feed is complete and has records
     quarantine.parquet    unreadable fetches and rejected records
@@ -31,6 +32,7 @@ from pyspark.sql import DataFrame
 
 from hourbridge.feeds.pages import latest_run
 from hourbridge.functions.hours import HOURS_PER_POINT
+from hourbridge.operators.joins import source_bytes
 from hourbridge.plans.ledger.posting import highest_ledger_id
 from hourbridge.plans.sync.intake import Intake
 from hourbridge.plans.sync.steps import STEP_NAMES, STEPS, WAVES, Step, Workspace
@@ -117,24 +119,23 @@ class SyncRun:
 
     def _pin_run(self, run_date: date | None) -> date:
         """Fix the run's settings on its first start, so that pages landing later cannot change them."""
-        stored = self._folder.load_note("run")
-        if run_date is None and stored:
+        if run_date is None and (stored := self._folder.load_note("run")):
             run_date = date.fromisoformat(stored["run_date"])
         # With nothing landed every feed is incomplete, and only retractions and plans go ahead.
         run_date = run_date or latest_run(self._before.feed_pages) or date.today()
-        settings = {
-            "run_date": str(run_date),
-            "steps": list(self._steps),
-            "hours_per_point": str(self._hours_per_point),
-        }
-        if stored is None:
-            self._folder.save_note("run", settings)
-        elif stored != settings:
-            raise ValueError(f"{self._folder.path} belongs to another run: {stored}")
+        self._pin("run", run_date=str(run_date), steps=list(self._steps), hours_per_point=str(self._hours_per_point))
         return run_date
 
+    def _pin(self, note: str, **facts: object) -> None:
+        """Record facts on the first attempt, and refuse a later attempt on which they differ."""
+        stored = self._folder.load_note(note) or self._folder.save_note(note, facts)
+        if stored != facts:
+            raise ValueError(f"{self._folder.path} belongs to another run: {note} was {stored} and is now {facts}")
+
     def _prepare(self) -> Workspace:
         before, feeds = self._before, [step.feed for step in self._steps.values() if step.feed]
+        # Stored changes fit only the tables that they were worked out from.
+        self._pin("input_bytes", **{name: source_bytes(before[name]) for name in self._written_tables})
         intake, last_id = side_by_side(
             self._spark,
             lambda: Intake(before.feed_pages, self.run_date, feeds, self._folder),

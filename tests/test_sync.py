@@ -147,6 +147,17 @@ def test_a_failed_write_fails_its_stage_and_a_retry_ends_like_an_unbroken_run(sp
     assert_run_matches(model_of(data), make.RUN, out)
 
 
+def test_a_stopped_run_is_not_resumed_on_changed_tables(spark, tmp_path):
+    data, out = scenario(tmp_path), Folder(spark, tmp_path / "out")
+    with pytest.raises(SyncStopped):
+        SyncRun(Tables(spark, data), out, steps=["issues"]).execute(stop_after="issues")
+
+    make.land(data, "issues", [issue(900)])
+
+    with pytest.raises(ValueError, match="input_bytes"):
+        SyncRun(Tables(spark, data), out, steps=["issues"]).execute()
+
+
 def test_no_table_is_published_unless_all_are(spark, tmp_path):
     data, out = scenario(tmp_path), tmp_path / "out"
 
