@@ -37,6 +37,7 @@ from hourbridge.plans.ledger.posting import highest_ledger_id
 from hourbridge.plans.sync.intake import Intake
 from hourbridge.plans.sync.steps import STEP_NAMES, STEPS, WAVES, Step, Workspace
 from hourbridge.session import side_by_side
+from hourbridge.sources.database import Database
 from hourbridge.sources.storage import Folder, literal_table, staging_scope
 from hourbridge.sources.tables import Tables
 
@@ -100,22 +101,34 @@ class SyncRun:
 
     def execute(self, stop_after: str | None = None) -> SyncRun:
         """Do whatever the folder does not hold yet; raise `SyncStopped` after the step ``stop_after``."""
+        if not self._published.exists():
+            tables = self._work_out(stop_after).tables
+            self._publish({"report": self._report()} | {name: tables[name] for name in self._written_tables})
+        return self
+
+    def execute_in(self, database: Database) -> SyncRun:
+        """Apply the changes to the database that the tables came from, and publish only the report."""
+        work = self._work_out(stop_after=None)
+        changes = []
+        for name, step in self._steps.items():
+            if self._outcomes[name].changed_rows:
+                changes += step.database_changes(work.step_rows[name].where(step.changed))
+        database.apply(*changes)
+        self._publish({"report": self._report()})
+        return self
+
+    def _work_out(self, stop_after: str | None) -> Workspace:
         if stop_after is not None and stop_after not in self._steps:
             raise ValueError(f"stop_after must be one of {', '.join(self._steps)}")
-        if self._published.exists():
-            return self
-
         work = self._prepare()
         for wave in WAVES:
             chains = (partial(self._run_chain, chain, work, stop_after) for chain in wave)
             side_by_side(self._spark, work.intake.check, *chains)
-
         if self._errors:
             (self._folder / "failures").write(f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}", self._report())
             steps, errors = zip(*self._errors.items())
-            raise SyncFailed(f"{', '.join(steps)} failed; run again on {self._folder.path} to resume") from errors[0]
-        self._publish({"report": self._report()} | {name: work.tables[name] for name in self._written_tables})
-        return self
+            raise SyncFailed(f"{', '.join(steps)} failed in {self._folder.path}; nothing was changed") from errors[0]
+        return work
 
     def _pin_run(self, run_date: date | None) -> date:
         """Fix the run's settings on its first start, so that pages landing later cannot change them."""

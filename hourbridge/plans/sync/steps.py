@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from decimal import Decimal
@@ -18,6 +18,7 @@ from hourbridge.plans.mirrors.changes import compare_mirror
 from hourbridge.plans.mirrors.tombstones import new_tombstones
 from hourbridge.plans.planning.replanning import replanned
 from hourbridge.plans.sync.intake import Intake
+from hourbridge.sources.database import Change
 from hourbridge.sources.tables import KEYS, Tables
 
 
@@ -37,15 +38,17 @@ class Workspace:
 class Step:
     """One all-or-nothing step.
 
-    Of the rows that it computes, those that meet ``changed`` replace or extend the rows of
-    ``table``. ``feed`` is the feed that it merges, and ``needs_records`` one that must not be
-    empty. A step that is ``part_of`` another has no line of its own in the report.
+    Of the rows that it computes, those that meet ``changed`` replace rows of ``table``, from
+    which they differ in the columns ``sets``. ``feed`` is the feed that it merges, and
+    ``needs_records`` one that must not be empty. A step that is ``part_of`` another has no line
+    of its own in the report.
     """
 
     stage: int
     name: str
     table: str
     compute: Callable[[Workspace], DataFrame]
+    sets: Sequence[str] = ()
     changed: str = "true"
     feed: FeedSpec | None = None
     needs_records: FeedSpec | None = None
@@ -55,6 +58,18 @@ class Step:
         """Let ``tables`` show the changed rows."""
         tables[self.table] = upsert_rows(tables[self.table], rows, [KEYS[self.table]])
 
+    def database_changes(self, rows: DataFrame) -> list[Change]:
+        """What makes a database show the changed rows."""
+        return [Change("update", self.table, rows.select(KEYS[self.table], *self.sets))]
+
+
+class MergeStep(Step):
+    """A step whose rows are labelled as new or as updated."""
+
+    def database_changes(self, rows: DataFrame) -> list[Change]:
+        inserts = Change("insert", self.table, rows.where("change = 'insert'").drop("change"))
+        return [*super().database_changes(rows.where("change = 'update'")), inserts]
+
 
 class AppendStep(Step):
     """A step whose rows all have fresh keys, so that adding them needs no join."""
@@ -62,6 +77,9 @@ class AppendStep(Step):
     def apply(self, tables: Tables, rows: DataFrame) -> None:
         tables[self.table] = tables[self.table].unionByName(rows)
 
+    def database_changes(self, rows: DataFrame) -> list[Change]:
+        return [Change("insert", self.table, rows)]
+
 
 class RetractStep(Step):
     """A step whose entries also take their rows out of the ledger."""
@@ -70,6 +88,9 @@ class RetractStep(Step):
         super().apply(tables, rows)
         tables["work_ledger"] = without_retracted(tables.work_ledger, rows)
 
+    def database_changes(self, rows: DataFrame) -> list[Change]:
+        return [*super().database_changes(rows), Change("delete", "work_ledger", rows.select("ledger_id").distinct())]
+
 
 def _merge(stage: int, name: str, spec: FeedSpec) -> Step:
     # Live entries that the feed lacks are kept beside the changes: the tombstones come from
@@ -80,7 +101,7 @@ def _merge(stage: int, name: str, spec: FeedSpec) -> Step:
     def compute(work: Workspace) -> DataFrame:
         return compare_mirror(work.tables, work.intake.records, spec).where(kept)
 
-    return Step(stage, name, spec.table, compute, changed, feed=spec)
+    return MergeStep(stage, name, spec.table, compute, spec.values, changed, feed=spec)
 
 
 def _links(work: Workspace) -> DataFrame:
@@ -99,14 +120,14 @@ def _plans(work: Workspace) -> DataFrame:
 
 STEPS = (
     _merge(1, "users", USERS),
-    Step(1, "links", "tracker_users", _links),
+    Step(1, "links", "tracker_users", _links, ["employee_id"]),
     _merge(2, "issues", ISSUES),
     _merge(3, "entries", TIME_ENTRIES),
-    Step(3, "tombstones", "time_entries", _tombstones, needs_records=TIME_ENTRIES),
+    Step(3, "tombstones", "time_entries", _tombstones, ["deleted"], needs_records=TIME_ENTRIES),
     AppendStep(3, "postings", "work_ledger", lambda work: new_postings(work.tables, work.last_ledger_id)),
-    Step(3, "flags", "time_entries", lambda work: new_flags(work.tables), part_of="postings"),
-    RetractStep(4, "retractions", "time_entries", lambda work: new_retractions(work.tables)),
-    Step(5, "plans", "work_orders", _plans),
+    Step(3, "flags", "time_entries", lambda work: new_flags(work.tables), ["posted", "ledger_id"], part_of="postings"),
+    RetractStep(4, "retractions", "time_entries", lambda work: new_retractions(work.tables), ["retracted"]),
+    Step(5, "plans", "work_orders", _plans, ["planned_hours", "progress_log"]),
 )
 STEP_NAMES = tuple(step.name for step in STEPS)
 

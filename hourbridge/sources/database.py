@@ -7,8 +7,8 @@ in parallel to staging tables and applied by set-based statements in one transac
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager, suppress
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager, nullcontext, suppress
 from functools import partial
 from typing import Any, Literal, NamedTuple
 from uuid import uuid4
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hourbridge.session import is_local, side_by_side
-from hourbridge.sources.tables import KEYS, SCHEMAS
+from hourbridge.sources.tables import KEYS, SCHEMAS, Tables
 
 MIN_ROWS_PER_READ = 5_000
 LOAD_ATTEMPTS = 3
@@ -137,6 +137,18 @@ def _statement(staging: str, change: Change) -> str:
     return f"UPDATE {table} SET {', '.join(new_values)} WHERE {is_staged}"
 
 
+@contextmanager
+def open_database(
+    seed: Tables, needed: Iterable[str], url: str | None, properties: Mapping[str, str] | None, connections: int
+) -> Iterator[Database]:
+    """The database at ``url``, or an embedded one, with the needed tables that it lacks loaded from ``seed``."""
+    with nullcontext(url) if url else embedded_database(seed.spark) as address:
+        database = Database(seed.spark, address, properties, connections)
+        lacking = [name for name in needed if not database.has_table(name)]
+        side_by_side(seed.spark, *(partial(database.create, name, seed[name]) for name in lacking))
+        yield database
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[str]:
     """Yield the URL of an empty in-memory Derby database that lasts for the block.

@@ -5,9 +5,11 @@ from decimal import Decimal
 
 import pytest
 
+from hourbridge.plans.sync.in_database import sync_all_in_database
 from hourbridge.plans.sync.nightly import sync_all, sync_replay_runs
 from hourbridge.plans.sync.run import STATE_TABLES, SyncFailed, SyncRun, SyncStopped
 from hourbridge.plans.sync.steps import STEP_NAMES, WAVES
+from hourbridge.sources.database import Database, embedded_database
 from hourbridge.sources.storage import Folder
 from hourbridge.sources.tables import SCHEMAS, Tables
 from tests import builders as make
@@ -169,6 +171,19 @@ def test_no_table_is_published_unless_all_are(spark, tmp_path):
     assert_run_matches(model_of(data), make.RUN, out)
 
 
+def test_a_sync_in_a_database_matches_the_row_by_row_sync_and_a_second_changes_nothing(spark, messy, tmp_path):
+    model = model_of(messy)
+
+    with embedded_database(spark) as url:
+        for night in ("first", "second"):
+            assert statuses(sync_all_in_database(spark, messy, tmp_path / night, url=url)) == model.run(make.RUN)
+        for name in STATE_TABLES:
+            assert_same_rows(Database(spark, url).read(name), model.rows(name))
+        with pytest.raises(FileExistsError):
+            sync_all_in_database(spark, messy, tmp_path / "first", url=url)
+    assert not any(line["changed_rows"] for line in read_table(tmp_path / "second/state", "report"))
+
+
 @pytest.mark.parametrize("tables", ["messy", "sample"])
 def test_replay_matches_the_row_by_row_sync_after_every_run(spark, messy, samples, tmp_path, tables):
     data = messy if tables == "messy" else str(samples / "sf0.01")
