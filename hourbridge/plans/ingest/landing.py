@@ -53,16 +53,19 @@ def scan_paged_feed(
     endpoint: str | None = None,
     access_key: str = "",
     max_requests: int = 8,
+    listing_filters: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Fetch the listings named in ``feed_pages`` anew and report each requested page's checksum.
 
     Pages come from ``source``, else from the tracker at ``endpoint``, else from the recording
     in ``feed_pages`` itself, which turns a landing zone with retries into a clean copy.
+    ``listing_filters`` tells a live tracker what each listing is, as in `fetch_run`.
     """
     pages = Tables(spark, data_dir).feed_pages
     if source is None:
         source = HttpSource(endpoint, access_key, max_requests) if endpoint else RecordedSource(pages)
-    listings = pages.select(*LISTING_KEY).distinct().withColumn("listing_filter", F.lit(None).cast("string"))
+    named = pages.select(*LISTING_KEY).distinct()
+    listings = named.join(_listings(spark, listing_filters), ["feed", "listing_id"], "left")
     return _receipts(land_pages(source, listings, output_folder(spark, out_dir)))
 
 
@@ -81,13 +84,18 @@ def fetch_run(
     ``listing_filters`` cuts a feed into listings that are paged on their own, for example
     ``{"time_entries": ["project_id=1", "project_id=2"]}``. Together they must cover the feed.
     """
+    listings = _listings(spark, listing_filters).withColumn("run_date", F.lit(run_date))
+    return _receipts(land_pages(HttpSource(endpoint, access_key, max_requests), listings, Folder(spark, data_dir)))
+
+
+def _listings(spark: SparkSession, listing_filters: Mapping[str, Sequence[str]] | None) -> DataFrame:
+    """Each feed's listings, numbered from 1. A feed without filters is a single listing."""
     rows = [
-        (run_date, spec.name, listing_id, listing_filter)
+        (spec.name, listing_id, listing_filter)
         for spec in FEEDS
         for listing_id, listing_filter in enumerate((listing_filters or {}).get(spec.name, [None]), start=1)
     ]
-    listings = literal_table(spark, rows, "run_date date, feed string, listing_id bigint, listing_filter string")
-    return _receipts(land_pages(HttpSource(endpoint, access_key, max_requests), listings, Folder(spark, data_dir)))
+    return literal_table(spark, rows, "feed string, listing_id bigint, listing_filter string")
 
 
 def _resource() -> Column:

@@ -16,6 +16,8 @@ from hourbridge.sources.tables import Tables
 
 # A group's effect is pulled towards none as if it had this many more issues that show none.
 SHRINKAGE = 5
+# Places beyond these vary with the order in which tasks finish.
+REPORTED_DIGITS = 11
 
 DEFAULT_ORIGIN = date(2023, 11, 6)
 BASELINE_WEEKS = 8
@@ -31,14 +33,13 @@ def fit_hours_per_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     worked = with_actual_hours(tables.issues.where("story_points > 0"), tables.live_entries).where("actual_hours > 0")
-    fitted = {
+    fit = {
         "hours_at_one_point": "exp(regr_intercept(y, x))",
         "exponent": "regr_slope(y, x)",
         "rms_log_error": "sqrt(greatest(0, var_pop(y) - regr_slope(y, x) * covar_pop(y, x)))",
     }
-    return worked.selectExpr("ln(story_points) AS x", "ln(actual_hours) AS y").selectExpr(
-        "count(*) AS issues", *(f"IF(min(x) < max(x), {value}, NULL) AS {name}" for name, value in fitted.items())
-    )
+    values = (f"IF(min(x) < max(x), round({value}, {REPORTED_DIGITS}), NULL) AS {name}" for name, value in fit.items())
+    return worked.selectExpr("ln(story_points) AS x", "ln(actual_hours) AS y").selectExpr("count(*) AS issues", *values)
 
 
 def predict_issue_hours(spark: SparkSession, data_dir: str) -> DataFrame:

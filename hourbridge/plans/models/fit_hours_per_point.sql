@@ -8,6 +8,6 @@ fitted AS (
     SELECT *, CASE WHEN min(x) OVER () < max(x) OVER () THEN regr_slope(y, x) OVER () END AS slope,
            avg(y) OVER () - slope * avg(x) OVER () AS intercept
     FROM points)
-SELECT count(*) AS issues, exp(min(intercept)) AS hours_at_one_point, min(slope) AS exponent,
-       sqrt(avg(pow(y - intercept - slope * x, 2))) AS rms_log_error
+SELECT count(*) AS issues, round(exp(min(intercept)), 11) AS hours_at_one_point, round(min(slope), 11) AS exponent,
+       round(sqrt(avg(pow(y - intercept - slope * x, 2))), 11) AS rms_log_error
 FROM fitted
