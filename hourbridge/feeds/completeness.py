@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hourbridge.feeds.pages import LISTING_KEY, of_feeds
 from hourbridge.feeds.specs import PAGE_SIZE, FeedSpec
 from hourbridge.operators.joins import skew_join
+from hourbridge.session import task_count
 
 PAGES_PER_CHUNK = 10_000
 
@@ -31,7 +32,7 @@ def later_pages(listings: DataFrame) -> DataFrame:
     chunks = listings.withColumn("last_page", page_count("total_count") - 1).selectExpr(
         "*", f"explode(sequence(0, last_page, {PAGES_PER_CHUNK})) AS first_page"
     )
-    pages = chunks.repartition(*LISTING_KEY, "first_page").selectExpr(
+    pages = chunks.repartition(task_count(listings.sparkSession)).selectExpr(
         "*", f"explode(sequence(first_page, least(first_page + {PAGES_PER_CHUNK - 1}, last_page))) AS page"
     )
     return pages.where("page > 0").selectExpr(*listings.columns, f"page * {PAGE_SIZE} AS page_offset")

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from hourbridge.feeds.specs import ID, FeedSpec
 from hourbridge.feeds.xml_reader import Pick, parse_page
 from hourbridge.functions import unpack_once
-from hourbridge.operators.joins import source_bytes
 from hourbridge.operators.keyed import latest_per_key
+from hourbridge.operators.sizing import use_all_cores
 
 LISTING_KEY = ["run_date", "feed", "listing_id"]
 PAGE_KEY = [*LISTING_KEY, "page_offset"]
-SMALL_BYTES_PER_CORE = 64 * 2**20
 
 
 def run_dates(pages: DataFrame) -> list[date]:
@@ -44,13 +43,13 @@ def of_feeds(rows: DataFrame, *specs: FeedSpec) -> DataFrame:
 
 def check_fetches(pages: DataFrame) -> DataFrame:
     """Each landed row with its total_count if the body is readable, and else with the problem."""
-    return _use_all_cores(pages).select("*", unpack_once(parse_page([])))
+    return use_all_cores(pages).select("*", unpack_once(parse_page([])))
 
 
 def parse_fetches(pages: DataFrame, picks: Sequence[Pick]) -> DataFrame:
     """Each landed row with problem, total_count and records, which hold the raw id and ``picks``."""
     page = parse_page([Pick(ID.name, ID.read), *picks])
-    return _use_all_cores(pages).select("*", unpack_once(page))
+    return use_all_cores(pages).select("*", unpack_once(page))
 
 
 def counted_fetches(fetches: DataFrame) -> DataFrame:
@@ -75,12 +74,3 @@ def explode_records(fetches: DataFrame) -> DataFrame:
     """One row per record with its position; a page without records keeps one row with nulls there."""
     page_columns = [*PAGE_KEY, "fetch_id", "problem", "total_count"]
     return fetches.selectExpr(*page_columns, "posexplode_outer(records) AS (position, record)")
-
-
-def _use_all_cores(pages: DataFrame) -> DataFrame:
-    """Deal out a small input, which has few splits although parsing it is much work.
-
-    A large input is parsed where it is read, and its raw bodies are never shuffled.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(cores) if source_bytes(pages) < cores * SMALL_BYTES_PER_CORE else pages

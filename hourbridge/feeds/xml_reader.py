@@ -24,6 +24,9 @@ from pyspark.sql.types import StructType
 # Tasks receive this module with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A character that XML cannot contain.
+NAME_SEPARATOR = "\x1f"
+
 Reader = Callable[[Element], Any]
 _is_number = re.compile(r"[0-9]{1,18}").fullmatch
 
@@ -83,15 +86,19 @@ def custom_field(field_id: int) -> Reader:
     return read
 
 
-def field_outline(record: Element) -> list[tuple[str, bool]]:
-    """Each first child of a tag, and each of its attributes as tag.attribute, with whether it is blank."""
-    outline: dict[str, bool] = {}
+def field_outline(record: Element) -> tuple[str, str]:
+    """The record's fields, and those that are blank, each joined by `NAME_SEPARATOR`.
+
+    A field is the first child of a tag, or one of that child's attributes as tag.attribute.
+    """
+    filled = {}
     for child in record:
-        if child.tag not in outline:
-            outline[child.tag] = not (child.text or child.attrib or len(child))
-            for name, value in child.items():
-                outline.setdefault(f"{child.tag}.{name}", not value)
-    return list(outline.items())
+        if child.tag not in filled:
+            attributes = child.items()
+            filled[child.tag] = child.text or attributes or len(child)
+            for name, value in attributes:
+                filled.setdefault(f"{child.tag}.{name}", value)
+    return NAME_SEPARATOR.join(filled), NAME_SEPARATOR.join([name for name, content in filled.items() if not content])
 
 
 def _whole_tree(body: bytes) -> Element:

@@ -9,24 +9,12 @@ from math import ceil, log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourbridge.operators.sizing import UNKNOWN_BYTES, fits_broadcast, source_bytes
 from hourbridge.session import task_count
 
 MAX_SLICES = 8192
 # Hot keys are looked for in about this much of the left side; the join itself takes every row.
 SCOUTED_BYTES = 256 * 2**20
-UNKNOWN_BYTES = 2**63 - 1
-
-
-def source_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that ``rows`` is computed from; at least `UNKNOWN_BYTES` if unknown."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the sources of ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return source_bytes(rows) <= threshold
 
 
 def narrow_to(table: DataFrame, probes: DataFrame) -> DataFrame:

@@ -47,11 +47,13 @@ def _signatures(rows: DataFrame, text: str, growths: list[tuple[int, int]]) -> D
         substring({text}, {cut("_i + 1")} + _grew_i + 1, {cut("_j")} - {cut("_i + 1")}),
         substring({text}, {cut("_j + 1")} + _grew_i + _grew_j + 1))"""
     return (
-        rows.repartition(task_count(rows.sparkSession), text)
+        rows.repartition(task_count(rows.sparkSession))
         .selectExpr("*", f"{each_growth} AS (_grew_i, _grew_j)")
         .selectExpr("*", f"bigint(length({text})) - _grew_i - _grew_j AS _length")
         .selectExpr("*", f"greatest({MIN_PIECES}, IF(_length > {LONG_TEXT}, 0, ceil(_length / 2))) AS _pieces")
         .selectExpr("*", "explode(sequence(1, _pieces - 1)) AS _j")
         .selectExpr("*", "explode(sequence(0, _j - 1)) AS _i")
+        # When both edits are in one piece, any one partner will do.
+        .where(f"greatest(abs(_grew_i), abs(_grew_j)) < {MAX_EDITS} OR _j = _i + 1")
         .selectExpr(*rows.columns, f"{signature} AS _signature")
     )

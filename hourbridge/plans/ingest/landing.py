@@ -40,7 +40,7 @@ def land_pages(source: PageSource, listings: DataFrame, folder: Folder) -> DataF
 
     before = land(listings.withColumn("page_offset", F.lit(0).cast("bigint")))
     totals = check_fetches(landed_after(before)).select(*LISTING_KEY, "total_count")
-    land(stage(later_pages(totals.join(listings, LISTING_KEY))))
+    land(stage(later_pages(totals.join(listings, LISTING_KEY)).hint("rebalance")))
     return landed_after(before)
 
 

@@ -16,7 +16,7 @@ from hourbridge.feeds.pages import (
 )
 from hourbridge.feeds.records import quarantine, read_records
 from hourbridge.feeds.specs import FEEDS
-from hourbridge.feeds.xml_reader import Pick, field_outline
+from hourbridge.feeds.xml_reader import NAME_SEPARATOR, Pick, field_outline
 from hourbridge.operators.joins import skew_join
 from hourbridge.sources.storage import output_folder, stage
 from hourbridge.sources.tables import Tables
@@ -45,25 +45,20 @@ def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per run which fields the raw records carry, to notice added, dropped and blanked ones."""
-    pick = Pick("outline", field_outline, data_type="array<struct<field: string, is_blank: boolean>>")
+    pick = Pick("outline", field_outline, data_type="struct<fields: string, blanks: string>")
     fetches = counted_fetches(parse_fetches(Tables(spark, data_dir).feed_pages, [pick]))
-    fields = fetches.selectExpr("run_date", "feed", "explode(records.outline) AS outline").selectExpr(
-        "run_date", "feed", "inline(array_append(outline, NULL))"
-    )
-    # The null field appended to every record counts the records in the same pass.
-    counts = stage(
-        fields.groupBy("run_date", "feed", "field").agg(
-            F.count("*").alias("present"), F.count_if("is_blank").alias("blank")
-        )
-    )
-    runs = counts.where("field IS NULL").select(
-        "run_date",
-        "feed",
-        F.col("present").alias("records"),
-        F.min("run_date").over(Window.partitionBy("feed")).alias("feed_since"),
-    )
+    # Records come in few shapes, so they are counted by shape before being cut into fields.
+    shapes = fetches.selectExpr("run_date", "feed", "inline(records.outline)")
+    shapes = stage(shapes.groupBy(*shapes.columns).count())
+
+    sizes = shapes.groupBy("run_date", "feed").agg(F.sum("count").alias("records"))
+    runs = sizes.withColumn("feed_since", F.min("run_date").over(Window.partitionBy("feed")))
+    if_blank = F.when(F.array_contains(F.split("blanks", NAME_SEPARATOR), F.col("field")), F.col("count")).otherwise(0)
     return (
-        counts.where("field IS NOT NULL")
+        shapes.where("fields != ''")
+        .withColumn("field", F.explode(F.split("fields", NAME_SEPARATOR)))
+        .groupBy("run_date", "feed", "field")
+        .agg(F.sum("count").alias("present"), F.sum(if_blank).alias("blank"))
         .withColumn("field_since", F.min("run_date").over(Window.partitionBy("feed", "field")))
         .join(runs, ["run_date", "feed"])
         .selectExpr(

@@ -11,6 +11,7 @@ from hourbridge.functions.dates import SECONDS_PER_DAY, days_after
 from hourbridge.functions.text import distinct_words
 from hourbridge.operators.joins import skew_join
 from hourbridge.operators.numbering import number_rows
+from hourbridge.operators.sizing import use_all_cores
 from hourbridge.plans.models import FITTED_DIGITS
 from hourbridge.session import side_by_side
 from hourbridge.sources.storage import stage
@@ -30,7 +31,7 @@ def score_suspect_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     largest. Returns review_rank, id, user_id, hours, score and reason.
     """
     tables = Tables(spark, data_dir)
-    entries = skew_join(tables.live_entries, tables.issue_orders, "issue_id", "left", spread_by="id")
+    entries = skew_join(use_all_cores(tables.live_entries), tables.issue_orders, "issue_id", "left", spread_by="id")
     traits = entries.select("id", "user_id", "hours", "posted", F.explode(_traits()).alias("aspect", "traits"))
     traits = traits.withColumn("trait", F.explode("traits")).drop("traits")
     habits, accounts, pending, everyone = side_by_side(

@@ -12,6 +12,7 @@ from hourbridge.functions.text import distinct_words, fingerprint, normal_commen
 from hourbridge.operators.joins import skew_join
 from hourbridge.operators.overlap import similar_sets
 from hourbridge.operators.quantiles import exact_quantiles
+from hourbridge.operators.sizing import use_all_cores
 from hourbridge.sources.storage import stage
 from hourbridge.sources.tables import Tables
 
@@ -49,7 +50,7 @@ def near_duplicate_entries(
 
     Similarity is the share of the two comments' distinct words that both have. No pair is missed.
     """
-    entries = Tables(spark, data_dir).live_entries.select(
+    entries = use_all_cores(Tables(spark, data_dir).live_entries).select(
         "id",
         F.col("user_id").alias("owner"),
         F.unix_date("spent_on").alias("at"),

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 
 from hourbridge.feeds.pages import latest_run
 from hourbridge.functions.hours import HOURS_PER_POINT
-from hourbridge.operators.joins import source_bytes
+from hourbridge.operators.sizing import source_bytes
 from hourbridge.plans.ledger.posting import highest_ledger_id
 from hourbridge.plans.sync.intake import Intake
 from hourbridge.plans.sync.steps import STEP_NAMES, STEPS, WAVES, Step, Workspace

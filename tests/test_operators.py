@@ -117,6 +117,18 @@ def test_near_spellings_misses_no_pair(spark, dice):
     assert_same_rows(found, [pair for pair in measured if pair["distance"] <= 2])
 
 
+@pytest.mark.parametrize("known", ["abcde", "abcdefghijklmnopqrstu"])
+def test_near_spellings_finds_two_slips_wherever_they_are(spark, known):
+    def slips(text):
+        edits = [("#", 0), ("#", 1), ("", 1)]
+        return {text[:place] + new + text[place + cut :] for place in range(len(text) + 1) for new, cut in edits}
+
+    variants = {twice for once in slips(known) for twice in slips(once)}
+    texts = literal_table(spark, zip(variants), "text string")
+
+    assert set(keyed(near_spellings(texts, literal_table(spark, [[known]], "known string")), "text")) == variants
+
+
 @pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(1, 2)])
 def test_similar_sets_misses_no_pair(spark, as_if_large, dice, threshold):
     def items():

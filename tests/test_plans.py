@@ -8,6 +8,7 @@ from hourbridge.feeds.pages import of_feeds, of_run
 from hourbridge.feeds.records import newest_snapshot, read_records
 from hourbridge.feeds.specs import TIME_ENTRIES
 from hourbridge.operators.joins import narrow_to
+from hourbridge.plans.identity.linking import suggest_identity_links
 from hourbridge.plans.ledger.posting import due_entries
 from hourbridge.plans.mirrors.changes import compare_mirror
 from hourbridge.plans.planning.progress_logs import plan_change_history
@@ -24,7 +25,7 @@ def nodes(plan, name):
 
 
 def test_a_large_feed_is_parsed_once_where_it_is_read(spark, messy, as_if_large, monkeypatch):
-    monkeypatch.setattr("hourbridge.feeds.pages.SMALL_BYTES_PER_CORE", 1024)
+    monkeypatch.setattr("hourbridge.operators.sizing.SMALL_BYTES_PER_CORE", 1024)
     pages = of_feeds(of_run(Tables(spark, messy).feed_pages, RUN), TIME_ENTRIES)
     plan = plan_of(newest_snapshot(read_records(pages, TIME_ENTRIES), TIME_ENTRIES))
 
@@ -59,6 +60,10 @@ def test_a_few_probes_reach_a_large_table_without_shuffling_it(spark):
     assert "Join" not in plan_of(narrow_to(spark.range(5), spark.range(10**12)))
 
 
+def test_addresses_are_dealt_out_before_they_multiply_into_signatures(spark, messy):
+    assert plan_of(suggest_identity_links(spark, messy)).count("RoundRobinPartitioning") == 2
+
+
 def test_logs_are_parsed_without_a_shuffle(spark, messy):
     assert nodes(plan_of(plan_change_history(spark, messy)), "Exchange") == 0
 
