@@ -40,6 +40,11 @@ class Folder:
     def _files(self) -> Any:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same to every executor."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
