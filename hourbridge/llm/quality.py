@@ -185,7 +185,7 @@ def classify_documents(
         raise ValueError("give either reject_share or labels")
     results = ["strength", "score", "accepted"]
     keep = [name for name in keep if name.lower() not in results]
-    others = F.struct(*(named(name) for name in keep if name != "text")).alias("row")
+    others = F.struct(*map(named, sorted({"doc_id", *keep} - {"text"}))).alias("row")
     packed = over_all_cores(docs.select("doc_id", others, "text"))
     carried = ["doc_id", "row", *({"text"} & set(keep))]
     scored = staged(map_texts(packed, lambda texts: [ranker.strengths(texts)], "strength double", carried))
