@@ -9,8 +9,9 @@ from math import ceil, log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourbridge.operators.sizing import UNKNOWN_BYTES, fits_broadcast, source_bytes
+from hourbridge.operators.sizing import UNKNOWN_BYTES, broadcast_limit, fits_broadcast, plan_has, source_bytes
 from hourbridge.session import task_count
+from hourbridge.sources.storage import stage
 
 MAX_SLICES = 8192
 # Hot keys are looked for in about this much of the left side; the join itself takes every row.
@@ -52,22 +53,33 @@ def skew_join(
 ) -> DataFrame:
     """``left.join(right, on, how)`` for inner, left, left_semi and left_anti joins.
 
-    A right side that passes the size check is broadcast. Otherwise the left side's hot keys are
-    found first; their rows are dealt into slices by a hash of the ``spread_by`` columns, and
-    their partners on the right are copied to every slice. Other keys join as usual. The hash
-    makes a retried task deal its rows the same way.
+    A right side that passes the size check is broadcast; an aggregate, which may be far smaller than
+    its source, is staged to learn its size. Otherwise the left side's hot keys are found first; their
+    rows are dealt into slices by a hash of the ``spread_by`` columns, and their partners on the right
+    are copied to every slice. Other keys join as usual. The hash makes a retried task deal its rows
+    the same way.
 
-    ``keys_from`` is where to look for hot keys when ``left`` is a stream or costly to compute.
+    ``keys_from`` is where to look for hot keys when ``left`` is costly to compute.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the right side")
     keys = _names(on)
-    if fits_broadcast(right):
+    small = fits_broadcast(right)
+    if not small and broadcast_limit(right.sparkSession) > 0 and plan_has(right, "AGGREGATE"):
+        right = stage(right)
+        small = fits_broadcast(right)
+    if small:
         return left.join(F.broadcast(right), keys, how)
+    if plan_has(right, "GENERATE"):
+        # Spark's own estimate misses exploded rows too, and would broadcast them unasked.
+        right = right.hint("merge")
+    scouted = left if keys_from is None else keys_from
+    if fits_broadcast(scouted):
+        return left.join(right, keys, how)
 
     types = dict(left.dtypes)
     key_hash = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
-    slices = _slices_per_key(left if keys_from is None else keys_from, key_hash)
+    slices = _slices_per_key(scouted, key_hash)
     if slices is None:
         return left.join(right, keys, how)
     dealt = left.withColumn("_slice", F.pmod(F.xxhash64(*_names(spread_by)), slices))

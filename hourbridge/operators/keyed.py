@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,15 @@ def upsert_rows(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
     return delete_rows(table, rows, keys).union(rows.selectExpr(*table.columns))
 
 
+def upsert_in_turn(table: DataFrame, batches: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """`upsert_rows` of one batch after another. The batches are folded first, so the table is joined once."""
+    if len(batches) == 1:
+        return upsert_rows(table, batches[0], keys)
+    numbered = (rows.selectExpr(*table.columns, f"{turn} AS _turn") for turn, rows in enumerate(batches))
+    changes = reduce(DataFrame.union, numbered)
+    return delete_rows(table, changes, keys).union(latest_per_key(changes, keys, ["_turn"]).drop("_turn"))
+
+
 def update_rows(table: DataFrame, rows: DataFrame, keys: Sequence[str], among: str) -> DataFrame:
     """`upsert_rows` where every replaced row is known to meet ``among``; the other rows bypass the join."""
     return table.where(f"({among}) IS NOT TRUE").union(upsert_rows(table.where(among), rows, keys))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 UNKNOWN_BYTES = 2**63 - 1
 SMALL_BYTES_PER_CORE = 64 * 2**20
+TREE_PATTERNS = "org.apache.spark.sql.catalyst.trees.TreePattern"
+MULTIPLYING = ("GENERATE", "INNER_LIKE_JOIN", "OUTER_JOIN", "PYTHON_UDF")
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -14,10 +16,20 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def plan_has(rows: DataFrame, *patterns: str) -> bool:
+    """Whether the plan has a node or an expression of one of these kinds, as Catalyst names them."""
+    plan, kinds = rows._jdf.queryExecution().analyzed(), getattr(rows.sparkSession._jvm, TREE_PATTERNS)
+    return any(plan.containsPattern(kinds.withName(pattern)) for pattern in patterns)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the sources of ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return source_bytes(rows) <= threshold
+    """Whether ``rows`` are sure to be small: their sources are within the limit, and nothing multiplies them."""
+    return source_bytes(rows) <= broadcast_limit(rows.sparkSession) and not plan_has(rows, *MULTIPLYING)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

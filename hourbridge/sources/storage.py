@@ -54,6 +54,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
+    def size(self) -> int:
+        """The bytes of all files beneath."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def names(self) -> list[str]:
         """The finished entries in this folder, sorted."""
         entries = self._files.listStatus(self._location) if self.exists() else []
@@ -103,6 +107,24 @@ class Folder:
         return value
 
 
+class OwnFolders:
+    """Publishes tables in a folder and remembers them, so that only what it wrote itself can be removed."""
+
+    def __init__(self, parent: Folder) -> None:
+        self._parent = parent
+        self._names: list[str] = []
+
+    def publish(self, name: str, rows: DataFrame) -> None:
+        with self._parent.publishing(name) as draft:
+            rows.write.parquet(draft.path)
+        self._names.append(name)
+
+    def remove_before(self, name: str) -> None:
+        for earlier in [own for own in self._names if own < name]:
+            self._parent._files.delete((self._parent / earlier)._location, True)
+            self._names.remove(earlier)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

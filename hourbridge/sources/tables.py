@@ -1,9 +1,11 @@
-"""The seven tables that the jobs work on, and their declared schemas."""
+"""The tables that the jobs work on, and their declared schemas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourbridge.sources.storage import Folder, literal_table
+
 # The first column is the key. An id of 0 in any other column means "none".
 SCHEMAS = {
     "feed_pages": """
@@ -25,6 +27,7 @@ SCHEMAS = {
     "work_orders": "work_order_id bigint, planned_hours decimal(22,4), progress_log string",
 }
 KEYS = {name: schema.split()[0] for name, schema in SCHEMAS.items()}
+RUN_LISTINGS = "listing_id bigint, run_date date, feed string"
 
 
 def _table(name: str) -> property:
@@ -63,6 +66,14 @@ class Tables:
     work_ledger = _table("work_ledger")
     work_orders = _table("work_orders")
 
+    @property
+    def run_listings(self) -> DataFrame:
+        """The listings that each run announced before its first request. The table is optional."""
+        folder = Folder(self.spark, self.folder)
+        if folder.has_table("run_listings"):
+            return folder.read("run_listings", RUN_LISTINGS)
+        return literal_table(self.spark, [], RUN_LISTINGS)
+
     @property
     def live_entries(self) -> DataFrame:
         """The time entries that have no tombstone."""
