@@ -17,6 +17,7 @@ from hourbridge.operators.joins import skew_join
 from hourbridge.session import task_count
 
 PAGES_PER_CHUNK = 10_000
+CHUNK_LEVELS = 4
 
 
 def page_count(total_count: str) -> Column:
@@ -27,14 +28,15 @@ def page_count(total_count: str) -> Column:
 def later_pages(listings: DataFrame) -> DataFrame:
     """One row per ``page_offset`` after the first that a listing's total_count calls for.
 
-    A long listing is cut into chunks that different tasks expand.
+    A long listing is cut into chunks, in as many levels as a total of 18 digits needs, and different
+    tasks expand the last level.
     """
-    chunks = listings.withColumn("last_page", page_count("total_count") - 1).selectExpr(
-        "*", f"explode(sequence(0, last_page, {PAGES_PER_CHUNK})) AS first_page"
-    )
-    pages = chunks.repartition(task_count(listings.sparkSession)).selectExpr(
-        "*", f"explode(sequence(first_page, least(first_page + {PAGES_PER_CHUNK - 1}, last_page))) AS page"
-    )
+    pages = listings.withColumns({"page": F.lit(0), "last_page": page_count("total_count") - 1})
+    for step in (PAGES_PER_CHUNK**level for level in reversed(range(CHUNK_LEVELS))):
+        if step == 1:
+            pages = pages.repartition(task_count(listings.sparkSession))
+        firsts = f"sequence(page, least(page + {step * PAGES_PER_CHUNK - 1}L, last_page), {step})"
+        pages = pages.where("last_page IS NOT NULL").withColumn("page", F.explode(F.expr(firsts)))
     return pages.where("page > 0").selectExpr(*listings.columns, f"page * {PAGE_SIZE} AS page_offset")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,10 +12,13 @@ from hourbridge.feeds.specs import ID, FeedSpec
 from hourbridge.feeds.xml_reader import Pick, parse_page
 from hourbridge.functions import unpack_once
 from hourbridge.operators.keyed import latest_per_key
-from hourbridge.operators.sizing import use_all_cores
+from hourbridge.operators.sizing import broadcast_limit, use_all_cores
 
 LISTING_KEY = ["run_date", "feed", "listing_id"]
 PAGE_KEY = [*LISTING_KEY, "page_offset"]
+BYTES_PER_BROADCAST_KEY = 16
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def run_dates(pages: DataFrame) -> list[date]:
@@ -52,11 +55,34 @@ def parse_fetches(pages: DataFrame, picks: Sequence[Pick]) -> DataFrame:
     return use_all_cores(pages).select("*", unpack_once(page))
 
 
-def counted_fetches(fetches: DataFrame) -> DataFrame:
-    """Of each page's readable fetches the last, and every unreadable fetch once, without bodies."""
-    parsed = [*PAGE_KEY, "fetch_id", "problem", "total_count", "records"]
-    marked = fetches.selectExpr(*parsed, "IF(problem IS NULL, NULL, fetch_id) AS _failed_fetch")
-    return latest_per_key(marked, [*PAGE_KEY, "_failed_fetch"], ["fetch_id"]).drop("_failed_fetch")
+def choose_among_repeats(pages: DataFrame, read: Transform, choose: Transform) -> DataFrame:
+    """``choose(read(pages))``, where pages that landed just once are spared the choice and its shuffle.
+
+    Repeats are found from the key columns alone. If there are too many to broadcast, all pages go through the choice.
+    """
+    spark, page = pages.sparkSession, F.xxhash64(*PAGE_KEY)
+    most = max(broadcast_limit(spark), 0) // BYTES_PER_BROADCAST_KEY
+    repeats = pages.groupBy(page.alias("_page")).count().where("count > 1").select("_page").limit(most + 1).toArrow()
+    if not len(repeats):
+        return read(pages)
+    if len(repeats) > most:
+        return choose(read(pages))
+    repeats = F.broadcast(spark.createDataFrame(repeats, "_page bigint"))
+    single, repeated = (pages.join(repeats, page == F.col("_page"), how) for how in ("left_anti", "left_semi"))
+    return read(single).unionByName(choose(read(repeated)))
+
+
+def counted_fetches(pages: DataFrame, picks: Sequence[Pick]) -> DataFrame:
+    """As `parse_fetches`, without bodies: of each page's readable fetches the last, and every unreadable fetch once."""
+
+    def read(rows: DataFrame) -> DataFrame:
+        return parse_fetches(rows, picks).select(*PAGE_KEY, "fetch_id", "problem", "total_count", "records")
+
+    def choose(fetches: DataFrame) -> DataFrame:
+        marked = fetches.selectExpr("*", "IF(problem IS NULL, NULL, fetch_id) AS _failed_fetch")
+        return latest_per_key(marked, [*PAGE_KEY, "_failed_fetch"], ["fetch_id"]).drop("_failed_fetch")
+
+    return choose_among_repeats(pages, read, choose)
 
 
 def attempts_per_page(fetches: DataFrame) -> DataFrame:

@@ -37,8 +37,7 @@ def read_records(pages: DataFrame, *specs: FeedSpec, every_fetch: bool = False)
     if len({field.name for field in fields}) < len(fields):
         raise ValueError("feeds that share a column name must be read one at a time")
 
-    fetches = parse_fetches(pages, picks)
-    records = explode_records(fetches if every_fetch else counted_fetches(fetches))
+    records = explode_records((parse_fetches if every_fetch else counted_fetches)(pages, picks))
     casts = unpack_once(F.struct(*(_typed(field).alias(field.name) for field in fields if field.convert)))
     return (
         records.select("*", casts, *(_typed(field).alias(field.name) for field in fields if not field.convert))
@@ -50,7 +49,7 @@ def read_records(pages: DataFrame, *specs: FeedSpec, every_fetch: bool = False)
 
 def last_raw_records(pages: DataFrame, *picks: Pick) -> DataFrame:
     """run_date, id and the untyped ``picks`` of each id's last record per run, with no validation."""
-    records = explode_records(counted_fetches(parse_fetches(pages, picks)))
+    records = explode_records(counted_fetches(pages, picks))
     values = [f"record.{pick.name}" for pick in picks]
     identified = records.select("run_date", _typed(ID).alias("id"), *FEED_ORDER, *values).where("id IS NOT NULL")
     return latest_per_key(identified, ["run_date", "id"], FEED_ORDER).drop(*FEED_ORDER)

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from operator import methodcaller
 from typing import Any, NamedTuple
-from xml.etree.ElementTree import Element, ParseError, XMLParser, fromstring
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -27,7 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A character that XML cannot contain.
 NAME_SEPARATOR = "\x1f"
 
-Reader = Callable[[Element], Any]
+# Takes the records of a page and returns one value for each.
+Reader = Callable[[Iterable[Element]], list]
 _is_number = re.compile(r"[0-9]{1,18}").fullmatch
 
 
@@ -40,35 +42,32 @@ class Pick(NamedTuple):
     data_type: str = "string"
 
 
-def child_text(tag: str) -> Reader:
-    """The verbatim text of the first child with this tag; empty if there is none."""
+def each(read_one: Callable[[Element], Any]) -> Reader:
+    return lambda records: list(map(read_one, records))
 
-    def read(record: Element) -> str:
-        child = record.find(tag)
-        if child is None:
-            return ""
-        return "".join(child.itertext()) if len(child) else child.text or ""
 
-    return read
+def child_text(tag: str) -> Reader:
+    """The verbatim text of the first child with this tag; empty if there is none."""
+    first_child = methodcaller("find", tag)
+    return lambda records: [
+        "" if child is None else "".join(child.itertext()) if len(child) else child.text or ""
+        for child in map(first_child, records)
+    ]
 
 
 def child_attribute(tag: str, attribute: str) -> Reader:
     """An attribute of the first child with this tag; empty if either is missing."""
+    first_child = methodcaller("find", tag)
+    return lambda records: ["" if child is None else child.get(attribute, "") for child in map(first_child, records)]
 
-    def read(record: Element) -> str:
-        child = record.find(tag)
-        return "" if child is None else child.get(attribute, "")
 
-    return read
-
-
-_value_text = child_text("value")
+_value_texts = child_text("value")
 
 
 def custom_fields(record: Element) -> list[tuple[str, str, str]]:
     """The id, name and value of every custom field, in document order."""
-    fields = (field for group in record.findall("custom_fields") for field in group.findall("custom_field"))
-    return [(field.get("id", ""), field.get("name", ""), _value_text(field)) for field in fields]
+    fields = [field for group in record.findall("custom_fields") for field in group.findall("custom_field")]
+    return [(field.get("id", ""), field.get("name", ""), value) for field, value in zip(fields, _value_texts(fields))]
 
 
 def custom_field(field_id: int) -> Reader:
@@ -80,10 +79,10 @@ def custom_field(field_id: int) -> Reader:
             for field in group.findall("custom_field"):
                 key = field.get("id", "")
                 if key.lstrip("0") == wanted and _is_number(key):
-                    return _value_text(field)
+                    return _value_texts([field])[0]
         return ""
 
-    return read
+    return each(read)
 
 
 def field_outline(record: Element) -> tuple[str, str]:
@@ -103,7 +102,15 @@ def field_outline(record: Element) -> tuple[str, str]:
 
 def _whole_tree(body: bytes) -> Element:
     # A stored body is UTF-8, whatever its declaration says it once was.
-    return fromstring(body, XMLParser(encoding="utf-8"))
+    root = fromstring(body, XMLParser(encoding="utf-8"))
+    if b"xmlns" not in body:
+        return root
+    # Tags are matched as they are written, so the tree is built again without resolving namespaces.
+    builder, parser = TreeBuilder(), expat.ParserCreate("utf-8")
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    parser.CharacterDataHandler = builder.data
+    parser.Parse(body, True)
+    return builder.close()
 
 
 def _root_only(body: bytes) -> Element:
@@ -131,8 +138,13 @@ def _read_page(body: bytes | None, readers: Sequence[Reader | None]) -> dict:
     total_count = root.get("total_count", "")
     if not _is_number(total_count):
         return {"problem": "no_count"}
-    records = [tuple([read and read(record) for read in readers]) for record in root]
-    return {"total_count": int(total_count), "records": records}
+    columns = [read(root) if read else [None] * len(root) for read in readers]
+    return {"total_count": int(total_count), "records": list(zip(*columns))}
+
+
+def page_problem(body: str) -> str | None:
+    """Why a body cannot be read as a page; None if it can."""
+    return _read_page(body.encode(), []).get("problem")
 
 
 def parse_page(picks: Sequence[Pick]) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from urllib.parse import urlencode
 
@@ -52,20 +53,24 @@ def scan_paged_feed(
     source: PageSource | None = None,
     endpoint: str | None = None,
     access_key: str = "",
-    max_requests: int = 8,
+    max_requests: int | None = None,
     listing_filters: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Fetch the listings named in ``feed_pages`` anew and report each requested page's checksum.
 
     Pages come from ``source``, else from the tracker at ``endpoint``, else from the recording
     in ``feed_pages`` itself, which turns a landing zone with retries into a clean copy.
-    ``listing_filters`` tells a live tracker what each listing is, as in `fetch_run`.
+    ``listing_filters`` tells a live tracker what each listing is, as in `fetch_run`; a feed with
+    several listings is refused without them. ``max_requests`` limits the requests at once to a live tracker.
     """
     pages = Tables(spark, data_dir).feed_pages
     if source is None:
-        source = HttpSource(endpoint, access_key, max_requests) if endpoint else RecordedSource(pages)
+        source = HttpSource(endpoint, access_key) if endpoint else RecordedSource(pages)
     named = pages.select(*LISTING_KEY).distinct()
     listings = named.join(_listings(spark, listing_filters), ["feed", "listing_id"], "left")
+    if isinstance(source, HttpSource):
+        _require_filters(listings)
+        source = replace(source, max_requests=max_requests or source.max_requests)
     return _receipts(land_pages(source, listings, output_folder(spark, out_dir)))
 
 
@@ -83,8 +88,11 @@ def fetch_run(
 
     ``listing_filters`` cuts a feed into listings that are paged on their own, for example
     ``{"time_entries": ["project_id=1", "project_id=2"]}``. Together they must cover the feed.
+    They are announced in ``run_listings`` first, so that a listing of which nothing lands is missed.
     """
     listings = _listings(spark, listing_filters).withColumn("run_date", F.lit(run_date))
+    announced = listings.select("listing_id", "run_date", "feed").coalesce(1)
+    announced.write.mode("append").parquet(f"{data_dir}/run_listings.parquet")
     return _receipts(land_pages(HttpSource(endpoint, access_key, max_requests), listings, Folder(spark, data_dir)))
 
 
@@ -98,6 +106,13 @@ def _listings(spark: SparkSession, listing_filters: Mapping[str, Sequence[str]]
     return literal_table(spark, rows, "feed string, listing_id bigint, listing_filter string")
 
 
+def _require_filters(listings: DataFrame) -> None:
+    """Unfiltered, each of a feed's listings would fetch the whole feed."""
+    feeds = listings.groupBy("run_date", "feed").agg(F.expr("count(*) > greatest(count(listing_filter), 1) AS vague"))
+    if vague := feeds.where("vague").first():
+        raise ValueError(f"{vague.feed} has several listings, so listing_filters must say what each is")
+
+
 def _resource() -> Column:
     feed_filters = (
         F.when(F.col("feed") == spec.name, urlencode(spec.request_filter, safe="*"))

@@ -5,18 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourbridge.feeds.completeness import audit_feeds, audit_listings, later_pages
-from hourbridge.feeds.pages import (
-    LISTING_KEY,
-    PAGE_KEY,
-    attempts_per_page,
-    check_fetches,
-    counted_fetches,
-    parse_fetches,
-)
+from hourbridge.feeds.completeness import audit_feeds, audit_listings, page_count
+from hourbridge.feeds.pages import LISTING_KEY, attempts_per_page, check_fetches, counted_fetches
 from hourbridge.feeds.records import quarantine, read_records
-from hourbridge.feeds.specs import FEEDS
-from hourbridge.feeds.xml_reader import NAME_SEPARATOR, Pick, field_outline
+from hourbridge.feeds.specs import FEEDS, PAGE_SIZE
+from hourbridge.feeds.xml_reader import NAME_SEPARATOR, Pick, each, field_outline
 from hourbridge.operators.joins import skew_join
 from hourbridge.sources.storage import output_folder, stage
 from hourbridge.sources.tables import Tables
@@ -35,18 +28,40 @@ def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pages that a listing calls for but that have no readable body, with their failed fetches."""
+    """List the stretches of pages that a listing calls for but that have no readable body, with their failed fetches.
+
+    A stretch runs from first_offset to last_offset, so even an absurd total costs one row.
+    """
     pages = stage(attempts_per_page(check_fetches(Tables(spark, data_dir).feed_pages)))
-    listings = pages.groupBy(*LISTING_KEY).agg(F.expr("max(total_count) FILTER (WHERE page_offset = 0) AS total_count"))
-    wanted = later_pages(listings).unionByName(listings.withColumn("page_offset", F.lit(0))).select(*PAGE_KEY)
-    lacking = wanted.join(pages, PAGE_KEY, "left").where("total_count IS NULL")
-    return lacking.selectExpr(*PAGE_KEY, "ifnull(failed_fetches, 0) AS failed_fetches")
+    total_count = "ifnull(max(total_count) FILTER (WHERE page_offset = 0), 0)"
+    listings = pages.groupBy(*LISTING_KEY).agg((page_count(total_count) * PAGE_SIZE).alias("end"))
+    wanted = skew_join(pages, listings, LISTING_KEY, spread_by="page_offset").where(
+        f"page_offset % {PAGE_SIZE} = 0 AND page_offset >= 0 AND page_offset < end"
+    )
+
+    def marks(rows: DataFrame, *triples: str) -> DataFrame:
+        return rows.selectExpr(*LISTING_KEY, f"stack({len(triples)}, {', '.join(triples)}) AS (at, opens, failed)")
+
+    # A gap opens at a listing's start and after each readable page, and closes at the next such page
+    # or the end. Between readable neighbours the two cancel, so the window sees only the gaps.
+    readable = wanted.where("total_count IS NOT NULL")
+    edges = (
+        marks(listings, "0L, 1, 0L", "end, -1, 0L")
+        .union(marks(readable, "page_offset, -1, 0L", f"page_offset + {PAGE_SIZE}, 1, 0L"))
+        .union(marks(wanted.where("total_count IS NULL"), "page_offset, 0, failed_fetches"))
+        .groupBy(*LISTING_KEY, "at")
+        .agg(F.sum("opens").alias("opens"), F.sum("failed").alias("failed"))
+        .where("opens != 0 OR failed > 0")
+    )
+    opened = F.expr("max(IF(opens > 0, at, NULL))").over(Window.partitionBy(*LISTING_KEY).orderBy("at"))
+    gaps = edges.withColumn("first_offset", opened).groupBy(*LISTING_KEY, "first_offset")
+    return gaps.agg((F.max("at") - PAGE_SIZE).alias("last_offset"), F.sum("failed").alias("failed_fetches"))
 
 
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per run which fields the raw records carry, to notice added, dropped and blanked ones."""
-    pick = Pick("outline", field_outline, data_type="struct<fields: string, blanks: string>")
-    fetches = counted_fetches(parse_fetches(Tables(spark, data_dir).feed_pages, [pick]))
+    pick = Pick("outline", each(field_outline), data_type="struct<fields: string, blanks: string>")
+    fetches = counted_fetches(Tables(spark, data_dir).feed_pages, [pick])
     # Records come in few shapes, so they are counted by shape before being cut into fields.
     shapes = fetches.selectExpr("run_date", "feed", "inline(records.outline)")
     shapes = stage(shapes.groupBy(*shapes.columns).count())

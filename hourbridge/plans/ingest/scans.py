@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourbridge.feeds.pages import PAGE_KEY, of_feeds
 from hourbridge.feeds.records import last_raw_records, quarantine, read_records, snapshots
 from hourbridge.feeds.specs import ISSUES, TIME_ENTRIES, USERS, FeedSpec
-from hourbridge.feeds.xml_reader import Pick, custom_fields
+from hourbridge.feeds.xml_reader import Pick, custom_fields, each
 from hourbridge.functions.strict import to_id
 from hourbridge.session import side_by_side
 from hourbridge.sources.storage import Folder, output_folder, stage
@@ -49,7 +49,7 @@ def scan_time_entries(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def extract_custom_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every custom field of every issue per run; of a repeated field the first value counts."""
-    pick = Pick("fields", custom_fields, data_type="array<struct<key: string, name: string, value: string>>")
+    pick = Pick("fields", each(custom_fields), data_type="array<struct<key: string, name: string, value: string>>")
     issues = last_raw_records(of_feeds(Tables(spark, data_dir).feed_pages, ISSUES), pick)
     return (
         issues.selectExpr("run_date", "id AS issue_id", "posexplode(fields) AS (place, field)")

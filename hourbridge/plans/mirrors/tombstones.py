@@ -41,14 +41,14 @@ def tombstone_missing(spark: SparkSession, data_dir: str, out_dir: str | None =
     entries = tables.time_entries
     records = stage(read_records(of_feeds(tables.feed_pages, TIME_ENTRIES)))
     lacking = F.array_except(date_array(trusted_runs(records, TIME_ENTRIES)), F.coalesce("listed_in", date_array([])))
-    missing = stage(
+    marked = stage(
         entries.join(runs_per_entry(records), "id", "left")
-        .select("id", F.array_min(lacking).alias("missing_since"), F.expr("NOT deleted AS was_live"))
-        .where("missing_since IS NOT NULL")
+        .select(*entries.columns, F.array_min(lacking).alias("missing_since"))
+        .withColumn("newly_deleted", F.expr("NOT deleted AND missing_since IS NOT NULL"))
+        .withColumn("deleted", F.expr("deleted OR newly_deleted"))
     )
-    marked = entries.join(missing, "id", "left").withColumn("deleted", F.expr("deleted OR missing_since IS NOT NULL"))
     output_folder(spark, out_dir).write("time_entries", marked.select(*entries.columns))
-    return marked.selectExpr("id", "deleted", "was_live IS TRUE AS newly_deleted", "missing_since")
+    return marked.select("id", "deleted", "newly_deleted", "missing_since")
 
 
 def wrong_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import sys
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
 from http.client import HTTPException
 from typing import Protocol
 from urllib.parse import urlencode
@@ -21,7 +22,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-from hourbridge.feeds.pages import PAGE_KEY, check_fetches
+from hourbridge.feeds.pages import PAGE_KEY, check_fetches, choose_among_repeats
+from hourbridge.feeds.xml_reader import page_problem
 from hourbridge.operators.keyed import latest_per_key
 
 # Tasks receive this module with their closure, so executors need not have the package installed.
@@ -55,7 +57,7 @@ class HttpSource:
             return response.read().decode(response.headers.get_content_charset() or "utf-8")
 
     def fetch(self, resource: str) -> str | None:
-        """One page, or None after the last attempt has failed."""
+        """One readable page, or None after the last attempt. A cut-off or error body counts as a failure."""
         credential = urlencode({"key": self.access_key})
         for attempt in range(self.attempts):
             time.sleep(self.backoff_seconds * (2**attempt - 1))
@@ -64,10 +66,11 @@ class HttpSource:
             except (OSError, HTTPException, ValueError, LookupError) as error:
                 # The error's own text may quote the address, key included, so it is not logged.
                 reason = getattr(error, "code", type(error).__name__)
-                logging.getLogger(__name__).warning("request for %s failed: %s", resource, reason)
             else:
-                # A proxy's error page may echo the address too.
-                return body.replace(credential, "key=hidden") if self.access_key else body
+                if not (reason := page_problem(body)):
+                    # A page may echo the address too.
+                    return body.replace(credential, "key=hidden") if self.access_key else body
+            logging.getLogger(__name__).warning("request for %s failed: %s", resource, reason)
         return None
 
     def _answer_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +88,14 @@ class RecordedSource:
     pages: DataFrame
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        fetches = check_fetches(self.pages.join(requests, PAGE_KEY, "left_semi")).where("problem IS NULL")
-        answers = fetches.select(*PAGE_KEY, "fetch_id", "body")
-        with_failures = answers.unionByName(requests.select(*PAGE_KEY), allowMissingColumns=True)
-        return latest_per_key(with_failures, PAGE_KEY, ["fetch_id"]).drop("fetch_id")
+        requests = requests.select(*PAGE_KEY)
+
+        def read(pages: DataFrame) -> DataFrame:
+            return check_fetches(pages.join(requests, PAGE_KEY, "left_semi")).selectExpr(
+                *PAGE_KEY, "IF(problem IS NULL, body, NULL) AS body", "problem IS NULL AS readable", "fetch_id"
+            )
+
+        last_readable = partial(latest_per_key, keys=PAGE_KEY, order=["readable", "fetch_id"])
+        answers = choose_among_repeats(self.pages, read, last_readable).select(*PAGE_KEY, "body")
+        unknown = requests.join(self.pages.select(*PAGE_KEY), PAGE_KEY, "left_anti")
+        return answers.unionByName(unknown, allowMissingColumns=True)

@@ -3,6 +3,7 @@
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
+from hourbridge.feeds.completeness import later_pages
 from hourbridge.feeds.pages import check_fetches
 from hourbridge.plans.ingest.history import entry_version_history
 from hourbridge.plans.ingest.quality import (
@@ -162,9 +163,27 @@ def test_pages_to_refetch_are_the_expected_ones_without_a_readable_body(spark, t
     others = [fetch("issues", None), fetch("issues", "<cut"), fetch("issues", body([]), 100), fetch("users", "", 50)]
     lacking = pages_to_refetch(spark, write_tables(tmp_path, feed_pages=long_listing + others + others))
 
-    assert (
-        keyed(lacking, "page_offset", "failed_fetches") == {0: 2, 200: 1} | dict.fromkeys(range(300, 2_500_001, 100), 0)
-    )
+    assert keyed(lacking, "first_offset", "last_offset", "failed_fetches") == {0: (0, 2), 200: (2_500_000, 1)}
+
+
+def test_a_huge_total_is_one_stretch_to_refetch_and_a_long_one_is_requested_in_full(spark, tmp_path):
+    landed = [fetch("users", body([], 10**18 - 1)), fetch("users", body([]), 300), *pages("issues", [])]
+    totals = spark.createDataFrame([(2_500_001,), (100,), (None,)], "total_count bigint")
+
+    lacking = pages_to_refetch(spark, write_tables(tmp_path, feed_pages=landed))
+    requests = later_pages(totals)
+
+    assert keyed(lacking, "first_offset", "last_offset") == {100: 200, 400: 10**18 - 100}
+    assert sorted(keyed(requests, "page_offset")) == list(range(100, 2_500_001, 100))
+
+
+def test_tags_are_matched_as_written_under_a_namespace(spark, tmp_path):
+    prefixed = '<user xmlns:p="urn:y"><p:id>5</p:id><id>8</id><login>u8</login></user>'
+    text = f'<users xmlns="urn:x" total_count="2">{user_xml(user(7))}{prefixed}</users>'
+
+    users = scan_users(spark, write_tables(tmp_path, feed_pages=[fetch("users", text)]))
+
+    assert keyed(users, "id", "login") == {7: "u7", 8: "u8"}
 
 
 def test_field_profile_counts_first_children_and_notices_new_fields(spark, tmp_path):
