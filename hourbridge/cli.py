@@ -20,6 +20,7 @@ from hourbridge.streaming.runner import Pace
 OPTION_TYPES = {
     "str": str,
     "int": int,
+    "bool": json.loads,
     "date": date.fromisoformat,
     "Decimal": Decimal,
     "Fraction": Fraction,

@@ -98,12 +98,17 @@ def post_to_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def retract_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Take back the ledger rows of entries deleted after posting, and return the remaining ledger."""
+    """Take back the ledger rows of entries deleted after posting, and return the remaining ledger.
+
+    Calling it again with the same ``out_dir`` finishes an attempt that was stopped.
+    """
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
     retractions = stage(new_retractions(tables))
-    ledger = out.write("work_ledger", without_retracted(tables.work_ledger, retractions))
-    out.write("time_entries", update_rows(tables.time_entries, retractions, ["id"], among=DELETED_WITH_KEY))
-    return ledger
+    if not out.has_table("work_ledger"):
+        out.write("work_ledger", without_retracted(tables.work_ledger, retractions))
+    if not out.has_table("time_entries"):
+        out.write("time_entries", update_rows(tables.time_entries, retractions, ["id"], among=DELETED_WITH_KEY))
+    return Tables(spark, out.path).work_ledger
 
 
 def repair_posting_flags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ Each writes a run folder, described in `hourbridge.plans.sync.run`, to ``out_dir
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping
 from contextlib import suppress
 from datetime import date
 from decimal import Decimal
@@ -62,21 +62,23 @@ def sync_all_resume(
     return SyncRun(Tables(spark, data_dir), folder).execute().state.work_ledger
 
 
-def replay(tables: Tables, runs: Sequence[date], folder: Folder) -> list[SyncRun]:
-    """Apply runs in order, each in a folder named by its date. Finished runs are not applied again.
+def replay(
+    tables: Tables, folders: Mapping[date, Folder], lacking_feeds: Mapping[date, Collection[str]] | None = None
+) -> list[SyncRun]:
+    """Apply runs in order, each in its folder. Finished runs are not applied again.
 
     A run's pages do not depend on the runs before it, so they are parsed while the last is applied.
     """
-    pages = tables.feed_pages
+    pages, lacking_feeds = tables.feed_pages, lacking_feeds or {}
 
     def read_ahead(run_date: date | None) -> None:
-        if run_date and not (folder / str(run_date)).exists():
-            Intake(pages, run_date, FEEDS, folder / str(run_date)).check()
+        if run_date and not folders[run_date].exists():
+            Intake(pages, run_date, FEEDS, folders[run_date]).check()
 
     applied = []
-    for run_date, following in pairwise([*runs, None]):
-        run = SyncRun(tables, folder / str(run_date), run_date=run_date)
-        side_by_side(folder.spark, run.execute, partial(read_ahead, following))
+    for run_date, following in pairwise([*folders, None]):
+        run = SyncRun(tables, folders[run_date], run_date=run_date, lacking_feeds=lacking_feeds.get(run_date, ()))
+        side_by_side(tables.spark, run.execute, partial(read_ahead, following))
         applied.append(run)
         tables = run.state
     return applied
@@ -84,8 +86,8 @@ def replay(tables: Tables, runs: Sequence[date], folder: Folder) -> list[SyncRun
 
 def sync_replay_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Catch up after an outage by syncing every landed run, oldest first. Returns the final ledger."""
-    tables = Tables(spark, data_dir)
-    applied = replay(tables, run_dates(tables.feed_pages), output_folder(spark, out_dir))
+    tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
+    applied = replay(tables, {run_date: out / str(run_date) for run_date in run_dates(tables.feed_pages)})
     return (applied[-1].state if applied else tables).work_ledger
 
 

@@ -37,7 +37,7 @@ from hourbridge.plans.ledger.posting import highest_ledger_id
 from hourbridge.plans.sync.intake import Intake
 from hourbridge.plans.sync.steps import STEP_NAMES, STEPS, WAVES, Step, Workspace
 from hourbridge.session import side_by_side
-from hourbridge.sources.database import Database
+from hourbridge.sources.database import ChangeFailed, Database
 from hourbridge.sources.storage import Folder, literal_table, staging_scope
 from hourbridge.sources.tables import Tables
 
@@ -65,7 +65,10 @@ class Outcome(NamedTuple):
 
 
 class SyncRun:
-    """One attempt to apply a landed run, the newest unless ``run_date`` is given, to ``tables``."""
+    """One attempt to apply a landed run, the newest unless ``run_date`` is given, to ``tables``.
+
+    ``lacking_feeds`` are known to be incomplete, whatever their pages suggest.
+    """
 
     def __init__(
         self,
@@ -75,6 +78,7 @@ class SyncRun:
         run_date: date | None = None,
         steps: Collection[str] = STEP_NAMES,
         hours_per_point: Decimal = HOURS_PER_POINT,
+        lacking_feeds: Collection[str] = (),
     ) -> None:
         self._spark = tables.spark
         self._before = tables
@@ -84,6 +88,7 @@ class SyncRun:
         self._steps = {step.name: step for step in STEPS if step.name in steps}
         self._written_tables = sorted({step.table for step in self._steps.values()})
         self._hours_per_point = hours_per_point
+        self._lacking_feeds = lacking_feeds
         self._outcomes: dict[str, Outcome] = {}
         self._errors: dict[str, Exception] = {}
         self.run_date = self._pin_run(run_date)
@@ -109,11 +114,19 @@ class SyncRun:
     def execute_in(self, database: Database) -> SyncRun:
         """Apply the changes to the database that the tables came from, and publish only the report."""
         work = self._work_out(stop_after=None)
-        changes = []
-        for name, step in self._steps.items():
-            if self._outcomes[name].changed_rows:
-                changes += step.database_changes(work.step_rows[name].where(step.changed))
-        database.apply(*changes)
+        changes = [
+            (name, change)
+            for name, step in self._steps.items()
+            if self._outcomes[name].changed_rows
+            for change in step.database_changes(work.step_rows[name].where(step.changed))
+        ]
+        try:
+            database.apply(*(change for _, change in changes))
+        except ChangeFailed as error:
+            refused, _ = changes[error.position]
+            self._outcomes = dict.fromkeys(self._steps, Outcome("skipped")) | {refused: Outcome("failed")}
+            self._errors[refused] = error
+        self._raise_errors()
         self._publish({"report": self._report()})
         return self
 
@@ -124,21 +137,27 @@ class SyncRun:
         for wave in WAVES:
             chains = (partial(self._run_chain, chain, work, stop_after) for chain in wave)
             side_by_side(self._spark, work.intake.check, *chains)
+        self._raise_errors()
+        return work
+
+    def _raise_errors(self) -> None:
         if self._errors:
             (self._folder / "failures").write(f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}", self._report())
             steps, errors = zip(*self._errors.items())
             raise SyncFailed(f"{', '.join(steps)} failed in {self._folder.path}; nothing was changed") from errors[0]
-        return work
 
     def _pin_run(self, run_date: date | None) -> date:
         """Fix the run's settings on its first start, so that pages landing later cannot change them."""
         if run_date is None and (stored := self._folder.load_note("run")):
             run_date = date.fromisoformat(stored["run_date"])
-        # With nothing landed every feed is incomplete, and only retractions and plans go ahead.
-        run_date = run_date or latest_run(self._before.feed_pages) or date.today()
+        run_date = run_date or latest_run(self._before.feed_pages) or self._last_work_day()
         self._pin("run", run_date=str(run_date), steps=list(self._steps), hours_per_point=str(self._hours_per_point))
         return run_date
 
+    def _last_work_day(self) -> date:
+        """With nothing landed only retractions and plans go ahead, dated by the tables and not by the clock."""
+        return self._before.time_entries.selectExpr("max(spent_on)").first()[0] or date(1970, 1, 1)
+
     def _pin(self, note: str, **facts: object) -> None:
         """Record facts on the first attempt, and refuse a later attempt on which they differ."""
         stored = self._folder.load_note(note) or self._folder.save_note(note, facts)
@@ -163,7 +182,7 @@ class SyncRun:
             if outcome.rows_table:
                 work.step_rows[step.name] = self._journal.read(outcome.rows_table, outcome.rows_schema)
             if outcome.changed_rows:
-                step.apply(work.tables, work.step_rows[step.name].where(step.changed))
+                step.apply(work, work.step_rows[step.name].where(step.changed))
             if step.name == stop_after:
                 raise SyncStopped(f"stopped after {step.name}; run again on {self._folder.path} to resume")
 
@@ -189,7 +208,7 @@ class SyncRun:
             self._errors[step.name] = error
             return Outcome("failed")
         # The accepted records of an incomplete feed still merge, but nothing may build on them.
-        if step.feed and not work.intake.is_complete(step.feed):
+        if step.feed and (step.feed.name in self._lacking_feeds or not work.intake.is_complete(step.feed)):
             return outcome._replace(status="failed")
         return outcome
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from hourbridge.feeds.records import listed_ids
 from hourbridge.feeds.specs import ISSUES, TIME_ENTRIES, USERS, FeedSpec
-from hourbridge.operators.keyed import upsert_rows
+from hourbridge.operators.keyed import upsert_in_turn
 from hourbridge.plans.identity.linking import linked_users
 from hourbridge.plans.ledger.posting import new_flags, new_postings, new_retractions, without_retracted
 from hourbridge.plans.mirrors.changes import compare_mirror
@@ -32,6 +32,13 @@ class Workspace:
     hours_per_point: Decimal
     last_ledger_id: int
     step_rows: dict[str, DataFrame] = field(default_factory=dict)
+    _layers: dict[str, list[DataFrame]] = field(default_factory=dict)
+
+    def upsert(self, table: str, rows: DataFrame) -> None:
+        """Let a table show these rows too. However many steps change it, it is joined once."""
+        layers = self._layers.setdefault(table, [self.tables[table]])
+        layers.append(rows)
+        self.tables[table] = upsert_in_turn(layers[0], layers[1:], [KEYS[table]])
 
 
 @dataclass(frozen=True)
@@ -54,9 +61,9 @@ class Step:
     needs_records: FeedSpec | None = None
     part_of: str | None = None
 
-    def apply(self, tables: Tables, rows: DataFrame) -> None:
-        """Let ``tables`` show the changed rows."""
-        tables[self.table] = upsert_rows(tables[self.table], rows, [KEYS[self.table]])
+    def apply(self, work: Workspace, rows: DataFrame) -> None:
+        """Let the workspace's tables show the changed rows."""
+        work.upsert(self.table, rows)
 
     def database_changes(self, rows: DataFrame) -> list[Change]:
         """What makes a database show the changed rows."""
@@ -71,22 +78,22 @@ class MergeStep(Step):
         return [*super().database_changes(rows.where("change = 'update'")), inserts]
 
 
-class AppendStep(Step):
-    """A step whose rows all have fresh keys, so that adding them needs no join."""
+class PostStep(Step):
+    """A step whose ledger rows all have fresh keys, so that adding them needs no join."""
 
-    def apply(self, tables: Tables, rows: DataFrame) -> None:
-        tables[self.table] = tables[self.table].unionByName(rows)
+    def apply(self, work: Workspace, rows: DataFrame) -> None:
+        work.tables[self.table] = work.tables[self.table].unionByName(rows)
 
     def database_changes(self, rows: DataFrame) -> list[Change]:
-        return [Change("insert", self.table, rows)]
+        return [Change("insert", self.table, rows, claimed_by=("time_entries", "source_entry_id"))]
 
 
 class RetractStep(Step):
     """A step whose entries also take their rows out of the ledger."""
 
-    def apply(self, tables: Tables, rows: DataFrame) -> None:
-        super().apply(tables, rows)
-        tables["work_ledger"] = without_retracted(tables.work_ledger, rows)
+    def apply(self, work: Workspace, rows: DataFrame) -> None:
+        super().apply(work, rows)
+        work.tables["work_ledger"] = without_retracted(work.tables.work_ledger, rows)
 
     def database_changes(self, rows: DataFrame) -> list[Change]:
         return [*super().database_changes(rows), Change("delete", "work_ledger", rows.select("ledger_id").distinct())]
@@ -124,7 +131,7 @@ STEPS = (
     _merge(2, "issues", ISSUES),
     _merge(3, "entries", TIME_ENTRIES),
     Step(3, "tombstones", "time_entries", _tombstones, ["deleted"], needs_records=TIME_ENTRIES),
-    AppendStep(3, "postings", "work_ledger", lambda work: new_postings(work.tables, work.last_ledger_id)),
+    PostStep(3, "postings", "work_ledger", lambda work: new_postings(work.tables, work.last_ledger_id)),
     Step(3, "flags", "time_entries", lambda work: new_flags(work.tables), ["posted", "ledger_id"], part_of="postings"),
     RetractStep(4, "retractions", "time_entries", lambda work: new_retractions(work.tables), ["retracted"]),
     Step(5, "plans", "work_orders", _plans, ["planned_hours", "progress_log"]),

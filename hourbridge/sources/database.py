@@ -2,18 +2,23 @@
 
 Spark can read and append in parallel but cannot update or delete. Changes are therefore written
 in parallel to staging tables and applied by set-based statements in one transaction.
+
+A database may have its own names, given as ``{table: {"table": name, "columns": {column: name}}}``;
+whatever is left out keeps the library's name. A table's name goes into SQL as it is, so it may have
+a schema, while column names are quoted. Columns that the library does not know are never touched.
 """
 
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager, nullcontext, suppress
 from functools import partial
 from typing import Any, Literal, NamedTuple
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,95 +27,202 @@ from hourbridge.sources.tables import KEYS, SCHEMAS, Tables
 
 MIN_ROWS_PER_READ = 5_000
 LOAD_ATTEMPTS = 3
+# The SQLSTATE class of syntax errors, which include unknown tables and columns.
+UNKNOWN_NAME = "42"
 
 
 class Change(NamedTuple):
-    """Rows to insert, the key and new values of rows to update, or the keys of rows to delete."""
+    """Rows to insert, the key and new values of rows to update, or the keys of rows to delete.
+
+    ``claimed_by`` is a table whose rows hold the keys of the inserted ones, and the inserted column that
+    names those rows. If the database generates the keys, its own replace the given ones in both tables.
+    """
 
     action: Literal["insert", "update", "delete"]
     table: str
     rows: DataFrame
+    claimed_by: tuple[str, str] | None = None
+
+
+class ChangeFailed(Exception):
+    """The database refused the change at ``position``, and so made none of them."""
+
+    def __init__(self, position: int, change: Change) -> None:
+        super().__init__(f"could not {change.action} rows of {change.table}")
+        self.position = position
 
 
 class Database:
     """A database at a JDBC ``url``. One read or write uses at most ``connections`` at a time."""
 
     def __init__(
-        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8
+        self,
+        spark: SparkSession,
+        url: str,
+        properties: Mapping[str, str] | None = None,
+        connections: int = 8,
+        names: Mapping[str, Mapping] | None = None,
     ) -> None:
         self._spark = spark
         self._url = url
         self._properties = dict(properties or {})
         self._connections = connections
+        self._names = names or {}
 
     def has_table(self, table: str) -> bool:
-        with closing(self._connect()) as connection:
-            catalog = connection.getMetaData()
-            stored_name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
-            return catalog.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None).next()
+        return self._can_select("1", self._table(table))
 
-    def create(self, table: str, rows: DataFrame) -> None:
-        """Load a new table and index its key. It fails if the table exists."""
+    def require(self, table: str) -> None:
+        """Fail unless the table is there with all its columns."""
+        if not self._can_select(columns := self._columns(table, _schema(table).names), self._table(table)):
+            raise ValueError(f"the database lacks the table {self._table(table)} or one of its columns {columns}")
+
+    def create(self, table: str, rows: DataFrame, generate_from: int | None = None) -> None:
+        """Load a new table and index its key, which the database is to ``generate_from`` a value if that is given."""
         if self.has_table(table):
-            raise ValueError(f"the database already has a table {table}")
-        self._load(table, rows.repartition(self._connections, KEYS[table]), KEYS[table])
+            raise ValueError(f"the database already has a table {self._table(table)}")
+        key = self._column(table, KEYS[table])
+        dealt = rows.repartition(self._connections, KEYS[table])
+        renamed = dealt.toDF(*(self._column(table, name) for name in rows.columns))
+        self._load(self._table(table), renamed, key, generate_from)
 
     def read(self, table: str) -> DataFrame:
         """The table in its declared schema, read by key ranges; filters and columns are pushed down."""
-        rows = self._spark.read.jdbc(self._url, table, predicates=self._key_ranges(table), properties=self._properties)
-        return rows.to(StructType.fromDDL(SCHEMAS[table]))
+        ranges, schema = self._key_ranges(table), _schema(table)
+        rows = self._spark.read.jdbc(self._url, self._table(table), predicates=ranges, properties=self._properties)
+        return rows.select(*(f"`{self._column(table, name)}`" for name in schema.names)).toDF(*schema.names).to(schema)
 
     def apply(self, *changes: Change) -> None:
-        """Make all the changes, in order, or none of them."""
-        staged = {f"staging_{uuid4().hex[:16]}": change for change in changes}
+        """Make all the changes, in order, or raise `ChangeFailed` and make none."""
+        staging: list[str] = []
+
+        def prepare(position: int) -> tuple[list[str], list[str]]:
+            with _blaming(position, changes[position]):
+                return self._prepare(changes[position], staging)
+
         try:
-            loads = (partial(self._load, name, change.rows, KEYS[change.table]) for name, change in staged.items())
-            side_by_side(self._spark, *loads)
-            self._execute([_statement(name, change) for name, change in staged.items()])
+            prepared = side_by_side(self._spark, *(partial(prepare, position) for position in range(len(changes))))
+            with self._transaction() as execute:
+                for phase in zip(*prepared):
+                    for position, statements in enumerate(phase):
+                        with _blaming(position, changes[position]):
+                            for statement in statements:
+                                execute(statement)
         finally:
-            self._execute([f"DROP TABLE {name}" for name in staged if self.has_table(name)])
+            self.execute(*(f"DROP TABLE {name}" for name in staging))
+
+    def execute(self, *statements: str) -> None:
+        """Run SQL statements in one transaction."""
+        with self._transaction() as execute:
+            for statement in statements:
+                execute(statement)
+
+    def _prepare(self, change: Change, staging: list[str]) -> tuple[list[str], list[str]]:
+        """Stage the rows. Returns the statements that make the change, and those due after all changes."""
+
+        def staged(rows: DataFrame, key: str) -> str:
+            name = f"staging_{uuid4().hex[:16]}"
+            self._load(name, rows, key)
+            staging.append(name)
+            return name
+
+        action, table, rows, claimed_by = change
+        key = KEYS[table]
+        if not (claimed_by and self._generates_keys(table)):
+            return [self._statement(action, table, rows.columns, staged(rows, key))], []
+
+        (claimant, source), keyless = claimed_by, rows.drop(key)
+        inserted = staged(keyless, source)
+        claims = staged(rows.select(source, key).toDF(KEYS[claimant], key).limit(0), KEYS[claimant])
+        read_back = f"""
+            INSERT INTO {claims} SELECT {self._columns(table, [source, key])} FROM {self._table(table)}
+            WHERE {self._columns(table, [source])} IN (SELECT s."{source}" FROM {inserted} s)"""
+        insert = self._statement("insert", table, keyless.columns, inserted)
+        return [insert, read_back], [self._statement("update", claimant, [key], claims)]
+
+    def _statement(self, action: str, table: str, columns: list[str], staging: str) -> str:
+        target, key, staged_key = self._table(table), self._columns(table, [KEYS[table]]), f's."{KEYS[table]}"'
+        is_staged = f"{key} IN (SELECT {staged_key} FROM {staging} s)"
+        if action == "insert":
+            values = ", ".join(f'"{name}"' for name in columns)
+            return f"INSERT INTO {target} ({self._columns(table, columns)}) SELECT {values} FROM {staging}"
+        if action == "delete":
+            return f"DELETE FROM {target} WHERE {is_staged}"
+        new_values = (
+            f'{self._columns(table, [name])} = (SELECT s."{name}" FROM {staging} s WHERE {staged_key} = {target}.{key})'
+            for name in columns
+            if name != KEYS[table]
+        )
+        return f"UPDATE {target} SET {', '.join(new_values)} WHERE {is_staged}"
+
+    def _table(self, table: str) -> str:
+        return self._names.get(table, {}).get("table", table)
+
+    def _column(self, table: str, column: str) -> str:
+        return self._names.get(table, {}).get("columns", {}).get(column, column)
+
+    def _columns(self, table: str, columns: Iterable[str]) -> str:
+        return ", ".join(f'"{self._column(table, column)}"' for column in columns)
+
+    def _can_select(self, columns: str, name: str) -> bool:
+        with closing(self._connect()) as connection:
+            try:
+                connection.createStatement().executeQuery(f"SELECT {columns} FROM {name} WHERE 1 = 0")
+            except Py4JJavaError as error:
+                if (error.java_exception.getSQLState() or "").startswith(UNKNOWN_NAME):
+                    return False
+                raise
+        return True
+
+    def _generates_keys(self, table: str) -> bool:
+        with closing(self._connect()) as connection:
+            query = f"SELECT {self._columns(table, [KEYS[table]])} FROM {self._table(table)} WHERE 1 = 0"
+            return connection.createStatement().executeQuery(query).getMetaData().isAutoIncrement(1)
 
     def _key_ranges(self, table: str) -> list[str]:
         """Conditions that cut the table into equal parts. Spark's equal key strides would not, as ids have gaps."""
-        key = f'"{KEYS[table]}"'
+        name, key = self._table(table), self._columns(table, [KEYS[table]])
         with closing(self._connect()) as connection:
 
             def ask(query: str) -> int | None:
                 answer = connection.createStatement().executeQuery(query)
                 return answer.getLong(1) if answer.next() else None
 
-            part = max(MIN_ROWS_PER_READ, ask(f"SELECT COUNT(*) FROM {table}") // self._connections + 1)
+            part = max(MIN_ROWS_PER_READ, ask(f"SELECT COUNT(*) FROM {name}") // self._connections + 1)
             skip_part = f"ORDER BY {key} OFFSET {part} ROWS FETCH NEXT 1 ROWS ONLY"
             ranges, rest = [], "1 = 1"
-            while (cut := ask(f"SELECT {key} FROM {table} WHERE {rest} {skip_part}")) is not None:
+            while (cut := ask(f"SELECT {key} FROM {name} WHERE {rest} {skip_part}")) is not None:
                 ranges.append(f"{rest} AND {key} < {cut}")
                 rest = f"{key} >= {cut}"
         return [*ranges, rest]
 
-    def _load(self, table: str, rows: DataFrame, key: str) -> None:
+    def _load(self, name: str, rows: DataFrame, key: str, generate_from: int | None = None) -> None:
         """Write a new table whole or leave none.
 
         A task that is retried after its commit doubles its rows. The unique index shows that,
         and the load is then redone.
         """
-        writer = rows.write.option("numPartitions", self._connections)
+        identity = f'"{key}" BIGINT GENERATED BY DEFAULT AS IDENTITY (START WITH {generate_from})'
+        empty = (rows if generate_from is None else rows.drop(key)).limit(0)
         for attempts_left in reversed(range(LOAD_ATTEMPTS)):
+            empty.write.jdbc(self._url, name, properties=self._properties)
             try:
-                writer.jdbc(self._url, table, properties=self._properties)
-                self._execute([f'CREATE UNIQUE INDEX {table}_key ON {table} ("{key}")'])
+                if generate_from is not None:
+                    self.execute(f"ALTER TABLE {name} ADD COLUMN {identity}")
+                rows.write.option("numPartitions", self._connections).jdbc(self._url, name, "append", self._properties)
+                self.execute(f'CREATE UNIQUE INDEX key_{uuid4().hex[:16]} ON {name} ("{key}")')
                 return
-            except Py4JJavaError:
-                if self.has_table(table):
-                    self._execute([f"DROP TABLE {table}"])
+            except (Py4JJavaError, PySparkException):
+                self.execute(f"DROP TABLE {name}")
                 if not attempts_left:
                     raise
 
-    def _execute(self, statements: Sequence[str]) -> None:
+    @contextmanager
+    def _transaction(self) -> Iterator[Any]:
         with closing(self._connect()) as connection:
             connection.setAutoCommit(False)
             try:
-                for statement in statements:
-                    connection.createStatement().executeUpdate(statement)
+                yield connection.createStatement().executeUpdate
                 connection.commit()
             except BaseException:
                 connection.rollback()
@@ -123,29 +235,42 @@ class Database:
         return java.sql.DriverManager.getConnection(self._url, properties)
 
 
-def _statement(staging: str, change: Change) -> str:
-    table, key = change.table, f'"{KEYS[change.table]}"'
-    columns = [f'"{name}"' for name in change.rows.columns]
-    is_staged = f"{key} IN (SELECT {key} FROM {staging})"
-    if change.action == "insert":
-        return f"INSERT INTO {table} ({', '.join(columns)}) SELECT {', '.join(columns)} FROM {staging}"
-    if change.action == "delete":
-        return f"DELETE FROM {table} WHERE {is_staged}"
-    new_values = (
-        f"{name} = (SELECT s.{name} FROM {staging} s WHERE s.{key} = {table}.{key})" for name in columns if name != key
-    )
-    return f"UPDATE {table} SET {', '.join(new_values)} WHERE {is_staged}"
+def _schema(table: str) -> StructType:
+    return StructType.fromDDL(SCHEMAS[table])
+
+
+@contextmanager
+def _blaming(position: int, change: Change) -> Iterator[None]:
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        raise ChangeFailed(position, change) from error
 
 
 @contextmanager
 def open_database(
-    seed: Tables, needed: Iterable[str], url: str | None, properties: Mapping[str, str] | None, connections: int
+    seed: Tables,
+    needed: Iterable[str],
+    url: str | None,
+    *,
+    create_missing: bool = False,
+    generate_from: Mapping[str, int] | None = None,
+    **options: Any,
 ) -> Iterator[Database]:
-    """The database at ``url``, or an embedded one, with the needed tables that it lacks loaded from ``seed``."""
+    """The `Database` at ``url`` with these ``options``, or else an embedded one, checked to have the needed tables.
+
+    Tables are loaded from ``seed`` only into the embedded database or with ``create_missing``.
+    ``generate_from`` gives the first new key of each such table whose keys the database is to generate.
+    """
     with nullcontext(url) if url else embedded_database(seed.spark) as address:
-        database = Database(seed.spark, address, properties, connections)
-        lacking = [name for name in needed if not database.has_table(name)]
-        side_by_side(seed.spark, *(partial(database.create, name, seed[name]) for name in lacking))
+        database = Database(seed.spark, address, **options)
+
+        def provide(name: str) -> None:
+            if (create_missing or not url) and not database.has_table(name):
+                database.create(name, seed[name], (generate_from or {}).get(name))
+            database.require(name)
+
+        side_by_side(seed.spark, *(partial(provide, name) for name in needed))
         yield database
 
 

@@ -21,21 +21,29 @@ SESSION_KEY = ["user_id", "session_start"]
 def stream_daily_hours(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep live hours per work order and day current; work logged late counts on its own day."""
-    job = StreamJob(spark, data_dir, out_dir, pace)
-    tables = job.tables
-    entries = job.stream("time_entries").where("NOT deleted")
-    daily = (
-        skew_join(entries, tables.issue_orders, "issue_id", spread_by="id", keys_from=tables.live_entries)
-        .groupBy("work_order_id", "spent_on")
-        .agg(
-            F.count("*").alias("entries"),
+    """Keep live hours per work order and day current; work logged late counts on its own day.
+
+    Each batch is summed per issue and day before it meets the issues, so no issue is ever a hot key.
+    """
+    job, day = StreamJob(spark, data_dir, out_dir, pace), ["work_order_id", "spent_on"]
+    schema = "work_order_id bigint, spent_on date, entries bigint, hours decimal(22,4), late_entries bigint"
+    table = KeyedTable.empty(job.out / "daily_hours", day, schema)
+
+    def summed(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            F.sum("entries").alias("entries"),
             total("hours").alias("hours"),
-            F.count_if(days_after("created_on", "spent_on") > LATE_AFTER_DAYS).alias("late_entries"),
+            F.sum("late_entries").alias("late_entries"),
         )
-    )
-    table = KeyedTable.empty(job.out / "daily_hours", ["work_order_id", "spent_on"], daily.schema)
-    job.run_updates(daily, table.upsert)
+
+    def on_batch(entries: DataFrame, batch_id: int) -> None:
+        added = stage(summed(summed(entries, "issue_id", "spent_on").join(job.tables.issue_orders, "issue_id"), *day))
+        affected = table.read(before=batch_id).join(added, day, "left_semi")
+        table.upsert(summed(affected.union(added), *day), batch_id)
+
+    late = (days_after("created_on", "spent_on") > LATE_AFTER_DAYS).cast("int")
+    live = job.stream("time_entries").where("NOT deleted")
+    job.run(live.withColumns({"entries": F.lit(1), "late_entries": late}), on_batch)
     return table.read()
 
 

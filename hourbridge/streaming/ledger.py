@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourbridge.functions.hours import HOURS, total
 from hourbridge.operators.joins import narrow_to, skew_join
-from hourbridge.operators.keyed import latest_per_key
+from hourbridge.operators.keyed import delete_rows, latest_per_key
 from hourbridge.plans.ledger.posting import highest_ledger_id, new_postings
 from hourbridge.session import side_by_side
+from hourbridge.sources.storage import stage
 from hourbridge.sources.tables import SCHEMAS
 from hourbridge.streaming.runner import CATCH_UP, Pace, StreamJob
 from hourbridge.streaming.sinks import GrowingTable, KeyedTable
 
 ALERT_PERCENTS = (80, 100, 150)
+RESERVED_KEYS_ABOVE = 2**62
+OPENING_BATCH = -1
 
 
 def stream_post_to_ledger(
@@ -21,20 +27,38 @@ def stream_post_to_ledger(
 ) -> DataFrame:
     """Post due entries as they arrive, each exactly once even across restarts, and return the postings.
 
-    Keys continue above every key in the ledger, in the entries landed so far and in earlier batches.
+    The written work_ledger starts as a copy of the stored one. An entry that lands late may hold any old
+    key, so new keys come from a range far above them, fixed on the first start. The stream fails if an
+    entry arrives with a key from that range which is not its own posting's.
     """
     job = StreamJob(spark, data_dir, out_dir, pace)
-    postings = GrowingTable(job.out / "work_ledger", SCHEMAS["work_ledger"])
+    ledger, last_keys = GrowingTable(job.out / "work_ledger", SCHEMAS["work_ledger"]), job.out / "last_keys"
+    ledger.append(job.tables.work_ledger, OPENING_BATCH)
+
+    def last_key(batch_id: int, find: Callable[[], int]) -> int:
+        return last_keys.load_note(str(batch_id)) or last_keys.save_note(str(batch_id), find())
+
+    tables = job.tables
+    floor = last_key(
+        OPENING_BATCH, lambda: max(RESERVED_KEYS_ABOVE, highest_ledger_id(tables.work_ledger, tables.time_entries))
+    )
+
+    def on_batch(arrivals: DataFrame, batch_id: int) -> None:
+        so_far, last_id = ledger.read(before=batch_id), last_keys.load_note(str(batch_id - 1))
+        claims = arrivals.where(F.col("ledger_id") > floor).selectExpr("ledger_id", "id AS source_entry_id")
+        if not claims.isEmpty() and (foreign := delete_rows(claims, so_far, claims.columns).first()):
+            raise ValueError(f"entry {foreign.source_entry_id} holds the reserved ledger key {foreign.ledger_id}")
 
-    def on_batch(waiting: DataFrame, batch_id: int) -> None:
-        tables = job.tables
-        ledger = tables.work_ledger.union(postings.read(before=batch_id))
-        booked = narrow_to(ledger, waiting.selectExpr("id AS source_entry_id"))
-        batch = tables.replace(time_entries=latest_per_key(waiting, ["id"], ["updated_on"]), work_ledger=booked)
-        postings.append(new_postings(batch, highest_ledger_id(ledger, tables.time_entries)), batch_id)
+        waiting = arrivals.where("NOT deleted AND NOT posted")
+        # Ids grow with time, so their range lets the scan skip most of the ledger's files.
+        ids = F.col("source_entry_id").between(*waiting.agg(F.min("id"), F.max("id")).first())
+        booked = narrow_to(so_far.where(ids), waiting.selectExpr("id AS source_entry_id"))
+        batch = job.tables.replace(time_entries=latest_per_key(waiting, ["id"], ["updated_on"]), work_ledger=booked)
+        postings = ledger.append(new_postings(batch, last_id), batch_id)
+        last_key(batch_id, lambda: last_id + postings.count())
 
-    job.run(job.stream("time_entries").where("NOT deleted AND NOT posted"), on_batch)
-    return postings.read()
+    job.run(job.stream("time_entries"), on_batch)
+    return ledger.read().where(F.col("ledger_id") > floor)
 
 
 def stream_match_postings(
@@ -44,34 +68,38 @@ def stream_match_postings(
 
     Either side may come first, by any delay. A stream-to-stream join would hold both tables in
     the executors' state for ever and send all of an entry's rows to one task, so what has been
-    seen is kept in narrow Parquet tables instead.
+    seen is kept in narrow Parquet tables instead. A ledger row stays there only until its entry comes.
     """
     job = StreamJob(spark, data_dir, out_dir, pace)
     entries = GrowingTable(job.out / "seen_entries", f"entry_id bigint, hours {HOURS}, spent_on date, claims bigint")
-    rows = GrowingTable(job.out / "seen_rows", f"entry_id bigint, ledger_id bigint, booked {HOURS}, work_date date")
+    waiting = KeyedTable.empty(
+        job.out / "unmatched_rows", ["ledger_id"], f"entry_id bigint, ledger_id bigint, booked {HOURS}, work_date date"
+    )
     matches = GrowingTable(
         job.out / "posting_matches",
         "ledger_id bigint, entry_id bigint, hours_difference decimal(13,4), same_date boolean, acknowledged boolean",
     )
 
     def on_batch(arrivals: DataFrame, batch_id: int) -> None:
-        earlier_entries, earlier_rows = entries.read(before=batch_id), rows.read(before=batch_id)
-        new_entries, new_rows = side_by_side(
-            spark,
-            lambda: entries.append(arrivals.where("ledger_id IS NULL"), batch_id),
-            lambda: rows.append(arrivals.where("ledger_id IS NOT NULL"), batch_id),
-        )
-        pairs = skew_join(new_rows, earlier_entries.union(new_entries), "entry_id", spread_by="ledger_id").union(
-            skew_join(earlier_rows, new_entries, "entry_id", spread_by="ledger_id")
-        )
-        compared = pairs.selectExpr(
+        new_entries = entries.append(arrivals.where("ledger_id IS NULL"), batch_id)
+        earlier_rows = narrow_to(waiting.read(before=batch_id), new_entries.select("entry_id"))
+        new_rows = arrivals.where("ledger_id IS NOT NULL").selectExpr(*earlier_rows.columns, "false AS waited")
+        rows = stage(new_rows.union(earlier_rows.selectExpr("*", "true")))
+        known = narrow_to(entries.read(before=batch_id + 1), rows.select("entry_id")).selectExpr("*", "true AS matched")
+        looked_up = stage(skew_join(rows, known, "entry_id", "left", spread_by="ledger_id"))
+        compared = looked_up.where("matched").selectExpr(
             "ledger_id",
             "entry_id",
             "CAST(hours - ifnull(booked, 0) AS decimal(13,4)) AS hours_difference",
             "work_date <=> spent_on AS same_date",
             "claims <=> ledger_id AS acknowledged",
         )
-        matches.append(compared, batch_id)
+        arrived_or_left = looked_up.where("waited = (matched IS TRUE)")
+        side_by_side(
+            spark,
+            lambda: matches.append(compared, batch_id),
+            lambda: waiting.upsert(arrived_or_left, batch_id, remove_if="waited"),
+        )
 
     entry_side = job.stream("time_entries").selectExpr(
         "id AS entry_id", "hours", "spent_on", "IF(posted, ledger_id, NULL) AS claims"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbridge.feeds.completeness import page_count, with_expectation
-from hourbridge.feeds.pages import LISTING_KEY, attempts_per_page, check_fetches, of_feeds
+from hourbridge.feeds.pages import LISTING_KEY, attempts_per_page, check_fetches, of_feeds, run_dates
 from hourbridge.feeds.records import accepted, read_records, rejects
 from hourbridge.feeds.specs import ISSUES, TIME_ENTRIES, FeedSpec
 from hourbridge.functions.hours import story_hours, total
@@ -114,7 +114,8 @@ def stream_distinct_versions(
     versions = GrowingTable(job.out / "entry_versions", schema)
 
     def on_batch(pages: DataFrame, batch_id: int) -> None:
-        seen = accepted(read_records(pages, TIME_ENTRIES, every_fetch=True), TIME_ENTRIES).select(*version).distinct()
+        records = accepted(read_records(pages, TIME_ENTRIES, every_fetch=True), TIME_ENTRIES)
+        seen = stage(records.select(*version).distinct())
         known = narrow_to(versions.read(before=batch_id), seen)
         versions.append(delete_rows(seen, known, version), batch_id)
 
@@ -129,12 +130,13 @@ class FetchProgress:
         fetch = (
             "run_date date, feed string, listing_id bigint, page_offset bigint, fetch_id bigint, fetched_at timestamp"
         )
-        self._fetches = GrowingTable(job.out / "fetches", f"{fetch}, total_count bigint")
+        self._fetches = GrowingTable(job.out / "fetches", f"{fetch}, total_count bigint", split_by=["run_date"])
         self._progress = KeyedTable.empty(job.out / "feed_progress", LISTING_KEY, PROGRESS)
 
     def update(self, pages: DataFrame, batch_id: int) -> None:
         touched = self._fetches.append(check_fetches(pages), batch_id).select(*LISTING_KEY).distinct()
-        fetches = skew_join(self._fetches.read(), touched, LISTING_KEY, "left_semi", spread_by="fetch_id")
+        of_touched_runs = self._fetches.read().where(F.col("run_date").isin(run_dates(touched)))
+        fetches = skew_join(of_touched_runs, touched, LISTING_KEY, "left_semi", spread_by="fetch_id")
         listings = (
             with_expectation(stage(attempts_per_page(fetches)))
             .groupBy(*LISTING_KEY)

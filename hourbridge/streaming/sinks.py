@@ -1,4 +1,4 @@
-"""Parquet outputs that take each batch exactly once.
+"""Parquet outputs that take each batch exactly once, and `read_output` for those who consume them.
 
 A batch is published under its number in one rename. Spark replays a batch with the same number
 and the same rows, so one that is already there is simply not written again.
@@ -8,31 +8,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourbridge.operators.keyed import delete_rows, latest_per_key
-from hourbridge.sources.storage import Folder, literal_table
+from hourbridge.sources.storage import Folder, OwnFolders, literal_table
 
 
-def _publish(folder: Folder, name: str, rows: DataFrame) -> None:
-    with folder.publishing(name) as draft:
-        rows.write.parquet(draft.path)
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a stream writes, such as ``<out_dir>/daily_hours``. No stream need run."""
+    folder = Folder(spark, path)
+    layout = folder.load_note(KeyedTable.LAYOUT)
+    return KeyedTable.empty(folder, **layout).read() if layout else spark.read.parquet(folder.path).drop("batch")
 
 
 class GrowingTable:
-    """A table that only gains rows, stored as one partition ``batch=<n>`` per batch."""
+    """A table that only gains rows, stored as one partition ``batch=<n>`` per batch, and within it by ``split_by``."""
 
-    def __init__(self, folder: Folder, schema: str) -> None:
+    def __init__(self, folder: Folder, schema: str, split_by: Sequence[str] = ()) -> None:
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
+        self._split_by = split_by
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch unless it is there already, and return it as stored."""
         name = f"batch={batch_id}"
         if not (self._folder / name).exists():
-            _publish(self._folder, name, rows.select(*self._schema.names))
+            with self._folder.publishing(name) as draft:
+                rows.select(*self._schema.names).write.partitionBy(*self._split_by).parquet(draft.path)
         return self._folder.spark.read.schema(self._schema).parquet(f"{self._folder.path}/{name}")
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -46,18 +50,22 @@ class GrowingTable:
 class KeyedTable:
     """A table with one current row per key, which starts as ``initial``.
 
-    A batch stores only the rows that it changes, as ``<n>-changes``. The first batch, and then
-    every tenth, stores the whole table as ``<n>-whole``, so reading never merges more than ten
-    folders. Folders before the newest whole one are no longer read.
+    A batch stores only the rows that it changes, as ``<n>-changes``. The first batch stores the whole
+    table, as ``<n>-whole``, and so does a later one once the changes are many and large enough to repay
+    it. The folders that this job wrote before the previous whole one are then removed; the previous one
+    stays for readers who are still at it.
     """
 
-    WHOLE_EVERY = 10
+    LAYOUT = "_layout"
+    LEAST_PARTS_TO_REWRITE = 10
+    LEAST_SHARE_TO_REWRITE = 0.25
 
     def __init__(self, folder: Folder, keys: Sequence[str], initial: DataFrame) -> None:
         self._folder = folder
         self._keys = list(keys)
         self._initial = initial
         self._schema = initial.schema.toNullable()
+        self._written = OwnFolders(folder)
 
     @classmethod
     def empty(cls, folder: Folder, keys: Sequence[str], schema: StructType | str) -> KeyedTable:
@@ -67,28 +75,38 @@ class KeyedTable:
         """Take at most one row per key. A row that meets ``remove_if`` takes its key out instead."""
         if any((self._folder / f"{batch_id:010}-{kind}").exists() for kind in ("whole", "changes")):
             return
+        parts = self._current_parts(batch_id)
+        if not parts and not self._folder.load_note(self.LAYOUT):
+            self._folder.save_note(self.LAYOUT, {"keys": self._keys, "schema": self._schema.toDDL()})
         changes = rows.selectExpr(*self._schema.names, f"{remove_if} AS _removed", f"{batch_id}L AS _batch")
-        if len(self._current_parts(batch_id)) % self.WHOLE_EVERY:
-            _publish(self._folder, f"{batch_id:010}-changes", changes)
-        else:
-            _publish(self._folder, f"{batch_id:010}-whole", self._merge(self.read(batch_id), changes))
+        if parts and not self._rewrite_repays(parts):
+            self._written.publish(f"{batch_id:010}-changes", changes)
+            return
+        self._written.publish(f"{batch_id:010}-whole", self._merge(self.read(batch_id), changes))
+        if parts:
+            self._written.remove_before(parts[0])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current table, or the table as it was ``before`` the given batch."""
-        parts = self._current_parts(before)
-        if not parts:
+        paths = [f"{self._folder.path}/{name}" for name in self._current_parts(before)]
+        if not paths:
             return self._initial
         spark = self._folder.spark
-        whole = spark.read.schema(self._schema).parquet(parts[0])
-        if len(parts) == 1:
+        whole = spark.read.schema(self._schema).parquet(paths[0])
+        if len(paths) == 1:
             return whole
-        changes = spark.read.schema(f"{self._schema.toDDL()}, _removed boolean, _batch bigint").parquet(*parts[1:])
+        changes = spark.read.schema(f"{self._schema.toDDL()}, _removed boolean, _batch bigint").parquet(*paths[1:])
         return self._merge(whole, latest_per_key(changes, self._keys, ["_batch"]))
 
     def _merge(self, table: DataFrame, changes: DataFrame) -> DataFrame:
         return delete_rows(table, changes, self._keys).union(changes.where("NOT _removed").select(*table.columns))
 
+    def _rewrite_repays(self, parts: list[str]) -> bool:
+        if len(parts) % self.LEAST_PARTS_TO_REWRITE:
+            return False
+        whole, *changes = ((self._folder / name).size() for name in parts)
+        return sum(changes) >= self.LEAST_SHARE_TO_REWRITE * whole
+
     def _current_parts(self, before: int | None) -> list[str]:
         names = [name for name in self._folder.names() if before is None or int(name.partition("-")[0]) < before]
-        start = max((index for index, name in enumerate(names) if name.endswith("-whole")), default=0)
-        return [f"{self._folder.path}/{name}" for name in names[start:]]
+        return names[max((index for index, name in enumerate(names) if name.endswith("-whole")), default=0) :]

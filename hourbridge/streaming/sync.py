@@ -1,41 +1,69 @@
-"""The whole sync, set off by landing pages."""
+"""The whole sync, set off by landing pages.
+
+Pages, listings and whole runs may land in any order, and a tombstone is never cleared, so no result
+is final. Each run is applied in a folder named by a digest of all that it and the runs before it were
+worked out from. When more lands, the digests change from that run on, and those runs are derived
+again from the kept state before them. The output folder holds::
+
+    runs/<date>/<digest>/    one revision of a run, as in `hourbridge.plans.sync.run`
+    current/<n>.json         the revisions in force after the n-th decision; the last note counts
+"""
 
 from __future__ import annotations
 
 from datetime import date
 from functools import reduce
+from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbridge.feeds.pages import of_feeds
+from hourbridge.feeds.pages import LISTING_KEY, of_feeds
 from hourbridge.feeds.specs import FEEDS
 from hourbridge.plans.sync.nightly import replay
 from hourbridge.plans.sync.run import REPORT_SCHEMA, SyncRun
-from hourbridge.sources.storage import literal_table
+from hourbridge.sources.storage import Folder, literal_table
 from hourbridge.streaming.pages import FetchProgress
 from hourbridge.streaming.runner import CATCH_UP, Pace, StreamJob
 
 POLL_SECONDS = 5
 
 
+class DueRun(NamedTuple):
+    """What has landed of a run. Fetches are only ever added, so their number tells one state from another."""
+
+    run_date: date
+    fetches: int
+    lacking_feeds: list[str]
+
+
 def stream_sync_all(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Sync each run as soon as its pages have landed, and return the step reports with their run_date.
 
-    The stream tracks which pages are in. Whenever it has caught up with the landing folder, the
-    runs that are due are applied in order under ``runs/<date>``. Deciding only then keeps a
-    backlog, read in several batches, from passing for a finished run and tombstoning the rest.
-    A run is applied once: pages that land for it afterwards are overtaken by the next full snapshot.
+    The stream tracks which pages are in, and decides whenever it has caught up with the landing folder.
+    A run for which more lands later is worked out again, with those after it, so the tables end
+    the same for any landing order. `synced_state` says where they are. If there is a table
+    ``run_listings``, a feed is not complete while a listing that it announces has no page.
     """
     job = StreamJob(spark, data_dir, out_dir, pace)
-    progress, runs = FetchProgress(job), job.out / "runs"
+    progress = FetchProgress(job)
 
     def apply_due_runs() -> list[SyncRun]:
-        started = [date.fromisoformat(name) for name in runs.names()]
-        later = [run for run in due_runs(progress.read()) if run > max(started, default=date.min)]
-        return replay(job.tables, started + later, runs)
+        tables = job.tables
+        due = due_runs(progress.read(), tables.run_listings)
+        revisions = {
+            run.run_date: f"runs/{run.run_date}/{sha256(repr(due[: count + 1]).encode()).hexdigest()[:16]}"
+            for count, run in enumerate(due)
+        }
+        folders = {run_date: job.out / revision for run_date, revision in revisions.items()}
+        applied = replay(tables, folders, {run.run_date: run.lacking_feeds for run in due})
+        if [*revisions.values()] != _revisions_in_force(job.out):
+            decisions = job.out / "current"
+            decisions.save_note(f"{len(decisions.names()):010}", [*revisions.values()])
+        return applied
 
     with job.running(of_feeds(job.stream("feed_pages"), *FEEDS), progress.update) as query:
         decided_at = None
@@ -48,13 +76,30 @@ def stream_sync_all(
     return reduce(DataFrame.union, reports, literal_table(spark, [], f"run_date date, {REPORT_SCHEMA}"))
 
 
-def due_runs(progress: DataFrame) -> list[date]:
+def synced_state(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder with the newest tables of `stream_sync_all`; None before its first run."""
+    out = Folder(spark, out_dir)
+    revisions = _revisions_in_force(out)
+    return f"{out.path}/{revisions[-1]}/state" if revisions else None
+
+
+def due_runs(progress: DataFrame, announced: DataFrame) -> list[DueRun]:
     """The runs to sync, oldest first.
 
-    The newest is due once every expected page of all three feeds is in. An older one is due as
-    it stands, since its fetch has given way to the next; the sync's own checks then keep an
-    incomplete feed from doing harm.
+    The newest is due once every expected page of every known listing of all three feeds is in. An
+    older one is due as it stands, since its fetch has given way to the next; the sync's own checks
+    then keep an incomplete feed from doing harm.
     """
-    landed = F.expr(f"bool_and(all_landed) AND count(DISTINCT feed) = {len(FEEDS)} AS landed")
-    runs = sorted(progress.groupBy("run_date").agg(landed).collect())
-    return [run.run_date for run in runs if run.landed or run is not runs[-1]]
+    listings = progress.join(of_feeds(announced, *FEEDS).distinct(), LISTING_KEY, "full")
+    per_run = listings.groupBy("run_date").agg(
+        F.expr("sum(fetches) AS fetches"),
+        F.expr("sort_array(collect_set(feed) FILTER (WHERE all_landed IS NULL)) AS lacking_feeds"),
+        F.expr(f"bool_and(all_landed IS TRUE) AND count(DISTINCT feed) = {len(FEEDS)} AS landed"),
+    )
+    runs = sorted(per_run.where("fetches > 0").collect())
+    return [DueRun(*run[:3]) for run in runs if run.landed or run is not runs[-1]]
+
+
+def _revisions_in_force(out: Folder) -> list[str]:
+    decisions = (out / "current").names()
+    return (out / "current").load_note(decisions[-1].removesuffix(".json")) if decisions else []

@@ -6,8 +6,9 @@ import pytest
 
 from hourbridge.catalog import jobs
 from hourbridge.plans.ledger.posting import post_to_ledger, retract_postings
+from hourbridge.plans.ledger.repair import repair_ledger
 from hourbridge.sources.tables import KEYS, SCHEMAS
-from tests.builders import booking, entry, issue, read_table, write_tables
+from tests.builders import booking, entry, entry_xml, issue, pages, read_table, write_tables
 from tests.support import assert_same_rows, fail_to_write, keyed
 
 # Jobs that rewrite one table, with the columns that they may change.
@@ -85,6 +86,47 @@ def test_retraction_goes_by_ledger_key_and_flags_only_after_the_ledger_is_writte
     with fail_to_write("work_ledger"), pytest.raises(OSError):
         retract_postings(spark, data, out)
     assert not (out / "time_entries.parquet").exists()
+    with fail_to_write("time_entries"), pytest.raises(OSError):
+        retract_postings(spark, data, out)
 
     assert sorted(keyed(retract_postings(spark, data, out), "ledger_id")) == [12, 13]
     assert keyed(read_table(out, "time_entries"), "id", "retracted") == {1: True, 2: True, 3: False, 4: False}
+
+
+def test_repair_by_hand_and_a_second_one_changes_nothing(spark, tmp_path):
+    entries = [
+        entry(1, posted=True, ledger_id=12),
+        entry(2),
+        entry(3, deleted=True, posted=True, ledger_id=30),
+        entry(4, deleted=True, posted=True, ledger_id=90, retracted=True),
+        entry(5, posted=True, ledger_id=50),
+        entry(6, posted=True, ledger_id=50),
+        entry(7, 999, posted=True, ledger_id=70),
+        entry(8),
+    ]
+    owners = {11: 1, 12: 1, 21: 2, 22: 2, 30: None, 50: None, 60: None, 61: 404}
+    data = write_tables(
+        tmp_path,
+        time_entries=entries,
+        issues=[issue(100)],
+        work_ledger=[booking(key, source) for key, source in owners.items()],
+        feed_pages=pages("time_entries", [entry_xml(entry(4))], total=9),
+    )
+    state = tmp_path / "first/state"
+
+    with fail_to_write("time_entries"), pytest.raises(OSError):
+        repair_ledger(spark, data, state.parent)
+    assert not state.exists()
+
+    assert keyed(repair_ledger(spark, data, state.parent), "ledger_id", "entry_id", "action") == {
+        **{11: (1, "double"), 12: (1, "kept"), 21: (2, "kept"), 22: (2, "double"), 30: (3, "left_over")},
+        **{50: (5, "kept"), 60: (None, "kept"), 61: (None, "kept"), 91: (4, "rebooked"), 92: (6, "rebooked")},
+    }
+    assert sorted(keyed(read_table(state, "removed_rows"), "ledger_id")) == [11, 22, 30]
+    assert keyed(read_table(state, "time_entries"), "id", "deleted", "posted", "ledger_id", "retracted") == {
+        **{key: (False, True, row, False) for key, row in {1: 12, 2: 21, 4: 91, 5: 50, 6: 92, 7: 70}.items()},
+        **{3: (True, True, 30, True), 8: (False, False, 0, False)},
+    }
+    repair_ledger(spark, completed_from(data, state), tmp_path / "second")
+    for name in ("work_ledger", "time_entries"):
+        assert_same_rows(read_table(tmp_path / "second/state", name), read_table(state, name))

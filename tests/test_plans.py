@@ -7,17 +7,17 @@ import pyarrow.parquet as pq
 from hourbridge.feeds.pages import of_feeds, of_run
 from hourbridge.feeds.records import newest_snapshot, read_records
 from hourbridge.feeds.specs import TIME_ENTRIES
-from hourbridge.operators.joins import narrow_to
-from hourbridge.plans.identity.linking import suggest_identity_links
+from hourbridge.operators.joins import narrow_to, skew_join
 from hourbridge.plans.ledger.posting import due_entries
 from hourbridge.plans.mirrors.changes import compare_mirror
 from hourbridge.plans.planning.progress_logs import plan_change_history
 from hourbridge.plans.reports.exports import sort_by_key
 from hourbridge.plans.reports.hours import top_contributors
-from hourbridge.sources.storage import stage
+from hourbridge.plans.sync.run import SyncRun
+from hourbridge.sources.storage import Folder, stage
 from hourbridge.sources.tables import Tables
-from tests.builders import RUN
-from tests.support import plan_of
+from tests.builders import RUN, entry, entry_xml, pages, write_tables
+from tests.support import plan_of, settings
 
 
 def nodes(plan, name):
@@ -26,8 +26,8 @@ def nodes(plan, name):
 
 def test_a_large_feed_is_parsed_once_where_it_is_read(spark, messy, as_if_large, monkeypatch):
     monkeypatch.setattr("hourbridge.operators.sizing.SMALL_BYTES_PER_CORE", 1024)
-    pages = of_feeds(of_run(Tables(spark, messy).feed_pages, RUN), TIME_ENTRIES)
-    plan = plan_of(newest_snapshot(read_records(pages, TIME_ENTRIES), TIME_ENTRIES))
+    landed = of_feeds(of_run(Tables(spark, messy).feed_pages, RUN), TIME_ENTRIES)
+    plan = plan_of(newest_snapshot(read_records(landed, TIME_ENTRIES), TIME_ENTRIES))
 
     assert nodes(plan, "ArrowEvalPython") == 1 and nodes(plan, "Exchange") == 2
     assert not re.search(r"Exchange\nInput .*body", plan)
@@ -60,8 +60,32 @@ def test_a_few_probes_reach_a_large_table_without_shuffling_it(spark):
     assert "Join" not in plan_of(narrow_to(spark.range(5), spark.range(10**12)))
 
 
-def test_addresses_are_dealt_out_before_they_multiply_into_signatures(spark, messy):
-    assert plan_of(suggest_identity_links(spark, messy)).count("RoundRobinPartitioning") == 2
+def test_pages_fetched_once_are_cut_into_records_without_a_shuffle_or_sort(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hourbridge.operators.sizing.SMALL_BYTES_PER_CORE", 1)
+    data = write_tables(tmp_path, feed_pages=pages("time_entries", [entry_xml(entry(key)) for key in range(250)]))
+
+    plan = plan_of(read_records(Tables(spark, data).feed_pages, TIME_ENTRIES))
+
+    assert "posexplode" in plan and nodes(plan, "Exchange") == nodes(plan, "Sort") == 0
+
+
+def test_the_published_mirror_is_joined_once_to_all_changes(spark, messy, as_if_large, monkeypatch, tmp_path):
+    published = {}
+    monkeypatch.setattr(SyncRun, "_publish", lambda run, tables: published.update(tables))
+
+    SyncRun(Tables(spark, messy), Folder(spark, tmp_path)).execute()
+
+    assert nodes(plan_of(published["time_entries"]), r"\w+Join") == 1
+
+
+def test_a_side_is_broadcast_by_its_own_size_and_not_by_its_source(spark):
+    left, source = spark.range(10**6), stage(spark.range(50_000).selectExpr("xxhash64(id) AS id"))
+    exploded = stage(spark.range(3)).selectExpr("explode(sequence(id, 1000000)) AS id")
+    summary = source.selectExpr("id % 3 AS id").groupBy("id").count()
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        assert "Broadcast" not in plan_of(skew_join(left, exploded, "id", spread_by="id"))
+        assert "BroadcastHashJoin" in plan_of(skew_join(left, summary, "id", spread_by="id"))
 
 
 def test_logs_are_parsed_without_a_shuffle(spark, messy):

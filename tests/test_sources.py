@@ -11,15 +11,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from hourbridge.plans.ingest.landing import fetch_run
+from hourbridge.plans.ingest.landing import fetch_run, scan_paged_feed
 from hourbridge.plans.ingest.quality import feed_completeness
 from hourbridge.plans.ledger.in_database import sync_database_tables
 from hourbridge.session import side_by_side
-from hourbridge.sources.database import Change, Database, embedded_database
+from hourbridge.sources.database import Change, ChangeFailed, Database, embedded_database
 from hourbridge.sources.storage import Folder, shared_folder, stage, staging_scope
 from hourbridge.sources.tables import Tables
 from hourbridge.sources.tracker import HttpSource
-from tests.builders import RUN, body, booking, entry, issue, read_table, user, user_xml, write_tables
+from tests.builders import RUN, body, booking, entry, issue, pages, read_table, user, user_xml, write_tables
 from tests.support import assert_as_defined, assert_same_rows, keyed, records
 
 KEY = "made-up-key"
@@ -72,7 +72,8 @@ def test_database_keeps_odd_values_and_a_second_run_changes_nothing(spark, tmp_p
 
     with embedded_database(spark) as url:
         for _ in range(2):
-            assert_as_defined(sync_database_tables(spark, data, url=url), data, "sync_database_tables")
+            ledger = sync_database_tables(spark, data, url=url, create_missing=True)
+            assert_as_defined(ledger, data, "sync_database_tables")
             flags = keyed(Database(spark, url).read("time_entries"), "id", "ledger_id", "retracted")
             assert flags == {1: (2**40 + 1, False), 2: (2**40 + 2, False), 3: (7, True), 2**62: (2**40, True)}
 
@@ -83,7 +84,7 @@ def test_database_changes_are_all_or_nothing(spark, tmp_path):
     with embedded_database(spark) as url:
         database = Database(spark, url)
         database.create("issues", issues)
-        with pytest.raises(Py4JJavaError):
+        with pytest.raises(ChangeFailed, match="update"):
             database.apply(
                 Change("delete", "issues", issues.select("id")),
                 Change("update", "issues", issues.selectExpr("id", "1 AS unknown")),
@@ -116,7 +117,7 @@ def test_pages_are_requested_by_the_first_total_and_land_unchanged(spark, tmp_pa
         "users.xml?limit=100&offset=0": body(users[:100], 250),
         "users.xml?limit=100&offset=200": body(users[200:], 999),
         "issues.xml?status_id=*&cf_5=%3E%3D0&limit=100&offset=0": body([]),
-        "time_entries.xml?project_id=1&limit=100&offset=0": body([], 100),
+        "time_entries.xml?project_id=1&limit=100&offset=0": body([f"<next>?key={KEY}</next>"], 100),
         "time_entries.xml?project_id=2&limit=100&offset=0": f"<html>No route to ?key={KEY}",
     }
     tracker, data = tmp_path / "tracker", str(tmp_path / "data")
@@ -141,13 +142,14 @@ def test_pages_are_requested_by_the_first_total_and_land_unchanged(spark, tmp_pa
     assert sorted((row["feed"], row["listing_id"], row["page_offset"], row["ok"]) for row in serve_and_fetch()) == [
         ("issues", 1, 0, True),
         ("time_entries", 1, 0, True),
-        ("time_entries", 2, 0, True),
+        ("time_entries", 2, 0, False),
         ("users", 1, 0, True),
         ("users", 1, 100, False),
         ("users", 1, 200, True),
     ]
     landed = {row["body"] for row in read_table(data, "feed_pages")}
-    assert landed == {None, *(text.replace(KEY, "hidden") for text in served.values())}
+    assert landed == {None, *(text.replace(KEY, "hidden") for text in served.values() if "<html>" not in text)}
+    assert len(read_table(data, "run_listings")) == 4
     assert Path(data, "feed_pages.parquet/run_date=2024-02-01/feed=users").is_dir()
 
     served["users.xml?limit=100&offset=100"] = body(users[100:200], 250)
@@ -156,6 +158,13 @@ def test_pages_are_requested_by_the_first_total_and_land_unchanged(spark, tmp_pa
     assert feed_completeness(spark, data).where("feed = 'users'").first().complete
 
 
+def test_a_live_feed_with_several_listings_is_refused_without_their_filters(spark, tmp_path):
+    data = write_tables(tmp_path, feed_pages=[*pages("users", [], listing=1), *pages("users", [], listing=2)])
+
+    with pytest.raises(ValueError, match="users has several listings"):
+        scan_paged_feed(spark, data, endpoint="http://tracker.invalid")
+
+
 def test_requests_are_limited_to_a_number_of_tasks(spark):
     requests = spark.range(50).selectExpr(
         "current_date() AS run_date", "'users' AS feed", "1 AS listing_id", "id AS page_offset", "'' AS resource"
@@ -164,8 +173,8 @@ def test_requests_are_limited_to_a_number_of_tasks(spark):
     assert HttpSource("http://tracker.invalid", max_requests=3).answer(requests).rdd.getNumPartitions() == 3
 
 
-def test_a_request_is_retried_and_its_key_stays_out_of_messages(caplog):
-    answers = [None, "page"]
+def test_a_failed_or_cut_off_request_is_retried_and_its_key_stays_out_of_messages(caplog):
+    answers = [None, body([])[:-3], body([])]
 
     @dataclass(frozen=True, repr=False)
     class Flaky(HttpSource):
@@ -176,5 +185,5 @@ def test_a_request_is_retried_and_its_key_stays_out_of_messages(caplog):
 
     source = Flaky("http://tracker.invalid", KEY, backoff_seconds=0)
     with caplog.at_level(logging.WARNING):
-        assert source.fetch("users.xml?offset=0") == "page"
+        assert source.fetch("users.xml?offset=0") == body([])
     assert "users.xml" in caplog.text and KEY not in caplog.text + repr(source)

@@ -7,17 +7,24 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from hourbridge.catalog import jobs
 from hourbridge.plans.sync.run import STATE_TABLES
 from hourbridge.sources.storage import Folder, literal_table
-from hourbridge.sources.tables import SCHEMAS
+from hourbridge.sources.tables import RUN_LISTINGS, SCHEMAS
 from hourbridge.streaming.entries import stream_logging_sessions
-from hourbridge.streaming.ledger import stream_overrun_alerts
+from hourbridge.streaming.ledger import (
+    RESERVED_KEYS_ABOVE,
+    stream_match_postings,
+    stream_overrun_alerts,
+    stream_post_to_ledger,
+)
 from hourbridge.streaming.pages import stream_plan_rollup
 from hourbridge.streaming.runner import Pace
-from hourbridge.streaming.sinks import KeyedTable
-from hourbridge.streaming.sync import stream_sync_all
+from hourbridge.streaming.sinks import KeyedTable, read_output
+from hourbridge.streaming.sync import stream_sync_all, synced_state
+from tests import builders as make
 from tests.builders import LOGGED, booking, entry, issue, issue_xml, land, pages, read_table, work_order, write_tables
 from tests.messy import RUNS
 from tests.row_by_row import RowByRowSync
@@ -70,6 +77,33 @@ def test_each_entry_is_posted_once_under_a_fresh_key(spark, messy, shuffled, tmp
     )
 
 
+def test_keys_stay_above_one_that_lands_last_and_the_written_ledger_is_whole(spark, tmp_path):
+    data = write_tables(tmp_path, issues=[issue(100)], work_ledger=[booking(5)], time_entries=[entry(1)])
+    out = tmp_path / "out"
+    (key,) = keyed(stream_post_to_ledger(spark, data, out), "ledger_id")
+
+    written_back, retracted = entry(1, posted=True, ledger_id=key), entry(2, deleted=True, ledger_id=2**50)
+    land(data, "time_entries", [written_back, retracted, entry(3)])
+    stream_post_to_ledger(spark, data, out)
+
+    written = keyed(read_output(spark, out / "work_ledger"), "ledger_id", "source_entry_id")
+    assert key > 2**50 and written == {5: None, key: 1, key + 1: 3}
+    land(data, "time_entries", [entry(4, posted=True, ledger_id=RESERVED_KEYS_ABOVE + 1)])
+    with pytest.raises(StreamingQueryException, match="reserved ledger key"):
+        stream_post_to_ledger(spark, data, out)
+
+
+def test_a_ledger_row_waits_only_until_its_entry_comes(spark, tmp_path):
+    data = write_tables(tmp_path, time_entries=[entry(1)], work_ledger=[booking(11, 1), booking(12, 2), booking(13, 3)])
+    out = tmp_path / "out"
+    stream_match_postings(spark, data, out)
+    assert sorted(keyed(read_output(spark, out / "unmatched_rows"), "ledger_id")) == [12, 13]
+
+    land(data, "time_entries", [entry(2)])
+    assert sorted(keyed(stream_match_postings(spark, data, out), "ledger_id")) == [11, 12]
+    assert sorted(keyed(read_output(spark, out / "unmatched_rows"), "ledger_id")) == [13]
+
+
 def test_a_late_entry_joins_two_sessions(spark, tmp_path):
     def at(minutes, **more):
         return entry(minutes, created_on=LOGGED + timedelta(minutes=minutes, **more))
@@ -119,7 +153,57 @@ def test_a_run_is_synced_once_its_last_page_lands(spark, shuffled, tmp_path):
     for run in runs:
         assert keyed(reports.where(reports.run_date == run), "step", "status", "changed_rows") == model.run(run)
     for name in STATE_TABLES:
-        assert_same_rows(read_table(out / f"runs/{runs[1]}/state", name), model.rows(name))
+        assert_same_rows(read_table(synced_state(spark, out), name), model.rows(name))
+
+
+def two_listings(run, *extra):
+    """A whole run that lists entry 1 in one listing, and entry 2 and the extra ones in the last."""
+    return [
+        *pages("users", [], run),
+        *pages("issues", [issue_xml(issue(100))], run),
+        *pages("time_entries", [make.entry_xml(entry(1))], run, listing=1),
+        *pages("time_entries", [make.entry_xml(entry(key)) for key in (2, *extra)], run, listing=2),
+    ]
+
+
+POSTED = {
+    "issues": [issue(100)],
+    "time_entries": [entry(key, posted=True, ledger_id=key) for key in (1, 2)],
+    "work_ledger": [booking(key, key) for key in (1, 2)],
+}
+
+
+@pytest.mark.parametrize("late", ["listing", "retry", "run"])
+def test_the_synced_tables_end_the_same_whatever_lands_late(spark, tmp_path, late):
+    failed = make.fetch("time_entries", None, run=RUNS[0], listing=2)
+    older, newer = two_listings(RUNS[0], 3), two_listings(RUNS[1], 4)
+    first, second = {
+        "listing": (newer[:-1], newer[-1:]),
+        "retry": ([*older[:-1], failed, newer[0]], [older[-1], *newer[1:]]),
+        "run": (newer, older),
+    }[late]
+    data, out = write_tables(tmp_path, feed_pages=first, **POSTED), tmp_path / "out"
+
+    stream_sync_all(spark, data, out)
+    land(data, "feed_pages", second)
+    reports = stream_sync_all(spark, data, out)
+
+    model = RowByRowSync({name: read_table(data, name) for name in SCHEMAS})
+    for run in sorted({page["run_date"] for page in first + second}):
+        assert keyed(reports.where(reports.run_date == run), "step", "status", "changed_rows") == model.run(run)
+    for name in STATE_TABLES:
+        assert_same_rows(read_table(synced_state(spark, out), name), model.rows(name))
+
+
+def test_an_announced_listing_without_pages_holds_back_its_run_and_its_tombstones(spark, tmp_path):
+    data, out = write_tables(tmp_path, feed_pages=two_listings(RUNS[0])[:-1], **POSTED), tmp_path / "out"
+    Folder(spark, data).write("run_listings", literal_table(spark, [(2, RUNS[0], "time_entries")] * 2, RUN_LISTINGS))
+    assert stream_sync_all(spark, data, out).isEmpty() and synced_state(spark, out) is None
+
+    land(data, "feed_pages", pages("users", [], RUNS[1]))
+
+    assert keyed(stream_sync_all(spark, data, out), "step", "status")["tombstones"] == "skipped"
+    assert_same_rows(read_table(synced_state(spark, out), "work_ledger"), POSTED["work_ledger"])
 
 
 def test_a_continuous_sync_picks_up_a_run_that_lands_while_it_waits(spark, shuffled, tmp_path):
@@ -134,8 +218,8 @@ def test_a_continuous_sync_picks_up_a_run_that_lands_while_it_waits(spark, shuff
         running = pool.submit(stream_sync_all, spark, data, out, pace=Pace(interval="1 second"))
         wait_for(out / "checkpoint/commits/0")
         land(data, "feed_pages", [page for page in shuffled["feed_pages"] if page["run_date"] == RUNS[0]])
-        wait_for(report := out / f"runs/{RUNS[0]}/state/report.parquet")
-        synced_while_running = report.exists() and not running.done()
+        wait_for(decision := out / "current/0000000000.json")
+        synced_while_running = decision.exists() and not running.done()
         for query in spark.streams.active:
             query.stop()
 
@@ -143,16 +227,16 @@ def test_a_continuous_sync_picks_up_a_run_that_lands_while_it_waits(spark, shuff
     assert synced_while_running
 
 
-def test_keyed_table_reads_the_same_across_whole_rewrites(spark, tmp_path):
+def test_keyed_table_reads_the_same_across_whole_rewrites_and_sheds_old_ones(spark, tmp_path):
     schema, dice, expected, history = "key int, value int", random.Random(5), {}, []
     table = KeyedTable.empty(Folder(spark, tmp_path), ["key"], schema)
-    for batch_id in range(13):
+    for batch_id in range(31):
         history.append(expected)
         changes = {key: dice.choice([0, batch_id + 1, batch_id + 1]) for key in dice.sample(range(9), 4)}
         table.upsert(literal_table(spark, changes.items(), schema), batch_id, remove_if="value = 0")
         expected = {key: value for key, value in (expected | changes).items() if value}
 
-    assert sorted(path.name for path in tmp_path.glob("*-whole")) == ["0000000000-whole", "0000000010-whole"]
-    assert keyed(table.read(), "key", "value") == expected
-    for batch_id in (0, 5, 10, 11):
+    assert sorted(path.name for path in tmp_path.glob("*-whole")) == ["0000000020-whole", "0000000030-whole"]
+    assert keyed(read_output(spark, tmp_path), "key", "value") == expected
+    for batch_id in (21, 25, 30):
         assert keyed(table.read(before=batch_id), "key", "value") == history[batch_id]

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from hourbridge.plans.sync.in_database import sync_all_in_database
+from hourbridge.plans.sync.in_database import DATABASE_TABLES, sync_all_in_database, sync_business_database
 from hourbridge.plans.sync.nightly import sync_all, sync_replay_runs
 from hourbridge.plans.sync.run import STATE_TABLES, SyncFailed, SyncRun, SyncStopped
 from hourbridge.plans.sync.steps import STEP_NAMES, WAVES
@@ -15,7 +15,7 @@ from hourbridge.sources.tables import SCHEMAS, Tables
 from tests import builders as make
 from tests.builders import booking, employee, entry, issue, note, pages, read_table, user, work_order, write_tables
 from tests.row_by_row import RowByRowSync
-from tests.support import assert_same_rows, fail_to_write, keyed
+from tests.support import assert_same_rows, defined, fail_to_write, keyed
 
 STORED = {
     "employees": [
@@ -176,7 +176,8 @@ def test_a_sync_in_a_database_matches_the_row_by_row_sync_and_a_second_changes_n
 
     with embedded_database(spark) as url:
         for night in ("first", "second"):
-            assert statuses(sync_all_in_database(spark, messy, tmp_path / night, url=url)) == model.run(make.RUN)
+            report = sync_all_in_database(spark, messy, tmp_path / night, url=url, create_missing=True)
+            assert statuses(report) == model.run(make.RUN)
         for name in STATE_TABLES:
             assert_same_rows(Database(spark, url).read(name), model.rows(name))
         with pytest.raises(FileExistsError):
@@ -184,6 +185,52 @@ def test_a_sync_in_a_database_matches_the_row_by_row_sync_and_a_second_changes_n
     assert not any(line["changed_rows"] for line in read_table(tmp_path / "second/state", "report"))
 
 
+def test_a_business_database_keeps_its_names_its_keys_and_a_row_typed_during_the_run(spark, tmp_path, monkeypatch):
+    data, apply = scenario(tmp_path), Database.apply
+    names = {"work_ledger": {"table": "books.postings", "columns": {"ledger_id": "Номер", "who": "booked by"}}}
+
+    def apply_after_a_typed_row(database, *changes):
+        database.execute("""INSERT INTO books.postings ("booked by") VALUES ('clerk')""")
+        apply(database, *changes)
+
+    with embedded_database(spark) as url:
+        database = Database(spark, url, names=names)
+        with pytest.raises(ValueError, match="lacks the table"):
+            sync_business_database(spark, data, url=url, names=names)
+        for name in DATABASE_TABLES:
+            database.create(name, Tables(spark, data)[name], 503 if name == "work_ledger" else None)
+        with pytest.raises(ValueError, match="absent"):
+            sync_business_database(spark, data, url=url, names=names | {"issues": {"columns": {"id": "absent"}}})
+        database.execute(
+            'ALTER TABLE books.postings ALTER COLUMN "Номер" SET GENERATED ALWAYS',
+            "ALTER TABLE books.postings ADD COLUMN approved INT DEFAULT 7",
+            'ALTER TABLE time_entries ADD CONSTRAINT refusal CHECK ("id" != 4 OR NOT "posted")',
+        )
+
+        with pytest.raises(SyncFailed, match="flags"):
+            sync_business_database(spark, data, tmp_path / "refused", url=url, names=names)
+        (failure,) = tmp_path.glob("refused/failures/*.parquet")
+        assert keyed(read_table(failure.parent, failure.stem), "step", "status")["postings"] == "failed"
+        assert_same_rows(database.read("work_ledger"), STORED["work_ledger"])
+
+        database.execute("ALTER TABLE time_entries DROP CONSTRAINT refusal")
+        database.execute('ALTER TABLE books.postings ALTER COLUMN "Номер" RESTART WITH 503')
+        monkeypatch.setattr(Database, "apply", apply_after_a_typed_row)
+        ledger = sync_business_database(spark, data, url=url, names=names)
+        assert spark.read.jdbc(url, "books.postings").where("approved = 7").count() == 4
+
+    assert keyed(ledger, "source_entry_id", "who", "old_ledger_id", "claimed_by", "planned_hours") == {
+        1: (None, 501, 1, 20), None: ("clerk", None, None, None), 4: ("cy", None, 4, 20), 5: (None, None, 5, 16)
+    }
+
+
+def test_a_rehearsal_in_a_business_database_ends_like_the_sync_on_files(spark, messy):
+    ledger = sync_business_database(spark, messy)
+
+    assert None not in keyed(ledger, "ledger_id")
+    assert_same_rows(ledger.drop("ledger_id"), defined(messy, "synced_business_ledger").drop_columns("ledger_id"))
+
+
 @pytest.mark.parametrize("tables", ["messy", "sample"])
 def test_replay_matches_the_row_by_row_sync_after_every_run(spark, messy, samples, tmp_path, tables):
     data = messy if tables == "messy" else str(samples / "sf0.01")
