@@ -29,8 +29,7 @@ def similar_sets(rows: DataFrame, threshold: Fraction, *, within: int, min_size:
     the higher second_id, similarity and apart. Rows that differ only in id are searched as one
     set and told apart again just to list the result.
     """
-    ordered = rows.withColumn("items", _rarest_first(rows)).withColumn("key", fingerprint("owner", "at", "items"))
-    members = stage(ordered).where(F.size("items") >= min_size)
+    members = _keyed(rows).where(F.size("items") >= min_size)
     sets = stage(members.groupBy("key", "owner", "at", "items").count())
     with_itself = sets.where("count > 1").selectExpr("key AS key_a", "key AS key_b", "0 AS apart", "1D AS similarity")
     alike = stage(_verified(stage(_candidates(sets, threshold, within)), sets, threshold).unionByName(with_itself))
@@ -46,6 +45,30 @@ def similar_sets(rows: DataFrame, threshold: Fraction, *, within: int, min_size:
     )
 
 
+def earliest_similar(rows: DataFrame, threshold: Fraction, *, within: int, min_size: int = 1) -> DataFrame:
+    """For every row, the first by ``since`` and id among itself and its partners in `similar_sets`.
+
+    Returns id, earliest_id and similarity, null where a row names itself. Each distinct set offers
+    only its own first row to its partners, so pairs of rows are never listed.
+    """
+    members = _keyed(rows)
+    sets = members.where(F.size("items") >= min_size).groupBy("key", "owner", "at", "items")
+    sets = stage(sets.agg(F.min(F.struct("since", "id")).alias("first")))
+    alike = stage(_verified(stage(_candidates(sets, threshold, within)), sets, threshold))
+    both_ways = alike.selectExpr("stack(2, key_a, key_b, key_b, key_a) AS (key, partner)", "similarity")
+    offers = skew_join(both_ways, sets.selectExpr("key AS partner", "first"), "partner", spread_by="key")
+    offers = offers.drop("partner").unionByName(sets.selectExpr("key", "1D AS similarity", "first"))
+    best = offers.groupBy("key").agg(F.min(F.struct("first", "similarity")).alias("best"))
+    return skew_join(members.select("id", "key"), best, "key", "left", spread_by="id").selectExpr(
+        "id", "ifnull(best.first.id, id) AS earliest_id", "IF(best.first.id != id, best.similarity, NULL) AS similarity"
+    )
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    """The rows with their items in search order and a ``key`` that equal sets of one owner and place share."""
+    return stage(rows.withColumn("items", _rarest_first(rows)).withColumn("key", fingerprint("owner", "at", "items")))
+
+
 def _rarest_first(rows: DataFrame) -> Column:
     """``items`` in one global order that puts rare ones first.
 

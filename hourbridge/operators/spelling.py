@@ -14,11 +14,14 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourbridge.operators.joins import skew_join
 from hourbridge.session import task_count
+from hourbridge.sources.storage import stage
 
 MAX_EDITS = 2
 MIN_PIECES = 8
 LONG_TEXT = 128
+KNOWN_PER_SLICE = 64
 
 
 def near_spellings(texts: DataFrame, known: DataFrame) -> DataFrame:
@@ -28,15 +31,26 @@ def near_spellings(texts: DataFrame, known: DataFrame) -> DataFrame:
     """
     growth = range(-MAX_EDITS, MAX_EDITS + 1)
     growths = [pair for pair in product(growth, repeat=2) if sum(map(abs, pair)) <= MAX_EDITS]
-    # Signatures multiply the rows, which Spark's size estimate misses, so a broadcast is ruled out.
-    index = _signatures(known, "known", [(0, 0)]).hint("merge")
-    candidates = _signatures(texts, "text", growths).join(index, "_signature")
-    measured = candidates.drop("_signature").withColumn("distance", F.levenshtein("text", "known", MAX_EDITS))
-    return measured.where("distance >= 0").distinct()
+    index, probes = stage(_signatures(known, "known", [(0, 0)])), _signatures(texts, "text", growths)
+
+    # Numbered addresses share signatures by the thousand. Such a bucket's known texts are dealt into slices.
+    slices = index.groupBy("_signature").agg(F.ceil(F.count("*") / KNOWN_PER_SLICE).alias("_slices"))
+    dealt = skew_join(index, slices, "_signature", spread_by="_known")
+    dealt = dealt.withColumn("_slice", F.pmod("_known", "_slices"))
+    copied = skew_join(probes, slices, "_signature", spread_by="_text")
+    copied = copied.withColumn("_slice", F.expr("explode(sequence(0, _slices - 1))"))
+    pairs = stage(copied.hint("merge").join(dealt, ["_signature", "_slice"]).select("_text", "_known").distinct())
+
+    candidates = pairs
+    for rows, text in ((texts, "text"), (known, "known")):
+        hashed = rows.withColumn(f"_{text}", F.xxhash64(text))
+        candidates = skew_join(candidates, hashed, f"_{text}", spread_by=pairs.columns, keys_from=pairs)
+    measured = candidates.drop(*pairs.columns).withColumn("distance", F.levenshtein("text", "known", MAX_EDITS))
+    return measured.where("distance >= 0")
 
 
 def _signatures(rows: DataFrame, text: str, growths: list[tuple[int, int]]) -> DataFrame:
-    """One row per signature, given by how much the edits may have lengthened the two left-out pieces."""
+    """Each text's hash with its signatures, given by how much the edits may have lengthened the left-out pieces."""
     each_growth = f"inline(array({', '.join(f'struct{growth}' for growth in growths)}))"
 
     def cut(piece: str) -> str:
@@ -55,5 +69,5 @@ def _signatures(rows: DataFrame, text: str, growths: list[tuple[int, int]]) -> D
         .selectExpr("*", "explode(sequence(0, _j - 1)) AS _i")
         # When both edits are in one piece, any one partner will do.
         .where(f"greatest(abs(_grew_i), abs(_grew_j)) < {MAX_EDITS} OR _j = _i + 1")
-        .selectExpr(*rows.columns, f"{signature} AS _signature")
+        .selectExpr(f"xxhash64({text}) AS _{text}", f"{signature} AS _signature")
     )

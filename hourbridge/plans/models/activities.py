@@ -19,7 +19,7 @@ WORD_FEATURES = 2**16
 WORD_SMOOTHING = 0.1
 
 CLUSTER_SEED = 1
-PROFILES_PER_TASK = 250_000
+FIT_PARTITIONS = 16
 
 
 def predict_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def cluster_work_profiles(spark: SparkSession, data_dir: str, *, clusters: int =
         return profiles.selectExpr("user_id", "entries", "0 AS cluster", "0D AS distance")
 
     # The seeding samples by partition and position, so both are made to depend on the data alone.
-    arranged = profiles.repartition(found["users"] // PROFILES_PER_TASK + 1, "user_id").sortWithinPartitions("user_id")
+    arranged = profiles.repartition(FIT_PARTITIONS, "user_id").sortWithinPartitions("user_id")
     # The default block solver fails when there are fewer distinct profiles than clusters.
     k_means = KMeans(k=clusters, seed=CLUSTER_SEED, maxIter=100, tol=1e-6, solver="row", predictionCol="cluster")
     model = k_means.fit(arranged.withColumn("features", array_to_vector("shares")))

@@ -49,29 +49,20 @@ def learn_identity_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     proposals for the unlinked ones can be trusted. No link is changed.
     """
     tables = Tables(spark, data_dir)
-    known = tables.employees.selectExpr("employee_id", "employee_id != 0 AS linked")
-    users = skew_join(tables.tracker_users, known, "employee_id", "left", spread_by="id")
-    split = F.when(F.expr("linked IS NOT TRUE"), "unlinked").when(is_held_out("id"), "test").otherwise("train")
-    accounts = stage(users.select("id", split.alias("split"), F.col("employee_id").alias("link"), *_spellings()))
-
-    features = ", ".join(f"double(({condition}) IS TRUE)" for condition in (*AGREEMENTS, "active"))
-    candidates, examples = stage_measured(
-        _candidates(accounts, tables.employees)
-        .selectExpr(
-            "id",
-            "employee_id",
-            f"array({features}) AS agrees",
-            "IF(split = 'train', int(link = employee_id), NULL) AS label",
-        )
-        .distinct(),
-        both_kinds=F.expr("min(label) < max(label)"),
+    accounts = spelled_accounts(tables)
+    pairs, examples = stage_measured(
+        labelled_pairs(accounts, tables.employees), both_kinds=F.expr("min(label) < max(label)")
     )
-    scored = candidates.select("id", "employee_id", _probability(candidates, examples["both_kinds"]).alias("score"))
-    best = latest_per_key(scored, ["id"], ["score", "employee_id"])
+    score = _probability(pairs, examples["both_kinds"]).alias("score")
+    best = latest_per_key(pairs.where("found").select("id", "employee_id", score), ["id"], ["score", "employee_id"])
     return accounts.join(best, "id", "left").selectExpr("id", "split", "employee_id AS proposed_employee_id", "score")
 
 
-def _candidates(accounts: DataFrame, employees: DataFrame) -> DataFrame:
+def labelled_pairs(accounts: DataFrame, employees: DataFrame) -> DataFrame:
+    """Accounts and employees with what ``agrees`` between them and, for train accounts, the ``label``.
+
+    A pair is ``found`` by a spelling, or is a train account's stored link, which is always an example.
+    """
     staff = employees.select(
         "employee_id",
         F.expr("dismissed IS FALSE AS active"),
@@ -82,7 +73,25 @@ def _candidates(accounts: DataFrame, employees: DataFrame) -> DataFrame:
     key = ["address_key", "name_key"]
     findable = _lookup_keys(staff, ["staff_address", "staff_mailbox"], ["staff_name"])
     newest = latest_per_key(findable, [*key, "active"], ["employee_id"])
-    return skew_join(_lookup_keys(accounts, ADDRESS_SPELLINGS, NAME_SPELLINGS), newest, key, spread_by="id")
+    found = skew_join(_lookup_keys(accounts, ADDRESS_SPELLINGS, NAME_SPELLINGS), newest, key, spread_by="id")
+    train = accounts.where("split = 'train'").withColumn("employee_id", F.col("link"))
+    stored = skew_join(train, staff, "employee_id", spread_by="id")
+
+    features = ", ".join(f"double(({condition}) IS TRUE)" for condition in (*AGREEMENTS, "active"))
+    label = "IF(split = 'train', int(link = employee_id), NULL) AS label"
+    return (
+        found.unionByName(stored, allowMissingColumns=True)
+        .groupBy("id", "employee_id", F.expr(f"array({features}) AS agrees"), F.expr(label))
+        .agg(F.expr("count(address_key) > 0 AS found"))
+    )
+
+
+def spelled_accounts(tables: Tables) -> DataFrame:
+    """Each account with its ``split``, its stored ``link`` and its spellings."""
+    known = tables.employees.selectExpr("employee_id", "employee_id != 0 AS linked")
+    users = skew_join(tables.tracker_users, known, "employee_id", "left", spread_by="id")
+    split = F.when(F.expr("linked IS NOT TRUE"), "unlinked").when(is_held_out("id"), "test").otherwise("train")
+    return stage(users.select("id", split.alias("split"), F.col("employee_id").alias("link"), *_spellings()))
 
 
 def _lookup_keys(people: DataFrame, addresses: Sequence[str], names: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hourbridge.functions.text import distinct_words, fingerprint, normal_comment
 from hourbridge.operators.joins import skew_join
-from hourbridge.operators.overlap import similar_sets
+from hourbridge.operators.overlap import earliest_similar, similar_sets
 from hourbridge.operators.quantiles import exact_quantiles
 from hourbridge.operators.sizing import use_all_cores
 from hourbridge.sources.storage import stage
@@ -50,14 +50,31 @@ def near_duplicate_entries(
 
     Similarity is the share of the two comments' distinct words that both have. No pair is missed.
     """
-    entries = use_all_cores(Tables(spark, data_dir).live_entries).select(
+    entries = _worded_entries(Tables(spark, data_dir)).drop("since")
+    pairs = similar_sets(entries, min_similarity, within=max_days_apart, min_size=MIN_WORDS)
+    return pairs.withColumnRenamed("apart", "days_apart")
+
+
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, *, min_similarity: Fraction = MIN_SIMILARITY, max_days_apart: int = 3
+) -> DataFrame:
+    """Name for every live entry its earliest near copy, to trace work logged again and again to its first entry.
+
+    Near copies are those of `near_duplicate_entries`, and chains are not followed. An entry that is
+    older than all of its near copies names itself, with a null similarity.
+    """
+    entries = _worded_entries(Tables(spark, data_dir))
+    return earliest_similar(entries, min_similarity, within=max_days_apart, min_size=MIN_WORDS)
+
+
+def _worded_entries(tables: Tables) -> DataFrame:
+    return use_all_cores(tables.live_entries).select(
         "id",
         F.col("user_id").alias("owner"),
         F.unix_date("spent_on").alias("at"),
+        F.col("created_on").alias("since"),
         distinct_words("comments").alias("items"),
     )
-    pairs = similar_sets(entries, min_similarity, within=max_days_apart, min_size=MIN_WORDS)
-    return pairs.withColumnRenamed("apart", "days_apart")
 
 
 def unusual_hours(spark: SparkSession, data_dir: str, *, spreads: int = 10) -> DataFrame:

@@ -15,8 +15,9 @@ from hourbridge.plans.models.effort import (
     forecast_weekly_hours,
     predict_issue_hours,
 )
-from hourbridge.plans.models.identities import learn_identity_matches
+from hourbridge.plans.models.identities import labelled_pairs, learn_identity_matches, spelled_accounts
 from hourbridge.plans.models.suspects import score_suspect_entries
+from hourbridge.sources.tables import Tables
 from tests.builders import LOGGED, employee, entry, issue, read_table, user, write_tables
 from tests.support import AS_IF_LARGE, assert_same_rows, keyed, records, settings, sql
 
@@ -186,6 +187,17 @@ def test_held_out_links_do_not_move_any_proposal(spark, small, tmp_path):
     assert_same_rows(*(learn_identity_matches(spark, data).drop("split") for data in (small, changed)))
 
 
+def test_every_training_account_gives_a_positive_example(spark, tmp_path):
+    # Made-up people: a rehire whose account names the older row, and a link that no spelling explains.
+    staff = [employee(1, "ann@example.org", "ann"), employee(2, "ann@example.org", "ann"), employee(3)]
+    users = [user(1, "ann@example.org", 1), user(2, "bo@example.org", 3)]
+    tables = Tables(spark, write_tables(tmp_path, employees=staff, tracker_users=users))
+
+    examples = labelled_pairs(spelled_accounts(tables), tables.employees)
+
+    assert keyed(examples.where("label = 1"), "id", "employee_id") == {1: 1, 2: 3}
+
+
 def test_a_name_picks_the_right_holder_of_a_shared_address(spark, tmp_path):
     # Made-up people.
     staff = (

@@ -129,6 +129,21 @@ def test_near_spellings_finds_two_slips_wherever_they_are(spark, known):
     assert set(keyed(near_spellings(texts, literal_table(spark, [[known]], "known string")), "text")) == variants
 
 
+def test_numbered_addresses_that_share_signatures_are_matched_exactly(spark, as_if_large):
+    known = spark.range(10_000).selectExpr("format_string('user%04d@x.org', id) AS known")
+    numbers = ["12x4", "007", "98765"]
+
+    found = near_spellings(literal_table(spark, [[f"user{number}@x.org"] for number in numbers], "text string"), known)
+
+    expected = [
+        dict(text=f"user{number}@x.org", known=f"user{other:04}@x.org", distance=distance)
+        for number in numbers
+        for other in range(10_000)
+        if (distance := edit_distance(number, f"{other:04}")) <= 2
+    ]
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(1, 2)])
 def test_similar_sets_misses_no_pair(spark, as_if_large, dice, threshold):
     def items():
