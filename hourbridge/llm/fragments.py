@@ -30,9 +30,9 @@ BYTE_OF_CHARACTER = {character: byte for byte, character in CHARACTER_OF_BYTE.it
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 UNKNOWN, LETTER, NUMBER, OTHER, SPACE = range(5)
 
-MEMO_SLOT_BITS = 21
+MEMO_SLOT_BITS = 20
 MEMO_KEY_BYTES = 23
-MEMO_POOL_IDS = 2**23
+MEMO_POOL_IDS = 2**22
 FRAGMENTS_AT_A_TIME = 2**18
 
 # Takes fragments; returns their ids laid end to end, and how many each has.
