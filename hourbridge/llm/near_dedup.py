@@ -4,7 +4,8 @@ After Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join"
 a tree picks a few minwise hash functions, and each of its documents follows the branch named by its own
 minwise tokens. Similar sets are likely to stay together, and independent trees make that all but certain.
 A small node is compared exhaustively on the full sets. A large one branches again, after giving up the
-documents that are linked with its pivot, which no amount of branching would part.
+documents that are linked with its pivot, which no amount of branching would part. Those near the border
+between the two sides are compared across it until they are connected with the pivot or have met everyone.
 
 Only enough links to connect each group leave a task, so a huge group costs rows in step with its size.
 """
@@ -93,7 +94,7 @@ def near_duplicate_groups(
         *MEMBER, f"greatest(n_shingles, {LEAST_WEIGHT}) AS weight", "explode(roots) AS node"
     )
 
-    components = staged(connected_components(copies.union(_links(corpus, members, forest))))
+    components = _components(corpus, members, copies, forest)
     smallest = staged(components.groupBy("component").agg(F.min("node").alias("smallest")))
     groups = skew_join(components, smallest, "component", spread_by="node").selectExpr("node AS doc_id", "smallest")
     sizes = profiles.select("doc_id", "n_shingles")
@@ -129,23 +130,39 @@ def _profiles(corpus: DataFrame, forest: Forest) -> DataFrame:
     return map_texts(corpus, profile, columns, MEMBER)
 
 
-def _links(corpus: DataFrame, members: DataFrame, forest: Forest) -> DataFrame:
-    """Links ``a`` - ``b`` that connect the groups, found by walking all trees down together, a level at a time."""
+def _components(corpus: DataFrame, members: DataFrame, copies: DataFrame, forest: Forest) -> DataFrame:
+    """``node`` and ``component`` of each linked document, by walking all trees down together, a level at a time."""
     placed = _placed(members, forest.trees)
     texts = staged(corpus.select(*MEMBER, "text").join(placed.select(*MEMBER).distinct(), MEMBER, "left_semi"))
-    cells, links, paths = [], [], forest.trees
+    cells, levels, paths = [], [], forest.trees
     while True:
         cells.append(placed.where("cell IS NOT NULL").select(*MEMBER, "cell"))
         crowd = placed.where("cell IS NULL")
         if crowd.isEmpty():
             break
-        judged = staged(_against_pivots(crowd, texts, forest))
-        links.append(judged.where("linked").selectExpr("doc_id AS a", "pivot_id AS b"))
-        cells.append(_border_cells(judged, forest))
+        levels.append(staged(_against_pivots(crowd, texts, forest)))
         paths *= forest.branches
-        placed = _placed(judged.selectExpr(*MEMBER, "weight", "explode(children) AS node"), paths)
+        placed = _placed(levels[-1].selectExpr(*MEMBER, "weight", "explode(children) AS node"), paths)
 
-    cells_per_document = reduce(DataFrame.union, cells).groupBy(*MEMBER).agg(F.collect_set("cell").alias("cells"))
+    def connect(links: DataFrame, *cells: DataFrame) -> DataFrame:
+        return staged(connected_components(links.union(_links_within(reduce(DataFrame.union, cells), texts, forest))))
+
+    if not levels:
+        return connect(copies, *cells)
+    judged = reduce(DataFrame.union, levels).drop("children")
+    with_pivots, border = judged.where("linked").select("doc_id", "pivot_id"), _border(judged, forest)
+    components = connect(copies.union(with_pivots), *cells, _border_cells(border, exhaustive=False))
+
+    # Where one side is a single block, everyone has met already.
+    wide = border.where("own_blocks > 1 AND other_blocks > 1").select(*judged.columns)
+    if wide.isEmpty() or (border := _border(_unsettled(wide, components), forest)).isEmpty():
+        return components
+    return connect(components.selectExpr("node AS a", "component AS b"), _border_cells(border, exhaustive=True))
+
+
+def _links_within(cells: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """Enough links ``a`` - ``b`` to connect what is linked within each cell."""
+    cells_per_document = cells.groupBy(*MEMBER).agg(F.collect_set("cell").alias("cells"))
     filled = texts.join(cells_per_document, MEMBER).selectExpr("explode(cells) AS cell", "doc_id", "text")
     schema = arrow_schema("a bigint, b bigint")
 
@@ -155,7 +172,7 @@ def _links(corpus: DataFrame, members: DataFrame, forest: Forest) -> DataFrame:
         ids, later = cell["doc_id"].to_numpy(), firsts != np.arange(len(cell))
         return pa.table(arrow_batch([ids[later], ids[firsts[later]]], schema))
 
-    return reduce(DataFrame.union, links, filled.groupBy("cell").applyInArrow(compare, "a bigint, b bigint"))
+    return filled.groupBy("cell").applyInArrow(compare, "a bigint, b bigint")
 
 
 def _placed(members: DataFrame, paths: int) -> DataFrame:
@@ -202,11 +219,12 @@ def _each(shingles: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
     return np.split(shingles, np.cumsum(sizes)[:-1])
 
 
-def _border_cells(judged: DataFrame, forest: Forest) -> DataFrame:
-    """Cells in which those who leave with a pivot meet, block by block, those who branch on.
+def _border(judged: DataFrame, forest: Forest) -> DataFrame:
+    """Those who leave with a pivot and may be linked with one who branches on, and the other way round.
 
     Jaccard distance is a metric, so two documents can only be linked if their distances to the
     pivot differ by no more than a link's. Those too far from everyone on the other side are spared.
+    A member's side is cut into ``own_blocks`` of a leaf's weight, and the other side into ``other_blocks``.
     """
     reach = 1 - forest.percent / 100 + 1e-9
     sides = judged.groupBy("pivot").agg(
@@ -214,17 +232,31 @@ def _border_cells(judged: DataFrame, forest: Forest) -> DataFrame:
         F.expr(f"min(distance) FILTER (WHERE NOT linked) - {reach} AS nearest"),
     )
     border = skew_join(judged, sides, "pivot", spread_by="doc_id").where("distance BETWEEN nearest AND farthest")
-    border = staged(border.select(*MEMBER, "weight", "pivot", "linked"))
     blocks = border.groupBy("pivot").agg(
         F.expr(f"ceil(sum(weight) FILTER (WHERE linked) / {LEAF_WEIGHT}) AS leaving"),
         F.expr(f"ceil(sum(weight) FILTER (WHERE NOT linked) / {LEAF_WEIGHT}) AS staying"),
     )
-    dealt = skew_join(border, blocks, "pivot", spread_by="doc_id").selectExpr(
-        "*",
-        "pmod(row_hash, IF(linked, leaving, staying)) AS own",
-        "explode(sequence(0, IF(linked, staying, leaving) - 1)) AS other",
+    cut = skew_join(border, blocks, "pivot", spread_by="doc_id", keys_from=judged).selectExpr(
+        *judged.columns, "IF(linked, leaving, staying) AS own_blocks", "IF(linked, staying, leaving) AS other_blocks"
     )
-    return dealt.selectExpr(*MEMBER, "xxhash64(pivot, IF(linked, own, other), IF(linked, other, own)) AS cell")
+    return staged(cut)
+
+
+def _border_cells(border: DataFrame, *, exhaustive: bool) -> DataFrame:
+    """Cells of one block from each side: all such pairs, or just enough that every block is in one."""
+    every_block = "sequence(0, other_blocks - 1)"
+    in_turn = "transform(sequence(own, greatest(own_blocks, other_blocks) - 1, own_blocks), at -> at % other_blocks)"
+    dealt = border.withColumn("own", F.pmod("row_hash", "own_blocks"))
+    met = dealt.withColumn("other", F.explode(F.expr(every_block if exhaustive else in_turn)))
+    return met.selectExpr(*MEMBER, "xxhash64(pivot, IF(linked, own, other), IF(linked, other, own)) AS cell")
+
+
+def _unsettled(border: DataFrame, components: DataFrame) -> DataFrame:
+    """The border without those who branched on but are in their pivot's component, to which no link could add."""
+    own = skew_join(border, components.selectExpr("node AS doc_id", "component"), "doc_id", "left", spread_by="pivot")
+    of_pivots = components.selectExpr("node AS pivot_id", "component AS of_pivot")
+    both = skew_join(own, of_pivots, "pivot_id", "left", spread_by="doc_id", keys_from=border)
+    return staged(both.where("linked OR (component = of_pivot) IS NOT TRUE").select(*border.columns))
 
 
 def first_reachable(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:

@@ -1,3 +1,6 @@
+from collections import defaultdict
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 
@@ -55,6 +58,33 @@ def test_large_nodes_are_branched_without_losing_links(spark, monkeypatch):
     assert keyed(groups, "doc_id", "component_id") == similarity_groups(dict(enumerate(texts)), 85)
 
 
+def test_a_wide_border_is_first_crossed_in_linear_work_and_then_by_all_pairs_of_blocks(spark):
+    border = spark.range(12).selectExpr(
+        "id AS doc_id",
+        "id AS row_hash",
+        "0L AS pivot",
+        "id < 5 AS linked",
+        "IF(id < 5, 5L, 7L) AS own_blocks",
+        "IF(id < 5, 7L, 5L) AS other_blocks",
+    )
+
+    def meetings(exhaustive):
+        cells = defaultdict(list)
+        for row in records(near_dedup._border_cells(border, exhaustive=exhaustive)):
+            cells[row["cell"]].append(row["doc_id"])
+        return sorted(tuple(sorted(members)) for members in cells.values())
+
+    assert meetings(True) == list(product(range(5), range(5, 12)))
+    assert meetings(False) == [(0, 5), (0, 7), (1, 6), (1, 8), (2, 9), (3, 10), (4, 11)]
+
+
+def test_only_those_apart_from_their_pivot_cross_the_border_again(spark):
+    border = spark.range(5).selectExpr("id AS doc_id", "9L AS pivot", "0L AS pivot_id", "id < 2 AS linked")
+    components = spark.range(4).selectExpr("id AS node", "IF(id < 3, 1L, 3L) AS component")
+
+    assert sorted(keyed(near_dedup._unsettled(border, components), "doc_id")) == [0, 1, 3, 4]
+
+
 def test_dropping_keeps_columns_rows_without_an_id_and_one_row_per_id(spark):
     one, other = prose(1, 200), prose(2, 200)
     docs = documents(spark, [one, one, edited(one, 1, 1), one, other, None], ids=[4, 4, 9, None, 7, 8], clashing=True)
