@@ -1,8 +1,10 @@
 """Merging Burrows-Wheeler transforms by refining their interleave.
 
 After Holt and McMillan, "Merging of multi-string BWTs with applications" (2014), with the common
-prefixes and the skipping of settled rows of Egidi and Manzini, "Lightweight BWT and LCP merging via
-the Gap algorithm" (2017). The merge reads the transforms only; it never compares two suffixes.
+prefixes of Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap algorithm" (2017). As in
+Beller et al., "Computing the longest common prefix array based on the Burrows-Wheeler transform" (2013),
+a pass follows only what the pass before it split. The merge reads the transforms only; it never
+compares two suffixes, and the rows of one shard never change their order.
 """
 
 from __future__ import annotations
@@ -11,9 +13,12 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from hourbridge.llm.arrays import alone, offsets_of
+from hourbridge.llm.arrays import changes, offsets_of, spread
 from hourbridge.llm.suffix_arrays import suffix_array
 
+# Over its first so many symbols, text splits nearly every block in each pass, and dealing out all rows is cheaper.
+DEALT_SYMBOLS = 12
+
 
 def transform(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A shard's transform, which is the symbol before each sorted suffix, and where those suffixes start."""
@@ -27,35 +32,63 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     Rows are numbered through all the transforms. Returns them in merged order, and for each
     the length of the prefix that it shares with the row before it, up to ``depth``.
 
-    Once rows are in order by h symbols, dealing them out by the symbol before them puts the rows
-    one symbol longer in order by h + 1. Two neighbours that came from different blocks of equal
-    rows then share exactly h symbols. A row alone in its block is settled and leaves the passes.
+    Rows that agree in h symbols form a block. A pass puts each block in order by the blocks of the rows
+    that are one symbol shorter, and neighbours that it parts share exactly h symbols.
     """
-    last = np.concatenate(transforms)
-    bases = offsets_of([len(shard) for shard in transforms])
-    shorter = np.concatenate([base + np.argsort(shard, kind="stable") for base, shard in zip(bases, transforms)])
-    slots, longer, first = np.arange(len(last)), np.empty_like(shorter), last[shorter]
-    longer[shorter] = slots
-
-    rows = np.argsort(first, kind="stable")
-    merged, leading = rows.copy(), first[rows]
-    opens = leading == 0
-    opens[1:] |= leading[1:] != leading[:-1]
-    common, unsettled = np.where(opens, 0, depth), np.ones(len(last), bool)
-
-    for shared in range(1, depth):
-        single = alone(opens)
-        settled = np.flatnonzero(single)
-        merged[slots[settled]], unsettled[rows[settled]] = rows[settled], False
-        if len(settled) == len(rows):
-            break
-        blocks, rows = np.cumsum(opens, dtype=np.int32), longer.take(rows)
-        # Settled rows are dealt to the terminator's pile, which comes first and is skipped.
-        piles = first.take(rows) * unsettled.take(rows)
-        dealt = np.argsort(piles, kind="stable")[len(settled) :]
-        rows, blocks = rows.take(dealt), blocks.take(dealt)
-        slots, opens = slots[~single], opens[~single]
-        split = np.flatnonzero((blocks[1:] != blocks[:-1]) & ~opens[1:]) + 1
-        opens[split], common[slots[split]] = True, shared
-    merged[slots] = rows
-    return merged, common
+    interleave, dealt = _Interleave(transforms, depth), min(depth, DEALT_SYMBOLS)
+    for shared in range(1, dealt):
+        interleave.deal(shared)
+    interleave.follow_splits(range(dealt, depth))
+    return interleave.rows, interleave.common
+
+
+class _Interleave:
+    """The ``rows`` of all shards in merged order so far, at first by one symbol, and their ``common`` prefixes."""
+
+    def __init__(self, transforms: Sequence[np.ndarray], depth: int) -> None:
+        bases = offsets_of([len(shard) for shard in transforms])
+        self._last = np.concatenate(transforms)
+        self._shorter = np.concatenate([at + np.argsort(last, kind="stable") for at, last in zip(bases, transforms)])
+        self._longer = np.empty_like(self._shorter)
+        self._longer[self._shorter] = np.arange(bases[-1])
+
+        first = self._last[self._shorter]
+        self.rows = np.argsort(first, kind="stable")
+        self.common = np.where(changes(first[self.rows]), np.int32(0), np.int32(depth))
+        self._terminators = np.count_nonzero(first == 0)
+        self.common[: self._terminators] = 0
+
+    def deal(self, shared: int) -> None:
+        """One pass over all rows: dealt out by the symbol before them, they give the order of the longer rows."""
+        rows, common = self.rows[self._terminators :], self.common[self._terminators :]
+        dealt = np.argsort(self._last.take(self.rows), kind="stable")[self._terminators :]
+        came_from = np.cumsum(self.common < shared, dtype=np.int32).take(dealt)
+        splits = np.flatnonzero(changes(came_from) & (common > shared))
+        rows[:], common[splits] = self._longer.take(self.rows.take(dealt)), shared
+
+    def follow_splits(self, passes: range) -> None:
+        """The remaining passes. Only a block that extends a row just split off can split, so the others rest."""
+        slots, opens = np.arange(len(self.rows)), self.common < passes.start
+        starts, block_of, size_at = np.flatnonzero(opens), np.empty_like(slots), np.empty_like(slots)
+        sizes = size_at[starts] = np.diff(starts, append=len(slots))
+        block_of[self.rows] = np.repeat(starts, sizes)
+        split_off = self.rows[np.repeat(self.common[starts] == passes.start - 1, sizes)]
+
+        for shared in passes:
+            blocks = np.sort(block_of.take(self._longer.take(split_off)))
+            blocks = blocks[changes(blocks) & (size_at.take(blocks) > 1)]
+            if not len(blocks):
+                return
+            sizes = size_at.take(blocks)
+            slots = spread(blocks, sizes)
+            rows = self.rows.take(slots)
+            keys = np.repeat(blocks << 32, sizes) | block_of.take(self._shorter.take(rows))
+            order = np.argsort(keys, kind="stable")
+            rows = self.rows[slots] = rows.take(order)
+
+            parts = np.flatnonzero(changes(keys.take(order)))
+            starts = slots.take(parts)
+            sizes = size_at[starts] = np.diff(parts, append=len(rows))
+            new = self.common.take(starts) > shared
+            self.common[starts[new]], block_of[rows] = shared, np.repeat(starts, sizes)
+            split_off = rows[np.repeat(new, sizes)]
