@@ -36,9 +36,9 @@ from hourbridge.llm.corpus import (
 )
 from hourbridge.llm.texts import BYTE_MASKS, Texts
 
-COPY = "copy"  # The whole segment also stands at an earlier place.
+COPY = "copy"  # The whole segment also stands at earlier places, whose witnesses stand for it.
 ORIGINAL = "original"  # The earliest place of a segment that has copies.
-RIVAL = "rival"  # The earliest place of a segment that may share windows with a different one, or with itself.
+RIVAL = "rival"  # A witness of a segment that may share windows with another witness, or with itself.
 CROWDED = "crowded"  # The earliest place of a segment that needs another pass.
 
 MAX_WINDOW = 2**15
@@ -71,17 +71,21 @@ SEGMENT = """
 
 @dataclass(frozen=True)
 class Windows:
-    """Runs of ``length`` symbols, which are words or else bytes, anchored by substrings of ``anchor`` symbols."""
+    """Runs of ``length`` symbols, which are words or else bytes, anchored by substrings of ``anchor`` symbols.
+
+    Of all the places at which one segment stands, the earliest ``witnesses`` are compared and the rest are folded.
+    """
 
     length: int
     anchor: int
     of_words: bool
+    witnesses: int
 
     @classmethod
-    def of(cls, length: int, *, words: bool) -> Windows:
+    def of(cls, length: int, *, words: bool, witnesses: int = 1) -> Windows:
         if not 1 <= length <= MAX_WINDOW:
             raise ValueError(f"a window has from 1 to {MAX_WINDOW} symbols")
-        return cls(length, max(1, (length - 1) // 3 - 1), words)
+        return cls(length, max(1, (length - 1) // 3 - 1), words, witnesses)
 
     @property
     def per_segment(self) -> int:
@@ -130,7 +134,8 @@ def _with_roles(pieces: DataFrame, expected: float, windows: Windows, roles: lis
             yield arrow_batch([parts[examples], slices[bucket[examples]] > 1, blobs.to_arrow()], packed_schema)
 
     def classify(part: pa.Table) -> pa.Table:
-        by_role = _roles(Texts.of(part["records"]).data.view(RECORD), part["sliced"][0].as_py(), shards)
+        unpacked = Texts.of(part["records"]).data.view(RECORD)
+        by_role = _roles(unpacked, part["sliced"][0].as_py(), shards, windows.witnesses)
         batches = [
             arrow_batch([pa.repeat(role, len(records)), lists, *(records[name] for name in schema.names[2:])], schema)
             for role, records, lists in by_role
@@ -223,7 +228,9 @@ def _anchor_runs(seeds: np.ndarray, size: int, windows: Windows) -> tuple[np.nda
     return starts[changed], anchors[changed], ~alone(changed)[changed]
 
 
-def _roles(records: np.ndarray, sliced: bool, shards: int) -> Iterator[tuple[str, np.ndarray, pa.Array]]:
+def _roles(
+    records: np.ndarray, sliced: bool, shards: int, witnesses: int
+) -> Iterator[tuple[str, np.ndarray, pa.Array]]:
     """Each role with its records among those of one bucket or slice, and their lists of shards."""
     if not sliced:
         order = np.argsort(records["anchor"])
@@ -238,14 +245,14 @@ def _roles(records: np.ndarray, sliced: bool, shards: int) -> Iterator[tuple[str
     originals, in_shards = np.divmod(places[changes(places)], shards)
     yield ORIGINAL, records[earliest & copied], list_array(np.bincount(originals), in_shards)
 
-    distinct = records[earliest]
-    anchor_numbers = np.cumsum(changes(distinct["anchor"]))
-    sharing = np.bincount(anchor_numbers)[anchor_numbers]
+    numbers = np.arange(len(records))
+    witness = numbers - np.maximum.accumulate(numbers * earliest) < witnesses
+    anchor_numbers = np.cumsum(changes(records["anchor"]))
+    sharing = np.bincount(anchor_numbers[witness])[anchor_numbers]
     crowded = (sharing > MAX_RIVALS) | sliced
-    contested = (sharing > 1) | (distinct["periodic"] > 0)
-    others = {COPY: records[~earliest], RIVAL: distinct[contested & ~crowded], CROWDED: distinct[crowded]}
-    for role, chosen in others.items():
-        yield role, chosen, pa.nulls(len(chosen))
+    rival = witness & ~crowded & ((sharing > 1) | (records["periodic"] > 0))
+    for role, chosen in {COPY: ~earliest & ~rival, RIVAL: rival, CROWDED: earliest & crowded}.items():
+        yield role, records[chosen], pa.nulls(np.count_nonzero(chosen))
 
 
 def _with_texts(pieces: DataFrame, segments: DataFrame, windows: Windows) -> DataFrame:

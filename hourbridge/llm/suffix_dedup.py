@@ -1,9 +1,12 @@
 """Removing the later occurrences of long byte strings, by merged Burrows-Wheeler transforms.
 
-`shared_segments` splits the corpus so that equal strings meet, and folds the copies of a segment into
-its earliest one. The distinct segments that meet are dealt into shards, and each shard gets its own
-transform. Merging the transforms gives the common prefix of neighbouring suffixes, and a run of long
-common prefixes is the interval of all places at which one string stands.
+`shared_segments` splits the corpus so that equal strings meet. The segments that meet are dealt into
+shards, and each shard gets its own transform. Merging the transforms gives the common prefix of
+neighbouring suffixes, and a run of long common prefixes is the interval of the places at which one
+string stands.
+
+A segment may stand at any number of places, so it enters the merge with its earliest two: one to keep
+and one to lose. Its further copies are folded beforehand, and go whole as the second does.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from hourbridge.llm.texts import Texts
 
 GROUP_BYTES = 4 * 2**20
 # Whole anchors of about so many bytes are merged at a time, which keeps the passes in the processor's cache.
-MERGE_BYTES = 2**16
+MERGE_BYTES = 2**17
 SHARDS_PER_MERGE = 4
 
 
@@ -47,8 +50,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     A null text is empty. Rows without an id come last, and rows that share one are ordered by a hash of
     their text. A row repeated whole is one document, and each repeat gets its result. Other columns are ignored.
     """
-    corpus, role = keyed_texts(docs), F.col("role")
-    segments = shared_segments(corpus, text_bytes(docs), Windows.of(min_bytes, words=False), [COPY, RIVAL])
+    corpus, role, windows = keyed_texts(docs), F.col("role"), Windows.of(min_bytes, words=False, witnesses=2)
+    segments = shared_segments(corpus, text_bytes(docs), windows, [COPY, RIVAL])
     repeats = _repeats_among_rivals(segments.where(role == RIVAL), min_bytes)
     repeats = repeats.unionByName(segments.where(role == COPY).select(*repeats.columns))
     per_document = repeats.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "length")).alias("repeats"))
