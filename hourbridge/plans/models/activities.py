@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbridge.functions.text import distinct_words
+from hourbridge.operators.joins import skew_join
 from hourbridge.plans.models import is_held_out
-from hourbridge.sources.storage import stage_measured
+from hourbridge.sources.storage import stage
 from hourbridge.sources.tables import Tables
 
 # Words are hashed into this many features, which fixes the model's size whatever the vocabulary.
@@ -20,6 +21,8 @@ WORD_SMOOTHING = 0.1
 
 CLUSTER_SEED = 1
 FIT_PARTITIONS = 16
+# The commonest activities are a dimension each in the fit; any others are hashed into as many more.
+OWN_DIMENSIONS = 64
 
 
 def predict_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,42 +48,61 @@ def predict_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_work_profiles(spark: SparkSession, data_dir: str, *, clusters: int = 5, min_entries: int = 20) -> DataFrame:
-    """Group accounts into roles by k-means on how their hours divide among the activities."""
-    profiles, found = stage_measured(
-        _work_profiles(Tables(spark, data_dir).live_entries).where(F.col("entries") >= min_entries),
-        users=F.count("*"),
-        activities=F.max(F.size("shares")),
-    )
-    if not found["users"]:
-        return profiles.selectExpr("user_id", "entries", "0 AS cluster", "0D AS distance")
+    """Group accounts into roles by k-means on how their hours divide among the activities.
+
+    The model has a bounded width however many activities there are. Distances are over all of them.
+    """
+    shares = stage(_activity_shares(Tables(spark, data_dir).live_entries, min_entries))
+    if shares.isEmpty():
+        return shares.selectExpr("user_id", "entries", "0 AS cluster", "0D AS distance")
 
+    profiles = stage(_profiles(shares))
     # The seeding samples by partition and position, so both are made to depend on the data alone.
     arranged = profiles.repartition(FIT_PARTITIONS, "user_id").sortWithinPartitions("user_id")
     # The default block solver fails when there are fewer distinct profiles than clusters.
     k_means = KMeans(k=clusters, seed=CLUSTER_SEED, maxIter=100, tol=1e-6, solver="row", predictionCol="cluster")
-    model = k_means.fit(arranged.withColumn("features", array_to_vector("shares")))
-    assigned = model.transform(profiles.withColumn("features", array_to_vector("shares")))
-
-    centre = F.array(*(F.avg(F.col("shares")[index]) for index in range(found["activities"])))
-    one_row_per_cluster = assigned.groupBy("cluster").agg(centre.alias("centre"))
-    squares = "zip_with(shares, centre, (share, mean) -> pow(share - mean, 2))"
-    return assigned.join(F.broadcast(one_row_per_cluster), "cluster").selectExpr(
-        "user_id", "entries", "cluster", f"sqrt({_array_sum(squares)}) AS distance"
+    model = k_means.fit(arranged.withColumn("features", array_to_vector("profile")))
+    assigned = model.transform(profiles.withColumn("features", array_to_vector("profile")))
+    members = skew_join(shares, assigned.select("user_id", "cluster"), "user_id", spread_by="activity_id")
+    return _distances_to_centres(stage(members))
+
+
+def _activity_shares(entries: DataFrame, min_entries: int) -> DataFrame:
+    """Per user_id with enough ``entries`` that count, and per activity_id: the ``share`` of their hours."""
+    counted = entries.where("activity_id != 0 AND hours > 0").groupBy("user_id", "activity_id")
+    work = stage(counted.agg(F.count("*").alias("logged"), F.sum("hours").alias("hours")))
+    totals = work.groupBy("user_id").agg(F.sum("logged").alias("entries"), F.sum("hours").alias("all_hours"))
+    both = skew_join(work, totals.where(F.col("entries") >= min_entries), "user_id", spread_by="activity_id")
+    return both.withColumn("share", F.expr("double(hours) / double(all_hours)")).drop("logged")
+
+
+def _profiles(shares: DataFrame) -> DataFrame:
+    """Each user_id's shares as a ``profile`` of at most twice `OWN_DIMENSIONS` numbers."""
+    commonest = shares.groupBy("activity_id").count().orderBy(F.desc("count"), "activity_id")
+    own = sorted(row.activity_id for row in commonest.take(OWN_DIMENSIONS))
+    width = len(own) if len(own) < OWN_DIMENSIONS else 2 * OWN_DIMENSIONS
+    place = F.array_position(F.lit(own).cast("array<bigint>"), F.col("activity_id")) - 1
+    hashed = OWN_DIMENSIONS + F.pmod(F.xxhash64("activity_id"), F.lit(OWN_DIMENSIONS))
+    placed = shares.withColumn("dimension", F.when(place >= 0, place).otherwise(hashed))
+    hours = placed.groupBy("user_id", "all_hours").pivot("dimension", list(range(width))).sum("hours")
+    profile = (F.expr(f"double(ifnull(`{dimension}`, 0)) / double(all_hours)") for dimension in range(width))
+    return hours.select("user_id", F.array(*profile).alias("profile"))
+
+
+def _distances_to_centres(members: DataFrame) -> DataFrame:
+    """How far each account's shares are from the mean of its cluster, counting the activities that it never logs."""
+    one_row_per_cluster = members.groupBy("cluster").agg(F.count_distinct("user_id").alias("users"))
+    sums = members.groupBy("cluster", "activity_id").agg(F.sum("share").alias("sum"))
+    centres = sums.join(F.broadcast(one_row_per_cluster), "cluster")
+    centres = stage(centres.selectExpr("cluster", "activity_id", "sum / users AS mean"))
+    # Decimals add up the same in any order, so nothing is left over for an account that logs every activity.
+    squared_means = F.expr("sum(CAST(mean * mean AS decimal(26,25)))")
+    accounts = (
+        skew_join(members, centres, ["cluster", "activity_id"], spread_by="user_id")
+        .groupBy("user_id", "entries", "cluster")
+        .agg(F.expr("sum(pow(share - mean, 2)) AS apart"), squared_means.alias("covered"))
     )
-
-
-def _work_profiles(entries: DataFrame) -> DataFrame:
-    """Per user_id: the number of ``entries`` that count, and the ``shares`` of their hours by activity."""
-    counted = entries.where("activity_id != 0 AND hours > 0")
-    work = F.struct(F.count("hours"), F.sum("hours"))
-    pivoted = counted.groupBy("user_id").pivot("activity_id").agg(work)
-    by_activity = F.array(*pivoted.columns[1:]).cast("array<struct<entries: bigint, hours: double>>")
-    return pivoted.withColumn("work", by_activity).selectExpr(
-        "user_id",
-        f"bigint({_array_sum('work.entries')}) AS entries",
-        f"transform(work.hours, hours -> ifnull(hours, 0) / {_array_sum('work.hours')}) AS shares",
+    lengths = centres.groupBy("cluster").agg(squared_means.alias("whole"))
+    return accounts.join(F.broadcast(lengths), "cluster").selectExpr(
+        "user_id", "entries", "cluster", "sqrt(apart + double(whole - covered)) AS distance"
     )
-
-
-def _array_sum(values: str) -> str:
-    return f"aggregate({values}, 0D, (sum, value) -> sum + ifnull(value, 0))"

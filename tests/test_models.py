@@ -172,6 +172,17 @@ def test_equal_profiles_share_a_cluster_even_with_fewer_kinds_than_clusters(spar
     assert all(found[key] == found[key % kinds] for key in range(6))
 
 
+def test_distances_are_exact_over_any_number_of_activities(spark, tmp_path):
+    entries = [entry(key, user_id=key % 6, activity_id=2**40 + key, hours=1) for key in range(12_000)]
+
+    found = records(cluster_work_profiles(spark, write_tables(tmp_path, time_entries=entries), clusters=2))
+
+    sizes = np.bincount([row["cluster"] for row in found])
+    assert keyed(found, "user_id", "entries") == dict.fromkeys(range(6), 2_000)
+    for row in found:
+        assert row["distance"] == pytest.approx(((1 - 1 / sizes[row["cluster"]]) / 2_000) ** 0.5)
+
+
 def test_three_in_four_held_out_links_are_recovered(spark, sample):
     links = keyed(read_table(sample, "tracker_users"), "id", "employee_id")
     rows = learn_identity_matches(spark, sample).collect()
