@@ -22,7 +22,7 @@ from hourbridge.streaming.ledger import (
 )
 from hourbridge.streaming.pages import stream_plan_rollup
 from hourbridge.streaming.runner import Pace
-from hourbridge.streaming.sinks import KeyedTable, read_output
+from hourbridge.streaming.sinks import GrowingTable, KeyedTable, read_output
 from hourbridge.streaming.sync import stream_sync_all, synced_state
 from tests import builders as make
 from tests.builders import LOGGED, booking, entry, issue, issue_xml, land, pages, read_table, work_order, write_tables
@@ -195,6 +195,26 @@ def test_the_synced_tables_end_the_same_whatever_lands_late(spark, tmp_path, lat
         assert_same_rows(read_table(synced_state(spark, out), name), model.rows(name))
 
 
+def test_a_sample_run_that_pauses_between_listings_ends_as_the_batch_sync(spark, samples, tmp_path):
+    tables = {name: read_table(samples / "sf0.01", name) for name in SCHEMAS}
+    run = max(page["run_date"] for page in tables["feed_pages"])
+    tables["feed_pages"] = [page for page in tables["feed_pages"] if page["run_date"] == run]
+    of_entries = [page for page in tables["feed_pages"] if page["feed"] == "time_entries"]
+    first_listing = min(of_entries, key=lambda page: page["fetch_id"])["listing_id"]
+    late = [page for page in of_entries if page["listing_id"] != first_listing]
+    early = [page for page in tables["feed_pages"] if page not in late]
+    data, out = write_tables(tmp_path, **tables | {"feed_pages": early}), tmp_path / "out"
+
+    stream_sync_all(spark, data, out)
+    land(data, "feed_pages", late)
+    reports = stream_sync_all(spark, data, out)
+
+    model = RowByRowSync(tables)
+    assert late and keyed(reports, "step", "status", "changed_rows") == model.run(run)
+    for name in STATE_TABLES:
+        assert_same_rows(read_table(synced_state(spark, out), name), model.rows(name))
+
+
 def test_an_announced_listing_without_pages_holds_back_its_run_and_its_tombstones(spark, tmp_path):
     data, out = write_tables(tmp_path, feed_pages=two_listings(RUNS[0])[:-1], **POSTED), tmp_path / "out"
     Folder(spark, data).write("run_listings", literal_table(spark, [(2, RUNS[0], "time_entries")] * 2, RUN_LISTINGS))
@@ -227,6 +247,18 @@ def test_a_continuous_sync_picks_up_a_run_that_lands_while_it_waits(spark, shuff
     assert synced_while_running
 
 
+def test_growing_table_opens_no_file_of_other_runs(spark, tmp_path):
+    schema = "fetch_id bigint, run_date date"
+    table = GrowingTable(Folder(spark, tmp_path), schema, split_by=["run_date"])
+    for batch_id, run in enumerate(RUNS[:2]):
+        table.append(literal_table(spark, [(batch_id, run)], schema), batch_id)
+    # Damage made up for the test: a scan that opened the older run would fail.
+    (older,) = tmp_path.glob(f"*/run_date={RUNS[0]}/*.parquet")
+    older.write_bytes(b"no parquet")
+
+    assert keyed(table.read().where(f"run_date = '{RUNS[1]}'"), "fetch_id", "run_date") == {1: RUNS[1]}
+
+
 def test_keyed_table_reads_the_same_across_whole_rewrites_and_sheds_old_ones(spark, tmp_path):
     schema, dice, expected, history = "key int, value int", random.Random(5), {}, []
     table = KeyedTable.empty(Folder(spark, tmp_path), ["key"], schema)
