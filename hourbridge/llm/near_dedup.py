@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from hourbridge.llm.arrays import alone, changes, list_array, mix, offsets_of, owners
 from hourbridge.llm.corpus import arrow_batch, arrow_schema, keyed_texts, map_texts, over_all_cores, staged
+from hourbridge.llm.repeated_rows import RepeatedRows
 from hourbridge.llm.texts import Texts, shingle_sets
 from hourbridge.operators.components import connected_components
 from hourbridge.operators.joins import skew_join
@@ -30,6 +31,7 @@ from hourbridge.operators.joins import skew_join
 # A node is small up to this many shingles. A document weighs at least LEAST_WEIGHT, which bounds their number too.
 LEAF_WEIGHT = 2**19
 LEAST_WEIGHT = 256
+SHINGLE_BYTES = 8
 MATRIX_CELLS = 2**22
 MEMBER = ["doc_id", "row_hash"]
 
@@ -84,17 +86,19 @@ def near_duplicate_groups(
     """
     forest, corpus = Forest.reaching(recall, percent, shingle_words), keyed_texts(docs)
     profiles = staged(_profiles(over_all_cores(corpus), forest))
+    weight = F.greatest("n_shingles", F.lit(LEAST_WEIGHT))
+    repeated_rows = RepeatedRows.of(profiles, weight * SHINGLE_BYTES)
 
-    sets = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    sets = repeated_rows.fold(profiles).where("n_shingles > 0 AND doc_id IS NOT NULL")
     digest = ["digest_low", "digest_high"]
     repeated = sets.groupBy(*digest).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     sets = skew_join(sets, staged(repeated.where("first < last")), digest, "left", spread_by="doc_id")
     copies = sets.where("first IS NOT NULL").selectExpr("doc_id AS a", "first AS b")
-    members = sets.where("first IS NULL OR first = doc_id").selectExpr(
-        *MEMBER, f"greatest(n_shingles, {LEAST_WEIGHT}) AS weight", "explode(roots) AS node"
+    members = sets.where("first IS NULL OR first = doc_id").select(
+        *MEMBER, weight.alias("weight"), F.explode("roots").alias("node")
     )
 
-    components = _components(corpus, members, copies, forest)
+    components = _components(repeated_rows.fold(corpus), members, copies, forest)
     smallest = staged(components.groupBy("component").agg(F.min("node").alias("smallest")))
     groups = skew_join(components, smallest, "component", spread_by="node").selectExpr("node AS doc_id", "smallest")
     sizes = profiles.select("doc_id", "n_shingles")

@@ -31,6 +31,7 @@ from hourbridge.llm.corpus import (
     text_blocks,
     text_bytes,
 )
+from hourbridge.llm.repeated_rows import RepeatedRows
 from hourbridge.llm.segments import ORIGINAL, RIVAL, Windows, rivals_in_order, shared_segments
 from hourbridge.llm.texts import Texts, Words
 
@@ -52,20 +53,23 @@ def remove_recurring_words(docs: DataFrame, min_words: int = 35) -> DataFrame:
     A null text has no words. Rows with a null or shared id are documents like any other, but a row
     repeated whole is one document, and each repeat gets its result. Other columns are ignored.
     """
-    corpus, size = keyed_texts(docs), text_bytes(docs)
+    rows = keyed_texts(docs)
+    repeated = RepeatedRows.of(rows, F.length("text"))
+    corpus, size = repeated.fold(rows), repeated.folded_bytes
     shards = group_count(docs.sparkSession, size, SHARD_BYTES)
-    columns = f"doc_id bigint, n_words bigint, n_removed bigint, removed {SPANS}, kept binary"
+    columns = f"doc_id bigint, row_hash bigint, n_words bigint, n_removed bigint, removed {SPANS}, kept binary"
     schema = arrow_schema(columns)
 
     def clean(documents: pa.Table, passages: pa.Table) -> pa.Table:
         words = Texts.of(documents["text"]).words()
         spans = locate(words, pc.unique(passages["text"]), min_words)
-        return pa.table(arrow_batch([documents["doc_id"], *_without(words, *spans)], schema))
+        return pa.table(arrow_batch([documents["doc_id"], documents["row_hash"], *_without(words, *spans)], schema))
 
-    documents = corpus.select("doc_id", "text", F.pmod("row_hash", F.lit(shards)).alias("shard"))
+    documents = corpus.select("doc_id", "row_hash", "text", F.pmod("row_hash", F.lit(shards)).alias("shard"))
     passages = _passages_by_shard(corpus, size, min_words, shards)
     paired = grouped(documents, "shard", shards).cogroup(grouped(passages, "shard", shards))
-    return paired.applyInArrow(clean, columns).withColumn("kept", F.col("kept").cast("string"))
+    cleaned = repeated.unfold(paired.applyInArrow(clean, columns))
+    return cleaned.drop("row_hash").withColumn("kept", F.col("kept").cast("string"))
 
 
 def _passages_by_shard(corpus: DataFrame, size: int, min_words: int, shards: int) -> DataFrame:

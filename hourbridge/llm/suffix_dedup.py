@@ -27,8 +27,8 @@ from hourbridge.llm.corpus import (
     grouped,
     keyed_texts,
     map_texts,
-    text_bytes,
 )
+from hourbridge.llm.repeated_rows import RepeatedRows
 from hourbridge.llm.segments import COPY, RIVAL, Windows, rivals_in_order, shared_segments
 from hourbridge.llm.suffix_arrays import terminated
 from hourbridge.llm.texts import Texts
@@ -50,13 +50,16 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     A null text is empty. Rows without an id come last, and rows that share one are ordered by a hash of
     their text. A row repeated whole is one document, and each repeat gets its result. Other columns are ignored.
     """
-    corpus, role, windows = keyed_texts(docs), F.col("role"), Windows.of(min_bytes, words=False, witnesses=2)
-    segments = shared_segments(corpus, text_bytes(docs), windows, [COPY, RIVAL])
+    rows, role, windows = keyed_texts(docs), F.col("role"), Windows.of(min_bytes, words=False, witnesses=2)
+    repeated = RepeatedRows.of(rows, F.length("text"))
+    corpus = repeated.fold(rows)
+    segments = shared_segments(corpus, repeated.folded_bytes, windows, [COPY, RIVAL])
     repeats = _repeats_among_rivals(segments.where(role == RIVAL), min_bytes)
     repeats = repeats.unionByName(segments.where(role == COPY).select(*repeats.columns))
     per_document = repeats.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "length")).alias("repeats"))
-    columns = f"n_bytes bigint, removed {SPANS}, kept binary"
-    return map_texts(corpus.join(per_document, ROW_KEY, "left"), _cut_out, columns, arguments=["repeats"])
+    columns, keep = f"n_bytes bigint, removed {SPANS}, kept binary", ["doc_id", "row_hash"]
+    cleaned = map_texts(corpus.join(per_document, ROW_KEY, "left"), _cut_out, columns, keep, arguments=["repeats"])
+    return repeated.unfold(cleaned).drop("row_hash")
 
 
 def _repeats_among_rivals(rivals: DataFrame, min_bytes: int) -> DataFrame:

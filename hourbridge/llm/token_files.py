@@ -24,6 +24,7 @@ from hourbridge.llm.arrays import list_array, offsets_of
 from hourbridge.llm.corpus import arrow_schema, keyed_texts, once_per_worker, staged, text_blocks
 from hourbridge.llm.fragments import CHARACTER_OF_BYTE, FragmentEncoder, load_tokenizer, special_tokens
 from hourbridge.llm.ranges import Ranges
+from hourbridge.llm.repeated_rows import RepeatedRows
 from hourbridge.llm.shard_files import FILE_COLUMNS, MANIFEST, DraftFile, read_listed_files, uncommitted_uri
 from hourbridge.llm.texts import Texts
 from hourbridge.sources.storage import Folder
@@ -41,8 +42,8 @@ def write_token_files(
     """Tokenize every whole text, append ``end_id``, and write the ids in ascending doc_id order. Returns the manifest.
 
     Each task writes one file from about ``shard_bytes`` of text or less. A null text is empty and gives
-    the end id alone. Rows without an id come last, rows that share one are ordered by a hash of their
-    text, and every repeat of a row is written. No rows give no files. Other columns are ignored.
+    the end id alone. Rows without an id come last, rows that share one are in the order of a hash,
+    and every repeat of a row is written. No rows give no files. Other columns are ignored.
     """
     spark, folder, corpus = docs.sparkSession, Folder(docs.sparkSession, path), keyed_texts(docs)
     uri, schema = uncommitted_uri(folder), arrow_schema(WRITTEN_COLUMNS)
@@ -65,7 +66,8 @@ def write_token_files(
             yield pa.record_batch([[value] for value in written], schema)
 
     sizes = staged(corpus.withColumn("text", F.length("text")).withColumnRenamed("text", "size"))
-    ordered = Ranges.of(sizes, F.col("size"), shard_bytes).sort(corpus)
+    repeated = RepeatedRows.of(sizes, F.col("size"))
+    ordered = Ranges.of(repeated.tell_apart(sizes), F.col("size"), shard_bytes).sort(repeated.tell_apart(corpus))
     # One row per shard, of which there are at most as many as a stage may have tasks.
     files = staged(ordered.mapInArrow(write_shard, WRITTEN_COLUMNS)).toArrow().sort_by("file")
     files = files.append_column("first_token", pa.array(offsets_of(files["tokens"].to_numpy())[:-1], pa.int64()))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from hourbridge.llm.corpus import BLOCK_BYTES, ROW_KEY, arrow_schema, row_key, staged, text_blocks, utf8
 from hourbridge.llm.ranges import Ranges
+from hourbridge.llm.repeated_rows import RepeatedRows
 from hourbridge.llm.shard_files import FILE_COLUMNS, MANIFEST, DraftFile, read_listed_files, uncommitted_uri
 from hourbridge.operators.joins import skew_join
 from hourbridge.sources.storage import Folder
@@ -63,6 +64,8 @@ def write_warc(pages: DataFrame, path: str, options: WarcOptions = WarcOptions()
     pages = pages.select(*key, F.col("page_id").cast("bigint"), url, utf8("html").alias("text"))
 
     index = staged(pages.selectExpr(*ROW_KEY, "page_id", "url", "length(text) AS size", "sha2(text, 256) AS digest"))
+    repeated = RepeatedRows.of(index, F.col("size"))
+    pages, index = repeated.tell_apart(pages), repeated.tell_apart(index)
     shareable = index.where(F.col("size") >= options.min_revisit_bytes)
     originals = shareable.groupBy("digest").agg(
         F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("pages")
