@@ -114,15 +114,16 @@ class OwnFolders:
         self._parent = parent
         self._names: list[str] = []
 
-    def publish(self, name: str, rows: DataFrame) -> None:
+    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         with self._parent.publishing(name) as draft:
-            rows.write.parquet(draft.path)
+            rows.write.partitionBy(*partition_by).parquet(draft.path)
         self._names.append(name)
 
-    def remove_before(self, name: str) -> None:
-        for earlier in [own for own in self._names if own < name]:
-            self._parent._files.delete((self._parent / earlier)._location, True)
-            self._names.remove(earlier)
+    def remove(self, superseded: Sequence[str]) -> None:
+        """Remove those of these tables that were published here; the others stay."""
+        for name in [own for own in self._names if own in superseded]:
+            self._parent._files.delete((self._parent / name)._location, True)
+            self._names.remove(name)
 
 
 def shared_folder(spark: SparkSession) -> str:

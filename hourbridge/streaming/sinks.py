@@ -7,12 +7,15 @@ and the same rows, so one that is already there is simply not written again.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourbridge.operators.keyed import delete_rows, latest_per_key
+from hourbridge.operators.sizing import source_bytes
 from hourbridge.sources.storage import Folder, OwnFolders, literal_table
 
 
@@ -24,12 +27,22 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
 
 
 class GrowingTable:
-    """A table that only gains rows, stored as one partition ``batch=<n>`` per batch, and within it by ``split_by``."""
+    """A table that only gains rows, stored as one partition ``batch=<n>`` per batch, and within it by ``split_by``.
+
+    A job that rereads it in every batch would open ever more small files. So each ten small batches are
+    also copied into one hidden bundle, and ten bundles are replaced by the next larger one. `read` takes
+    bundles in place of their batches; the partitions themselves stay as they are for other readers.
+    """
+
+    PARTS_PER_BUNDLE = 10
+    MAX_BUNDLE_BYTES = 256 * 2**20
 
     def __init__(self, folder: Folder, schema: str, split_by: Sequence[str] = ()) -> None:
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
         self._split_by = split_by
+        self._bundles = folder / "_bundles"
+        self._own_bundles = OwnFolders(self._bundles)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch unless it is there already, and return it as stored."""
@@ -37,14 +50,42 @@ class GrowingTable:
         if not (self._folder / name).exists():
             with self._folder.publishing(name) as draft:
                 rows.select(*self._schema.names).write.partitionBy(*self._split_by).parquet(draft.path)
+            self._bundle_before(batch_id + 1)
         return self._folder.spark.read.schema(self._schema).parquet(f"{self._folder.path}/{name}")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches ``before`` the given one."""
-        if not self._folder.exists():
-            return literal_table(self._folder.spark, [], self._schema)
-        rows = self._folder.spark.read.schema(f"{self._schema.toDDL()}, batch bigint").parquet(self._folder.path)
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+    def read(self, before: float = inf) -> DataFrame:
+        """All rows, or those of the batches ``before`` the given one. Use the result before appending more."""
+        return self._rows(*self._parts(-inf, before))
+
+    def _bundle_before(self, end: int) -> None:
+        span = self.PARTS_PER_BUNDLE
+        while end > 0 and end % span == 0:
+            bundles, batches = self._parts(end - span, end)
+            rows = self._rows(bundles, batches)
+            if source_bytes(rows) > self.MAX_BUNDLE_BYTES:
+                return
+            self._own_bundles.publish(f"batch={end - span}-{end}", rows.coalesce(1), self._split_by)
+            self._own_bundles.remove(bundles)
+            span *= self.PARTS_PER_BUNDLE
+
+    def _parts(self, first: float, end: float) -> tuple[list[str], list[str]]:
+        """The fewest bundles and single batches that together hold the batches from ``first`` to before ``end``."""
+        spans = {range(*map(int, name.removeprefix("batch=").split("-"))): name for name in self._bundles.names()}
+        numbers = {int(name.removeprefix("batch=")) for name in self._folder.names()}
+        bundles, bundled = [], set()
+        for span in sorted(spans, key=len, reverse=True):
+            if first <= span.start and span.stop <= end and span.start not in bundled:
+                bundles.append(spans[span])
+                bundled.update(span)
+        return bundles, [f"batch={number}" for number in sorted(numbers - bundled) if first <= number < end]
+
+    def _rows(self, bundles: list[str], batches: list[str]) -> DataFrame:
+        spark, scans = self._folder.spark, []
+        for folder, names in ((self._bundles, bundles), (self._folder, batches)):
+            if names:
+                reader = spark.read.schema(f"{self._schema.toDDL()}, batch string").option("basePath", folder.path)
+                scans.append(reader.parquet(*(f"{folder.path}/{name}" for name in names)).select(*self._schema.names))
+        return reduce(DataFrame.union, scans) if scans else literal_table(spark, [], self._schema)
 
 
 class KeyedTable:
@@ -84,7 +125,7 @@ class KeyedTable:
             return
         self._written.publish(f"{batch_id:010}-whole", self._merge(self.read(batch_id), changes))
         if parts:
-            self._written.remove_before(parts[0])
+            self._written.remove([name for name in self._folder.names() if name < parts[0]])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current table, or the table as it was ``before`` the given batch."""

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hourbridge.catalog import jobs
+from hourbridge.feeds import xml_reader
 from hourbridge.plans.sync.run import STATE_TABLES
 from hourbridge.sources.storage import Folder, literal_table
 from hourbridge.sources.tables import RUN_LISTINGS, SCHEMAS
@@ -20,7 +21,7 @@ from hourbridge.streaming.ledger import (
     stream_overrun_alerts,
     stream_post_to_ledger,
 )
-from hourbridge.streaming.pages import stream_plan_rollup
+from hourbridge.streaming.pages import stream_distinct_versions, stream_plan_rollup
 from hourbridge.streaming.runner import Pace
 from hourbridge.streaming.sinks import GrowingTable, KeyedTable, read_output
 from hourbridge.streaming.sync import stream_sync_all, synced_state
@@ -259,6 +260,49 @@ def test_growing_table_opens_no_file_of_other_runs(spark, tmp_path):
     assert keyed(table.read().where(f"run_date = '{RUNS[1]}'"), "fetch_id", "run_date") == {1: RUNS[1]}
 
 
+def test_growing_table_reads_bundles_of_small_batches_across_a_restart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(GrowingTable, "PARTS_PER_BUNDLE", 3)
+    schema, runs = "fetch_id bigint, run_date date", {number: RUNS[number % 2] for number in range(-1, 13)}
+    for start in (range(-1, 4), range(2, 13)):
+        table = GrowingTable(Folder(spark, tmp_path), schema, split_by=["run_date"])
+        for batch_id in start:
+            table.append(literal_table(spark, [(batch_id, runs[batch_id])], schema), batch_id)
+
+    left_by_first_start, in_use = ["batch=0-3"], ["batch=0-9", "batch=9-12"]
+    assert sorted(path.name for path in tmp_path.glob("_bundles/batch=*")) == left_by_first_start + in_use
+    assert {file.split("/")[-3] for file in table.read().inputFiles()} == {"batch=-1", *in_use, "batch=12"}
+    assert keyed(read_output(spark, tmp_path), "fetch_id", "run_date") == runs
+    for before in (0, 5, 9, 11, 13):
+        earlier = {number: run for number, run in runs.items() if number < before}
+        assert keyed(table.read(before), "fetch_id", "run_date") == earlier
+
+
+def test_growing_table_does_not_copy_large_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(GrowingTable, "PARTS_PER_BUNDLE", 2)
+    monkeypatch.setattr(GrowingTable, "MAX_BUNDLE_BYTES", 100)
+    table = GrowingTable(Folder(spark, tmp_path), "id bigint")
+    for batch_id in range(2):
+        table.append(spark.range(50), batch_id)
+
+    assert table.read().count() == 100 and not (tmp_path / "_bundles").exists()
+
+
+def test_the_change_stream_parses_each_page_once(spark, tmp_path, monkeypatch):
+    parses, read_page = spark.sparkContext.accumulator(0), xml_reader._read_page
+
+    def counted(*args):
+        parses.add(1)
+        return read_page(*args)
+
+    monkeypatch.setattr(xml_reader, "_read_page", counted)
+    data = write_tables(tmp_path, feed_pages=two_listings(RUNS[0]))
+    land(data, "feed_pages", two_listings(RUNS[1], 3))
+
+    versions = stream_distinct_versions(spark, data, tmp_path / "out", pace=Pace(files_per_batch=1))
+
+    assert sorted(keyed(versions, "id")) == [1, 2, 3] and parses.value == 4
+
+
 def test_keyed_table_reads_the_same_across_whole_rewrites_and_sheds_old_ones(spark, tmp_path):
     schema, dice, expected, history = "key int, value int", random.Random(5), {}, []
     table = KeyedTable.empty(Folder(spark, tmp_path), ["key"], schema)
