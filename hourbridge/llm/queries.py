@@ -10,6 +10,7 @@ from hourbridge.llm.decontamination import find_contamination
 from hourbridge.llm.near_dedup import near_duplicate_groups
 from hourbridge.llm.phrase_dedup import remove_recurring_words
 from hourbridge.llm.quality import classify_documents, fit_ranker, preferences_from_labels
+from hourbridge.llm.quality_rules import BASE_RULES, apply_rules
 from hourbridge.llm.secret_scan import PATTERN_KINDS, find_secrets
 from hourbridge.llm.suffix_dedup import remove_repeated_bytes
 from hourbridge.llm.token_files import read_token_files, write_token_files
@@ -114,3 +115,25 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_hit > 0 AS contaminated",
         "longest_match",
     )
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, and which of the default rules it breaks."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    base_failed = F.arrays_overlap("failed", F.lit([rule.name for rule in BASE_RULES])).alias("base_failed")
+    judged = apply_rules(read_table(spark, data_dir, "documents"), counts=counts)
+    return judged.select("doc_id", *counts, base_failed, "kept", F.array_join("failed", ",").alias("failed_rules"))
+
+
+def run_summaries(found: DataFrame) -> DataFrame:
+    """Per row of `hourbridge.llm.periodic_runs`: the first of its longest runs, and digests of runs and kept words."""
+    longest = "try_element_at(runs, int(nullif(array_position(runs.length, array_max(runs.length)), 0))) AS longest"
+    lines = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    return found.selectExpr("*", longest).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2(concat_ws('', {lines}), 256) AS runs_sha256",
+        r"sha2(trim(regexp_replace(collapsed, '\\s+', ' ')), 256) AS collapsed_sha256",
+    )

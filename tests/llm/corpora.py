@@ -115,3 +115,19 @@ def similarity_groups(texts: dict[int, str | None], percent: int) -> dict[int, i
                 groups[key] = smallest
                 frontier += neighbours[key]
     return groups
+
+
+def periodic_runs(words: list[str], min_words: int = 12, min_repeats: int = 2) -> list[tuple[int, int, int]]:
+    """The start, length and period of every run, by start and then period."""
+    smallest = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        for stretch in runs([one == other for one, other in zip(words, words[period:])]):
+            length = stretch["end"] - stretch["start"] + period
+            if length >= max(min_words, min_repeats * period):
+                smallest.setdefault((stretch["start"], length), period)
+    return sorted(((*stretch, period) for stretch, period in smallest.items()), key=lambda run: (run[0], run[2]))
+
+
+def outside_repeats(words: list[str], found: list[tuple[int, int, int]]) -> list[str]:
+    dropped = {at for start, length, period in found for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(words) if at not in dropped]
