@@ -19,5 +19,9 @@ def defined_results() -> dict[str, Path]:
 
 def definition(name: str) -> str:
     """The definition as one self-contained SELECT statement."""
-    text = defined_results()[name].read_text(encoding="utf-8")
+    return expand(defined_results()[name].read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
+    """SQL with each definition that it uses written out."""
     return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{definition(used[1])})", text)

@@ -83,6 +83,15 @@ def audit_listings(records: DataFrame) -> DataFrame:
     )
 
 
+def with_announced(listings: DataFrame, announced: DataFrame) -> DataFrame:
+    """`audit_listings` with an incomplete row for each ``announced`` listing of which nothing landed.
+
+    Pages cannot show that a whole listing is lost, and without it a feed would pass for complete.
+    """
+    known = listings.join(announced.select(*LISTING_KEY).distinct(), LISTING_KEY, "full")
+    return known.fillna({"records": 0, "distinct_ids": 0, "complete": False})
+
+
 def audit_feeds(listings: DataFrame) -> DataFrame:
     """Per run and feed of `audit_listings`: ``feed_complete`` and ``has_records``."""
     return listings.groupBy("run_date", "feed").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbridge.feeds.specs import ID, FeedSpec
@@ -16,7 +16,7 @@ from hourbridge.operators.sizing import broadcast_limit, use_all_cores
 
 LISTING_KEY = ["run_date", "feed", "listing_id"]
 PAGE_KEY = [*LISTING_KEY, "page_offset"]
-BYTES_PER_BROADCAST_KEY = 16
+BYTES_PER_BITMAP_WORD = 16
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -55,21 +55,33 @@ def parse_fetches(pages: DataFrame, picks: Sequence[Pick]) -> DataFrame:
     return use_all_cores(pages).select("*", unpack_once(page))
 
 
-def choose_among_repeats(pages: DataFrame, read: Transform, choose: Transform) -> DataFrame:
-    """``choose(read(pages))``, where pages that landed just once are spared the choice and its shuffle.
+class RepeatedPages:
+    """Which of the ``pages`` landed more than once, found from the key columns alone.
 
-    Repeats are found from the key columns alone. If there are too many to broadcast, all pages go through the choice.
+    The answer is a bitmap of hashed page keys that never outgrows the broadcast limit, however many
+    there are. A page that merely shares its bit with a repeated one costs a shuffle and nothing else.
     """
-    spark, page = pages.sparkSession, F.xxhash64(*PAGE_KEY)
-    most = max(broadcast_limit(spark), 0) // BYTES_PER_BROADCAST_KEY
-    repeats = pages.groupBy(page.alias("_page")).count().where("count > 1").select("_page").limit(most + 1).toArrow()
-    if not len(repeats):
-        return read(pages)
-    if len(repeats) > most:
-        return choose(read(pages))
-    repeats = F.broadcast(spark.createDataFrame(repeats, "_page bigint"))
-    single, repeated = (pages.join(repeats, page == F.col("_page"), how) for how in ("left_anti", "left_semi"))
-    return read(single).unionByName(choose(read(repeated)))
+
+    def __init__(self, pages: DataFrame) -> None:
+        self._bits = 64 * (max(broadcast_limit(pages.sparkSession), 0) // BYTES_PER_BITMAP_WORD)
+        self._bitmap = None
+        if self._bits:
+            repeats = pages.groupBy(F.xxhash64(*PAGE_KEY).alias("page")).count().where("count > 1")
+            word, bit = self._place("page")
+            if len(words := repeats.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")).toArrow()):
+                self._bitmap = F.broadcast(pages.sparkSession.createDataFrame(words, "_word bigint, _bits bigint"))
+
+    def choose(self, pages: DataFrame, read: Transform, choose: Transform) -> DataFrame:
+        """``choose(read(pages))`` for any of the pages, where those that landed once are spared the shuffle."""
+        if self._bitmap is None:
+            return read(pages) if self._bits else choose(read(pages))
+        word, bit = self._place(f"xxhash64({', '.join(PAGE_KEY)})")
+        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        single, repeated = (pages.join(self._bitmap, is_set, how) for how in ("left_anti", "left_semi"))
+        return read(single).unionByName(choose(read(repeated)))
+
+    def _place(self, page_hash: str) -> tuple[Column, Column]:
+        return F.expr(f"pmod({page_hash}, {self._bits}) >> 6"), F.expr(f"1L << int({page_hash} & 63)")
 
 
 def counted_fetches(pages: DataFrame, picks: Sequence[Pick]) -> DataFrame:
@@ -82,7 +94,7 @@ def counted_fetches(pages: DataFrame, picks: Sequence[Pick]) -> DataFrame:
         marked = fetches.selectExpr("*", "IF(problem IS NULL, NULL, fetch_id) AS _failed_fetch")
         return latest_per_key(marked, [*PAGE_KEY, "_failed_fetch"], ["fetch_id"]).drop("_failed_fetch")
 
-    return choose_among_repeats(pages, read, choose)
+    return RepeatedPages(pages).choose(pages, read, choose)
 
 
 def attempts_per_page(fetches: DataFrame) -> DataFrame:

@@ -33,14 +33,17 @@ def read_records(pages: DataFrame, *specs: FeedSpec, every_fetch: bool = False)
     Superseded fetches of a page are left out unless ``every_fetch`` is set.
     """
     picks = [Pick(field.name, field.read, spec.name) for spec in specs for field in spec.fields]
+    return validate(explode_records((parse_fetches if every_fetch else counted_fetches)(pages, picks)), *specs)
+
+
+def validate(records: DataFrame, *specs: FeedSpec) -> DataFrame:
+    """Replace the struct of raw texts in ``record`` by typed columns, ``fault`` and ``verdict``."""
     fields = [ID, *(field for spec in specs for field in spec.fields)]
     if len({field.name for field in fields}) < len(fields):
         raise ValueError("feeds that share a column name must be read one at a time")
-
-    records = explode_records((parse_fetches if every_fetch else counted_fetches)(pages, picks))
-    casts = unpack_once(F.struct(*(_typed(field).alias(field.name) for field in fields if field.convert)))
+    casts = unpack_once(F.struct(*(typed(field).alias(field.name) for field in fields if field.convert)))
     return (
-        records.select("*", casts, *(_typed(field).alias(field.name) for field in fields if not field.convert))
+        records.select("*", casts, *(typed(field).alias(field.name) for field in fields if not field.convert))
         .withColumn("fault", _first_fault(fields))
         .withColumn("verdict", _verdict(fields))
         .drop("record")
@@ -51,7 +54,7 @@ def last_raw_records(pages: DataFrame, *picks: Pick) -> DataFrame:
     """run_date, id and the untyped ``picks`` of each id's last record per run, with no validation."""
     records = explode_records(counted_fetches(pages, picks))
     values = [f"record.{pick.name}" for pick in picks]
-    identified = records.select("run_date", _typed(ID).alias("id"), *FEED_ORDER, *values).where("id IS NOT NULL")
+    identified = records.select("run_date", typed(ID).alias("id"), *FEED_ORDER, *values).where("id IS NOT NULL")
     return latest_per_key(identified, ["run_date", "id"], FEED_ORDER).drop(*FEED_ORDER)
 
 
@@ -95,7 +98,8 @@ def quarantine(records: DataFrame, out: Folder) -> DataFrame:
     return out.write("quarantine", rejects(records), partition_by=["run_date", "feed"])
 
 
-def _typed(field: Field) -> Column:
+def typed(field: Field) -> Column:
+    """The field's value from its raw text in ``record``; null if that is not valid."""
     text = F.col(f"record.{field.name}")
     if field.if_empty is not None:
         text = F.when(text == "", field.if_empty).otherwise(text)

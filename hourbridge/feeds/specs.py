@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column
 
-from hourbridge.feeds.xml_reader import Reader, child_attribute, child_text, custom_field
+from hourbridge.feeds.xml_reader import FieldPath, Reader
 from hourbridge.functions.strict import to_amount, to_day, to_id, to_instant
 
 PAGE_SIZE = 100
@@ -20,18 +20,22 @@ STORY_POINTS_FIELD = 9
 
 @dataclass(frozen=True)
 class Field:
-    """A column of a feed.
+    """A column of a feed, found at the `FieldPath` that ``path`` names.
 
     ``convert`` types the text, and a record on which it gives null is rejected. ``if_empty``
     replaces empty text first. A record whose text fits ``skip_if`` is left out without blame.
     """
 
     name: str
-    read: Reader
+    path: str
     convert: Callable[[Column], Column] | None = None
     if_empty: str | None = None
     skip_if: str | None = None
 
+    @property
+    def read(self) -> Reader:
+        return FieldPath.of(self.path).reader()
+
 
 @dataclass(frozen=True)
 class FeedSpec:
@@ -53,12 +57,12 @@ class FeedSpec:
         return [column.name for column in self.fields]
 
 
-ID = Field("id", child_text("id"), to_id, if_empty="0")
+ID = Field("id", "id", to_id, if_empty="0")
 
 USERS = FeedSpec(
     name="users",
     table="tracker_users",
-    fields=tuple(Field(name, child_text(name)) for name in ("login", "firstname", "lastname", "mail")),
+    fields=tuple(Field(name, name) for name in ("login", "firstname", "lastname", "mail")),
     local_defaults={"employee_id": 0},
 )
 
@@ -66,8 +70,8 @@ ISSUES = FeedSpec(
     name="issues",
     table="issues",
     fields=(
-        Field("work_order_id", custom_field(WORK_ORDER_FIELD), to_id, skip_if=r"(-\d+)?"),
-        Field("story_points", custom_field(STORY_POINTS_FIELD), to_amount, if_empty="0"),
+        Field("work_order_id", f"cf_{WORK_ORDER_FIELD}", to_id, skip_if=r"(-\d+)?"),
+        Field("story_points", f"cf_{STORY_POINTS_FIELD}", to_amount, if_empty="0"),
     ),
     request_filter={"status_id": "*", f"cf_{WORK_ORDER_FIELD}": ">=0"},
 )
@@ -76,16 +80,16 @@ TIME_ENTRIES = FeedSpec(
     name="time_entries",
     table="time_entries",
     fields=(
-        Field("issue_id", child_attribute("issue", "id"), to_id, if_empty="0"),
-        Field("user_id", child_attribute("user", "id"), to_id, if_empty="0"),
-        Field("user_name", child_attribute("user", "name")),
-        Field("activity_id", child_attribute("activity", "id"), to_id, if_empty="0"),
-        Field("activity_name", child_attribute("activity", "name")),
-        Field("hours", child_text("hours"), to_amount),
-        Field("comments", child_text("comments")),
-        Field("spent_on", child_text("spent_on"), to_day),
-        Field("created_on", child_text("created_on"), to_instant),
-        Field("updated_on", child_text("updated_on"), to_instant),
+        Field("issue_id", "issue.id", to_id, if_empty="0"),
+        Field("user_id", "user.id", to_id, if_empty="0"),
+        Field("user_name", "user.name"),
+        Field("activity_id", "activity.id", to_id, if_empty="0"),
+        Field("activity_name", "activity.name"),
+        Field("hours", "hours", to_amount),
+        Field("comments", "comments"),
+        Field("spent_on", "spent_on", to_day),
+        Field("created_on", "created_on", to_instant),
+        Field("updated_on", "updated_on", to_instant),
     ),
     local_defaults={"deleted": False, "posted": False, "ledger_id": 0, "retracted": False},
 )

@@ -7,6 +7,7 @@ page pass for a good one or stop the run. Typing and validation stay in Spark ex
 
 from __future__ import annotations
 
+import json
 import re
 import sys
 from collections.abc import Callable, Iterable, Sequence
@@ -27,6 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A character that XML cannot contain.
 NAME_SEPARATOR = "\x1f"
+# JSON readers limit nesting, so below this depth an archived element lists all its descendants as its children.
+NESTED_LEVELS = 64
 
 # Takes the records of a page and returns one value for each.
 Reader = Callable[[Iterable[Element]], list]
@@ -85,6 +88,40 @@ def custom_field(field_id: int) -> Reader:
     return each(read)
 
 
+class FieldPath(NamedTuple):
+    """Where a field is: ``a`` names the first child a's text, ``a.b`` its attribute b, ``cf_7`` custom field 7."""
+
+    tag: str | None
+    attribute: str | None
+    custom_field: int | None
+
+    @classmethod
+    def of(cls, field: str) -> FieldPath:
+        if not (parts := re.fullmatch(r"cf_([0-9]{1,18})|([\w:-]+)(?:\.([\w:.-]+))?", field)):
+            raise ValueError(f"{field!r} is neither a tag, nor tag.attribute, nor cf_ and a number")
+        return cls(parts[2], parts[3], parts[1] and int(parts[1]))
+
+    def reader(self) -> Reader:
+        if self.custom_field is not None:
+            return custom_field(self.custom_field)
+        return child_attribute(self.tag, self.attribute) if self.attribute else child_text(self.tag)
+
+
+def record_as_json(record: Element) -> str:
+    """The record with all its elements and attributes, in the form that `hourbridge.feeds.archive` describes."""
+
+    def described(element: Element, text: str, depth: int) -> dict:
+        node = {f"@{name}": value for name, value in element.items()}
+        if text:
+            node["#text"] = text
+        for child in element if depth < NESTED_LEVELS else list(element.iter())[1:] if depth == NESTED_LEVELS else ():
+            node.setdefault(child.tag, []).append(described(child, "".join(child.itertext()), depth + 1))
+        return node
+
+    own_text = "".join(filter(None, (record.text, *(child.tail for child in record)))).strip()
+    return json.dumps({"#tag": record.tag} | described(record, own_text, 0), ensure_ascii=False)
+
+
 def field_outline(record: Element) -> tuple[str, str]:
     """The record's fields, and those that are blank, each joined by `NAME_SEPARATOR`.
 

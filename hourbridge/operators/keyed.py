@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,20 @@ def upsert_in_turn(table: DataFrame, batches: Sequence[DataFrame], keys: Sequenc
     return delete_rows(table, changes, keys).union(latest_per_key(changes, keys, ["_turn"]).drop("_turn"))
 
 
+def net_changes(batches: Sequence[DataFrame], key: str) -> DataFrame:
+    """Each key's row from the last batch that has it. Columns that a batch lacks are null."""
+    if len(batches) == 1:
+        return batches[0]
+    numbered = (rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(batches))
+    changes = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+    return latest_per_key(changes, [key], ["_turn"]).drop("_turn")
+
+
+def with_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """`upsert_rows`, except that a change on which ``_removed`` is true takes its key out of the table."""
+    return delete_rows(table, changes, [key]).union(changes.where("NOT _removed").selectExpr(*table.columns))
+
+
 def update_rows(table: DataFrame, rows: DataFrame, keys: Sequence[str], among: str) -> DataFrame:
     """`upsert_rows` where every replaced row is known to meet ``among``; the other rows bypass the join."""
     return table.where(f"({among}) IS NOT TRUE").union(upsert_rows(table.where(among), rows, keys))

@@ -1,4 +1,8 @@
-"""Fetching the feeds page by page and landing the responses."""
+"""Fetching the feeds page by page and landing the responses.
+
+The landed pages are the fetch's checkpoint. Requests go out in waves, each committed before the next begins,
+and a fetch that starts again asks only for the offsets that have no readable body yet.
+"""
 
 from __future__ import annotations
 
@@ -11,38 +15,80 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbridge.feeds.completeness import later_pages
-from hourbridge.feeds.pages import LISTING_KEY, PAGE_KEY, check_fetches
+from hourbridge.feeds.pages import LISTING_KEY, PAGE_KEY, check_fetches, run_dates
 from hourbridge.feeds.specs import FEEDS, PAGE_SIZE
+from hourbridge.operators.keyed import delete_rows, latest_per_key
+from hourbridge.operators.numbering import number_rows
 from hourbridge.sources.storage import Folder, literal_table, output_folder, stage
 from hourbridge.sources.tables import SCHEMAS, Tables
 from hourbridge.sources.tracker import HttpSource, PageSource, RecordedSource
 
+PAGES_PER_WAVE = 20_000
+
+
+def landed_pages(folder: Folder) -> DataFrame:
+    """The folder's ``feed_pages``, which need not exist yet."""
+    if folder.has_table("feed_pages"):
+        return folder.read("feed_pages", SCHEMAS["feed_pages"])
+    return literal_table(folder.spark, [], SCHEMAS["feed_pages"])
+
 
-def land_pages(source: PageSource, listings: DataFrame, folder: Folder) -> DataFrame:
-    """Fetch every page of the listings, append the responses to ``feed_pages`` and return them.
+def land_pages(
+    source: PageSource,
+    listings: DataFrame,
+    folder: Folder,
+    *,
+    refetch: bool = False,
+    pages_per_wave: int = PAGES_PER_WAVE,
+) -> DataFrame:
+    """Fetch the listings' pages that ``feed_pages`` lacks, or with ``refetch`` all; append and return the responses.
 
     ``listings`` has run_date, feed, listing_id and ``listing_filter``, the query string that
     selects the listing or null for a whole feed. All first pages land together; their totals
-    then decide which further offsets are requested. Every later step reads the landed files, so
-    the tracker is asked once. A failed request lands with a null body.
+    then decide which further offsets are requested. Those go in page order, so that a listing has
+    little time to shift, and a stop loses at most ``pages_per_wave``. A recording costs nothing
+    to ask again and is replayed in one wave. A failed request lands with a null body.
     """
-    landing = folder / "feed_pages.parquet"
 
-    def landed_after(fetch_id: int) -> DataFrame:
-        return folder.read("feed_pages", SCHEMAS["feed_pages"]).where(F.col("fetch_id") > fetch_id)
+    def last_fetch_id() -> int:
+        return folder.has_table("feed_pages") and landed_pages(folder).agg(F.max("fetch_id")).first()[0] or 0
 
-    def land(requests: DataFrame) -> int:
-        last_id = (landed_after(0).agg(F.max("fetch_id")).first()[0] or 0) if landing.exists() else 0
+    def readable(pages: DataFrame) -> DataFrame:
+        return check_fetches(pages).where("problem IS NULL").select(*PAGE_KEY, "fetch_id", "total_count")
+
+    def land(requests: DataFrame) -> None:
         responses = source.answer(requests.select(*PAGE_KEY, _resource().alias("resource")))
-        fetch_id = (F.monotonically_increasing_id() + last_id + 1).alias("fetch_id")
+        fetch_id = (F.monotonically_increasing_id() + last_fetch_id() + 1).alias("fetch_id")
         rows = responses.select(fetch_id, *PAGE_KEY, F.current_timestamp().alias("fetched_at"), "body")
-        rows.write.mode("append").partitionBy("run_date", "feed").parquet(landing.path)
-        return last_id
+        rows.write.mode("append").partitionBy("run_date", "feed").parquet(f"{folder.path}/feed_pages.parquet")
+
+    is_new, held = F.col("fetch_id") > last_fetch_id(), None
+    if folder.has_table("feed_pages") and not refetch:
+        held = stage(readable(landed_pages(folder).where(F.col("run_date").isin(run_dates(listings)))))
 
-    before = land(listings.withColumn("page_offset", F.lit(0).cast("bigint")))
-    totals = check_fetches(landed_after(before)).select(*LISTING_KEY, "total_count")
-    land(stage(later_pages(totals.join(listings, LISTING_KEY)).hint("rebalance")))
-    return landed_after(before)
+    def lacking(requests: DataFrame) -> DataFrame:
+        return requests if held is None else delete_rows(requests, held, PAGE_KEY)
+
+    land(lacking(listings.withColumn("page_offset", F.lit(0).cast("bigint"))))
+    firsts = readable(landed_pages(folder).where(is_new))
+    if held is not None:
+        firsts = firsts.union(latest_per_key(held.where("page_offset = 0"), LISTING_KEY, ["fetch_id"]))
+    later = lacking(later_pages(firsts.select(*LISTING_KEY, "total_count").join(listings, LISTING_KEY)))
+    if isinstance(source, RecordedSource):
+        land(stage(later.hint("rebalance")))
+    else:
+        numbered, count = number_rows(stage(later), *PAGE_KEY)
+        for done in range(0, count, pages_per_wave):
+            land(numbered.where(F.col("row_no").between(done + 1, done + pages_per_wave)))
+    return landed_pages(folder).where(is_new)
+
+
+def page_source(
+    recording: Tables, source: PageSource | None, endpoint: str | None, access_key: str, max_requests: int | None
+) -> PageSource:
+    """``source``, else the tracker at ``endpoint``, else the recording. ``max_requests`` limits a live tracker."""
+    source = source or (HttpSource(endpoint, access_key) if endpoint else RecordedSource(recording.feed_pages))
+    return replace(source, max_requests=max_requests) if max_requests and isinstance(source, HttpSource) else source
 
 
 def scan_paged_feed(
@@ -63,15 +109,10 @@ def scan_paged_feed(
     ``listing_filters`` tells a live tracker what each listing is, as in `fetch_run`; a feed with
     several listings is refused without them. ``max_requests`` limits the requests at once to a live tracker.
     """
-    pages = Tables(spark, data_dir).feed_pages
-    if source is None:
-        source = HttpSource(endpoint, access_key) if endpoint else RecordedSource(pages)
-    named = pages.select(*LISTING_KEY).distinct()
-    listings = named.join(_listings(spark, listing_filters), ["feed", "listing_id"], "left")
-    if isinstance(source, HttpSource):
-        _require_filters(listings)
-        source = replace(source, max_requests=max_requests or source.max_requests)
-    return _receipts(land_pages(source, listings, output_folder(spark, out_dir)))
+    tables = Tables(spark, data_dir)
+    source = page_source(tables, source, endpoint, access_key, max_requests)
+    listings = with_filters(tables.feed_pages.select(*LISTING_KEY).distinct(), listing_filters, source)
+    return _receipts(land_pages(source, stage(listings), output_folder(spark, out_dir), refetch=True))
 
 
 def fetch_run(
@@ -83,20 +124,24 @@ def fetch_run(
     access_key: str = "",
     max_requests: int = 8,
     listing_filters: Mapping[str, Sequence[str]] | None = None,
+    refetch: bool = False,
+    pages_per_wave: int = PAGES_PER_WAVE,
 ) -> DataFrame:
-    """Fetch a new run of all three feeds from the tracker and add it to ``feed_pages``.
+    """Fetch a run of all three feeds from the tracker into ``feed_pages``, or what an earlier fetch of it left out.
 
     ``listing_filters`` cuts a feed into listings that are paged on their own, for example
     ``{"time_entries": ["project_id=1", "project_id=2"]}``. Together they must cover the feed.
     They are announced in ``run_listings`` first, so that a listing of which nothing lands is missed.
+    With ``refetch``, pages that have landed are requested again too.
     """
-    listings = _listings(spark, listing_filters).withColumn("run_date", F.lit(run_date))
+    listings = planned_listings(spark, listing_filters).withColumn("run_date", F.lit(run_date))
     announced = listings.select("listing_id", "run_date", "feed").coalesce(1)
     announced.write.mode("append").parquet(f"{data_dir}/run_listings.parquet")
-    return _receipts(land_pages(HttpSource(endpoint, access_key, max_requests), listings, Folder(spark, data_dir)))
+    source, folder = HttpSource(endpoint, access_key, max_requests), Folder(spark, data_dir)
+    return _receipts(land_pages(source, listings, folder, refetch=refetch, pages_per_wave=pages_per_wave))
 
 
-def _listings(spark: SparkSession, listing_filters: Mapping[str, Sequence[str]] | None) -> DataFrame:
+def planned_listings(spark: SparkSession, listing_filters: Mapping[str, Sequence[str]] | None) -> DataFrame:
     """Each feed's listings, numbered from 1. A feed without filters is a single listing."""
     rows = [
         (spec.name, listing_id, listing_filter)
@@ -106,6 +151,16 @@ def _listings(spark: SparkSession, listing_filters: Mapping[str, Sequence[str]]
     return literal_table(spark, rows, "feed string, listing_id bigint, listing_filter string")
 
 
+def with_filters(
+    listings: DataFrame, listing_filters: Mapping[str, Sequence[str]] | None, source: PageSource
+) -> DataFrame:
+    """Add each listing's ``listing_filter``, which a live tracker needs wherever a feed has several listings."""
+    described = listings.join(planned_listings(listings.sparkSession, listing_filters), ["feed", "listing_id"], "left")
+    if isinstance(source, HttpSource):
+        _require_filters(described)
+    return described
+
+
 def _require_filters(listings: DataFrame) -> None:
     """Unfiltered, each of a feed's listings would fetch the whole feed."""
     feeds = listings.groupBy("run_date", "feed").agg(F.expr("count(*) > greatest(count(listing_filter), 1) AS vague"))

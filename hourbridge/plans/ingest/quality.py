@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourbridge.feeds.completeness import audit_feeds, audit_listings, page_count
+from hourbridge.feeds.completeness import audit_feeds, audit_listings, page_count, with_announced
 from hourbridge.feeds.pages import LISTING_KEY, attempts_per_page, check_fetches, counted_fetches
 from hourbridge.feeds.records import quarantine, read_records
 from hourbridge.feeds.specs import FEEDS, PAGE_SIZE
@@ -21,8 +21,9 @@ def quarantine_feed_rejects(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit each listing of each run: did all pages arrive, and do its ids add up to the total?"""
-    listings = stage(audit_listings(stage(read_records(Tables(spark, data_dir).feed_pages))))
+    """Audit each listing that a run landed or announced: did all pages arrive, and do its ids add up?"""
+    tables = Tables(spark, data_dir)
+    listings = stage(with_announced(audit_listings(stage(read_records(tables.feed_pages))), tables.run_listings))
     feeds = audit_feeds(listings).drop("has_records")
     return skew_join(listings, feeds, ["run_date", "feed"], spread_by="listing_id")
 

@@ -16,7 +16,7 @@ pairs AS (
            max(s.content) FILTER (s.run_date = t.previous_run) AS was
     FROM steps t LEFT JOIN scanned s ON s.feed = t.feed AND s.run_date IN (t.run_date, t.previous_run)
     GROUP BY ALL),
-complete AS (SELECT feed, list(run_date) AS runs FROM ${feed_completeness} WHERE feed_complete GROUP BY feed)
+complete AS (SELECT feed, list(run_date) AS runs FROM ${landed_completeness} WHERE feed_complete GROUP BY feed)
 SELECT feed, run_date, previous_run,
        count(now) FILTER (was IS NULL) AS added, count(was) FILTER (now IS NULL) AS dropped,
        count(*) FILTER (now <> was) AS changed, count(*) FILTER (now = was) AS unchanged,

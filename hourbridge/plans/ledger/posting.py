@@ -45,11 +45,16 @@ def highest_ledger_id(ledger: DataFrame, entries: DataFrame) -> int:
     return ledger.select("ledger_id").union(entries.select("ledger_id")).agg(F.max("ledger_id")).first()[0] or 0
 
 
-def new_postings(tables: Tables, last_id: int) -> DataFrame:
-    """One ledger row per due entry, numbered in entry order from just above ``last_id``."""
+def open_entry_ids(tables: Tables) -> DataFrame:
+    """The source_entry_id of every ledger row that posting and flagging can have to look at."""
+    return tables.time_entries.where(OPEN_ENTRY).selectExpr("id AS source_entry_id")
+
+
+def due_bookings(tables: Tables) -> DataFrame:
+    """One ledger row, as yet without a key, per due entry."""
     names = ledger_names(tables.tracker_users, tables.employees)
     waiting = tables.live_entries.where("NOT posted")
-    bookings = skew_join(due_entries(tables), names, "user_id", "left", spread_by="id", keys_from=waiting).select(
+    return skew_join(due_entries(tables), names, "user_id", "left", spread_by="id", keys_from=waiting).select(
         "work_order_id",
         F.col("spent_on").alias("work_date"),
         "hours",
@@ -57,10 +62,19 @@ def new_postings(tables: Tables, last_id: int) -> DataFrame:
         with_import_suffix("comments").alias("notes"),
         F.col("id").alias("source_entry_id"),
     )
+
+
+def with_new_keys(bookings: DataFrame, last_id: int) -> DataFrame:
+    """Add ledger_id, counting in entry order from just above ``last_id``."""
     numbered, _ = number_rows(bookings, "source_entry_id")
     return numbered.select((F.col("row_no") + last_id).alias("ledger_id"), *bookings.columns)
 
 
+def new_postings(tables: Tables, last_id: int) -> DataFrame:
+    """The `due_bookings`, `with_new_keys`."""
+    return with_new_keys(due_bookings(tables), last_id)
+
+
 def new_flags(tables: Tables) -> DataFrame:
     """The open entries that exactly one ledger row names, as rows marked posted under its key."""
     booked_once = ledger_rows_per_entry(tables.work_ledger).where("ledger_rows = 1")

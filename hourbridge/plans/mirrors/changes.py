@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbridge.feeds.pages import of_latest_run
-from hourbridge.feeds.records import newest_snapshot, read_records
-from hourbridge.feeds.specs import FEEDS, FeedSpec
+from hourbridge.feeds.records import accepted, newest_snapshot, read_records
+from hourbridge.feeds.specs import FEEDS, TIME_ENTRIES, FeedSpec
+from hourbridge.operators.digests import differing_ranges
 from hourbridge.operators.snapshots import changed_cells, compare_snapshot
 from hourbridge.sources.storage import stage
 from hourbridge.sources.tables import Tables
@@ -26,6 +27,22 @@ def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each_feed(Tables(spark, data_dir), compare_mirror, "change")
 
 
+def mirror_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List just the rows in which a mirror differs from the newest run, shuffling neither where they agree.
+
+    The labels are those of `classify_changes`; a deleted entry that the run lacks is no drift.
+    """
+
+    def drift(tables: Tables, records: DataFrame, spec: FeedSpec) -> DataFrame:
+        stored, listed, compared = tables[spec.table], accepted(records, spec), ["id", *spec.values]
+        live = "NOT deleted" if spec is TIME_ENTRIES else "true"
+        ranges = differing_ranges(stored.where(live).select(*compared).fillna(""), listed.select(*compared), "id")
+        merged = compare_mirror(tables.replace(**{spec.table: ranges.keep(stored)}), ranges.keep(listed), spec)
+        return merged.where(f"change IN ('insert', 'update') OR (change = 'absent' AND {live})")
+
+    return _for_each_feed(Tables(spark, data_dir), drift, "change")
+
+
 def diff_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each stored value that the newest run would change, with its old and new value as text."""
 

@@ -7,6 +7,6 @@ FROM (
         WHERE counted AND NOT skipped AND id IS NOT NULL AND run_date = ${newest_run}) AS stale
     FROM issues)
 WHERE work_order_id IS NOT NULL
-  AND (SELECT bool_and(complete) FROM ${feed_completeness} WHERE feed = 'issues' AND run_date = ${newest_run})
+  AND (SELECT bool_and(complete) FROM ${landed_completeness} WHERE feed = 'issues' AND run_date = ${newest_run})
 GROUP BY work_order_id
 HAVING bool_or(stale)

@@ -8,7 +8,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame
 
-from hourbridge.feeds.completeness import audit_feeds, audit_listings
+from hourbridge.feeds.completeness import audit_feeds, audit_listings, with_announced
 from hourbridge.feeds.pages import of_feeds, of_run
 from hourbridge.feeds.records import quarantine, read_records
 from hourbridge.feeds.specs import FeedSpec
@@ -17,16 +17,31 @@ from hourbridge.sources.storage import Folder
 
 
 class Intake:
-    """One run's feeds. Each result is worked out once and kept in ``folder``, where a restart finds it."""
+    """One run's ``records``. Each result is worked out once and kept in ``folder``, where a restart finds it.
 
-    def __init__(self, pages: DataFrame, run_date: date, feeds: Sequence[FeedSpec], folder: Folder) -> None:
-        """Parse the run's pages into ``records``, unless the folder already holds them."""
+    A feed is incomplete if a listing that is ``announced`` for it has no page.
+    """
+
+    def __init__(self, records: DataFrame, folder: Folder, announced: DataFrame | None = None) -> None:
+        self.records = records
+        self._folder = folder
+        self._announced = announced
+        self._audit_lock = Lock()
+
+    @classmethod
+    def parse(
+        cls,
+        pages: DataFrame,
+        run_date: date,
+        feeds: Sequence[FeedSpec],
+        folder: Folder,
+        announced: DataFrame | None = None,
+    ) -> Intake:
+        """Parse the run's pages, unless the folder already holds their records."""
         parsed = read_records(of_feeds(of_run(pages, run_date), *feeds), *feeds)
         if not folder.has_table("records"):
             folder.write("records", parsed)
-        self.records = folder.read("records", parsed.schema)
-        self._folder = folder
-        self._audit_lock = Lock()
+        return cls(folder.read("records", parsed.schema), folder, announced)
 
     def check(self) -> None:
         """Write the quarantine and audit the feeds."""
@@ -42,10 +57,16 @@ class Intake:
         if not self._folder.has_table("quarantine"):
             quarantine(self.records, self._folder)
 
+    def _audited_listings(self) -> DataFrame:
+        return audit_listings(self.records)
+
     def _audit(self) -> dict[str, dict]:
         with self._audit_lock:
             audit = self._folder.load_note("feeds")
             if audit is None:
-                feeds = audit_feeds(audit_listings(self.records)).drop("run_date").collect()
+                listings = self._audited_listings()
+                if self._announced is not None:
+                    listings = with_announced(listings, self._announced)
+                feeds = audit_feeds(listings).drop("run_date").collect()
                 audit = self._folder.save_note("feeds", {row.feed: row.asDict() for row in feeds})
             return audit

@@ -5,7 +5,7 @@ Each writes a run folder, described in `hourbridge.plans.sync.run`, to ``out_dir
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from contextlib import suppress
 from datetime import date
 from decimal import Decimal
@@ -18,7 +18,7 @@ from hourbridge.feeds.pages import run_dates
 from hourbridge.feeds.specs import FEEDS
 from hourbridge.functions.hours import HOURS_PER_POINT
 from hourbridge.plans.sync.intake import Intake
-from hourbridge.plans.sync.run import STATE_TABLES, SyncRun, SyncStopped
+from hourbridge.plans.sync.run import SyncRun, SyncStopped, input_tables
 from hourbridge.session import side_by_side
 from hourbridge.sources.storage import Folder, output_folder
 from hourbridge.sources.tables import Tables
@@ -39,13 +39,26 @@ def sync_all(
     All tables are read from ``data_dir``, except the pages if ``feed_dir`` is given and the five
     tables that the sync changes if ``state_dir`` is, which is usually the last run's ``state``.
     """
-    tables = Tables(spark, data_dir)
-    if feed_dir:
-        tables = tables.replace(feed_pages=Tables(spark, feed_dir).feed_pages)
-    if state_dir:
-        tables = tables.replace(**{name: Tables(spark, state_dir)[name] for name in STATE_TABLES})
-    run = SyncRun(tables, output_folder(spark, out_dir), run_date=run_date, hours_per_point=hours_per_point)
-    return run.execute().report
+    tables, folder = input_tables(spark, data_dir, feed_dir, state_dir), output_folder(spark, out_dir)
+    return SyncRun(tables, folder, run_date=run_date, hours_per_point=hours_per_point).execute().report
+
+
+def sync_announced_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    feed_dir: str | None = None,
+    state_dir: str | None = None,
+    run_date: date | None = None,
+    hours_per_point: Decimal = HOURS_PER_POINT,
+) -> DataFrame:
+    """Run `sync_all`, but fail a feed that lacks a listing named in ``run_listings``, and so delete nothing over it.
+
+    Prefer this wherever the fetch announces its listings: pages alone cannot show that a whole listing was lost.
+    """
+    tables, folder = input_tables(spark, data_dir, feed_dir, state_dir), output_folder(spark, out_dir)
+    return SyncRun(tables, folder, run_date=run_date, hours_per_point=hours_per_point, announced=True).execute().report
 
 
 def sync_all_resume(
@@ -62,22 +75,20 @@ def sync_all_resume(
     return SyncRun(Tables(spark, data_dir), folder).execute().state.work_ledger
 
 
-def replay(
-    tables: Tables, folders: Mapping[date, Folder], lacking_feeds: Mapping[date, Collection[str]] | None = None
-) -> list[SyncRun]:
+def replay(tables: Tables, folders: Mapping[date, Folder]) -> list[SyncRun]:
     """Apply runs in order, each in its folder. Finished runs are not applied again.
 
     A run's pages do not depend on the runs before it, so they are parsed while the last is applied.
     """
-    pages, lacking_feeds = tables.feed_pages, lacking_feeds or {}
+    pages = tables.feed_pages
 
     def read_ahead(run_date: date | None) -> None:
         if run_date and not folders[run_date].exists():
-            Intake(pages, run_date, FEEDS, folders[run_date]).check()
+            Intake.parse(pages, run_date, FEEDS, folders[run_date]).check()
 
     applied = []
     for run_date, following in pairwise([*folders, None]):
-        run = SyncRun(tables, folders[run_date], run_date=run_date, lacking_feeds=lacking_feeds.get(run_date, ()))
+        run = SyncRun(tables, folders[run_date], run_date=run_date)
         side_by_side(tables.spark, run.execute, partial(read_ahead, following))
         applied.append(run)
         tables = run.state

@@ -28,16 +28,16 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from hourbridge.feeds.pages import latest_run
+from hourbridge.feeds.pages import latest_run, of_run
+from hourbridge.feeds.specs import FeedSpec
 from hourbridge.functions.hours import HOURS_PER_POINT
 from hourbridge.operators.sizing import source_bytes
 from hourbridge.plans.ledger.posting import highest_ledger_id
 from hourbridge.plans.sync.intake import Intake
 from hourbridge.plans.sync.steps import STEP_NAMES, STEPS, WAVES, Step, Workspace
 from hourbridge.session import side_by_side
-from hourbridge.sources.database import ChangeFailed, Database
 from hourbridge.sources.storage import Folder, literal_table, staging_scope
 from hourbridge.sources.tables import Tables
 
@@ -64,10 +64,25 @@ class Outcome(NamedTuple):
     rows_schema: str | None = None
 
 
+def input_tables(spark: SparkSession, data_dir: str, feed_dir: str | None, state_dir: str | None) -> Tables:
+    """The tables of ``data_dir``, but what has landed from ``feed_dir`` and the changing ones from ``state_dir``."""
+    tables = Tables(spark, data_dir)
+    if feed_dir:
+        tables = tables.taking(feed_dir, ["feed_pages", "run_listings"])
+    return tables.taking(state_dir, STATE_TABLES) if state_dir else tables
+
+
+def stored_rows(run: Folder, step: str) -> DataFrame | None:
+    """The rows that a step stored in a run's folder; None if it did not get that far."""
+    journal = run / "steps"
+    outcome = Outcome(**(journal.load_note(step) or {"status": "skipped"}))
+    return journal.read(outcome.rows_table, outcome.rows_schema) if outcome.rows_table else None
+
+
 class SyncRun:
     """One attempt to apply a landed run, the newest unless ``run_date`` is given, to ``tables``.
 
-    ``lacking_feeds`` are known to be incomplete, whatever their pages suggest.
+    With ``announced``, a feed is incomplete while a listing that ``run_listings`` names for it has no page.
     """
 
     def __init__(
@@ -78,7 +93,7 @@ class SyncRun:
         run_date: date | None = None,
         steps: Collection[str] = STEP_NAMES,
         hours_per_point: Decimal = HOURS_PER_POINT,
-        lacking_feeds: Collection[str] = (),
+        announced: bool = False,
     ) -> None:
         self._spark = tables.spark
         self._before = tables
@@ -88,7 +103,7 @@ class SyncRun:
         self._steps = {step.name: step for step in STEPS if step.name in steps}
         self._written_tables = sorted({step.table for step in self._steps.values()})
         self._hours_per_point = hours_per_point
-        self._lacking_feeds = lacking_feeds
+        self._announced = announced
         self._outcomes: dict[str, Outcome] = {}
         self._errors: dict[str, Exception] = {}
         self.run_date = self._pin_run(run_date)
@@ -96,8 +111,7 @@ class SyncRun:
     @property
     def state(self) -> Tables:
         """The tables as the finished run left them."""
-        published = Tables(self._spark, self._published.path)
-        return self._before.replace(**{name: published[name] for name in self._written_tables})
+        return self._before.taking(self._published.path, self._written_tables)
 
     @property
     def report(self) -> DataFrame:
@@ -107,33 +121,27 @@ class SyncRun:
     def execute(self, stop_after: str | None = None) -> SyncRun:
         """Do whatever the folder does not hold yet; raise `SyncStopped` after the step ``stop_after``."""
         if not self._published.exists():
-            tables = self._work_out(stop_after).tables
+            tables = self._work_out(self._before, stop_after).tables
             self._publish({"report": self._report()} | {name: tables[name] for name in self._written_tables})
         return self
 
-    def execute_in(self, database: Database) -> SyncRun:
-        """Apply the changes to the database that the tables came from, and publish only the report."""
-        work = self._work_out(stop_after=None)
-        changes = [
-            (name, change)
-            for name, step in self._steps.items()
-            if self._outcomes[name].changed_rows
-            for change in step.database_changes(work.step_rows[name].where(step.changed))
-        ]
-        try:
-            database.apply(*(change for _, change in changes))
-        except ChangeFailed as error:
-            refused, _ = changes[error.position]
-            self._outcomes = dict.fromkeys(self._steps, Outcome("skipped")) | {refused: Outcome("failed")}
-            self._errors[refused] = error
-        self._raise_errors()
-        self._publish({"report": self._report()})
-        return self
+    def _intake(self, feeds: Sequence[FeedSpec]) -> Intake:
+        announced = of_run(self._before.run_listings, self.run_date) if self._announced else None
+        return Intake.parse(self._before.feed_pages, self.run_date, feeds, self._folder, announced)
+
+    def _last_ledger_id(self) -> int:
+        return highest_ledger_id(self._before.work_ledger, self._before.time_entries)
+
+    def _narrow_for(self, step: Step, work: Workspace) -> None:
+        """A run that writes only changes may cut the workspace's tables down to what the step looks at."""
+
+    def _compute(self, step: Step, work: Workspace) -> DataFrame:
+        return step.compute(work)
 
-    def _work_out(self, stop_after: str | None) -> Workspace:
+    def _work_out(self, tables: Tables, stop_after: str | None) -> Workspace:
         if stop_after is not None and stop_after not in self._steps:
             raise ValueError(f"stop_after must be one of {', '.join(self._steps)}")
-        work = self._prepare()
+        work = self._prepare(tables)
         for wave in WAVES:
             chains = (partial(self._run_chain, chain, work, stop_after) for chain in wave)
             side_by_side(self._spark, work.intake.check, *chains)
@@ -144,7 +152,7 @@ class SyncRun:
         if self._errors:
             (self._folder / "failures").write(f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}", self._report())
             steps, errors = zip(*self._errors.items())
-            raise SyncFailed(f"{', '.join(steps)} failed in {self._folder.path}; nothing was changed") from errors[0]
+            raise SyncFailed(f"{', '.join(steps)} failed in {self._folder.path}; nothing was published") from errors[0]
 
     def _pin_run(self, run_date: date | None) -> date:
         """Fix the run's settings on its first start, so that pages landing later cannot change them."""
@@ -164,19 +172,19 @@ class SyncRun:
         if stored != facts:
             raise ValueError(f"{self._folder.path} belongs to another run: {note} was {stored} and is now {facts}")
 
-    def _prepare(self) -> Workspace:
-        before, feeds = self._before, [step.feed for step in self._steps.values() if step.feed]
+    def _prepare(self, tables: Tables) -> Workspace:
+        feeds = [step.feed for step in self._steps.values() if step.feed]
         # Stored changes fit only the tables that they were worked out from.
-        self._pin("input_bytes", **{name: source_bytes(before[name]) for name in self._written_tables})
+        self._pin("input_bytes", **{name: source_bytes(self._before[name]) for name in self._written_tables})
         intake, last_id = side_by_side(
-            self._spark,
-            lambda: Intake(before.feed_pages, self.run_date, feeds, self._folder),
-            lambda: highest_ledger_id(before.work_ledger, before.time_entries) if "postings" in self._steps else 0,
+            self._spark, partial(self._intake, feeds), self._last_ledger_id if "postings" in self._steps else lambda: 0
         )
-        return Workspace(before.replace(), intake, self.run_date, self._hours_per_point, last_id)
+        return Workspace(tables.replace(), intake, self.run_date, self._hours_per_point, last_id)
 
     def _run_chain(self, chain: Sequence[str], work: Workspace, stop_after: str | None) -> None:
         for step in (self._steps[name] for name in chain if name in self._steps):
+            self._narrow_for(step, work)
+            work.step_inputs[step.name] = work.tables.replace()
             outcome = self._outcomes[step.name] = self._outcome_of(step, work)
             log.info("%s %s: %s, %d rows changed", self.run_date, step.name, outcome.status, outcome.changed_rows)
             if outcome.rows_table:
@@ -208,7 +216,7 @@ class SyncRun:
             self._errors[step.name] = error
             return Outcome("failed")
         # The accepted records of an incomplete feed still merge, but nothing may build on them.
-        if step.feed and (step.feed.name in self._lacking_feeds or not work.intake.is_complete(step.feed)):
+        if step.feed and not work.intake.is_complete(step.feed):
             return outcome._replace(status="failed")
         return outcome
 
@@ -216,7 +224,7 @@ class SyncRun:
         rows_table = f"{step.name}-{uuid4().hex}"
         with staging_scope():
             # A few changes out of a large table would otherwise be scattered over as many files.
-            rows = self._journal.write(rows_table, step.compute(work).hint("rebalance"))
+            rows = self._journal.write(rows_table, self._compute(step, work).hint("rebalance"))
         return Outcome("ok", rows.where(step.changed).count(), rows_table, rows.schema.toDDL())
 
     def _publish(self, tables: dict[str, DataFrame]) -> None:

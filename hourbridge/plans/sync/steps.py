@@ -8,37 +8,66 @@ from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hourbridge.feeds.records import listed_ids
+from hourbridge.feeds.records import listed_ids, newest_snapshot
 from hourbridge.feeds.specs import ISSUES, TIME_ENTRIES, USERS, FeedSpec
-from hourbridge.operators.keyed import upsert_in_turn
+from hourbridge.operators.joins import skew_join
+from hourbridge.operators.keyed import delete_rows, net_changes, upsert_in_turn
+from hourbridge.operators.snapshots import compare_snapshot
 from hourbridge.plans.identity.linking import linked_users
-from hourbridge.plans.ledger.posting import new_flags, new_postings, new_retractions, without_retracted
-from hourbridge.plans.mirrors.changes import compare_mirror
+from hourbridge.plans.ledger.posting import new_flags, new_postings, new_retractions
 from hourbridge.plans.mirrors.tombstones import new_tombstones
 from hourbridge.plans.planning.replanning import replanned
 from hourbridge.plans.sync.intake import Intake
-from hourbridge.sources.database import Change
+from hourbridge.sources.database import SEEN, Change, Guard
 from hourbridge.sources.tables import KEYS, Tables
 
+MERGED = "change IN ('insert', 'update')"
+# The columns of an entry that decide whether it is posted, and as what.
+POSTED_FROM = ("deleted", "posted", "ledger_id", "retracted", "issue_id", "user_id", "spent_on", "hours", "comments")
+
 
 @dataclass(frozen=True)
 class Workspace:
-    """What the steps of one run share: the tables as changed so far, the feeds and each step's stored rows."""
+    """What the steps of one run share: the tables as changed so far, the feeds, and what each step saw and stored."""
 
     tables: Tables
-    intake: Intake
+    intake: Intake | None
     run_date: date
     hours_per_point: Decimal
     last_ledger_id: int
     step_rows: dict[str, DataFrame] = field(default_factory=dict)
+    step_inputs: dict[str, Tables] = field(default_factory=dict)
     _layers: dict[str, list[DataFrame]] = field(default_factory=dict)
+    _changes: dict[str, list[tuple[DataFrame, bool]]] = field(default_factory=dict)
 
     def upsert(self, table: str, rows: DataFrame) -> None:
         """Let a table show these rows too. However many steps change it, it is joined once."""
         layers = self._layers.setdefault(table, [self.tables[table]])
         layers.append(rows)
-        self.tables[table] = upsert_in_turn(layers[0], layers[1:], [KEYS[table]])
+        self._change(table, upsert_in_turn(layers[0], layers[1:], [KEYS[table]]), rows)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows with fresh keys, which needs no join."""
+        self._change(table, self.tables[table].unionByName(rows), rows)
+
+    def delete(self, table: str, keys: DataFrame) -> None:
+        self._change(table, delete_rows(self.tables[table], keys, [KEYS[table]]), keys, removed=True)
+
+    def net_changes(self, table: str) -> DataFrame | None:
+        """What the steps did to the table, for `hourbridge.operators.keyed.with_changes`; None if nothing."""
+        batches = [
+            rows.selectExpr(*(name for name in self.tables[table].columns if name in rows.columns), f"{gone} _removed")
+            for rows, gone in self._changes.get(table, ())
+        ]
+        if not batches:
+            return None
+        return self.tables[table].limit(0).unionByName(net_changes(batches, KEYS[table]), allowMissingColumns=True)
+
+    def _change(self, table: str, result: DataFrame, rows: DataFrame, removed: bool = False) -> None:
+        self.tables[table] = result
+        self._changes.setdefault(table, []).append((rows, removed))
 
 
 @dataclass(frozen=True)
@@ -46,9 +75,9 @@ class Step:
     """One all-or-nothing step.
 
     Of the rows that it computes, those that meet ``changed`` replace rows of ``table``, from
-    which they differ in the columns ``sets``. ``feed`` is the feed that it merges, and
-    ``needs_records`` one that must not be empty. A step that is ``part_of`` another has no line
-    of its own in the report.
+    which they differ in the columns ``sets``; the choice also ``rests_on`` further columns of the row.
+    ``feed`` is the feed that it merges, and ``needs_records`` one that must not be empty. A step
+    that is ``part_of`` another has no line of its own in the report.
     """
 
     stage: int
@@ -56,6 +85,7 @@ class Step:
     table: str
     compute: Callable[[Workspace], DataFrame]
     sets: Sequence[str] = ()
+    rests_on: Sequence[str] = ()
     changed: str = "true"
     feed: FeedSpec | None = None
     needs_records: FeedSpec | None = None
@@ -65,27 +95,49 @@ class Step:
         """Let the workspace's tables show the changed rows."""
         work.upsert(self.table, rows)
 
-    def database_changes(self, rows: DataFrame) -> list[Change]:
-        """What makes a database show the changed rows."""
-        return [Change("update", self.table, rows.select(KEYS[self.table], *self.sets))]
+    def database_changes(self, rows: DataFrame, seen: Tables) -> list[Change]:
+        """What makes a database show the changed rows, each provided that it is still as the step had ``seen`` it."""
+        key, compared = KEYS[self.table], [*self.sets, *self.rests_on]
+        both = rows.select(key, *self.sets).join(_as_seen(seen[self.table], key, compared), key)
+        return [Change("update", self.table, both, guards=[Guard.as_seen(self.table, key, compared)])]
 
 
 class MergeStep(Step):
     """A step whose rows are labelled as new or as updated."""
 
-    def database_changes(self, rows: DataFrame) -> list[Change]:
-        inserts = Change("insert", self.table, rows.where("change = 'insert'").drop("change"))
-        return [*super().database_changes(rows.where("change = 'update'")), inserts]
+    def database_changes(self, rows: DataFrame, seen: Tables) -> list[Change]:
+        still_new = Guard(self.table, ("id", "id"), exists=False)
+        inserts = Change("insert", self.table, rows.where("change = 'insert'").drop("change"), guards=[still_new])
+        return [*super().database_changes(rows.where("change = 'update'"), seen), inserts]
 
 
 class PostStep(Step):
-    """A step whose ledger rows all have fresh keys, so that adding them needs no join."""
+    """A step whose ledger rows all have fresh keys."""
 
     def apply(self, work: Workspace, rows: DataFrame) -> None:
-        work.tables[self.table] = work.tables[self.table].unionByName(rows)
+        work.append(self.table, rows)
 
-    def database_changes(self, rows: DataFrame) -> list[Change]:
-        return [Change("insert", self.table, rows, claimed_by=("time_entries", "source_entry_id"))]
+    def database_changes(self, rows: DataFrame, seen: Tables) -> list[Change]:
+        entries = _as_seen(seen.time_entries.where("NOT posted"), "id AS source_entry_id", POSTED_FROM)
+        links = _as_seen(seen.tracker_users, f"id AS {SEEN}user_id", ["employee_id"])
+        rows = rows.join(entries, "source_entry_id")
+        rows = skew_join(rows, links, f"{SEEN}user_id", "left", spread_by="ledger_id", keys_from=entries)
+        guards = [
+            Guard(self.table, ("source_entry_id", "source_entry_id"), exists=False),
+            Guard.as_seen("time_entries", "source_entry_id", POSTED_FROM),
+            Guard("issues", ("id", f"{SEEN}issue_id"), {"work_order_id": "work_order_id"}),
+            Guard.as_seen("tracker_users", f"{SEEN}user_id", ["employee_id"])._replace(exists=None),
+        ]
+        return [Change("insert", self.table, rows, ("time_entries", "source_entry_id"), guards, "source_entry_id")]
+
+
+class FlagStep(Step):
+    """A step that gives an entry the key of the one ledger row that names it."""
+
+    def database_changes(self, rows: DataFrame, seen: Tables) -> list[Change]:
+        (update,) = super().database_changes(rows, seen)
+        booked_once = Guard("work_ledger", ("source_entry_id", "id"), {"ledger_id": "ledger_id"})
+        return [update._replace(guards=[*update.guards, booked_once])]
 
 
 class RetractStep(Step):
@@ -93,22 +145,34 @@ class RetractStep(Step):
 
     def apply(self, work: Workspace, rows: DataFrame) -> None:
         super().apply(work, rows)
-        work.tables["work_ledger"] = without_retracted(work.tables.work_ledger, rows)
+        work.delete("work_ledger", rows.select("ledger_id").distinct())
 
-    def database_changes(self, rows: DataFrame) -> list[Change]:
-        return [*super().database_changes(rows), Change("delete", "work_ledger", rows.select("ledger_id").distinct())]
+    def database_changes(self, rows: DataFrame, seen: Tables) -> list[Change]:
+        # The row goes under the same guard as the flag is set, so that both happen or neither.
+        (update,) = super().database_changes(rows, seen)
+        doomed = update.rows.withColumn("ledger_id", F.col(f"{SEEN}ledger_id"))
+        return [Change("delete", "work_ledger", doomed, guards=update.guards, told_apart_by="id"), update]
 
 
-def _merge(stage: int, name: str, spec: FeedSpec) -> Step:
-    # Live entries that the feed lacks are kept beside the changes: the tombstones come from
-    # among them, which spares a second join of the whole mirror.
-    changed = "change IN ('insert', 'update')"
-    kept = f"{changed} OR (change = 'absent' AND NOT deleted)" if spec is TIME_ENTRIES else changed
+def merged_rows(stored: DataFrame, snapshot: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The rows that a merge step stores.
 
+    Live entries that the feed lacks are kept beside the changes: the tombstones come from
+    among them, which spares a second join of the whole mirror.
+    """
+    kept = f"{MERGED} OR (change = 'absent' AND NOT deleted)" if spec is TIME_ENTRIES else MERGED
+    return compare_snapshot(stored, snapshot, "id", spec.local_defaults).where(kept)
+
+
+def _as_seen(table: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    return table.selectExpr(key, *(f"{name} AS {SEEN}{name}" for name in columns))
+
+
+def _merge(stage: int, name: str, spec: FeedSpec) -> Step:
     def compute(work: Workspace) -> DataFrame:
-        return compare_mirror(work.tables, work.intake.records, spec).where(kept)
+        return merged_rows(work.tables[spec.table], newest_snapshot(work.intake.records, spec), spec)
 
-    return MergeStep(stage, name, spec.table, compute, spec.values, changed, feed=spec)
+    return MergeStep(stage, name, spec.table, compute, spec.values, changed=MERGED, feed=spec)
 
 
 def _links(work: Workspace) -> DataFrame:
@@ -121,19 +185,27 @@ def _tombstones(work: Workspace) -> DataFrame:
     return new_tombstones(not_accepted, listed_ids(work.intake.records.where("verdict != 'accepted'"), TIME_ENTRIES))
 
 
+def _flags(work: Workspace) -> DataFrame:
+    return new_flags(work.tables)
+
+
+def _retractions(work: Workspace) -> DataFrame:
+    return new_retractions(work.tables)
+
+
 def _plans(work: Workspace) -> DataFrame:
     return replanned(work.tables, work.run_date, work.hours_per_point).where("changed")
 
 
 STEPS = (
     _merge(1, "users", USERS),
-    Step(1, "links", "tracker_users", _links, ["employee_id"]),
+    Step(1, "links", "tracker_users", _links, ["employee_id"], ["mail"]),
     _merge(2, "issues", ISSUES),
     _merge(3, "entries", TIME_ENTRIES),
     Step(3, "tombstones", "time_entries", _tombstones, ["deleted"], needs_records=TIME_ENTRIES),
     PostStep(3, "postings", "work_ledger", lambda work: new_postings(work.tables, work.last_ledger_id)),
-    Step(3, "flags", "time_entries", lambda work: new_flags(work.tables), ["posted", "ledger_id"], part_of="postings"),
-    RetractStep(4, "retractions", "time_entries", lambda work: new_retractions(work.tables), ["retracted"]),
+    FlagStep(3, "flags", "time_entries", _flags, ["posted", "ledger_id"], ["deleted", "retracted"], part_of="postings"),
+    RetractStep(4, "retractions", "time_entries", _retractions, ["retracted"], ["deleted", "ledger_id", "issue_id"]),
     Step(5, "plans", "work_orders", _plans, ["planned_hours", "progress_log"]),
 )
 STEP_NAMES = tuple(step.name for step in STEPS)

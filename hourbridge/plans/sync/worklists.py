@@ -11,6 +11,7 @@ from hourbridge.feeds.records import listed_ids, read_records
 from hourbridge.feeds.specs import TIME_ENTRIES
 from hourbridge.functions.hours import TOTAL_HOURS, or_zero, whole_hours
 from hourbridge.functions.text import match_key
+from hourbridge.operators.digests import differing_ranges
 from hourbridge.operators.joins import skew_join
 from hourbridge.plans.ledger.posting import new_retractions
 from hourbridge.plans.mirrors.tombstones import new_tombstones
@@ -26,11 +27,16 @@ def scan_live_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anti_join_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List exactly the live entries that the newest run lacks; the sync tombstones them if it is ``trusted``."""
+    """List exactly the live entries that the newest run lacks; the sync tombstones them if it is ``trusted``.
+
+    Only the ids in ranges whose digests differ are joined.
+    """
     tables = Tables(spark, data_dir)
     records = stage(read_records(of_latest_run(tables.feed_pages, TIME_ENTRIES)))
     trusted = F.lit(bool(trusted_runs(records, TIME_ENTRIES))).alias("trusted")
-    missing = new_tombstones(tables.time_entries, listed_ids(records, TIME_ENTRIES))
+    listed = listed_ids(records, TIME_ENTRIES).select("id")
+    ranges = differing_ranges(tables.live_entries.select("id"), listed, "id")
+    missing = new_tombstones(ranges.keep(tables.time_entries), ranges.keep(listed))
     return missing.select("id", "hours", "posted", trusted)
 
 

@@ -1,7 +1,9 @@
 """The tables in a relational database, over JDBC.
 
 Spark can read and append in parallel but cannot update or delete. Changes are therefore written
-in parallel to staging tables and applied by set-based statements in one transaction.
+in parallel to staging tables and applied by set-based statements in one transaction. A change may
+carry guards, which make it a compare-and-set: the transaction is serializable, and first takes the rows
+whose guards fail out of the staging table. Reads use staging tables too, to have the database pick rows by key.
 
 A database may have its own names, given as ``{table: {"table": name, "columns": {column: name}}}``;
 whatever is left out keeps the library's name. A table's name goes into SQL as it is, so it may have
@@ -11,7 +13,7 @@ a schema, while column names are quoted. Columns that the library does not know
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, nullcontext, suppress
 from functools import partial
 from typing import Any, Literal, NamedTuple
@@ -23,25 +25,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hourbridge.session import is_local, side_by_side
+from hourbridge.sources.storage import stage
 from hourbridge.sources.tables import KEYS, SCHEMAS, Tables
 
 MIN_ROWS_PER_READ = 5_000
 LOAD_ATTEMPTS = 3
 # The SQLSTATE class of syntax errors, which include unknown tables and columns.
 UNKNOWN_NAME = "42"
+# The SQLSTATE class of deadlocks and serialization failures, after which a transaction is worth repeating.
+ROLLED_BACK = "40"
+TRANSACTION_ATTEMPTS = 5
+# JDBC's numbers for the serializable level, and for LONGVARCHAR, LONGNVARCHAR, CLOB and NCLOB.
+SERIALIZABLE = 8
+LONG_TEXT_TYPES = (-1, -16, 2005, 2011)
+# Columns besides the key by which rows are looked up. An existing database should have an index on each.
+LOOKED_UP_BY = {"work_ledger": ["source_entry_id"]}
+# Columns of a change that start like this serve its guards and are not written.
+SEEN = "seen_"
+
+
+class Guard(NamedTuple):
+    """What ``table`` must still hold for a changed row to be written.
+
+    ``on`` pairs a column of the table with the change's column by which its rows are looked up. There must be
+    such a row, or none, or either if ``exists`` is None. Each must be the ``same`` in further such pairs.
+    """
+
+    table: str
+    on: tuple[str, str]
+    same: Mapping[str, str] | None = None
+    exists: bool | None = True
+
+    @classmethod
+    def as_seen(cls, table: str, key_in_change: str, columns: Iterable[str]) -> Guard:
+        """The row with that key is there, and these columns equal the change's `SEEN` ones."""
+        return cls(table, (KEYS[table], key_in_change), {name: SEEN + name for name in columns})
 
 
 class Change(NamedTuple):
     """Rows to insert, the key and new values of rows to update, or the keys of rows to delete.
 
     ``claimed_by`` is a table whose rows hold the keys of the inserted ones, and the inserted column that
-    names those rows. If the database generates the keys, its own replace the given ones in both tables.
+    names those rows. If the database generates the keys, its own replace the given ones, also in later
+    changes to that table. If not, a key that is no longer above all those in both tables is a conflict.
+    So is a row on which one of the ``guards`` fails. Rows are ``told_apart_by`` a column, by default the key.
     """
 
     action: Literal["insert", "update", "delete"]
     table: str
     rows: DataFrame
     claimed_by: tuple[str, str] | None = None
+    guards: Sequence[Guard] = ()
+    told_apart_by: str | None = None
+
+    @property
+    def row_name(self) -> str:
+        return self.told_apart_by or KEYS[self.table]
+
+
+class Applied(NamedTuple):
+    """How many rows of a change were written and how many met a conflict, with the names of those if any did."""
+
+    written: int
+    conflicts: int
+    refused: DataFrame | None
 
 
 class ChangeFailed(Exception):
@@ -63,7 +110,7 @@ class Database:
         connections: int = 8,
         names: Mapping[str, Mapping] | None = None,
     ) -> None:
-        self._spark = spark
+        self.spark = spark
         self._url = url
         self._properties = dict(properties or {})
         self._connections = connections
@@ -85,31 +132,46 @@ class Database:
         dealt = rows.repartition(self._connections, KEYS[table])
         renamed = dealt.toDF(*(self._column(table, name) for name in rows.columns))
         self._load(self._table(table), renamed, key, generate_from)
+        for column in LOOKED_UP_BY.get(table, ()):
+            self.execute(f"CREATE INDEX {_fresh('by')} ON {self._table(table)} ({self._columns(table, [column])})")
 
     def read(self, table: str) -> DataFrame:
         """The table in its declared schema, read by key ranges; filters and columns are pushed down."""
-        ranges, schema = self._key_ranges(table), _schema(table)
-        rows = self._spark.read.jdbc(self._url, self._table(table), predicates=ranges, properties=self._properties)
-        return rows.select(*(f"`{self._column(table, name)}`" for name in schema.names)).toDF(*schema.names).to(schema)
-
-    def apply(self, *changes: Change) -> None:
-        """Make all the changes, in order, or raise `ChangeFailed` and make none."""
-        staging: list[str] = []
+        return self._select(table, self._key_ranges(self._table(table), self._columns(table, [KEYS[table]])))
 
-        def prepare(position: int) -> tuple[list[str], list[str]]:
-            with _blaming(position, changes[position]):
-                return self._prepare(changes[position], staging)
+    def read_matching(self, table: str, values: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """A copy of the rows that have one of the ``values`` in the column of that name. No other row is sent.
 
-        try:
-            prepared = side_by_side(self._spark, *(partial(prepare, position) for position in range(len(changes))))
-            with self._transaction() as execute:
-                for phase in zip(*prepared):
-                    for position, statements in enumerate(phase):
-                        with _blaming(position, changes[position]):
-                            for statement in statements:
-                                execute(statement)
-        finally:
-            self.execute(*(f"DROP TABLE {name}" for name in staging))
+        The values go to a staging table, and each task has the database join an equal share of them.
+        """
+        (column,) = values.columns
+        with self._staging() as load:
+            wanted = load(values.dropna().distinct(), column)
+            conditions = [
+                f'{self._columns(table, [column])} IN (SELECT "{column}" FROM {wanted} WHERE {share})'
+                for share in self._key_ranges(wanted, f'"{column}"')
+            ]
+            return stage(self._select(table, conditions).select(*columns))
+
+    def highest(self, table: str, column: str) -> int:
+        """The greatest value of a whole-number column; 0 if there is none."""
+        return self._ask(f"SELECT MAX({self._columns(table, [column])}) FROM {self._table(table)}")
+
+    def apply(self, *changes: Change) -> list[Applied]:
+        """Make all the changes, in order, but for rows that meet a conflict; or raise `ChangeFailed` and make none."""
+        with self._staging() as load:
+
+            def prepare(position: int) -> str:
+                with _blaming(position, changes[position]):
+                    return load(changes[position].rows, changes[position].row_name)
+
+            def account(change: Change, staging: str, conflicts: int) -> Applied:
+                written = self._ask(f"SELECT COUNT(*) FROM {staging}")
+                return Applied(written, conflicts, self._refused(change, staging) if conflicts else None)
+
+            staged = side_by_side(self.spark, *(partial(prepare, position) for position in range(len(changes))))
+            conflicts = self._commit(changes, staged)
+            return side_by_side(self.spark, *(partial(account, *facts) for facts in zip(changes, staged, conflicts)))
 
     def execute(self, *statements: str) -> None:
         """Run SQL statements in one transaction."""
@@ -117,28 +179,103 @@ class Database:
             for statement in statements:
                 execute(statement)
 
-    def _prepare(self, change: Change, staging: list[str]) -> tuple[list[str], list[str]]:
-        """Stage the rows. Returns the statements that make the change, and those due after all changes."""
+    def _commit(self, changes: Sequence[Change], staged: Sequence[str]) -> list[int]:
+        """Apply the staged changes and count each one's conflicts. Of two runs that deadlock, the loser tries again."""
+        scripts = []
+        for position, change in enumerate(changes):
+            with _blaming(position, change):
+                scripts.append(self._script(change, staged[position], list(zip(changes, staged))[:position]))
+        for attempts_left in reversed(range(TRANSACTION_ATTEMPTS)):
+            conflicts = [0] * len(changes)
+            try:
+                with self._transaction(SERIALIZABLE) as execute:
+                    for position, script in enumerate(scripts):
+                        with _blaming(position, changes[position]):
+                            conflicts[position] = sum(execute(statement) * refuses for statement, refuses in script)
+                break
+            except (ChangeFailed, Py4JJavaError) as error:
+                if not (attempts_left and _state(error.__cause__ or error).startswith(ROLLED_BACK)):
+                    raise
+        return conflicts
+
+    def _script(self, change: Change, staging: str, earlier: list[tuple[Change, str]]) -> list[tuple[str, bool]]:
+        """The statements that make a change, each with whether the rows that it counts are conflicts."""
+        key, columns = KEYS[change.table], [name for name in change.rows.columns if not name.startswith(SEEN)]
+        claims = [
+            self._claim(insert, inserted, staging)
+            for insert, inserted in earlier
+            if insert.claimed_by and insert.claimed_by[0] == change.table and KEYS[insert.table] in columns
+            if self._generates_keys(insert.table)
+        ]
+        conflicts = [condition for guard in change.guards for condition in self._breaches(guard, staging)]
+        if change.claimed_by and self._generates_keys(change.table):
+            columns.remove(key)
+        elif change.claimed_by:
+            for table in (change.table, change.claimed_by[0]):
+                highest = f"SELECT MAX(g.{self._columns(table, [key])}) FROM {self._table(table)} g"
+                conflicts.append(f'"{key}" <= ({highest})')
+        return [
+            *((statement, False) for statement in claims),
+            *((f"DELETE FROM {staging} WHERE {condition}", True) for condition in conflicts),
+            (self._statement(change.action, change.table, columns, staging), False),
+        ]
+
+    def _claim(self, insert: Change, inserted: str, staging: str) -> str:
+        """The statement that gives staged claimants the keys that the database has generated for their rows."""
+        table, (claimant, source) = insert.table, insert.claimed_by
+        return f"""
+            UPDATE {staging} SET "{KEYS[table]}" = (
+                SELECT MAX(g.{self._columns(table, [KEYS[table]])}) FROM {self._table(table)} g
+                WHERE g.{self._columns(table, [source])} = {staging}."{KEYS[claimant]}")
+            WHERE "{KEYS[claimant]}" IN (SELECT s."{source}" FROM {inserted} s)"""
+
+    def _breaches(self, guard: Guard, staging: str) -> Iterator[str]:
+        """The conditions under which a staged row fails the guard."""
+
+        def sides(column: str, staged_column: str) -> tuple[str, str]:
+            return f"g.{self._columns(guard.table, [column])}", f'{staging}."{staged_column}"'
+
+        def same(column: str, staged_column: str) -> str:
+            now, seen = sides(column, staged_column)
+            equal = f"{now} = {seen}"
+            # SQL does not compare long text types, but two texts are equal if each begins with the other.
+            if self._describe(guard.table, column, "getColumnType") in LONG_TEXT_TYPES:
+                equal = f"{{fn LOCATE({now}, {seen})}} = 1 AND {{fn LOCATE({seen}, {now})}} = 1"
+            return f"({equal} OR {now} IS NULL AND {seen} IS NULL)"
+
+        looked_up = f"SELECT 1 FROM {self._table(guard.table)} g WHERE {' = '.join(sides(*guard.on))}"
+        if guard.exists is not None:
+            yield f"{'NOT ' * guard.exists}EXISTS ({looked_up})"
+        if guard.same:
+            all_same = " AND ".join(same(*pair) for pair in guard.same.items())
+            yield f"EXISTS ({looked_up} AND CASE WHEN {all_same} THEN 0 ELSE 1 END = 1)"
+
+    def _refused(self, change: Change, staging: str) -> DataFrame:
+        shares = self._key_ranges(staging, f'"{change.row_name}"')
+        written = self.spark.read.jdbc(self._url, staging, predicates=shares, properties=self._properties)
+        return stage(change.rows.select(change.row_name).join(written, change.row_name, "left_anti"))
+
+    @contextmanager
+    def _staging(self) -> Iterator[Callable[[DataFrame, str], str]]:
+        """Yield a function that loads rows, unique in a column, into a table that lasts for the block."""
+        made: list[str] = []
 
-        def staged(rows: DataFrame, key: str) -> str:
-            name = f"staging_{uuid4().hex[:16]}"
-            self._load(name, rows, key)
-            staging.append(name)
+        def load(rows: DataFrame, unique: str) -> str:
+            self._load(name := _fresh("staging"), rows, unique)
+            made.append(name)
             return name
 
-        action, table, rows, claimed_by = change
-        key = KEYS[table]
-        if not (claimed_by and self._generates_keys(table)):
-            return [self._statement(action, table, rows.columns, staged(rows, key))], []
+        try:
+            yield load
+        finally:
+            for name in made:
+                self.execute(f"DROP TABLE {name}")
 
-        (claimant, source), keyless = claimed_by, rows.drop(key)
-        inserted = staged(keyless, source)
-        claims = staged(rows.select(source, key).toDF(KEYS[claimant], key).limit(0), KEYS[claimant])
-        read_back = f"""
-            INSERT INTO {claims} SELECT {self._columns(table, [source, key])} FROM {self._table(table)}
-            WHERE {self._columns(table, [source])} IN (SELECT s."{source}" FROM {inserted} s)"""
-        insert = self._statement("insert", table, keyless.columns, inserted)
-        return [insert, read_back], [self._statement("update", claimant, [key], claims)]
+    def _select(self, table: str, conditions: list[str]) -> DataFrame:
+        """One task's read for each condition, under the library's names and types."""
+        schema = _schema(table)
+        rows = self.spark.read.jdbc(self._url, self._table(table), predicates=conditions, properties=self._properties)
+        return rows.select(*(f"`{self._column(table, name)}`" for name in schema.names)).toDF(*schema.names).to(schema)
 
     def _statement(self, action: str, table: str, columns: list[str], staging: str) -> str:
         target, key, staged_key = self._table(table), self._columns(table, [KEYS[table]]), f's."{KEYS[table]}"'
@@ -169,31 +306,33 @@ class Database:
             try:
                 connection.createStatement().executeQuery(f"SELECT {columns} FROM {name} WHERE 1 = 0")
             except Py4JJavaError as error:
-                if (error.java_exception.getSQLState() or "").startswith(UNKNOWN_NAME):
+                if _state(error).startswith(UNKNOWN_NAME):
                     return False
                 raise
         return True
 
     def _generates_keys(self, table: str) -> bool:
-        with closing(self._connect()) as connection:
-            query = f"SELECT {self._columns(table, [KEYS[table]])} FROM {self._table(table)} WHERE 1 = 0"
-            return connection.createStatement().executeQuery(query).getMetaData().isAutoIncrement(1)
+        return self._describe(table, KEYS[table], "isAutoIncrement")
 
-    def _key_ranges(self, table: str) -> list[str]:
-        """Conditions that cut the table into equal parts. Spark's equal key strides would not, as ids have gaps."""
-        name, key = self._table(table), self._columns(table, [KEYS[table]])
+    def _describe(self, table: str, column: str, question: str) -> Any:
+        """What JDBC's result set metadata answers about the column."""
         with closing(self._connect()) as connection:
+            query = f"SELECT {self._columns(table, [column])} FROM {self._table(table)} WHERE 1 = 0"
+            return getattr(connection.createStatement().executeQuery(query).getMetaData(), question)(1)
 
-            def ask(query: str) -> int | None:
-                answer = connection.createStatement().executeQuery(query)
-                return answer.getLong(1) if answer.next() else None
+    def _ask(self, query: str) -> int | None:
+        with closing(self._connect()) as connection:
+            answer = connection.createStatement().executeQuery(query)
+            return answer.getLong(1) if answer.next() else None
 
-            part = max(MIN_ROWS_PER_READ, ask(f"SELECT COUNT(*) FROM {name}") // self._connections + 1)
-            skip_part = f"ORDER BY {key} OFFSET {part} ROWS FETCH NEXT 1 ROWS ONLY"
-            ranges, rest = [], "1 = 1"
-            while (cut := ask(f"SELECT {key} FROM {name} WHERE {rest} {skip_part}")) is not None:
-                ranges.append(f"{rest} AND {key} < {cut}")
-                rest = f"{key} >= {cut}"
+    def _key_ranges(self, name: str, key: str) -> list[str]:
+        """Conditions that cut the table into equal parts. Spark's equal key strides would not, as ids have gaps."""
+        part = max(MIN_ROWS_PER_READ, self._ask(f"SELECT COUNT(*) FROM {name}") // self._connections + 1)
+        skip_part = f"ORDER BY {key} OFFSET {part} ROWS FETCH NEXT 1 ROWS ONLY"
+        ranges, rest = [], "1 = 1"
+        while (cut := self._ask(f"SELECT {key} FROM {name} WHERE {rest} {skip_part}")) is not None:
+            ranges.append(f"{rest} AND {key} < {cut}")
+            rest = f"{key} >= {cut}"
         return [*ranges, rest]
 
     def _load(self, name: str, rows: DataFrame, key: str, generate_from: int | None = None) -> None:
@@ -210,7 +349,7 @@ class Database:
                 if generate_from is not None:
                     self.execute(f"ALTER TABLE {name} ADD COLUMN {identity}")
                 rows.write.option("numPartitions", self._connections).jdbc(self._url, name, "append", self._properties)
-                self.execute(f'CREATE UNIQUE INDEX key_{uuid4().hex[:16]} ON {name} ("{key}")')
+                self.execute(f'CREATE UNIQUE INDEX {_fresh("key")} ON {name} ("{key}")')
                 return
             except (Py4JJavaError, PySparkException):
                 self.execute(f"DROP TABLE {name}")
@@ -218,8 +357,10 @@ class Database:
                     raise
 
     @contextmanager
-    def _transaction(self) -> Iterator[Any]:
+    def _transaction(self, isolation: int | None = None) -> Iterator[Any]:
         with closing(self._connect()) as connection:
+            if isolation:
+                connection.setTransactionIsolation(isolation)
             connection.setAutoCommit(False)
             try:
                 yield connection.createStatement().executeUpdate
@@ -229,7 +370,7 @@ class Database:
                 raise
 
     def _connect(self) -> Any:
-        java = self._spark._jvm.java
+        java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.update(self._properties)
         return java.sql.DriverManager.getConnection(self._url, properties)
@@ -239,6 +380,15 @@ def _schema(table: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[table])
 
 
+def _fresh(prefix: str) -> str:
+    return f"{prefix}_{uuid4().hex[:16]}"
+
+
+def _state(error: BaseException) -> str:
+    """The SQLSTATE of an error from a JDBC call."""
+    return isinstance(error, Py4JJavaError) and error.java_exception.getSQLState() or ""
+
+
 @contextmanager
 def _blaming(position: int, change: Change) -> Iterator[None]:
     try:

@@ -45,6 +45,11 @@ class Folder:
         """The full address, which means the same to every executor."""
         return self._files.makeQualified(self._location).toUri().toASCIIString()
 
+    @property
+    def qualified(self) -> Folder:
+        """The same folder under a path that does not depend on the working directory or the default file system."""
+        return Folder(self.spark, self._files.makeQualified(self._location).toString())
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourbridge.sources.storage import Folder, literal_table
+from hourbridge.sources.warehouse import RangedTable
 
 # The first column is the key. An id of 0 in any other column means "none".
 SCHEMAS = {
@@ -28,6 +31,9 @@ SCHEMAS = {
 }
 KEYS = {name: schema.split()[0] for name, schema in SCHEMAS.items()}
 RUN_LISTINGS = "listing_id bigint, run_date date, feed string"
+# Tables that read as empty where a folder lacks them: the listings that each run announced before its
+# first request, and auditors' verdicts on posted entries.
+OPTIONAL_SCHEMAS = {"run_listings": RUN_LISTINGS, "entry_reviews": "entry_id bigint, reviewed_on date, wrong boolean"}
 
 
 def _table(name: str) -> property:
@@ -35,29 +41,47 @@ def _table(name: str) -> property:
 
 
 class Tables:
-    """The tables of a data folder, each a ``<name>.parquet`` file or folder, opened on first use.
+    """The tables of a data folder, opened on first use: a ``<name>.parquet`` file or folder, or a `RangedTable`.
 
     DataFrames passed by name stand in for the stored tables, which is how one step hands its
     result to the next and how tables from a database are plugged in.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame | RangedTable) -> None:
         self.spark = spark
         self.folder = folder
         self._frames = frames
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-        return self._frames[name]
+        return ranged.rows if (ranged := self.ranged(name)) else self._opened(name)
 
     def __setitem__(self, name: str, rows: DataFrame) -> None:
         self._frames[name] = rows
 
-    def replace(self, **frames: DataFrame) -> Tables:
-        """A copy in which the named tables are the given DataFrames."""
+    def ranged(self, name: str) -> RangedTable | None:
+        """The table's partitions, if it is stored in key ranges."""
+        return table if isinstance(table := self._opened(name), RangedTable) else None
+
+    def replace(self, **frames: DataFrame | RangedTable) -> Tables:
+        """A copy in which the named tables are the given ones."""
         return Tables(self.spark, self.folder, **{**self._frames, **frames})
 
+    def taking(self, folder: str, names: Iterable[str]) -> Tables:
+        """A copy in which the named tables are those of another folder."""
+        other = Tables(self.spark, folder)
+        return self.replace(**{name: other._opened(name) for name in names})
+
+    def _opened(self, name: str) -> DataFrame | RangedTable:
+        if name not in self._frames:
+            folder = Folder(self.spark, self.folder)
+            if name in OPTIONAL_SCHEMAS:
+                schema = OPTIONAL_SCHEMAS[name]
+                table = folder.read(name, schema) if folder.has_table(name) else literal_table(self.spark, [], schema)
+            else:
+                table = RangedTable.open(folder, name, SCHEMAS[name]) or folder.read(name, SCHEMAS[name])
+            self._frames[name] = table
+        return self._frames[name]
+
     feed_pages = _table("feed_pages")
     tracker_users = _table("tracker_users")
     issues = _table("issues")
@@ -65,14 +89,8 @@ class Tables:
     employees = _table("employees")
     work_ledger = _table("work_ledger")
     work_orders = _table("work_orders")
-
-    @property
-    def run_listings(self) -> DataFrame:
-        """The listings that each run announced before its first request. The table is optional."""
-        folder = Folder(self.spark, self.folder)
-        if folder.has_table("run_listings"):
-            return folder.read("run_listings", RUN_LISTINGS)
-        return literal_table(self.spark, [], RUN_LISTINGS)
+    run_listings = _table("run_listings")
+    entry_reviews = _table("entry_reviews")
 
     @property
     def live_entries(self) -> DataFrame:

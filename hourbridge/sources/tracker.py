@@ -11,7 +11,7 @@ import sys
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 from http.client import HTTPException
 from typing import Protocol
 from urllib.parse import urlencode
@@ -20,11 +20,16 @@ from urllib.request import urlopen
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from hourbridge.feeds.pages import PAGE_KEY, check_fetches, choose_among_repeats
+from hourbridge.feeds.pages import LISTING_KEY, PAGE_KEY, RepeatedPages, check_fetches
+from hourbridge.feeds.specs import PAGE_SIZE
 from hourbridge.feeds.xml_reader import page_problem
+from hourbridge.operators.joins import skew_join
 from hourbridge.operators.keyed import latest_per_key
+from hourbridge.operators.sizing import fits_broadcast
+from hourbridge.sources.storage import stage
 
 # Tasks receive this module with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -91,11 +96,33 @@ class RecordedSource:
         requests = requests.select(*PAGE_KEY)
 
         def read(pages: DataFrame) -> DataFrame:
-            return check_fetches(pages.join(requests, PAGE_KEY, "left_semi")).selectExpr(
+            return check_fetches(pages).selectExpr(
                 *PAGE_KEY, "IF(problem IS NULL, body, NULL) AS body", "problem IS NULL AS readable", "fetch_id"
             )
 
         last_readable = partial(latest_per_key, keys=PAGE_KEY, order=["readable", "fetch_id"])
-        answers = choose_among_repeats(self.pages, read, last_readable).select(*PAGE_KEY, "body")
+        answers = self._repeats.choose(self._requested(requests), read, last_readable).select(*PAGE_KEY, "body")
         unknown = requests.join(self.pages.select(*PAGE_KEY), PAGE_KEY, "left_anti")
         return answers.unionByName(unknown, allowMissingColumns=True)
+
+    @cached_property
+    def _repeats(self) -> RepeatedPages:
+        return RepeatedPages(self.pages)
+
+    def _requested(self, requests: DataFrame) -> DataFrame:
+        """The recorded rows of the requested pages, picked without moving their bodies where that can be done.
+
+        Requests too many to broadcast are mostly all the pages of their listing between two offsets, which
+        takes one row per listing to say. Only listings that are requested with gaps need the join by page.
+        """
+        if fits_broadcast(requests):
+            return self.pages.join(F.broadcast(requests), PAGE_KEY, "left_semi")
+        ends = ("min(page_offset) AS first", "max(page_offset) AS last", "count(*) AS wanted")
+        stretches = stage(requests.groupBy(*LISTING_KEY).agg(*map(F.expr, ends)))
+        near = skew_join(self.pages, stretches, LISTING_KEY, spread_by="page_offset").where(
+            f"page_offset BETWEEN first AND last AND page_offset % {PAGE_SIZE} = 0"
+        )
+        gapless = f"last - first = (wanted - 1) * {PAGE_SIZE}"
+        if stretches.where(f"NOT {gapless}").isEmpty():
+            return near
+        return near.where(gapless).unionByName(near.where(f"NOT {gapless}").join(requests, PAGE_KEY, "left_semi"))

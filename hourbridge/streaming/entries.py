@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hourbridge.functions.dates import days_after
 from hourbridge.functions.hours import total
-from hourbridge.operators.joins import skew_join
 from hourbridge.operators.keyed import delete_rows
 from hourbridge.sources.storage import stage
 from hourbridge.streaming.runner import CATCH_UP, Pace, StreamJob

@@ -11,7 +11,6 @@ from functools import reduce
 from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourbridge.operators.keyed import delete_rows, latest_per_key
@@ -112,6 +111,11 @@ class KeyedTable:
     def empty(cls, folder: Folder, keys: Sequence[str], schema: StructType | str) -> KeyedTable:
         return cls(folder, keys, literal_table(folder.spark, [], schema))
 
+    @property
+    def batches(self) -> int:
+        """The number after that of the last batch taken."""
+        return max((int(name.partition("-")[0]) + 1 for name in self._folder.names()), default=0)
+
     def upsert(self, rows: DataFrame, batch_id: int, remove_if: str = "false") -> None:
         """Take at most one row per key. A row that meets ``remove_if`` takes its key out instead."""
         if any((self._folder / f"{batch_id:010}-{kind}").exists() for kind in ("whole", "changes")):

@@ -1,11 +1,13 @@
 """The whole sync, set off by landing pages.
 
 Pages, listings and whole runs may land in any order, and a tombstone is never cleared, so no result
-is final. Each run is applied in a folder named by a digest of all that it and the runs before it were
-worked out from. When more lands, the digests change from that run on, and those runs are derived
-again from the kept state before them. The output folder holds::
+is final. Each run is applied in a folder named by a digest of what its pages, and those of the runs before
+it, say. When that changes, the digests change from that run on, and those runs get new revisions; see
+`hourbridge.streaming.revisions`. A fetch that fails or says the same again changes none. The output folder holds::
 
-    runs/<date>/<digest>/    one revision of a run, as in `hourbridge.plans.sync.run`
+    records/, fetches/, listings/, quarantine/    what has landed, as in `hourbridge.streaming.landed`
+    ledger_keys/             the key of every entry that any revision has posted
+    runs/<date>/<digest>/    one revision of a run, as in `hourbridge.plans.sync.in_warehouse`
     current/<n>.json         the revisions in force after the n-th decision; the last note counts
 """
 
@@ -14,92 +16,124 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 from hashlib import sha256
-from typing import NamedTuple
+from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbridge.feeds.pages import LISTING_KEY, of_feeds
+from hourbridge.feeds.pages import LISTING_KEY
 from hourbridge.feeds.specs import FEEDS
-from hourbridge.plans.sync.nightly import replay
-from hourbridge.plans.sync.run import REPORT_SCHEMA, SyncRun
+from hourbridge.plans.sync.in_warehouse import FILE_ROWS
+from hourbridge.plans.sync.run import REPORT_SCHEMA, STATE_TABLES
 from hourbridge.sources.storage import Folder, literal_table
-from hourbridge.streaming.pages import FetchProgress
+from hourbridge.streaming.landed import LandedRun, LandedRuns
+from hourbridge.streaming.revisions import LedgerKeys, RevisedRun
 from hourbridge.streaming.runner import CATCH_UP, Pace, StreamJob
 
 POLL_SECONDS = 5
 
 
-class DueRun(NamedTuple):
-    """What has landed of a run. Fetches are only ever added, so their number tells one state from another."""
-
-    run_date: date
-    fetches: int
-    lacking_feeds: list[str]
-
-
 def stream_sync_all(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    hold_unfinished: bool = False,
+    buckets: int | None = None,
+    file_rows: int = FILE_ROWS,
 ) -> DataFrame:
     """Sync each run as soon as its pages have landed, and return the step reports with their run_date.
 
     The stream tracks which pages are in, and decides whenever it has caught up with the landing folder.
-    A run for which more lands later is worked out again, with those after it, so the tables end
-    the same for any landing order. `synced_state` says where they are. If there is a table
-    ``run_listings``, a feed is not complete while a listing that it announces has no page.
+    A run for which more lands later is revised, with those after it, so the tables end the same for any
+    landing order, but for the keys of new ledger rows: once published, a key stays with its entry.
+    `synced_state` says where the tables are. A feed is not complete while a listing that ``run_listings``
+    announces has no page. When the stream ends, the newest run is applied however much of it has come,
+    unless it is asked to ``hold_unfinished`` for the next start.
     """
     job = StreamJob(spark, data_dir, out_dir, pace)
-    progress = FetchProgress(job)
-
-    def apply_due_runs() -> list[SyncRun]:
-        tables = job.tables
-        due = due_runs(progress.read(), tables.run_listings)
-        revisions = {
-            run.run_date: f"runs/{run.run_date}/{sha256(repr(due[: count + 1]).encode()).hexdigest()[:16]}"
-            for count, run in enumerate(due)
-        }
-        folders = {run_date: job.out / revision for run_date, revision in revisions.items()}
-        applied = replay(tables, folders, {run.run_date: run.lacking_feeds for run in due})
-        if [*revisions.values()] != _revisions_in_force(job.out):
-            decisions = job.out / "current"
-            decisions.save_note(f"{len(decisions.names()):010}", [*revisions.values()])
-        return applied
-
-    with job.running(of_feeds(job.stream("feed_pages"), *FEEDS), progress.update) as query:
-        decided_at = None
+    sync = _ContinuousSync(job, buckets=buckets, file_rows=file_rows)
+    with job.running(job.stream("feed_pages"), sync.take_in) as query:
+        decided_at = 0
         while not query.awaitTermination(POLL_SECONDS):
             query.processAllAvailable()
-            if query.lastProgress and query.lastProgress.batchId != decided_at:
-                decided_at = query.lastProgress.batchId
-                apply_due_runs()
-    reports = (run.report.select(F.lit(run.run_date), "*") for run in apply_due_runs())
+            if query.isActive and (batches := sync.landed.batches) != decided_at:
+                decided_at = batches
+                sync.apply_due_runs(hold_unfinished=True)
+    reports = (
+        (job.out / f"{revision}/state").read("report", REPORT_SCHEMA).select(F.lit(run_date), "*")
+        for run_date, revision in sync.apply_due_runs(hold_unfinished).items()
+    )
     return reduce(DataFrame.union, reports, literal_table(spark, [], f"run_date date, {REPORT_SCHEMA}"))
 
 
 def synced_state(spark: SparkSession, out_dir: str) -> str | None:
-    """The folder with the newest tables of `stream_sync_all`; None before its first run."""
+    """The data folder with the newest tables of `stream_sync_all`; None before its first run."""
     out = Folder(spark, out_dir)
     revisions = _revisions_in_force(out)
-    return f"{out.path}/{revisions[-1]}/state" if revisions else None
-
-
-def due_runs(progress: DataFrame, announced: DataFrame) -> list[DueRun]:
-    """The runs to sync, oldest first.
-
-    The newest is due once every expected page of every known listing of all three feeds is in. An
-    older one is due as it stands, since its fetch has given way to the next; the sync's own checks
-    then keep an incomplete feed from doing harm.
+    return f"{out.path}/{revisions[max(revisions)]}/state" if revisions else None
+
+
+class _ContinuousSync:
+    """Takes in batches on the stream's thread and applies runs on the caller's, never both at once."""
+
+    def __init__(self, job: StreamJob, **layout: Any) -> None:
+        self.landed = LandedRuns(job)
+        self._job = job
+        self._layout = layout
+        self._keys = LedgerKeys(job.out / "ledger_keys")
+        self._turn = Lock()
+
+    def take_in(self, pages: DataFrame, batch_id: int) -> None:
+        with self._turn:
+            self.landed.add(pages, batch_id)
+
+    def apply_due_runs(self, hold_unfinished: bool) -> dict[date, str]:
+        """Bring into force the revision that each due run should have, and return them all."""
+        out, tables = self._job.out, self._job.tables
+        with self._turn:
+            listings = self.landed.listings().join(tables.run_listings.distinct(), LISTING_KEY, "full")
+            in_force = _revisions_in_force(out)
+            due, revised, previous = _due_revisions(listings, in_force, hold_unfinished), [], None
+            for run_date, revision in due.items():
+                if revision != in_force.get(run_date):
+                    before = tables.taking(f"{out.path}/{previous}/state", STATE_TABLES) if previous else tables
+                    run = LandedRun(self.landed, run_date, self.landed.batches)
+                    old, new = out / in_force[run_date] if run_date in in_force else None, out / revision
+                    RevisedRun(before, new, run, listings, self._keys, old, revised, **self._layout).execute()
+                    revised.append((old, new))
+                previous = revision
+            if revised:
+                (out / "current").save_note(f"{len((out / 'current').names()):010}", [*due.values()])
+            return due
+
+
+def _due_revisions(listings: DataFrame, in_force: dict[date, str], hold_unfinished: bool) -> dict[date, str]:
+    """The runs to sync, oldest first, each with the folder named by its digest.
+
+    Only the newest can be held, until every expected page of every known listing of all three feeds
+    is in. An older one is due as it stands, since its fetch has given way to the next; the sync's own
+    checks then keep an incomplete feed from doing harm. A run that was applied once stays due.
     """
-    listings = progress.join(of_feeds(announced, *FEEDS).distinct(), LISTING_KEY, "full")
-    per_run = listings.groupBy("run_date").agg(
-        F.expr("sum(fetches) AS fetches"),
-        F.expr("sort_array(collect_set(feed) FILTER (WHERE all_landed IS NULL)) AS lacking_feeds"),
-        F.expr(f"bool_and(all_landed IS TRUE) AND count(DISTINCT feed) = {len(FEEDS)} AS landed"),
+    synced = F.when(F.col("feed").isin([spec.name for spec in FEEDS]), F.col("feed"))
+    per_run = listings.withColumn("feed", synced).groupBy("run_date").agg(
+        F.expr("bit_xor(xxhash64(feed, listing_id, content)) FILTER (WHERE feed IS NOT NULL) AS content"),
+        F.expr("count(all_landed) > 0 AS begun"),
+        F.expr(f"bool_and(all_landed IS TRUE OR feed IS NULL) AND count(DISTINCT feed) = {len(FEEDS)} AS finished"),
     )
-    runs = sorted(per_run.where("fetches > 0").collect())
-    return [DueRun(*run[:3]) for run in runs if run.landed or run is not runs[-1]]
+    runs = sorted(per_run.where("begun").collect())
+    if hold_unfinished and runs and not (runs[-1].finished or runs[-1].run_date in in_force):
+        runs.pop()
+    digest, revisions = sha256(), {}
+    for run in runs:
+        digest.update(f"{run.run_date} {run.content} ".encode())
+        revisions[run.run_date] = f"runs/{run.run_date}/{digest.hexdigest()[:16]}"
+    return revisions
 
 
-def _revisions_in_force(out: Folder) -> list[str]:
+def _revisions_in_force(out: Folder) -> dict[date, str]:
     decisions = (out / "current").names()
-    return (out / "current").load_note(decisions[-1].removesuffix(".json")) if decisions else []
+    revisions = (out / "current").load_note(decisions[-1].removesuffix(".json")) if decisions else []
+    return {date.fromisoformat(revision.split("/")[1]): revision for revision in revisions}

@@ -12,7 +12,7 @@ from xml.sax.saxutils import escape
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from hourbridge.sources.tables import SCHEMAS
+from hourbridge.sources.tables import OPTIONAL_SCHEMAS, SCHEMAS
 
 RUN = date(2024, 2, 1)
 WORK_DAY = date(2024, 1, 15)
@@ -30,7 +30,8 @@ _serial = count(1)
 
 
 def _arrow(name: str, rows: list[dict]) -> pa.Table:
-    schema = pa.schema((column, _TYPES[kind]) for column, kind in re.findall(r"(\w+) (\w+)", SCHEMAS[name]))
+    declared = re.findall(r"(\w+) (\w+)", (SCHEMAS | OPTIONAL_SCHEMAS)[name])
+    schema = pa.schema((column, _TYPES[kind]) for column, kind in declared)
     amounts = [field.name for field in schema if pa.types.is_decimal(field.type)]
     exact = [row | {column: Decimal(str(row[column])) for column in amounts if row[column] is not None} for row in rows]
     return pa.Table.from_pylist(exact, schema)
@@ -45,8 +46,8 @@ def land(folder: Path, name: str, rows: list[dict]) -> None:
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """A data folder with the given rows; the other tables are empty."""
-    for name in SCHEMAS:
+    """A data folder with the given rows; the other tables are empty, or absent if optional."""
+    for name in SCHEMAS | tables:
         land(folder, name, tables.get(name, []))
     return str(folder)
 
@@ -88,6 +89,10 @@ def work_order(key, planned_hours=None, progress_log="old") -> dict:
     return dict(work_order_id=key, planned_hours=planned_hours, progress_log=progress_log)
 
 
+def announcement(feed: str, listing_id: int, run=RUN) -> dict:
+    return dict(listing_id=listing_id, run_date=run, feed=feed)
+
+
 def note(day: str, old, new) -> str:
     return f"{day} Обновление планируемых часов. Было - {old} Стало {new}"
 

@@ -10,8 +10,10 @@ from decimal import ROUND_HALF_UP, Decimal
 from xml.dom.minidom import parseString
 from xml.parsers.expat import ExpatError
 
-from hourbridge.sources.tables import KEYS
-from tests.builders import note
+from hourbridge.plans.sync.run import STATE_TABLES
+from hourbridge.sources.tables import KEYS, SCHEMAS, Tables
+from tests.builders import note, read_table
+from tests.support import assert_same_rows, keyed, records
 
 
 def _children(node, tag=None):
@@ -193,3 +195,24 @@ class RowByRowSync:
         line = note(f"{run_date:%d.%m.%Y}", f"{old.normalize():f}", round(hours))
         order.update(planned_hours=Decimal(round(hours)), progress_log=f"{line}\n\r{order['progress_log'] or ''}")
         return True
+
+
+def model_of(data) -> RowByRowSync:
+    return RowByRowSync({name: read_table(data, name) for name in SCHEMAS})
+
+
+def assert_as_replayed(reports, state: Tables, data) -> None:
+    """Reports and tables are those of all the folder's runs in order, up to a one-to-one change of new ledger keys."""
+    model = model_of(data)
+    last = max((row["ledger_id"] for name in ("work_ledger", "time_entries") for row in model.rows(name)), default=0)
+    for run in sorted({page["run_date"] for page in model.pages}):
+        assert keyed(reports.where(reports.run_date == run), "step", "status", "changed_rows") == model.run(run)
+
+    holders = keyed(state.time_entries.where(f"ledger_id > {last}"), "ledger_id", "id")
+    as_in_model = {key: model.tables["time_entries"][holder]["ledger_id"] for key, holder in holders.items()}
+    assert all(key > last for key in as_in_model.values())
+    for name in STATE_TABLES:
+        rows = records(state[name])
+        for row in (row for row in rows if row.get("ledger_id", last) > last):
+            row["ledger_id"] = as_in_model[row["ledger_id"]]
+        assert_same_rows(rows, model.rows(name))

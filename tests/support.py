@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from hourbridge.definitions import definition
 from hourbridge.sources.storage import Folder
-from hourbridge.sources.tables import SCHEMAS
+from hourbridge.sources.tables import OPTIONAL_SCHEMAS, SCHEMAS
 
 # Plans as they are on large tables: no broadcasts by size, and no merging of small partitions.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -45,20 +45,25 @@ def fail_to_write(table: str):
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def nodes(plan: str, name: str) -> int:
+    """How many of the plan's nodes are of this kind."""
+    return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
 def sql(folder, statement: str) -> pa.Table:
     """Run DuckDB over the tables that the folder holds."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name, schema in (SCHEMAS | OPTIONAL_SCHEMAS).items():
             path = Path(folder) / f"{name}.parquet"
             if path.exists():
                 files = path / "**" / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            elif name in OPTIONAL_SCHEMAS:
+                connection.execute(f"CREATE TABLE {name} ({schema})")
         return connection.sql(statement).to_arrow_table()
 
 

@@ -17,11 +17,7 @@ from hourbridge.plans.sync.run import SyncRun
 from hourbridge.sources.storage import Folder, stage
 from hourbridge.sources.tables import Tables
 from tests.builders import RUN, entry, entry_xml, pages, write_tables
-from tests.support import plan_of, settings
-
-
-def nodes(plan, name):
-    return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
+from tests.support import nodes, plan_of, settings
 
 
 def test_a_large_feed_is_parsed_once_where_it_is_read(spark, messy, as_if_large, monkeypatch):

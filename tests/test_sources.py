@@ -122,7 +122,7 @@ def test_pages_are_requested_by_the_first_total_and_land_unchanged(spark, tmp_pa
     }
     tracker, data = tmp_path / "tracker", str(tmp_path / "data")
 
-    def serve_and_fetch():
+    def serve_and_fetch(**options):
         tracker.mkdir(exist_ok=True)
         for resource, text in served.items():
             Path(f"{tracker}/{unquote(resource)}&key={KEY}").write_bytes(text.encode())
@@ -136,6 +136,7 @@ def test_pages_are_requested_by_the_first_total_and_land_unchanged(spark, tmp_pa
                 access_key=KEY,
                 max_requests=2,
                 listing_filters=projects,
+                **options,
             )
         )
 
@@ -153,9 +154,9 @@ def test_pages_are_requested_by_the_first_total_and_land_unchanged(spark, tmp_pa
     assert Path(data, "feed_pages.parquet/run_date=2024-02-01/feed=users").is_dir()
 
     served["users.xml?limit=100&offset=100"] = body(users[100:200], 250)
-    serve_and_fetch()
-    assert len(keyed(read_table(data, "feed_pages"), "fetch_id")) == 12
+    assert keyed(serve_and_fetch(), "feed", "page_offset", "ok") == {"users": (100, True), "time_entries": (0, False)}
     assert feed_completeness(spark, data).where("feed = 'users'").first().complete
+    assert len(serve_and_fetch(refetch=True)) == 6 and len(keyed(read_table(data, "feed_pages"), "fetch_id")) == 14
 
 
 def test_a_live_feed_with_several_listings_is_refused_without_their_filters(spark, tmp_path):

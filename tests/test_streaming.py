@@ -13,7 +13,7 @@ from hourbridge.catalog import jobs
 from hourbridge.feeds import xml_reader
 from hourbridge.plans.sync.run import STATE_TABLES
 from hourbridge.sources.storage import Folder, literal_table
-from hourbridge.sources.tables import RUN_LISTINGS, SCHEMAS
+from hourbridge.sources.tables import RUN_LISTINGS, SCHEMAS, Tables
 from hourbridge.streaming.entries import stream_logging_sessions
 from hourbridge.streaming.ledger import (
     RESERVED_KEYS_ABOVE,
@@ -28,7 +28,7 @@ from hourbridge.streaming.sync import stream_sync_all, synced_state
 from tests import builders as make
 from tests.builders import LOGGED, booking, entry, issue, issue_xml, land, pages, read_table, work_order, write_tables
 from tests.messy import RUNS
-from tests.row_by_row import RowByRowSync
+from tests.row_by_row import RowByRowSync, assert_as_replayed
 from tests.support import assert_as_defined, assert_same_rows, defined, keyed
 
 STREAMED = {
@@ -146,7 +146,7 @@ def test_a_run_is_synced_once_its_last_page_lands(spark, shuffled, tmp_path):
     )
     out = tmp_path / "out"
 
-    assert {row.run_date for row in stream_sync_all(spark, data, out).collect()} == {runs[0]}
+    assert {row.run_date for row in stream_sync_all(spark, data, out, hold_unfinished=True).collect()} == {runs[0]}
     land(data, "feed_pages", late)
     reports = stream_sync_all(spark, data, out)
 
@@ -154,7 +154,7 @@ def test_a_run_is_synced_once_its_last_page_lands(spark, shuffled, tmp_path):
     for run in runs:
         assert keyed(reports.where(reports.run_date == run), "step", "status", "changed_rows") == model.run(run)
     for name in STATE_TABLES:
-        assert_same_rows(read_table(synced_state(spark, out), name), model.rows(name))
+        assert_same_rows(Tables(spark, synced_state(spark, out))[name], model.rows(name))
 
 
 def two_listings(run, *extra):
@@ -189,11 +189,7 @@ def test_the_synced_tables_end_the_same_whatever_lands_late(spark, tmp_path, lat
     land(data, "feed_pages", second)
     reports = stream_sync_all(spark, data, out)
 
-    model = RowByRowSync({name: read_table(data, name) for name in SCHEMAS})
-    for run in sorted({page["run_date"] for page in first + second}):
-        assert keyed(reports.where(reports.run_date == run), "step", "status", "changed_rows") == model.run(run)
-    for name in STATE_TABLES:
-        assert_same_rows(read_table(synced_state(spark, out), name), model.rows(name))
+    assert_as_replayed(reports, Tables(spark, synced_state(spark, out)), data)
 
 
 def test_a_sample_run_that_pauses_between_listings_ends_as_the_batch_sync(spark, samples, tmp_path):
@@ -210,21 +206,20 @@ def test_a_sample_run_that_pauses_between_listings_ends_as_the_batch_sync(spark,
     land(data, "feed_pages", late)
     reports = stream_sync_all(spark, data, out)
 
-    model = RowByRowSync(tables)
-    assert late and keyed(reports, "step", "status", "changed_rows") == model.run(run)
-    for name in STATE_TABLES:
-        assert_same_rows(read_table(synced_state(spark, out), name), model.rows(name))
+    assert late
+    assert_as_replayed(reports, Tables(spark, synced_state(spark, out)), data)
 
 
 def test_an_announced_listing_without_pages_holds_back_its_run_and_its_tombstones(spark, tmp_path):
     data, out = write_tables(tmp_path, feed_pages=two_listings(RUNS[0])[:-1], **POSTED), tmp_path / "out"
     Folder(spark, data).write("run_listings", literal_table(spark, [(2, RUNS[0], "time_entries")] * 2, RUN_LISTINGS))
-    assert stream_sync_all(spark, data, out).isEmpty() and synced_state(spark, out) is None
+    assert stream_sync_all(spark, data, out, hold_unfinished=True).isEmpty() and synced_state(spark, out) is None
 
     land(data, "feed_pages", pages("users", [], RUNS[1]))
 
-    assert keyed(stream_sync_all(spark, data, out), "step", "status")["tombstones"] == "skipped"
-    assert_same_rows(read_table(synced_state(spark, out), "work_ledger"), POSTED["work_ledger"])
+    tombstones = stream_sync_all(spark, data, out).where("step = 'tombstones'")
+    assert keyed(tombstones, "run_date", "status") == dict.fromkeys(RUNS[:2], "skipped")
+    assert_same_rows(Tables(spark, synced_state(spark, out)).work_ledger, POSTED["work_ledger"])
 
 
 def test_a_continuous_sync_picks_up_a_run_that_lands_while_it_waits(spark, shuffled, tmp_path):

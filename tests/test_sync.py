@@ -5,16 +5,17 @@ from decimal import Decimal
 
 import pytest
 
-from hourbridge.plans.sync.in_database import DATABASE_TABLES, sync_all_in_database, sync_business_database
+from hourbridge.plans.sync.in_database import sync_all_in_database, sync_business_database
 from hourbridge.plans.sync.nightly import sync_all, sync_replay_runs
 from hourbridge.plans.sync.run import STATE_TABLES, SyncFailed, SyncRun, SyncStopped
 from hourbridge.plans.sync.steps import STEP_NAMES, WAVES
+from hourbridge.plans.sync.write_back import DATABASE_TABLES
 from hourbridge.sources.database import Database, embedded_database
 from hourbridge.sources.storage import Folder
-from hourbridge.sources.tables import SCHEMAS, Tables
+from hourbridge.sources.tables import Tables
 from tests import builders as make
 from tests.builders import booking, employee, entry, issue, note, pages, read_table, user, work_order, write_tables
-from tests.row_by_row import RowByRowSync
+from tests.row_by_row import model_of
 from tests.support import assert_same_rows, defined, fail_to_write, keyed
 
 STORED = {
@@ -48,10 +49,6 @@ def statuses(report):
     return keyed(report, "step", "status", "changed_rows")
 
 
-def model_of(data):
-    return RowByRowSync({name: read_table(data, name) for name in SCHEMAS})
-
-
 def assert_run_matches(model, run_date, folder):
     assert statuses(read_table(folder / "state", "report")) == model.run(run_date)
     for name in STATE_TABLES:
@@ -191,7 +188,7 @@ def test_a_business_database_keeps_its_names_its_keys_and_a_row_typed_during_the
 
     def apply_after_a_typed_row(database, *changes):
         database.execute("""INSERT INTO books.postings ("booked by") VALUES ('clerk')""")
-        apply(database, *changes)
+        return apply(database, *changes)
 
     with embedded_database(spark) as url:
         database = Database(spark, url, names=names)
