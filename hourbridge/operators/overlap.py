@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 
 from hourbridge.functions.text import fingerprint
 from hourbridge.operators.joins import skew_join
+from hourbridge.operators.numbering import number_rows
 from hourbridge.session import task_count
 from hourbridge.sources.storage import stage
 
 RARITY_BUCKETS = 16_384
+FIRST_STRETCH = 8
+STRETCH_GROWTH = 4
+MASK = "aggregate(items, 0L, (bits, item) -> bits | shiftleft(1L, hash(item) & 63))"
 
 
 def similar_sets(rows: DataFrame, threshold: Fraction, *, within: int, min_size: int = 1) -> DataFrame:
@@ -48,22 +52,52 @@ def similar_sets(rows: DataFrame, threshold: Fraction, *, within: int, min_size:
 def earliest_similar(rows: DataFrame, threshold: Fraction, *, within: int, min_size: int = 1) -> DataFrame:
     """For every row, the first by ``since`` and id among itself and its partners in `similar_sets`.
 
-    Returns id, earliest_id and similarity, null where a row names itself. Each distinct set offers
-    only its own first row to its partners, so pairs of rows are never listed.
+    Returns id, earliest_id and similarity, null where a row names itself. The sets that have a rare item
+    stand in a queue by age, and each set tries the queues near it from the front, in ever longer stretches,
+    until nobody is left who is older than its best partner. However many partners a set has, it
+    therefore meets few more than stand before the first of them.
     """
     members = _keyed(rows)
     sets = members.where(F.size("items") >= min_size).groupBy("key", "owner", "at", "items")
     sets = stage(sets.agg(F.min(F.struct("since", "id")).alias("first")))
-    alike = stage(_verified(stage(_candidates(sets, threshold, within)), sets, threshold))
-    both_ways = alike.selectExpr("stack(2, key_a, key_b, key_b, key_a) AS (key, partner)", "similarity")
-    offers = skew_join(both_ways, sets.selectExpr("key AS partner", "first"), "partner", spread_by="key")
-    offers = offers.drop("partner").unionByName(sets.selectExpr("key", "1D AS similarity", "first"))
-    best = offers.groupBy("key").agg(F.min(F.struct("first", "similarity")).alias("best"))
-    return skew_join(members.select("id", "key"), best, "key", "left", spread_by="id").selectExpr(
+    queues, visits = _queues(sets, threshold, within)
+    best = sets.selectExpr("key AS key_a", "struct(first, 1D AS similarity) AS best")
+    tried, reach = 0, FIRST_STRETCH
+    while True:
+        upcoming = queues.where(f"place = {tried}").selectExpr("queue", "first AS upcoming")
+        waiting = skew_join(visits.drop("upcoming", "best"), upcoming, "queue", spread_by="key_a")
+        if (visits := stage(waiting.join(best, "key_a").where("upcoming < best.first"))).isEmpty():
+            break
+        met = skew_join(visits, queues.where(f"place >= {tried} AND place < {reach}"), "queue", spread_by="key_a")
+        older = met.where(f"first < best.first AND {_may_be_similar(threshold)}").select("key_a", "key_b", "first")
+        offers = _verified(stage(older.distinct()), sets, threshold).selectExpr("key_a", "struct(first, similarity)")
+        best = stage(best.union(offers).groupBy("key_a").agg(F.min("best").alias("best")))
+        tried, reach = reach, reach * STRETCH_GROWTH
+    return skew_join(members.selectExpr("id", "key AS key_a"), best, "key_a", "left", spread_by="id").selectExpr(
         "id", "ifnull(best.first.id, id) AS earliest_id", "IF(best.first.id != id, best.similarity, NULL) AS similarity"
     )
 
 
+def _queues(sets: DataFrame, threshold: Fraction, within: int) -> tuple[DataFrame, DataFrame]:
+    """Each set b's ``place`` in each ``queue`` that it stands in, and the queues in which each set a may have partners.
+
+    Similar sets share an item that is rare in both and among the ``rarest`` of one, so those two kinds queue apart.
+    """
+    signed = sets.selectExpr("key", "owner", "at", "first", "items", "size(items) AS size", f"{MASK} AS mask")
+    signed = signed.selectExpr("*", f"posexplode(slice(items, 1, {_rare_count(threshold)})) AS (rarity, item)")
+    signed = signed.withColumn("rarest", F.expr(f"rarity < {_rare_count(2 * threshold / (1 + threshold))}"))
+    name = ["owner", "at", "item", "rarest"]
+    standing, _ = number_rows(signed.drop("items", "rarity"), *name, "first")
+    fronts = stage(standing.groupBy(*name).agg(F.min("row_no").alias("queue")))
+    queues = skew_join(standing, fronts, name, spread_by="key").selectExpr(
+        "queue", "row_no - queue AS place", "first", "key AS key_b", "size AS size_b", "mask AS mask_b"
+    )
+    around = standing.withColumn("at", F.expr(f"explode(sequence(at - {within}, at + {within}))"))
+    around = around.withColumn("rarest", F.expr("explode(IF(rarest, array(true, false), array(true)))"))
+    visits = skew_join(around, fronts, name, spread_by="key", keys_from=standing)
+    return stage(queues), stage(visits.selectExpr("queue", "key AS key_a", "size AS size_a", "mask AS mask_a"))
+
+
 def _keyed(rows: DataFrame) -> DataFrame:
     """The rows with their items in search order and a ``key`` that equal sets of one owner and place share."""
     return stage(rows.withColumn("items", _rarest_first(rows)).withColumn("key", fingerprint("owner", "at", "items")))
@@ -91,33 +125,41 @@ def _rarest_first(rows: DataFrame) -> Column:
 def _candidates(sets: DataFrame, threshold: Fraction, within: int) -> DataFrame:
     """key_a, key_b and apart of the pairs of different sets that may be similar, each once."""
     width = 2 * within + 1
-    mask = "aggregate(items, 0L, (bits, item) -> bits | shiftleft(1L, hash(item) & 63))"
 
     def by_rare_item(side: str, must_share: Fraction, reach: int) -> DataFrame:
-        may_differ = 1 - must_share
-        rare = f"slice(items, 1, int(size * {may_differ.numerator} DIV {may_differ.denominator}) + 1)"
+        rare = f"slice(items, 1, {_rare_count(must_share)})"
         windows = f"sequence(floor((at - {reach}) / {width}), floor((at + {reach}) / {width}))"
         described = (f"{name} AS {name}_{side}" for name in ("key", "at", "size", "mask"))
         return (
-            sets.selectExpr("*", "size(items) AS size", f"{mask} AS mask")
+            sets.selectExpr("*", "size(items) AS size", f"{MASK} AS mask")
             .selectExpr("*", f"explode({windows}) AS window")
             .selectExpr("owner", "window", f"explode({rare}) AS item", *described)
         )
 
     # The smaller set of a pair must have more of its items shared, so it needs fewer rare ones.
     larger, smaller = by_rare_item("a", threshold, 0), by_rare_item("b", 2 * threshold / (1 + threshold), within)
-    # A bit in which two masks differ is an item that one set lacks, which rules most pairs out cheaply.
-    slack = (1 - threshold) / (1 + threshold)
-    unshared = "greatest(bit_count(mask_a ^ mask_b), size_a - size_b)"
     return (
         skew_join(larger, smaller, ["owner", "window", "item"], spread_by="key_a")
-        .where(f"{unshared} * {slack.denominator} <= (size_a + size_b) * {slack.numerator}")
+        .where(_may_be_similar(threshold))
         .where(f"abs(at_a - at_b) <= {within} AND (size_b < size_a OR size_b = size_a AND key_b < key_a)")
         .selectExpr("key_a", "key_b", "abs(at_a - at_b) AS apart")
         .distinct()
     )
 
 
+def _rare_count(must_share: Fraction) -> str:
+    """How many of a set's rarest items are sure to include a shared one."""
+    may_differ = 1 - must_share
+    return f"int(size * {may_differ.numerator} DIV {may_differ.denominator}) + 1"
+
+
+def _may_be_similar(threshold: Fraction) -> str:
+    """A bit in which two masks differ is an item that one set lacks, which rules most pairs out cheaply."""
+    slack = (1 - threshold) / (1 + threshold)
+    unshared = "greatest(bit_count(mask_a ^ mask_b), abs(size_a - size_b))"
+    return f"{unshared} * {slack.denominator} <= (size_a + size_b) * {slack.numerator}"
+
+
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     pairs = candidates
     for side in "ab":

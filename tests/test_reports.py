@@ -1,13 +1,14 @@
 """The reports at their boundaries, worked out by hand on made-up rows."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from hashlib import sha256
 
+from hourbridge.operators import overlap
 from hourbridge.plans.reports.exports import audit_sample
 from hourbridge.plans.reports.hours import top_contributors
-from hourbridge.plans.reports.irregularities import unusual_hours
+from hourbridge.plans.reports.irregularities import near_duplicate_entries, near_duplicate_groups, unusual_hours
 from hourbridge.plans.reports.timesheets import late_logging, timesheet_gaps
-from tests.builders import booking, entry, write_tables
+from tests.builders import WORK_DAY, booking, entry, land, write_tables
 from tests.support import keyed
 
 
@@ -59,3 +60,40 @@ def test_the_audit_draw_can_be_redone_when_its_quota_ends_inside_a_band(spark, t
     drawn = audit_sample(spark, write_tables(tmp_path, work_ledger=[booking(key, work_date=None) for key in keys]))
 
     assert keyed(drawn, "ledger_id", "weight") == {key: 30_001 / 601 for _, key in tickets[:601]}
+
+
+def test_near_copies_share_three_quarters_of_their_words_an_account_and_three_days(spark, tmp_path):
+    entries = [
+        entry(1, comments="Fix the login form"),
+        entry(2, comments="fix login FORM!", spent_on=WORK_DAY + timedelta(3)),
+        entry(3, comments="fix login form", spent_on=WORK_DAY + timedelta(4)),
+        entry(4, comments="fix the login page"),
+        entry(5, comments="Fix the login form", user_id=11),
+        entry(6, comments="Fix the login form", deleted=True),
+    ]
+    data = write_tables(tmp_path, time_entries=entries)
+
+    pairs = near_duplicate_entries(spark, data)
+
+    assert keyed(pairs, "first_id", "second_id", "similarity") == {1: (2, 0.75), 2: (3, 1)}
+    assert keyed(near_duplicate_groups(spark, data), "id", "earliest_id") == {1: 1, 2: 1, 3: 2, 4: 4, 5: 5}
+
+
+def test_numbered_comments_find_their_earliest_copy_in_few_comparisons(spark, tmp_path, monkeypatch):
+    def numbered(key):
+        text = f"worked all day on the support ticket {key}"
+        return entry(key, comments=text, spent_on=WORK_DAY + timedelta(key // 2_000))
+
+    near_misses = [entry(key, comments=f"sent a new draft to client {key} x{key}") for key in range(20_000, 22_000)]
+    data, compared, verify = write_tables(tmp_path, time_entries=near_misses), [], overlap._verified
+    land(data, "time_entries", list(map(numbered, range(20_000))))
+
+    def counting(candidates, *rest):
+        compared.append(candidates.count())
+        return verify(candidates, *rest)
+
+    monkeypatch.setattr(overlap, "_verified", counting)
+    earliest = keyed(near_duplicate_groups(spark, data), "id", "earliest_id")
+
+    assert earliest == {key: max(key // 2_000 - 3, 0) * 2_000 if key < 20_000 else key for key in range(22_000)}
+    assert sum(compared) < 4 * overlap.FIRST_STRETCH * 20_000
