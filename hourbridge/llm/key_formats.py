@@ -10,7 +10,6 @@ import json
 
 # DER tags.
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE, CONSTRUCTED = 0x02, 0x04, 0x06, 0x30, 0x20
-MAX_NESTING = 16
 # How the object ids of password-based encryption in PKCS #5 and PKCS #12 begin.
 PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 OPENSSH_MAGIC = b"openssh-key-v1\0"
@@ -45,18 +44,38 @@ def token_algorithm(header: bytes, signature: bytes) -> str | None:
         return None
 
 
-def _der_elements(data: bytes, depth: int = 0) -> list[tuple[int, bytes | list]]:
-    """The tag and content of the elements that exactly fill ``data``."""
-    elements, at = [], 0
-    while at < len(data):
-        tag, size, at = data[at], data[at + 1], at + 2
-        if size >= 0x80:
-            size, at = int.from_bytes(data[at : at + size - 0x80]), at + size - 0x80
-        if at + size > len(data) or depth > MAX_NESTING:
+def may_open_key(data: bytes, at: int) -> bool:
+    """Whether a key could start here and end with the data, judged in constant time by its first bytes."""
+    if at + 1 < len(data) and data[at] == SEQUENCE:
+        return _der_header(data, at)[2] == len(data)
+    return data.startswith(OPENSSH_MAGIC, at)
+
+
+def _der_header(data: bytes, at: int) -> tuple[int, int, int]:
+    """The tag of the element at this place, and where its content starts and ends."""
+    tag, size, at = data[at], data[at + 1], at + 2
+    if size >= 0x80:
+        size, at = int.from_bytes(data[at : at + size - 0x80]), at + size - 0x80
+    return tag, at, at + size
+
+
+def _der_elements(data: bytes) -> list[tuple[int, bytes | list]]:
+    """The tag and content of the elements that exactly fill ``data``, nested to any depth."""
+    outermost, at = [], 0
+    unfinished = [(outermost, len(data))]
+    while unfinished:
+        elements, limit = unfinished[-1]
+        if at == limit:
+            unfinished.pop()
+            continue
+        tag, start, end = _der_header(data, at)
+        if end > limit:
             raise ValueError("an element overruns the one that holds it")
-        content, at = data[at : at + size], at + size
-        elements.append((tag, _der_elements(content, depth + 1) if tag & CONSTRUCTED else content))
-    return elements
+        content, at = ([], start) if tag & CONSTRUCTED else (data[start:end], end)
+        elements.append((tag, content))
+        if tag & CONSTRUCTED:
+            unfinished.append((content, end))
+    return outermost
 
 
 def _der_format(data: bytes) -> str | None:

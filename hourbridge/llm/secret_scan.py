@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -18,13 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from hourbridge.llm.corpus import map_texts, named, over_all_cores
-from hourbridge.llm.key_formats import private_key_format, token_algorithm
+from hourbridge.llm.key_formats import may_open_key, private_key_format, token_algorithm
 from hourbridge.llm.texts import Texts
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "private_key", "signed_token", "encoded")
 MIN_ASSIGNED_LENGTH = 12
-MAX_ENCODINGS = 3
 
 SECRET_NAMES = "password|passwd|secret|token|api_?key"
 ASSIGNMENT = re.compile(rf"""({SECRET_NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -33,13 +33,21 @@ LOWER_HEX = re.compile(r"[0-9a-f]{16,}")
 
 ANY_HEX = re.compile(r"[0-9a-fA-F]{32,}")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{24,}={0,2}")
-# Line breaks may be written out as \n, as they are inside JSON.
-LINE_BREAK = r"(?:\s|\\[rn])++"
-WRAPPED_BASE64 = re.compile(rf"(?<![A-Za-z0-9+/])((?:[A-Za-z0-9+/]{{60,}}+{LINE_BREAK})++)[A-Za-z0-9+/]*={{0,2}}")
-ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([A-Za-z0-9+/=\\\s]++)-----END \1-----")
+# Where a name or a path may end and a candidate begin, as in MY_KEY_... or keys/...
+SEPARATOR = re.compile(r"[/_-](?=[^=]{24})")
+# What source code puts between a key's lines: breaks, also written as \n, quotes, comment marks and plus signs.
+FILLER = re.compile(r"""(?:\\[rn]|[\s\\"'`#*>,;)]|\(["']|(?<![\w+/])[+/]{1,3}(?![\w+/=]))++""", re.ASCII)
+FULL_LINE = r"[A-Za-z0-9+/]{60,}+(?!=)"
+WRAPPED_BASE64 = re.compile(
+    rf"(?<![A-Za-z0-9+/])({FULL_LINE}(?:{FILLER.pattern}{FULL_LINE})*+)(?:{FILLER.pattern}[A-Za-z0-9+/]+={{0,2}})?"
+)
+ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----((?:[^-]++|-(?!----[BE]))++)-----END \1-----")
 DOTTED = re.compile(r"(?<![\w-])([\w-]{16,}+)\.[\w-]*+\.([\w-]{24,})", re.ASCII)
 HAS_CANDIDATE = rf"(?i:{SECRET_NAMES})|AKIA|-----BEGIN|[0-9a-f]{{16}}|[A-Za-z0-9+/_-]{{24}}"
 
+# The kind and detail of decoded bytes, or None if they are harmless.
+Verdicts = dict[bytes, tuple[str, str] | None]
+
 
 class Secret(NamedTuple):
     kind: str
@@ -53,7 +61,7 @@ def find_secrets(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFram
 
     Each secret has a kind of `KINDS`, a start and exclusive end in code points, and, if it was confirmed by
     its structure, the format as ``detail``. They are ordered by start and then kind, and different
-    kinds may overlap. A null text has none.
+    kinds may overlap. A null text has none, a text of any length is scanned whole, and no rows give no rows.
     """
 
     def scan(texts: Texts) -> list:
@@ -81,48 +89,77 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     return redacted.select(*map(named, docs.columns))
 
 
-def secrets_in(text: str, encodings: int = MAX_ENCODINGS) -> list[Secret]:
-    """The secrets of one text, looking through so many layers of base64 or hex."""
+def secrets_in(text: str, verdicts: Verdicts | None = None) -> list[Secret]:
+    """The secrets of one text, under any number of layers of base64 or hex.
+
+    Each layer is shorter than the last, and ``verdicts`` keeps equal bytes from being searched twice.
+    """
     assigned = (match for match in ASSIGNMENT.finditer(text) if len(match[2]) >= MIN_ASSIGNED_LENGTH)
     matches = zip(PATTERN_KINDS, (assigned, ACCESS_KEY.finditer(text), LOWER_HEX.finditer(text)))
     found = [Secret(kind, *match.span()) for kind, of_kind in matches for match in of_kind]
     reach = 0
-    for secret in sorted(_confirmed(text, encodings), key=lambda secret: (secret.start, -secret.end)):
+    for secret in sorted(_confirmed(text, {} if verdicts is None else verdicts), key=lambda one: (one.start, -one.end)):
         if secret.end > reach:
             found.append(secret)
             reach = secret.end
     return sorted(found, key=lambda secret: (secret.start, KINDS.index(secret.kind)))
 
 
-def _confirmed(text: str, encodings: int) -> Iterator[Secret]:
+def _confirmed(text: str, verdicts: Verdicts) -> Iterator[Secret]:
     for match in DOTTED.finditer(text):
-        if algorithm := token_algorithm(_from_base64(match[1]), _from_base64(match[2])):
-            yield Secret("signed_token", *match.span(), algorithm)
-    for span, data in _decoded_candidates(text) if encodings else ():
-        if key_format := private_key_format(data):
-            yield Secret("private_key", *span, key_format)
-        elif inner := [secret for secret in secrets_in(_as_text(data), encodings - 1) if secret.kind != "hex"]:
-            yield Secret("encoded", *span, inner[0].detail or inner[0].kind)
+        # A name may run into the header, which as JSON begins with eyJ.
+        for start in {0, max(match[1].find("eyJ"), 0)}:
+            if algorithm := token_algorithm(_from_base64(match[1][start:]), _from_base64(match[2])):
+                yield Secret("signed_token", match.start() + start, match.end(), algorithm)
+    for span, data in _decoded_candidates(text):
+        if data not in verdicts:
+            verdicts[data] = _verdict(data, verdicts)
+        if verdict := verdicts[data]:
+            yield Secret(verdict[0], *span, verdict[1])
+
+
+def _verdict(data: bytes, verdicts: Verdicts) -> tuple[str, str] | None:
+    if key_format := private_key_format(data):
+        return "private_key", key_format
+    inner = [secret for secret in secrets_in(_as_text(data), verdicts) if secret.kind != "hex"]
+    return ("encoded", inner[0].detail or inner[0].kind) if inner else None
 
 
 def _decoded_candidates(text: str) -> Iterator[tuple[tuple[int, int], bytes]]:
     for match in ARMOURED.finditer(text):
-        yield match.span(), _from_base64(match[2])
+        # What stands before the closing line, such as a comment mark, usually stands before every line.
+        margin = "\n" + match[2].rpartition("\n")[2]
+        yield match.span(), _from_base64(match[2].replace(margin, "\n") if match[2].count(margin) > 1 else match[2])
     for match in WRAPPED_BASE64.finditer(text):
         # What follows the full lines is either the last line or the next word of the text.
         yield match.span(), _from_base64(match[0])
         yield match.span(1), _from_base64(match[1])
     for match in BASE64.finditer(text):
         yield match.span(), _from_base64(match[0])
+        yield from _after_separators(match)
     for match in ANY_HEX.finditer(text):
         if len(match[0]) % 2 == 0:
             yield match.span(), bytes.fromhex(match[0])
 
 
+def _after_separators(run: re.Match) -> Iterator[tuple[tuple[int, int], bytes]]:
+    """The ends of a run that follow a `SEPARATOR` and may be a key or are text. They all share four decodings."""
+    starts = sorted((separator.end() for separator in SEPARATOR.finditer(run[0])), key=lambda start: start % 4)
+    for phase, in_phase in groupby(starts, lambda start: start % 4):
+        data = _from_base64(run[0][phase:])
+        text_from = len(data) - len(data.decode(errors="replace").rpartition("\ufffd")[2].encode())
+        for start in in_phase:
+            at = start // 4 * 3
+            if at >= text_from or may_open_key(data, at):
+                yield (run.start() + start, run.end()), data[at:]
+            if at >= text_from:
+                break
+
+
 def _from_base64(encoded: str) -> bytes:
     """Either alphabet, padded or not; empty if it does not decode."""
     try:
-        return base64.urlsafe_b64decode(re.sub(LINE_BREAK, "", encoded) + "==")
+        return base64.urlsafe_b64decode(FILLER.sub("", encoded) + "==")
     except ValueError:
         return b""
 

@@ -74,6 +74,28 @@ def test_keys_are_confirmed_in_every_wrapping(name):
         assert (kind, span.strip(), detail) == ("private_key", candidate, name)
 
 
+@pytest.mark.parametrize("name", KEYS)
+def test_keys_are_confirmed_as_source_code_holds_them(name):
+    key, lines = KEYS[name], textwrap.wrap(b64(KEYS[name]), 64)
+    for prefix in ("MY_KEY_", "key-", "keys/", "a/b-c_d/"):
+        assert confirmed(prefix + b64(key)) == [("private_key", b64(key), name)]
+    joints = ("\n# ", "\n//", "\n * ", "\n+", "\n-", '\\n" +\n    "', '" + "', "',\n'", '");\npem.append("')
+    for candidate in (*(armoured(key, joint) for joint in joints), '" +\n  "'.join(lines), "\n// ".join(lines)):
+        assert confirmed(candidate) == [("private_key", candidate, name)]
+
+
+def test_no_depth_of_encoding_or_nesting_hides_a_secret():
+    wrapped, nested = "password = 'made-up-for-the-test'", der(6, NOISE[:8])
+    for layer in range(12):
+        wrapped = wrapped.encode().hex() if layer == 3 else "\n".join(textwrap.wrap(b64(wrapped.encode()), 76))
+        assert confirmed(f"VALUE_{wrapped}") == [("encoded", wrapped, "assign")]
+    for _ in range(3_000):
+        nested = der(0xA0, nested)
+    deep = b64(der(0x30, der(2, b"\1"), der(4, NOISE[:32]), nested))
+
+    assert confirmed(deep) == [("private_key", deep, "sec1")]
+
+
 def test_lookalikes_are_not_reported():
     public_key = der(0x30, ALGORITHM, der(3, NOISE[:33]))
     # Made-up damage: an inner length that overruns, a cut-off key and a byte too many.
@@ -88,7 +110,7 @@ def test_signed_tokens_and_encoded_secrets():
     signed = token(b'{"alg":"HS256","typ":"JWT"}', NOISE[:32])
     twice = b64(b64(b"password = 'made-up-for-the-test'").encode())
 
-    assert confirmed(signed) == [("signed_token", signed, "HS256")]
+    assert confirmed(signed) == confirmed(f"session-{signed}") == [("signed_token", signed, "HS256")]
     assert confirmed(twice) == [("encoded", twice, "assign")]
 
 
@@ -109,6 +131,14 @@ def test_the_query_keeps_exactly_the_plain_matches(spark, samples, tmp_path):
         assert found[key] == (spans.count("assign"), spans.count("access"), spans.count("hex"), sha256(spans), spans)
 
 
+def test_a_confirmed_key_adds_a_span_to_the_plain_ones(spark, tmp_path):
+    documents(spark, [f"AKIA0123456789ABCD {b64(KEYS['pkcs8'])}"]).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = queries.secret_spans(spark, str(tmp_path)).first()
+
+    assert (found.base_sha256, found.spans) == (sha256("access:0:18"), "access:0:18,private_key:19:83")
+
+
 def test_redaction_masks_overlapping_secrets_once_and_leaves_the_rest(spark):
     texts = [*ODD_TEXTS, f"é token=0123456789abcdef0123 and {armoured(KEYS['sec1'])}!"]
     docs = documents(spark, texts, ids=[None] * len(texts), clashing=True)
