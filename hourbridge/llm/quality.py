@@ -8,6 +8,7 @@ accepted and rejected is therefore a quantile of the strengths of the whole corp
 
 from __future__ import annotations
 
+import logging
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from hourbridge.llm.arrays import list_array, offsets_of
 from hourbridge.llm.corpus import map_texts, named, over_all_cores, staged
 from hourbridge.llm.texts import Texts, shingle_hashes, tally
+from hourbridge.operators.joins import narrow_to, skew_join
 
 # The kinds of byte whose shares of a text are features.
 BYTE_KINDS = (
@@ -99,15 +101,19 @@ class Ranker:
         return np.where(has_words, np.clip(strengths, 1 - MAX_STRENGTH, MAX_STRENGTH), -MAX_STRENGTH)
 
 
-def preferences_from_labels(labels: DataFrame, max_per_label: int = 4_000, opponents: int = 8) -> DataFrame:
+def preferences_from_labels(
+    docs: DataFrame, labels: DataFrame, max_per_label: int = 4_000, opponents: int = 8
+) -> DataFrame:
     """Pairs of a ``winner`` with label 1 and a ``loser`` with label 0, from doc_id and ``label``.
 
-    A repeatable sample of at most ``max_per_label`` documents of each label takes part, and each
-    meets ``opponents`` others or more. Rows with a null or any other label are ignored.
+    A repeatable sample of at most ``max_per_label`` of the ``docs`` with each label takes part, and each
+    meets ``opponents`` others or more. Other labels, null ones and those of other documents are ignored.
     """
+    labels = labels.where("label IN (0, 1)").select(F.col("doc_id").cast("bigint"), "label").distinct()
+    labels = staged(labels.join(_ids(docs).distinct(), "doc_id", "left_semi"))
 
     def sample(label: int) -> np.ndarray:
-        ids = labels.where(F.col("label") == label).select(F.col("doc_id").cast("bigint")).dropna().distinct()
+        ids = labels.where(F.col("label") == label).select("doc_id")
         return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_label).toArrow()["doc_id"].to_numpy()
 
     good, bad = sample(1), sample(0)
@@ -120,10 +126,14 @@ def preferences_from_labels(labels: DataFrame, max_per_label: int = 4_000, oppon
 def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = 32_000, ridge: float = 1.0) -> Ranker:
     """Fit on a repeatable sample of at most ``max_pairs`` preferences, given as ``winner`` and ``loser`` ids.
 
-    Only the texts are inputs. Pairs that name no document are ignored, and of rows that share an id
-    one stands for it. Without any pair, all texts with words have equal strength.
+    Only the texts are inputs. Pairs that name other documents go before the sample is drawn, and of rows
+    that share an id one stands for it. Without any pair it warns, and all texts with words have equal strength.
     """
     pairs = preferences.selectExpr("bigint(winner)", "bigint(loser)").toDF("winner", "loser").dropna()
+    named_ids = pairs.selectExpr("winner AS doc_id").union(pairs.select("loser"))
+    present = staged(narrow_to(_ids(docs), named_ids).distinct())
+    for side, opponent in (("winner", "loser"), ("loser", "winner")):
+        pairs = skew_join(pairs, present.toDF(side), side, "left_semi", spread_by=opponent)
     pairs = pairs.orderBy(F.xxhash64("winner", "loser"), "winner", "loser").limit(max_pairs).toArrow()
     pairs = np.array([pairs["winner"].to_numpy(), pairs["loser"].to_numpy()])
     wanted = docs.sparkSession.createDataFrame(pa.table({"doc_id": np.unique(pairs)}), "doc_id bigint")
@@ -136,9 +146,10 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = 32_000,
     ids, features = (column.combine_chunks() for column in measured.toArrow().sort_by("doc_id").columns)
     ids, features = ids.to_numpy(), features.flatten().to_numpy().reshape(len(ids), FEATURE_COUNT)
 
-    winners, losers = np.searchsorted(ids, pairs[:, np.isin(pairs, ids).all(axis=0)])
+    winners, losers = np.searchsorted(ids, pairs)
     weights = np.zeros(FEATURE_COUNT * RAMPS_PER_FEATURE)
     if not len(winners):
+        logging.getLogger(__name__).warning("no preference is between two of the documents, so nothing was learned")
         return Ranker(np.zeros(FEATURE_COUNT), np.ones(FEATURE_COUNT), weights)
     lowest, highest = features.min(axis=0), features.max(axis=0)
     ramps = Ranker(lowest, highest, weights).ramps(features)
@@ -179,7 +190,7 @@ def classify_documents(
     doc_id and ``label``. Tied rows share their fate, so fewer than that share may go. Returns the
     ``keep`` columns, ``strength``, ``score``, the probability of being preferred to a text right on the
     line, and ``accepted``, a score of 0.5 or more. These replace kept columns of the same name.
-    A null or wordless text is always rejected.
+    A null or wordless text is always rejected, a text of any length is measured whole, and no rows give no rows.
     """
     if (reject_share is None) == (labels is None):
         raise ValueError("give either reject_share or labels")
@@ -198,6 +209,10 @@ def classify_documents(
     return judged.select(*map(named, keep), "strength", "score", (F.col("score") >= 0.5).alias("accepted"))
 
 
+def _ids(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint"))
+
+
 def _histogram(amounts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     strengths, amounts = amounts.toArrow().sort_by("strength").columns
     return strengths.to_numpy(), amounts.to_numpy()
@@ -226,8 +241,8 @@ def _best_share(histogram: tuple[np.ndarray, np.ndarray], scored: DataFrame, lab
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Learn from ``labels`` and return the accepted rows with all their columns."""
-    ranker = fit_ranker(docs, preferences_from_labels(labels))
+    """Learn from ``labels`` and return the accepted rows with all their columns; null and wordless texts go."""
+    ranker = fit_ranker(docs, preferences_from_labels(docs, labels))
     others = [name for name in docs.columns if name != "text"]
     packed = docs.select("doc_id", "text", F.struct(*map(named, others)).alias("others"))
     accepted = classify_documents(packed, ranker, labels=labels, keep=["text", "others"]).where("accepted")

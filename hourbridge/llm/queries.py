@@ -34,7 +34,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and predicted label, learned from the labels that are not held out."""
     docs, labels = read_table(spark, data_dir, "documents"), training_labels(spark, data_dir)
-    scored = classify_documents(docs, fit_ranker(docs, preferences_from_labels(labels)), labels=labels)
+    scored = classify_documents(docs, fit_ranker(docs, preferences_from_labels(docs, labels)), labels=labels)
     predicted = F.col("accepted").cast("int").alias("predicted")
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted, "strength")
 

@@ -1,13 +1,15 @@
 import zlib
+from collections import Counter
+from math import log1p, log2, sqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from hourbridge.llm import queries
+from hourbridge.llm import quality, queries
 from hourbridge.llm.quality import bradley_terry, classify_documents, drop_low_quality, fit_ranker
-from tests.llm.corpora import ODD_TEXTS, documents, prose, stored
+from tests.llm.corpora import ODD_TEXTS, documents, prose, repetitive_texts, stored, words_of
 from tests.support import keyed, records
 
 
@@ -21,6 +23,51 @@ def test_the_fit_recovers_the_weights_behind_noisy_preferences():
     assert fitted == pytest.approx(weights, abs=0.08)
 
 
+def plain_features(text):
+    data, words = text.encode(), [word.encode() for word in words_of(text)]
+    lines, shares = [line for line in data.split(b"\n") if line], [n / len(data) for n in Counter(data).values()]
+    trigrams = [tuple(words[start : start + 3]) for start in range(max(len(words) - 2, 1))]
+    return [
+        *(sqrt(sum(byte in kind for byte in data) / len(data)) for kind in quality.BYTE_KINDS),
+        -sum(share * log2(share) for share in shares),
+        log1p(len(words)),
+        log1p(np.mean([len(word) for word in words])),
+        np.mean([len(word) <= 3 for word in words]),
+        np.mean([len(word) > 20 for word in words]),
+        max(Counter(words).values()) / len(words),
+        log1p(len(words) / len(lines)),
+        *(1 - len(set(parts)) / len(parts) for parts in (words, trigrams, lines)),
+    ]
+
+
+def test_features_fit_and_quantile_equal_a_plain_version(spark):
+    texts = [text for text in repetitive_texts() if words_of(text)]
+    pairs = [(key, (7 * key + 3) % len(texts)) for key in range(len(texts))]
+    docs, features = documents(spark, texts), np.array(list(map(plain_features, texts)))
+    scaled = 6 * (features - features.min(axis=0)) / np.maximum(np.ptp(features, axis=0), 0.1)
+    ramps = np.array([[min(max(value - step, 0), 1) for value in row for step in range(6)] for row in scaled])
+    differences, weights = np.array([ramps[winner] - ramps[loser] for winner, loser in pairs]), np.zeros(ramps.shape[1])
+    for _ in range(20_000):
+        weights += 0.002 * (1 / (1 + np.exp(differences @ weights)) @ differences - weights)
+
+    ranker = fit_ranker(docs, spark.createDataFrame(pairs, "winner bigint, loser bigint"))
+    found = keyed(classify_documents(docs, ranker, reject_share=0.3), "doc_id", "strength", "accepted")
+
+    strengths, accepted = zip(*(found[key] for key in range(len(texts))))
+    assert strengths == pytest.approx(ramps @ weights, abs=quality.STRENGTH_STEP)
+    assert list(accepted) == [sum(other <= own for other in strengths) > 0.3 * len(texts) for own in strengths]
+
+
+def test_a_million_labels_or_preferences_of_other_documents_change_nothing(spark):
+    docs = documents(spark, [prose(seed, 80).replace(" ", " " if seed < 15 else "### ") for seed in range(20)])
+    labels = spark.range(10**6).selectExpr("id AS doc_id", "IF(id < 20, int(id < 15), id % 2) AS label")
+    own = quality.preferences_from_labels(docs, labels.where("doc_id < 20"))
+    foreign = spark.range(20, 10**6).selectExpr("id % 25", "id")
+
+    assert records(quality.preferences_from_labels(docs, labels)) == records(own)
+    assert fit_ranker(docs, own.union(foreign)).weights.tolist() == fit_ranker(docs, own).weights.tolist()
+
+
 def test_held_out_labels_are_predicted_and_never_learned_from(spark, samples, tmp_path):
     folder = samples / "sf0.01"
     labels = stored(folder, "labels", "doc_id", "quality")
