@@ -7,6 +7,10 @@ A small node is compared exhaustively on the full sets. A large one branches aga
 documents that are linked with its pivot, which no amount of branching would part. Those near the border
 between the two sides are compared across it until they are connected with the pivot or have met everyone.
 
+Pages from one template also stay together on most branches, without being linked. So before they branch,
+they are sorted by the shingles that set them apart from the pivot, of which linked sets must share one (Xiao
+and others, WWW 2008). Few holders of such a shingle are compared at once; only those in a crowd branch on.
+
 Only enough links to connect each group leave a task, so a huge group costs rows in step with its size.
 """
 
@@ -83,6 +87,7 @@ def near_duplicate_groups(
 
     A null or wordless text is linked with nothing. So is a row without an id, which is kept and has a null
     component_id. Rows that share an id are one document with the links of all. Other columns are ignored.
+    A text of any length is compared whole, and no rows give no rows.
     """
     forest, corpus = Forest.reaching(recall, percent, shingle_words), keyed_texts(docs)
     profiles = staged(_profiles(over_all_cores(corpus), forest))
@@ -145,15 +150,19 @@ def _components(corpus: DataFrame, members: DataFrame, copies: DataFrame, forest
         if crowd.isEmpty():
             break
         levels.append(staged(_against_pivots(crowd, texts, forest)))
-        paths *= forest.branches
-        placed = _placed(levels[-1].selectExpr(*MEMBER, "weight", "explode(children) AS node"), paths)
+        blocks = _by_telling_shingles(levels[-1])
+        cells.append(blocks.where("cell IS NOT NULL").select(*MEMBER, "cell"))
+        if (crowded := blocks.where("cell IS NULL")).isEmpty():
+            break
+        branching, paths = levels[-1].join(crowded, [*MEMBER, "pivot"], "left_semi"), paths * forest.branches
+        placed = _placed(branching.selectExpr(*MEMBER, "weight", "explode(children) AS node"), paths)
 
     def connect(links: DataFrame, *cells: DataFrame) -> DataFrame:
         return staged(connected_components(links.union(_links_within(reduce(DataFrame.union, cells), texts, forest))))
 
     if not levels:
         return connect(copies, *cells)
-    judged = reduce(DataFrame.union, levels).drop("children")
+    judged = reduce(DataFrame.union, levels).drop("children", "telling", "most_telling")
     with_pivots, border = judged.where("linked").select("doc_id", "pivot_id"), _border(judged, forest)
     components = connect(copies.union(with_pivots), *cells, _border_cells(border, exhaustive=False))
 
@@ -195,7 +204,11 @@ def _placed(members: DataFrame, paths: int) -> DataFrame:
 
 
 def _against_pivots(crowd: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """Per member and pivot: their Jaccard ``distance``, and the member's ``children`` unless they are ``linked``."""
+    """Per member and pivot: their Jaccard ``distance`` and, unless they are ``linked``, what places the member next.
+
+    That is its ``children`` and its ``telling`` shingles: the first in an order that puts the pivot's last, so many
+    that a linked set must share one. With a set that is no smaller, it must share one of the ``most_telling``.
+    """
 
     def judge(own: Texts, pivot_texts: pa.Array, nodes: pa.ListArray) -> list:
         pivots = pivot_texts.dictionary_encode()
@@ -205,18 +218,39 @@ def _against_pivots(crowd: DataFrame, texts: DataFrame, forest: Forest) -> DataF
         common = np.array([len(np.intersect1d(one, other, assume_unique=True)) for one, other in pairs])
         union = np.array([len(one) + len(other) for one, other in pairs]) - common
         linked, children = 100 * common >= forest.percent * union, [[]] * len(own)
+        telling, set_sizes = [[]] * len(own), np.array(list(map(len, sets)))
         for row in np.flatnonzero(~linked):
+            own_first = np.argsort(np.isin(*pairs[row], assume_unique=True), kind="stable")
+            telling[row] = sets[row][own_first[: set_sizes[row] * (100 - forest.percent) // 100 + 1]].view(np.int64)
             parents = nodes[row].values.to_numpy()
             copies, sizes = np.tile(sets[row], len(parents)), np.full(len(parents), len(sets[row]))
             children[row] = forest.children(copies, sizes, parents, forest.branches).values.to_numpy()
-        return [1 - common / union, linked, children]
+        most_telling = set_sizes * (100 - forest.percent) // (100 + forest.percent) + 1
+        return [1 - common / union, linked, children, telling, most_telling]
 
     pivots = texts.selectExpr("row_hash AS pivot", "doc_id AS pivot_id", "text AS pivot_text")
     pivots = staged(pivots.join(crowd.select("pivot").distinct(), "pivot", "left_semi").distinct())
     pairs = crowd.groupBy(*MEMBER, "weight", "pivot").agg(F.collect_set("node").alias("nodes"))
     both = skew_join(pairs.join(texts, MEMBER), pivots, "pivot", spread_by="doc_id", keys_from=crowd)
-    columns, keep = "distance double, linked boolean, children array<bigint>", [*MEMBER, "weight", "pivot", "pivot_id"]
-    return map_texts(both, judge, columns, keep, arguments=["pivot_text", "nodes"])
+    columns = "distance double, linked boolean, children array<bigint>, telling array<bigint>, most_telling bigint"
+    return map_texts(both, judge, columns, [*MEMBER, "weight", "pivot", "pivot_id"], arguments=["pivot_text", "nodes"])
+
+
+def _by_telling_shingles(judged: DataFrame) -> DataFrame:
+    """Per member and pivot, each ``cell`` in which it may find a link, or null for a shingle with too many holders.
+
+    A member has no row if it can be linked with nobody who stays under that pivot. As in `_placed`, small
+    sets of holders with the same first member share cells.
+    """
+    held = judged.selectExpr("*", "size(telling) AS paths", "posexplode(telling) AS (place, shingle)").selectExpr(
+        *MEMBER, "pivot", "weight", "paths", "xxhash64(pivot, shingle) AS block", "place < most_telling AS decisive"
+    )
+    measures = ("count(*) AS size", "sum(weight) AS total", "min(row_hash) AS first", "max(paths) AS paths")
+    blocks = held.groupBy("block").agg(F.bool_or("decisive").alias("decisive"), *map(F.expr, measures))
+    cell = f"xxhash64(first, pmod(block, ceil(total * paths / {LEAF_WEIGHT})))"
+    shared = blocks.where("size > 1 AND decisive").selectExpr("block", f"IF(total <= {LEAF_WEIGHT}, {cell}, NULL) cell")
+    met = skew_join(held.select(*MEMBER, "pivot", "block"), staged(shared), "block", spread_by="doc_id")
+    return staged(met.drop("block").distinct())
 
 
 def _each(shingles: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:

@@ -58,6 +58,35 @@ def test_large_nodes_are_branched_without_losing_links(spark, monkeypatch):
     assert keyed(groups, "doc_id", "component_id") == similarity_groups(dict(enumerate(texts)), 85)
 
 
+def templated(count, own_words=12):
+    return [f"{numbered_words('t', 100)} {numbered_words(f'd{key}w', own_words)}" for key in range(count)]
+
+
+def test_links_planted_among_templated_pages_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LEAF_WEIGHT", 40 * near_dedup.LEAST_WEIGHT)
+    pages = templated(500, own_words=20)
+    planted = [" ".join(pages[key].split()[: 105 + key % 16] + [f"x{key}"] * (key % 5)) for key in range(80)]
+    texts = [*pages, *planted]
+
+    groups = keyed(near_duplicate_groups(documents(spark, texts), 85), "doc_id", "component_id")
+
+    assert groups == similarity_groups(dict(enumerate(texts)), 85) and 400 < len(set(groups.values())) < 560
+
+
+def test_of_many_templated_pages_only_those_with_a_partner_are_shipped_to_cells(spark, monkeypatch):
+    pages, shipped, links_within = templated(16_000), [], near_dedup._links_within
+
+    def counting(cells, *rest):
+        shipped.append(cells.distinct().count())
+        return links_within(cells, *rest)
+
+    monkeypatch.setattr(near_dedup, "_links_within", counting)
+    groups = near_duplicate_groups(documents(spark, [*pages, *(f"{page} more" for page in pages[:50])]), 85)
+
+    assert keyed(groups.where("NOT kept"), "doc_id", "component_id") == {16_000 + key: key for key in range(50)}
+    assert sum(shipped) < 500
+
+
 def test_a_wide_border_is_first_crossed_in_linear_work_and_then_by_all_pairs_of_blocks(spark):
     border = spark.range(12).selectExpr(
         "id AS doc_id",
