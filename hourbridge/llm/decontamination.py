@@ -1,21 +1,23 @@
 """Finding benchmark text in training documents, with a suffix array over each shard of the corpus.
 
 A task sorts the word suffixes of each shard that it reads and binary-searches every suffix of every
-test item in it. The corpus is never shuffled. The benchmark is broadcast in parts of bounded size,
-with one pass over the corpus for each part.
+test item in it. The corpus is read once and never shuffled. A small benchmark is broadcast. A large one
+is written to the shared folder in parts of bounded size, which each task reads in turn with pyarrow.
 
 Words are runs of digits, a to z and non-ASCII characters, after A to Z are put in lower case.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,6 @@ from hourbridge.llm.corpus import (
     over_all_cores,
     staged,
     text_blocks,
-    text_bytes,
     utf8,
 )
 from hourbridge.llm.suffix_arrays import search, suffix_array, terminated
@@ -39,11 +40,6 @@ from hourbridge.llm.texts import Texts
 SHARD_BYTES = 2 * 2**20
 BENCHMARK_PART_BYTES = 8 * 2**20
 
-COVERED_WORDS = """
-    aggregate(sort_array(matches), struct(0L AS words, 0L AS reach), (seen, span) -> struct(
-        seen.words + greatest(span.end - greatest(span.start, seen.reach), 0) AS words,
-        greatest(seen.reach, span.end) AS reach)).words"""
-
 
 class _WordString:
     """Texts as one string of word numbers, with a terminator after each text."""
@@ -66,11 +62,35 @@ class _TestSet(_WordString):
         super().__init__(Texts.of(items["text"]))
         self.item_ids = items["item_id"].combine_chunks()
 
-    def search_in(self, shard: _WordString) -> tuple[np.ndarray, Iterator]:
-        """The shard's suffix array, and the steps of the `search` for all test suffixes in it."""
-        order = suffix_array(shard.symbols, self.counts.max(initial=0) + 1)
+    def search_in(self, shard: _WordString, order: np.ndarray) -> Iterator:
+        """The steps of the `search` for all test suffixes in the shard, whose suffix array is ``order``."""
         in_shard = pc.index_in(self.vocabulary, shard.vocabulary).fill_null(-2).to_numpy() + 1
-        return order, search(shard.symbols, order, np.append(-1, in_shard)[self.symbols])
+        return search(shard.symbols, order, np.append(-1, in_shard)[self.symbols])
+
+
+class _Benchmark(NamedTuple):
+    """What tasks get of a benchmark: its parts, more words than any item has, and the size of shard that suits it."""
+
+    parts: Callable[[], Iterable[_TestSet]]
+    depth: int
+    shard_bytes: int
+
+    @classmethod
+    def of(cls, benchmark: DataFrame) -> _Benchmark:
+        items = benchmark.select("item_id", utf8("text").alias("text")).where("length(text) > 0")
+        size, longest = items.selectExpr("ifnull(sum(length(text)), 0)", "ifnull(max(length(text)), 0)").first()
+        # Every shard searches the whole benchmark, so a larger one calls for fewer, larger shards.
+        shape = longest // 2 + 2, max(SHARD_BYTES, min(size, BENCHMARK_PART_BYTES))
+        if size <= BENCHMARK_PART_BYTES:
+            whole = once_per_worker(benchmark.sparkSession, _TestSet, items.distinct().toArrow())
+            return cls(lambda: [whole()], *shape)
+        files = staged(items.distinct().repartition(ceil(size / BENCHMARK_PART_BYTES), *items.columns)).inputFiles()
+        return cls(lambda: (_TestSet(pq.read_table(uri)) for uri in files), *shape)
+
+    def sort(self, texts: Texts) -> tuple[_WordString, np.ndarray]:
+        """The texts as a shard, and its suffix array."""
+        shard = _WordString(texts)
+        return shard, suffix_array(shard.symbols, self.depth)
 
 
 def find_contamination(
@@ -83,33 +103,14 @@ def find_contamination(
     and item_ids, distinct and ascending. These replace kept columns of the same name.
 
     A null text has no words and matches nothing. An item without an id matches but is not listed.
+    A text of any length is searched whole, as a shard of its own if need be, and no rows give no rows.
     """
     id_type = benchmark.schema["item_id"].dataType.simpleString()
-    columns = f"n_words bigint, spans {SPANS}, longest bigint, ids array<{id_type}>"
-    results = ["n_words", "matches", "n_hit", "longest_match", "item_ids"]
-    keep = [name for name in keep if name.lower() not in results]
-    carried = ["text" if name == "text" else f"kept_{index}" for index, name in enumerate(keep)]
-    others = (named(name).alias(alias) for name, alias in zip(keep, carried) if alias != "text")
-    rows = over_all_cores(docs.select("text", *others)).selectExpr(
-        "*",
-        f"CAST(array() AS {SPANS}) AS matches",
-        "0L AS longest_match",
-        f"CAST(array() AS array<{id_type}>) AS item_ids",
-    )
-
-    parts = _test_sets(benchmark)
-    for tests in parts:
-        passed = [name for name in rows.columns if name != "text" or name in keep or tests is not parts[-1]]
-        found = map_texts(rows, partial(_matches, tests, min_words), columns, passed, block_bytes=SHARD_BYTES)
-        so_far = {
-            "matches": F.concat("matches", "spans"),
-            "longest_match": F.greatest("longest_match", "longest"),
-            "item_ids": F.sort_array(F.array_union("item_ids", F.array_compact("ids"))),
-        }
-        rows = found.withColumns(so_far).drop("spans", "longest", "ids")
-        rows = rows if tests is parts[-1] else staged(rows)
-    restored = (F.col(alias).alias(name) for name, alias in zip(keep, carried))
-    return rows.withColumn("n_hit", F.expr(COVERED_WORDS)).select(*restored, *results)
+    columns = f"n_words bigint, matches {SPANS}, n_hit bigint, longest_match bigint, item_ids array<{id_type}>"
+    tests = _Benchmark.of(benchmark)
+    match = partial(_matches, tests, min_words, arrow_schema(f"item_id {id_type}").types[0])
+    found = map_texts(over_all_cores(docs), match, columns, keep, block_bytes=tests.shard_bytes)
+    return found.withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids"))))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 10) -> DataFrame:
@@ -124,48 +125,60 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, min_words: int = 10)
     """For each suffix of each test item, its longest prefix that stands verbatim anywhere in the corpus.
 
     Returns item_id, item_start, n_words, and the first place of the match as doc_id and doc_start.
-    Starts count words from 0. Matches shorter than ``min_words`` are not reported.
+    Starts count words from 0. Matches shorter than ``min_words`` are not reported. A null text matches
+    nothing, and a row without an id is named only if no other has the match.
     """
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     columns = f"item_id {id_type}, item_start bigint, n_words bigint, doc_id bigint, doc_start bigint"
-    schema = arrow_schema(columns)
-
-    def per_shard(tests: Callable[[], _TestSet]) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in text_blocks(batches, SHARD_BYTES):
-                yield arrow_batch(_longest_in(block.sort_by("doc_id"), tests(), min_words), schema)
+    schema, tests = arrow_schema(columns), _Benchmark.of(benchmark)
 
-        return over_all_cores(docs.select("doc_id", utf8("text").alias("text"))).mapInArrow(run, columns)
+    def per_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block.sort_by("doc_id") for block in text_blocks(batches, tests.shard_bytes)):
+            shard, order = tests.sort(Texts.of(block["text"]))
+            for part in tests.parts():
+                yield arrow_batch(_longest_in(block["doc_id"], shard, order, part, min_words), schema)
 
-    found = reduce(DataFrame.union, map(per_shard, _test_sets(benchmark)))
+    found = over_all_cores(docs.select("doc_id", utf8("text").alias("text"))).mapInArrow(per_shard, columns)
     best = F.expr("min_by(struct(n_words, doc_id, doc_start), struct(-n_words, doc_id IS NULL, doc_id, doc_start))")
     return found.groupBy("item_id", "item_start").agg(best.alias("best")).select("item_id", "item_start", "best.*")
 
 
-def _test_sets(benchmark: DataFrame) -> list[Callable[[], _TestSet]]:
-    items = benchmark.select("item_id", utf8("text").alias("text"))
-    parts = max(1, ceil(text_bytes(items) / BENCHMARK_PART_BYTES))
-    items, part = items.where("length(text) > 0").distinct(), F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    tables = (items.where(part == number).toArrow() for number in range(parts))
-    return [once_per_worker(benchmark.sparkSession, _TestSet, table) for table in tables]
+def _matches(benchmark: _Benchmark, min_words: int, id_type: pa.DataType, texts: Texts) -> list:
+    """n_words, matched spans, the words in them, longest match and item ids of each document of a shard."""
+    shard, order = benchmark.sort(texts)
+    longest, documents = np.zeros(len(order), np.int32), len(texts)
+    hit_rows, hit_items = [np.empty(0, np.int64)], [pa.array([], id_type)]
+    for part in benchmark.parts():
+        rows, items = _hits(shard, order, part, min_words, longest)
+        hit_rows.append(rows)
+        hit_items.append(part.item_ids.take(items).cast(id_type))
+    hit_rows = np.concatenate(hit_rows)
+    by_row = pa.concat_arrays(hit_items).take(np.argsort(hit_rows))
 
+    places = np.flatnonzero(longest)
+    rows, starts = shard.locate(places)
+    longest_per_row = np.zeros(documents, np.int32)
+    np.maximum.at(longest_per_row, rows, longest[places])
+    rows, starts, ends = merge_spans(rows, starts, starts + longest[places])
+    spans, hit_words = span_lists(documents, rows, starts, ends), np.bincount(rows, ends - starts, documents)
+    return [shard.counts, spans, hit_words, longest_per_row, list_array(np.bincount(hit_rows, None, documents), by_row)]
 
-def _matches(test_set: Callable[[], _TestSet], min_words: int, texts: Texts) -> list:
-    """n_words, matched spans, longest match and item ids of each document of a shard."""
-    shard, tests = _WordString(texts), test_set()
-    item_of = owners(tests.counts + 1)
+
+def _hits(
+    shard: _WordString, order: np.ndarray, tests: _TestSet, min_words: int, longest: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a document and an item that match. Raises ``longest`` to the match that starts at each place."""
+    item_of, documents = owners(tests.counts + 1), len(shard.counts)
     needed = np.minimum(tests.counts, min_words)[item_of]
-    order, steps = tests.search_in(shard)
-    longest, documents = np.zeros(len(order), np.int32), len(shard.counts)
     pairs = [np.empty(0, np.int64)]
-    for length, suffixes, low, high in steps:
+    for length, suffixes, low, high in tests.search_in(shard, order):
         long_enough = needed[suffixes] <= length
         suffixes, low, high = suffixes[long_enough], low[long_enough], high[long_enough]
         # Suffixes that agree so far have the same range, so each range is walked once.
         firsts, example, range_of = np.unique(low, return_index=True, return_inverse=True)
         sizes = high[example] - firsts
         places = order[spread(firsts, sizes)]
-        longest[places] = length
+        longest[places] = np.maximum(longest[places], length)
 
         fresh = needed[suffixes] == length
         if fresh.any():
@@ -173,27 +186,17 @@ def _matches(test_set: Callable[[], _TestSet], min_words: int, texts: Texts) ->
             items, wanted = np.divmod(_distinct(item_of[suffixes[fresh]] * len(firsts) + range_of[fresh]), len(firsts))
             starts, hits = np.searchsorted(ranges, wanted), np.bincount(ranges)[wanted]
             pairs.append(rows[spread(starts, hits)] << 32 | np.repeat(items, hits))
-
-    places = np.flatnonzero(longest)
-    rows, starts = shard.locate(places)
-    longest_per_row = np.zeros(documents, np.int32)
-    np.maximum.at(longest_per_row, rows, longest[places])
-    spans = span_lists(documents, *merge_spans(rows, starts, starts + longest[places]))
-    rows, items = np.divmod(_distinct(np.concatenate(pairs)), 2**32)
-    item_ids = list_array(np.bincount(rows, minlength=documents), tests.item_ids.take(items))
-    return [shard.counts, spans, longest_per_row, item_ids]
+    return np.divmod(_distinct(np.concatenate(pairs)), 2**32)
 
 
-def _longest_in(block: pa.RecordBatch, tests: _TestSet, min_words: int) -> list:
-    shard = _WordString(Texts.of(block["text"]))
-    order, steps = tests.search_in(shard)
+def _longest_in(doc_ids: pa.Array, shard: _WordString, order: np.ndarray, tests: _TestSet, min_words: int) -> list:
     lengths, lows, highs = np.zeros((3, len(tests.symbols)), np.int64)
-    for length, suffixes, low, high in steps:
+    for length, suffixes, low, high in tests.search_in(shard, order):
         lengths[suffixes], lows[suffixes], highs[suffixes] = length, low, high
     suffixes = np.flatnonzero(lengths >= max(min_words, 1))
     rows, starts = shard.locate(np.array([order[lows[suffix] : highs[suffix]].min() for suffix in suffixes], np.int64))
     items, item_starts = tests.locate(suffixes)
-    return [tests.item_ids.take(items), item_starts, lengths[suffixes], block["doc_id"].take(rows), starts]
+    return [tests.item_ids.take(items), item_starts, lengths[suffixes], doc_ids.take(rows), starts]
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:

@@ -71,9 +71,12 @@ def search(
     suffixes, length = np.flatnonzero(pattern > 0), 0
     low, high = np.zeros_like(suffixes), np.full_like(suffixes, len(order))
     while len(suffixes):
-        wanted = pattern[suffixes + length]
-        low = first_at_least(wanted, low, high)
-        high = first_at_least(wanted + 1, low, high)
+        # Suffixes that begin alike are searched for once.
+        beginnings = (low << 32) + pattern[suffixes + length]
+        _, example, alike = np.unique(beginnings, return_index=True, return_inverse=True)
+        wanted = pattern[suffixes[example] + length]
+        low = first_at_least(wanted, low[example], high[example])
+        low, high = low[alike], first_at_least(wanted + 1, low, high[example])[alike]
         found = low < high
         suffixes, low, high, length = suffixes[found], low[found], high[found], length + 1
         yield length, suffixes, low, high

@@ -6,7 +6,7 @@ import pytest
 from hourbridge.llm import decontamination, queries
 from hourbridge.llm.decontamination import drop_contaminated, find_contamination, longest_matches
 from tests.llm.corpora import LOWER, ODD_TEXTS, documents, prose, sha256, stored
-from tests.support import keyed, plan_of, records
+from tests.support import keyed, nodes, plan_of, records
 
 ODD_ITEMS = {3: "Short Item!", 4: None, 5: "?!", 6: "la " * 12, 7: "漢字"}
 ITEMS = {2: prose(1, 30), 10: prose(1, 18), 8: prose(2, 25), **ODD_ITEMS}
@@ -53,6 +53,7 @@ def test_matches_equal_brute_force_in_any_number_of_parts_and_shards(spark, monk
     found = find_contamination(docs, benchmark(spark, [*ITEMS.items()] * 2), keep=docs.columns)
 
     assert keyed(found, "doc_id", "n_words", "n_hit", "item_ids") == plainly(dict(enumerate(TEXTS)), ITEMS)
+    assert nodes(plan_of(found), "MapInArrow") == 1 and "Scan parquet" not in plan_of(found)
 
 
 def test_longest_matches_name_their_first_place(spark):
