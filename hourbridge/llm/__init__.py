@@ -2,6 +2,9 @@
 
 They take a DataFrame with an integer ``doc_id`` and a ``text``. Spark partitions and shuffles the
 work, and each task handles its texts in blocks of a few megabytes with numpy and Arrow.
+
+A text is never cut: one longer than a block is a block of its own, and its task then needs some tens of
+times the text's size in memory. An empty table gives an empty result with the usual columns.
 """
 
 import sys

@@ -40,7 +40,8 @@ def encode_documents(
 
     No special token is added, but one that is spelled out in a text gets its id. With ``decode``,
     the ids are also turned back into the text ``decoded``. The new columns replace kept ones of the
-    same name. A null text is empty, and bytes that are not UTF-8 become U+FFFD.
+    same name. A null text is empty, and bytes that are not UTF-8 become U+FFFD. A text of any length
+    is encoded whole, and no rows give no rows.
     """
 
     def build(tables: dict) -> tuple[Vocabulary, FragmentEncoder]:

@@ -52,6 +52,7 @@ def remove_recurring_words(docs: DataFrame, min_words: int = 35) -> DataFrame:
 
     A null text has no words. Rows with a null or shared id are documents like any other, but a row
     repeated whole is one document, and each repeat gets its result. Other columns are ignored.
+    A text of any length is searched whole, and no rows give no rows.
     """
     rows = keyed_texts(docs)
     repeated = RepeatedRows.of(rows, F.length("text"))

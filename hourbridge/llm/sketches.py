@@ -102,5 +102,20 @@ def fingerprint_documents(docs: DataFrame, k: int = SKETCH_SIZE, shingle_words:
     return sketched.withColumn("n_shingles", distinct_shingles("sketch", k))
 
 
+def compare_texts(
+    rows: DataFrame, others: Sequence[str], keep: Sequence[str] = ("doc_id",), k: int = SKETCH_SIZE
+) -> DataFrame:
+    """Set each row's ``text`` against its ``others``, further text columns such as an earlier crawl of the page.
+
+    Returns the ``keep`` columns, which must not clash with the rest, ``sketch``, the estimated n_shingles, and for
+    each other column its ``<name>_sketch`` and ``<name>_resemblance``. A null text is empty, a text of any length
+    is sketched whole, and no rows give no rows.
+    """
+    sketches = {"text": "sketch"} | {name: f"{name}_sketch" for name in others}
+    sketched = rows.select(*map(named, keep), *(sketch_of(named(text), k).alias(to) for text, to in sketches.items()))
+    likeness = {f"{name}_resemblance": resemblance("sketch", named(sketches[name]), k) for name in others}
+    return sketched.withColumns({"n_shingles": distinct_shingles("sketch", k)} | likeness)
+
+
 def _share(count: Column, total: Column) -> Column:
     return F.when(total > 0, count / total).when(count.isNotNull(), 1.0)

@@ -49,6 +49,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
 
     A null text is empty. Rows without an id come last, and rows that share one are ordered by a hash of
     their text. A row repeated whole is one document, and each repeat gets its result. Other columns are ignored.
+    A text of any length is searched whole, and no rows give no rows.
     """
     rows, role, windows = keyed_texts(docs), F.col("role"), Windows.of(min_bytes, words=False, witnesses=2)
     repeated = RepeatedRows.of(rows, F.length("text"))

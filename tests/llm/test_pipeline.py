@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
@@ -23,8 +25,12 @@ def test_every_stage_takes_effect_and_a_rerun_resumes(spark, folder, monkeypatch
     docs = documents(spark, [*clean, *junk, clean[3], edited(clean[29], 1, 2), leaked, secret, None], clashing=True)
     docs.selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(f"{folder}/documents.parquet")
 
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    staged_before = set(shared.glob("staged-*"))
+
     result = corpus_pipeline.run(spark, folder, f"{folder}/out")
 
+    assert set(shared.glob("staged-*")) == staged_before
     masked = f"{prose(50, 150)} [SECRET]"
     decoded = keyed(result.withColumn("text", decoded_text(spark, "ids")), "doc_id", "text", "n_chars")
     assert decoded == {key: (text, len(text)) for key, text in [*enumerate(clean), (48, masked)]}
@@ -34,6 +40,9 @@ def test_every_stage_takes_effect_and_a_rerun_resumes(spark, folder, monkeypatch
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
     assert corpus_pipeline.run(spark, folder, f"{folder}/out").count() == 31
+    documents(spark, ["a late arrival"]).write.mode("append").parquet(f"{folder}/documents.parquet")
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run(spark, folder, f"{folder}/out")
 
 
 def test_an_empty_corpus_passes_through(spark, folder):

@@ -19,7 +19,7 @@ from hourbridge.llm.queries import rule_verdicts
 from tests.llm.corpora import CLASHING, documents, prose, repetitive_texts, stored, words_of
 from tests.support import assert_same_rows, keyed, plan_of
 
-LINES = "- a point\n • more…\nand so on... \r\n\n \n- a point\n- a point \n\"Done.\"\n<b>#1 & 50%</b> | ÉTÉ, The END!\n \n"
+LINES = '- a point\n • more…\nso on... \r\n\n \n- a point\n- a point \n"Done."\n<b>#1 & 50%</b> | ÉTÉ, The END!\n \n'
 
 
 def sound(seed, words=60):
