@@ -2,7 +2,8 @@
 
 Each stage takes all that the one before it kept, and its result is written as Parquet, so a lost
 executor costs part of one stage. All but the last return the columns that they were given.
-An empty table passes through every stage as an empty table.
+An empty table passes through every stage as an empty table, and a text of any length is handled whole.
+A stage's intermediate tables are removed when it ends.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from hourbridge.llm.near_dedup import drop_near_duplicates
 from hourbridge.llm.quality import drop_low_quality
 from hourbridge.llm.queries import read_table, training_labels
 from hourbridge.llm.secret_scan import redact_secrets
-from hourbridge.sources.storage import output_folder
+from hourbridge.sources.storage import Folder, output_folder, staging_scope
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +46,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every row's text by its token ``ids`` and n_tokens; a null text has none."""
+    """Replace every row's text by its token ``ids`` and n_tokens, which replace columns so named; null has none."""
     encoded = encode_documents(docs, keep=[name for name in docs.columns if name != "text"])
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
@@ -58,11 +61,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the `STAGES` to the folder's documents. Run again on one ``out_dir``, it skips the finished stages."""
-    out, docs = output_folder(spark, out_dir), read_table(spark, sf_dir, "documents")
+    """Apply the `STAGES` to the folder's documents.
+
+    Run again on one ``out_dir``, it skips the finished stages, and refuses to if the input is not the same.
+    """
+    data, out = Folder(spark, sf_dir).qualified, output_folder(spark, out_dir)
+    inputs = {"folder": data.path} | {name: (data / f"{name}.parquet").size() for name in INPUT_TABLES}
+    if inputs != (pinned := out.load_note("inputs") or out.save_note("inputs", inputs)):
+        raise ValueError(f"{out.path} holds a run on other input: it was {pinned} and is now {inputs}")
+    docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
         if not out.has_table(name):
-            with out.publishing(f"{name}.parquet") as draft:
+            with staging_scope(), out.publishing(f"{name}.parquet") as draft:
                 apply(spark, docs, sf_dir).write.parquet(draft.path)
         docs = read_table(spark, out.path, name)
     return docs
