@@ -101,7 +101,8 @@ def test_a_night_from_an_endpoint_keeps_the_access_key_out_of_what_lands(spark,
 
 
 def test_an_announced_listing_that_never_landed_fails_its_feed(spark, tmp_path):
-    announced = [*[announcement("time_entries", number) for number in (1, 1, 2)], announcement("users", 1, RUN.replace(day=2))]
+    announced = [announcement("time_entries", number) for number in (1, 1, 2)]
+    announced.append(announcement("users", 1, RUN.replace(day=2)))
     data = write_tables(tmp_path, feed_pages=listing(2, [2, 4]), run_listings=announced, **POSTED)
 
     report, audit = sync_announced_run(spark, data), feed_completeness(spark, data)
