@@ -6,7 +6,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbridge.functions.text import distinct_words
@@ -23,6 +23,7 @@ CLUSTER_SEED = 1
 FIT_PARTITIONS = 16
 # The commonest activities are a dimension each in the fit; any others are hashed into as many more.
 OWN_DIMENSIONS = 64
+SETTLED_SHARE = 0.02
 
 
 def predict_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def predict_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_work_profiles(spark: SparkSession, data_dir: str, *, clusters: int = 5, min_entries: int = 20) -> DataFrame:
     """Group accounts into roles by k-means on how their hours divide among the activities.
 
-    The model has a bounded width however many activities there are. Distances are over all of them.
+    The fitted model has a bounded width however many activities there are. Accounts then move to the centre
+    that is nearest over all activities until hardly any does, and distances are over all activities too.
     """
     shares = stage(_activity_shares(Tables(spark, data_dir).live_entries, min_entries))
     if shares.isEmpty():
@@ -63,8 +65,12 @@ def cluster_work_profiles(spark: SparkSession, data_dir: str, *, clusters: int =
     k_means = KMeans(k=clusters, seed=CLUSTER_SEED, maxIter=100, tol=1e-6, solver="row", predictionCol="cluster")
     model = k_means.fit(arranged.withColumn("features", array_to_vector("profile")))
     assigned = model.transform(profiles.withColumn("features", array_to_vector("profile")))
-    members = skew_join(shares, assigned.select("user_id", "cluster"), "user_id", spread_by="activity_id")
-    return _distances_to_centres(stage(members))
+    while True:
+        members = skew_join(shares, assigned.select("user_id", "cluster"), "user_id", spread_by="activity_id")
+        placed = stage(_distances_to_centres(stage(members), clusters))
+        if placed.selectExpr("avg(int(cluster != nearest))").first()[0] <= SETTLED_SHARE:
+            return placed.drop("nearest")
+        assigned = placed.selectExpr("user_id", "nearest AS cluster")
 
 
 def _activity_shares(entries: DataFrame, min_entries: int) -> DataFrame:
@@ -89,20 +95,30 @@ def _profiles(shares: DataFrame) -> DataFrame:
     return hours.select("user_id", F.array(*profile).alias("profile"))
 
 
-def _distances_to_centres(members: DataFrame) -> DataFrame:
-    """How far each account's shares are from the mean of its cluster, counting the activities that it never logs."""
+def _distances_to_centres(members: DataFrame, clusters: int) -> DataFrame:
+    """Each account's ``distance`` from the mean of its cluster, and the ``nearest`` cluster, its own in a tie.
+
+    Activities that the account never logs count too.
+    """
     one_row_per_cluster = members.groupBy("cluster").agg(F.count_distinct("user_id").alias("users"))
-    sums = members.groupBy("cluster", "activity_id").agg(F.sum("share").alias("sum"))
-    centres = sums.join(F.broadcast(one_row_per_cluster), "cluster")
-    centres = stage(centres.selectExpr("cluster", "activity_id", "sum / users AS mean"))
+    users = dict(one_row_per_cluster.collect())
+    means = (F.expr(f"sum(IF(cluster = {at}, share, 0)) / {count} AS mean_{at}") for at, count in users.items())
+    centres = stage(members.groupBy("activity_id").agg(*means))
     # Decimals add up the same in any order, so nothing is left over for an account that logs every activity.
-    squared_means = F.expr("sum(CAST(mean * mean AS decimal(26,25)))")
-    accounts = (
-        skew_join(members, centres, ["cluster", "activity_id"], spread_by="user_id")
-        .groupBy("user_id", "entries", "cluster")
-        .agg(F.expr("sum(pow(share - mean, 2)) AS apart"), squared_means.alias("covered"))
-    )
-    lengths = centres.groupBy("cluster").agg(squared_means.alias("whole"))
-    return accounts.join(F.broadcast(lengths), "cluster").selectExpr(
-        "user_id", "entries", "cluster", "sqrt(apart + double(whole - covered)) AS distance"
+    squared_means = {at: F.expr(f"sum(CAST(mean_{at} * mean_{at} AS decimal(26,25)))") for at in users}
+    lengths = dict(zip(users, centres.agg(*squared_means.values()).first()))
+
+    def distance(at: int) -> Column:
+        if at not in users:
+            return F.lit(float("inf"))
+        unlogged = (F.lit(lengths[at]) - squared_means[at]).cast("double")
+        return F.sqrt(F.expr(f"sum(pow(share - mean_{at}, 2))") + unlogged)
+
+    compared = skew_join(members, centres, "activity_id", spread_by="user_id").groupBy("user_id", "entries", "cluster")
+    return compared.agg(F.array(*map(distance, range(clusters))).alias("to")).selectExpr(
+        "user_id",
+        "entries",
+        "cluster",
+        "to[cluster] AS distance",
+        "IF(array_min(to) < to[cluster] - 1e-9, int(array_position(to, array_min(to))) - 1, cluster) AS nearest",
     )

@@ -183,6 +183,19 @@ def test_distances_are_exact_over_any_number_of_activities(spark, tmp_path):
         assert row["distance"] == pytest.approx(((1 - 1 / sizes[row["cluster"]]) / 2_000) ** 0.5)
 
 
+def test_accounts_settle_at_their_nearest_centre_where_most_activities_are_hashed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hourbridge.plans.models.activities.OWN_DIMENSIONS", 1)
+    hours = np.random.default_rng(1).integers(1, 9, size=(40, 20)) ** 3
+    logged = enumerate(np.ndenumerate(hours))
+    entries = [entry(key, user_id=user, activity_id=kind + 1, hours=spent) for key, ((user, kind), spent) in logged]
+
+    found = cluster_work_profiles(spark, write_tables(tmp_path, time_entries=entries), clusters=3)
+
+    clusters, profiles = found.orderBy("user_id").toArrow()["cluster"].to_numpy(), hours / hours.sum(axis=1)[:, None]
+    centres = np.array([profiles[clusters == cluster].mean(axis=0) for cluster in range(3)])
+    assert (np.linalg.norm(profiles[:, None] - centres, axis=2).argmin(axis=1) == clusters).mean() >= 0.95
+
+
 def test_three_in_four_held_out_links_are_recovered(spark, sample):
     links = keyed(read_table(sample, "tracker_users"), "id", "employee_id")
     rows = learn_identity_matches(spark, sample).collect()
