@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 from math import ceil, log
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +20,9 @@ from hourbridge.sources.storage import stage
 MAX_SLICES = 8192
 # Hot keys are looked for in about this much of the left side; the join itself takes every row.
 SCOUTED_BYTES = 256 * 2**20
+KEY_CELL_BITS = 16
+MAX_KEY_CELLS = 2**16
+MAX_INTERVALS = 16
 
 
 def narrow_to(table: DataFrame, probes: DataFrame) -> DataFrame:
@@ -29,6 +36,20 @@ def narrow_to(table: DataFrame, probes: DataFrame) -> DataFrame:
     return table.join(F.broadcast(probes), probes.columns, "left_semi").selectExpr(*table.columns)
 
 
+def near_keys(probes: DataFrame, key: str) -> Column:
+    """A condition that holds for all the probes' keys and little else, so that a scan of sorted files skips most.
+
+    It is a few intervals of keys. Probes that are spread over more than `MAX_KEY_CELLS` cells exclude nothing.
+    """
+    cells = probes.where(F.isnotnull(key)).groupBy(F.shiftright(key, KEY_CELL_BITS)).agg(F.min(key), F.max(key))
+    spans = sorted(cell[1:] for cell in cells.take(MAX_KEY_CELLS + 1))
+    if not 0 < len(spans) <= MAX_KEY_CELLS:
+        return F.lit(bool(spans))
+    widest_gaps = nlargest(MAX_INTERVALS - 1, range(1, len(spans)), key=lambda at: spans[at][0] - spans[at - 1][1])
+    edges = pairwise([0, *sorted(widest_gaps), len(spans)])
+    return reduce(or_, (F.col(key).between(spans[first][0], spans[end - 1][1]) for first, end in edges))
+
+
 def frequent_values(rows: DataFrame, value: Column, one_in: int) -> DataFrame:
     """``value``, estimated ``count`` and ``share`` of every value that at least one row in ``one_in`` holds.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbridge.functions.hours import HOURS, total
-from hourbridge.operators.joins import narrow_to, skew_join
+from hourbridge.operators.joins import narrow_to, near_keys, skew_join
 from hourbridge.operators.keyed import delete_rows, latest_per_key
 from hourbridge.plans.ledger.posting import highest_ledger_id, new_postings
 from hourbridge.session import side_by_side
@@ -71,7 +71,9 @@ def stream_match_postings(
     seen is kept in narrow Parquet tables instead. A ledger row stays there only until its entry comes.
     """
     job = StreamJob(spark, data_dir, out_dir, pace)
-    entries = GrowingTable(job.out / "seen_entries", f"entry_id bigint, hours {HOURS}, spent_on date, claims bigint")
+    entries = GrowingTable(
+        job.out / "seen_entries", f"entry_id bigint, hours {HOURS}, spent_on date, claims bigint", sort_by="entry_id"
+    )
     waiting = KeyedTable.empty(
         job.out / "unmatched_rows", ["ledger_id"], f"entry_id bigint, ledger_id bigint, booked {HOURS}, work_date date"
     )
@@ -85,7 +87,8 @@ def stream_match_postings(
         earlier_rows = narrow_to(waiting.read(before=batch_id), new_entries.select("entry_id"))
         new_rows = arrivals.where("ledger_id IS NOT NULL").selectExpr(*earlier_rows.columns, "false AS waited")
         rows = stage(new_rows.union(earlier_rows.selectExpr("*", "true")))
-        known = narrow_to(entries.read(before=batch_id + 1), rows.select("entry_id")).selectExpr("*", "true AS matched")
+        nearby = entries.read(before=batch_id + 1).where(near_keys(rows, "entry_id"))
+        known = narrow_to(nearby, rows.select("entry_id")).selectExpr("*", "true AS matched")
         looked_up = stage(skew_join(rows, known, "entry_id", "left", spread_by="ledger_id"))
         compared = looked_up.where("matched").selectExpr(
             "ledger_id",

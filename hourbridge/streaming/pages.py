@@ -14,7 +14,7 @@ from hourbridge.feeds.pages import LISTING_KEY, attempts_per_page, check_fetches
 from hourbridge.feeds.records import accepted, read_records, rejects
 from hourbridge.feeds.specs import ISSUES, TIME_ENTRIES, FeedSpec
 from hourbridge.functions.hours import story_hours, total
-from hourbridge.operators.joins import narrow_to, skew_join
+from hourbridge.operators.joins import narrow_to, near_keys, skew_join
 from hourbridge.operators.keyed import delete_rows, latest_per_key
 from hourbridge.session import side_by_side
 from hourbridge.sources.storage import stage
@@ -34,7 +34,7 @@ class LiveMirror:
     def __init__(self, job: StreamJob, spec: FeedSpec) -> None:
         self._spec = spec
         stored = job.tables[spec.table].withColumn("origin", F.lit(None).cast(ORIGIN))
-        self._table = KeyedTable(job.out / spec.table, ["id"], stored)
+        self._table = KeyedTable(job.out / spec.table, ["id"], stored, sort_by="id")
         self._quarantine = KeyedTable.empty(job.out / "quarantine", ["fetch_id", "position"], REJECTS)
 
     def merge(self, pages: DataFrame, batch_id: int) -> DataFrame:
@@ -44,7 +44,7 @@ class LiveMirror:
         origin = "struct(run_date, listing_id, page_offset, fetch_id, position) AS origin"
         incoming = latest_per_key(accepted(records, spec).selectExpr("id", *spec.values, origin), ["id"], ["origin"])
         local = {name: F.coalesce(f"old.{name}", F.lit(default)) for name, default in spec.local_defaults.items()}
-        stored = narrow_to(self._table.read(before=batch_id), records.select("id"))
+        stored = narrow_to(self._table.read(before=batch_id).where(near_keys(records, "id")), records.select("id"))
         paired = incoming.join(stored.selectExpr("id", "struct(*) AS old"), "id", "left")
         newer, _ = side_by_side(
             pages.sparkSession,
@@ -111,12 +111,12 @@ def stream_distinct_versions(
     job = StreamJob(spark, data_dir, out_dir, pace)
     version = ["id", "updated_on", "issue_id", "spent_on", "hours"]
     schema = "id bigint, updated_on timestamp, issue_id bigint, spent_on date, hours decimal(12,4)"
-    versions = GrowingTable(job.out / "entry_versions", schema)
+    versions = GrowingTable(job.out / "entry_versions", schema, sort_by="id")
 
     def on_batch(pages: DataFrame, batch_id: int) -> None:
         records = accepted(read_records(pages, TIME_ENTRIES, every_fetch=True), TIME_ENTRIES)
         seen = stage(records.select(*version).distinct())
-        known = narrow_to(versions.read(before=batch_id), seen)
+        known = narrow_to(versions.read(before=batch_id).where(near_keys(seen, "id")), seen)
         versions.append(delete_rows(seen, known, version), batch_id)
 
     job.run(of_feeds(job.stream("feed_pages"), TIME_ENTRIES), on_batch)

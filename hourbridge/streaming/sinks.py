@@ -31,13 +31,15 @@ class GrowingTable:
     A job that rereads it in every batch would open ever more small files. So each ten small batches are
     also copied into one hidden bundle, and ten bundles are replaced by the next larger one. `read` takes
     bundles in place of their batches; the partitions themselves stay as they are for other readers.
+    With ``sort_by`` each file holds one range of that column, so that a filter on it skips the other files.
     """
 
     PARTS_PER_BUNDLE = 10
     MAX_BUNDLE_BYTES = 256 * 2**20
 
-    def __init__(self, folder: Folder, schema: str, split_by: Sequence[str] = ()) -> None:
+    def __init__(self, folder: Folder, schema: str, split_by: Sequence[str] = (), sort_by: str | None = None) -> None:
         self._folder = folder
+        self._sort_by = sort_by
         self._schema = StructType.fromDDL(schema)
         self._split_by = split_by
         self._bundles = folder / "_bundles"
@@ -48,7 +50,8 @@ class GrowingTable:
         name = f"batch={batch_id}"
         if not (self._folder / name).exists():
             with self._folder.publishing(name) as draft:
-                rows.select(*self._schema.names).write.partitionBy(*self._split_by).parquet(draft.path)
+                arranged = _sorted(rows.select(*self._schema.names), self._sort_by)
+                arranged.write.partitionBy(*self._split_by).parquet(draft.path)
             self._bundle_before(batch_id + 1)
         return self._folder.spark.read.schema(self._schema).parquet(f"{self._folder.path}/{name}")
 
@@ -63,7 +66,8 @@ class GrowingTable:
             rows = self._rows(bundles, batches)
             if source_bytes(rows) > self.MAX_BUNDLE_BYTES:
                 return
-            self._own_bundles.publish(f"batch={end - span}-{end}", rows.coalesce(1), self._split_by)
+            bundle = _sorted(rows, self._sort_by).coalesce(1)
+            self._own_bundles.publish(f"batch={end - span}-{end}", bundle, self._split_by)
             self._own_bundles.remove(bundles)
             span *= self.PARTS_PER_BUNDLE
 
@@ -93,15 +97,16 @@ class KeyedTable:
     A batch stores only the rows that it changes, as ``<n>-changes``. The first batch stores the whole
     table, as ``<n>-whole``, and so does a later one once the changes are many and large enough to repay
     it. The folders that this job wrote before the previous whole one are then removed; the previous one
-    stays for readers who are still at it.
+    stays for readers who are still at it. ``sort_by`` is as in `GrowingTable`.
     """
 
     LAYOUT = "_layout"
     LEAST_PARTS_TO_REWRITE = 10
     LEAST_SHARE_TO_REWRITE = 0.25
 
-    def __init__(self, folder: Folder, keys: Sequence[str], initial: DataFrame) -> None:
+    def __init__(self, folder: Folder, keys: Sequence[str], initial: DataFrame, sort_by: str | None = None) -> None:
         self._folder = folder
+        self._sort_by = sort_by
         self._keys = list(keys)
         self._initial = initial
         self._schema = initial.schema.toNullable()
@@ -125,9 +130,10 @@ class KeyedTable:
             self._folder.save_note(self.LAYOUT, {"keys": self._keys, "schema": self._schema.toDDL()})
         changes = rows.selectExpr(*self._schema.names, f"{remove_if} AS _removed", f"{batch_id}L AS _batch")
         if parts and not self._rewrite_repays(parts):
-            self._written.publish(f"{batch_id:010}-changes", changes)
+            self._written.publish(f"{batch_id:010}-changes", _sorted(changes, self._sort_by))
             return
-        self._written.publish(f"{batch_id:010}-whole", self._merge(self.read(batch_id), changes))
+        whole = self._merge(self.read(batch_id), changes)
+        self._written.publish(f"{batch_id:010}-whole", _sorted(whole, self._sort_by))
         if parts:
             self._written.remove([name for name in self._folder.names() if name < parts[0]])
 
@@ -155,3 +161,7 @@ class KeyedTable:
     def _current_parts(self, before: int | None) -> list[str]:
         names = [name for name in self._folder.names() if before is None or int(name.partition("-")[0]) < before]
         return names[max((index for index, name in enumerate(names) if name.endswith("-whole")), default=0) :]
+
+
+def _sorted(rows: DataFrame, column: str | None) -> DataFrame:
+    return rows.orderBy(column) if column else rows

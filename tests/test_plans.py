@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from hourbridge.feeds.pages import of_feeds, of_run
 from hourbridge.feeds.records import newest_snapshot, read_records
 from hourbridge.feeds.specs import TIME_ENTRIES
-from hourbridge.operators.joins import narrow_to, skew_join
+from hourbridge.operators.joins import narrow_to, near_keys, skew_join
 from hourbridge.plans.ledger.posting import due_entries
 from hourbridge.plans.mirrors.changes import compare_mirror
 from hourbridge.plans.planning.progress_logs import plan_change_history
@@ -56,6 +56,17 @@ def test_a_few_probes_reach_a_large_table_without_shuffling_it(spark):
     assert "Join" not in plan_of(narrow_to(spark.range(5), spark.range(10**12)))
 
 
+def test_the_intervals_near_some_keys_hold_them_all_and_leave_out_the_widest_gaps(spark, monkeypatch):
+    monkeypatch.setattr("hourbridge.operators.joins.MAX_INTERVALS", 2)
+    table = spark.range(-(10**7), 10**7, 10**6)
+    probes = table.where("id / 1e6 IN (-9, -7, 5, 8)").union(table.selectExpr("bigint(NULL)"))
+
+    assert [row.id // 10**6 for row in table.where(near_keys(probes, "id")).collect()] == [-9, -8, -7, 5, 6, 7, 8]
+    assert table.where(near_keys(probes.limit(0), "id")).isEmpty()
+    monkeypatch.setattr("hourbridge.operators.joins.MAX_KEY_CELLS", 3)
+    assert table.where(near_keys(probes, "id")).count() == 20
+
+
 def test_pages_fetched_once_are_cut_into_records_without_a_shuffle_or_sort(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("hourbridge.operators.sizing.SMALL_BYTES_PER_CORE", 1)
     data = write_tables(tmp_path, feed_pages=pages("time_entries", [entry_xml(entry(key)) for key in range(250)]))

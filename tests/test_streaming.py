@@ -243,6 +243,27 @@ def test_a_continuous_sync_picks_up_a_run_that_lands_while_it_waits(spark, shuff
     assert synced_while_running
 
 
+@pytest.mark.parametrize("name", ["stream_mirror_entries", "stream_distinct_versions", "stream_match_postings"])
+def test_a_small_batch_reads_only_the_stored_files_near_its_ids(spark, tmp_path, as_if_large, monkeypatch, name):
+    entries = [entry(key * 10**6) for key in random.Random(5).sample(range(400), 400)]
+    landed = pages("time_entries", list(map(make.entry_xml, entries)))
+    data, out, scanned = write_tables(tmp_path, time_entries=entries, feed_pages=landed), tmp_path / "out", []
+    jobs()[name](spark, data, out)
+
+    def measuring(table, probes):
+        table.collect()
+        scan = table._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+        return table
+
+    monkeypatch.setattr(f"{jobs()[name].__module__}.narrow_to", measuring)
+    land(data, "feed_pages", pages("time_entries", [make.entry_xml(entry(key * 10**6)) for key in (3, 9)], listing=2))
+    land(data, "work_ledger", [booking(key, key * 10**6) for key in (3, 9)])
+    jobs()[name](spark, data, out)
+
+    assert 2 <= max(scanned) <= 120
+
+
 def test_growing_table_opens_no_file_of_other_runs(spark, tmp_path):
     schema = "fetch_id bigint, run_date date"
     table = GrowingTable(Folder(spark, tmp_path), schema, split_by=["run_date"])
