@@ -52,8 +52,9 @@ def net_changes(batches: Sequence[DataFrame], key: str) -> DataFrame:
 
 
 def with_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """`upsert_rows`, except that a change on which ``_removed`` is true takes its key out of the table."""
-    return delete_rows(table, changes, [key]).union(changes.where("NOT _removed").selectExpr(*table.columns))
+    """`upsert_rows`, except that a change with ``_removed``, which needs no column but the key, takes that key out."""
+    added = changes.where("NOT _removed")
+    return delete_rows(table, changes, [key]).unionByName(added, allowMissingColumns=True).selectExpr(*table.columns)
 
 
 def update_rows(table: DataFrame, rows: DataFrame, keys: Sequence[str], among: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The ledger is always written before the entries' flags, and each posted row names its entry in
 ``source_entry_id``. A stop between the two writes therefore loses nothing: the row keeps the
-entry from being posted again, and the flags are repaired from it.
+entry from being posted again, and the flags are repaired from it. Of tables that are kept in key
+ranges, as `hourbridge.sources.warehouse` describes, only the ranges that change are written.
 """
 
 from __future__ import annotations
@@ -101,14 +102,14 @@ def post_to_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Calling it again with the same ``out_dir`` finishes an attempt that was stopped.
     """
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
-    last_id = highest_ledger_id(tables.work_ledger, tables.time_entries)
-    if not out.has_table("work_ledger"):
-        out.write("work_ledger", tables.work_ledger.unionByName(new_postings(tables, last_id)))
-    ledger = Tables(spark, out.path).work_ledger
-    if not out.has_table("time_entries"):
-        flags = stage(new_flags(tables.replace(work_ledger=ledger)))
-        out.write("time_entries", update_rows(tables.time_entries, flags, ["id"], among=OPEN_ENTRY))
-    return ledger.where(F.col("ledger_id") > last_id)
+    last_id, written = highest_ledger_id(tables.work_ledger, tables.time_entries), Tables(spark, out.path)
+    if not written.has("work_ledger"):
+        postings = new_postings(tables, last_id)
+        tables.store_next("work_ledger", out, tables.work_ledger.unionByName(postings), postings)
+    if not written.has("time_entries"):
+        flags = stage(new_flags(tables.replace(work_ledger=written.work_ledger)))
+        tables.store_next("time_entries", out, update_rows(tables.time_entries, flags, ["id"], among=OPEN_ENTRY), flags)
+    return written.work_ledger.where(F.col("ledger_id") > last_id)
 
 
 def retract_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -117,12 +118,14 @@ def retract_postings(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Calling it again with the same ``out_dir`` finishes an attempt that was stopped.
     """
     tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
-    retractions = stage(new_retractions(tables))
-    if not out.has_table("work_ledger"):
-        out.write("work_ledger", without_retracted(tables.work_ledger, retractions))
-    if not out.has_table("time_entries"):
-        out.write("time_entries", update_rows(tables.time_entries, retractions, ["id"], among=DELETED_WITH_KEY))
-    return Tables(spark, out.path).work_ledger
+    retractions, written = stage(new_retractions(tables)), Tables(spark, out.path)
+    if not written.has("work_ledger"):
+        keys = retractions.select("ledger_id").distinct()
+        tables.store_next("work_ledger", out, without_retracted(tables.work_ledger, retractions), keys, removed=True)
+    if not written.has("time_entries"):
+        entries = update_rows(tables.time_entries, retractions, ["id"], among=DELETED_WITH_KEY)
+        tables.store_next("time_entries", out, entries, retractions)
+    return written.work_ledger
 
 
 def repair_posting_flags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -22,6 +22,13 @@ def compare_mirror(tables: Tables, records: DataFrame, spec: FeedSpec) -> DataFr
     return compare_snapshot(tables[spec.table], newest_snapshot(records, spec), "id", spec.local_defaults)
 
 
+def near_differences(stored: DataFrame, records: DataFrame, spec: FeedSpec) -> tuple[DataFrame, DataFrame]:
+    """A mirror and the accepted records, both less the ranges of ids in which the records equal the live rows."""
+    listed, compared = accepted(records, spec), ["id", *spec.values]
+    ranges = differing_ranges(stored.where(_is_live(spec)).select(*compared).fillna(""), listed.select(*compared), "id")
+    return ranges.keep(stored), ranges.keep(listed)
+
+
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a sync: label each account, issue and entry insert, update, unchanged or absent."""
     return _for_each_feed(Tables(spark, data_dir), compare_mirror, "change")
@@ -34,11 +41,9 @@ def mirror_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def drift(tables: Tables, records: DataFrame, spec: FeedSpec) -> DataFrame:
-        stored, listed, compared = tables[spec.table], accepted(records, spec), ["id", *spec.values]
-        live = "NOT deleted" if spec is TIME_ENTRIES else "true"
-        ranges = differing_ranges(stored.where(live).select(*compared).fillna(""), listed.select(*compared), "id")
-        merged = compare_mirror(tables.replace(**{spec.table: ranges.keep(stored)}), ranges.keep(listed), spec)
-        return merged.where(f"change IN ('insert', 'update') OR (change = 'absent' AND {live})")
+        stored, listed = near_differences(tables[spec.table], records, spec)
+        merged = compare_mirror(tables.replace(**{spec.table: stored}), listed, spec)
+        return merged.where(f"change IN ('insert', 'update') OR (change = 'absent' AND {_is_live(spec)})")
 
     return _for_each_feed(Tables(spark, data_dir), drift, "change")
 
@@ -52,6 +57,10 @@ def diff_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each_feed(Tables(spark, data_dir), cells, "column_name", "old_value", "new_value")
 
 
+def _is_live(spec: FeedSpec) -> str:
+    return "NOT deleted" if spec is TIME_ENTRIES else "true"
+
+
 def _for_each_feed(
     tables: Tables, compare: Callable[[Tables, DataFrame, FeedSpec], DataFrame], *columns: str
 ) -> DataFrame:

@@ -26,6 +26,7 @@ from hourbridge.plans.ingest.landing import (
     planned_listings,
     with_filters,
 )
+from hourbridge.plans.sync.in_warehouse import WarehouseRun
 from hourbridge.plans.sync.run import REPORT_SCHEMA, SyncRun, input_tables
 from hourbridge.sources.storage import Folder, literal_table, output_folder, staging_scope
 from hourbridge.sources.tables import RUN_LISTINGS, Tables
@@ -54,7 +55,8 @@ def sync_from_tracker(
 
     Pages come from ``source`` or the tracker at ``endpoint``, for a ``run_date`` and ``listing_filters`` as in
     `hourbridge.plans.ingest.landing.fetch_run`. Without a ``run_date`` the newest run that ``data_dir`` records
-    is fetched again, by default from that recording. The first attempt starts from ``state_dir`` or ``data_dir``.
+    is fetched again, by default from that recording. The first attempt starts from ``state_dir`` or ``data_dir``;
+    tables that are kept in ranges there stay so.
     """
     recording, night = Tables(spark, data_dir), output_folder(spark, out_dir)
     source = page_source(recording, source, endpoint, access_key, max_requests)
@@ -70,8 +72,9 @@ def sync_from_tracker(
         fetch = attempt.save_note("fetch", {"status": status, "pages_so_far": landed})
     newly_landed = fetch["pages_so_far"] - (previous.load_note("fetch") or {}).get("pages_so_far", 0)
 
-    tables = input_tables(spark, data_dir, night.path, f"{previous.path}/state" if number > 1 else state_dir)
-    steps = SyncRun(tables, attempt, run_date=run_date, announced=True).execute().report
+    tables = input_tables(recording, night.path, f"{previous.path}/state" if number > 1 else state_dir)
+    run = WarehouseRun if tables.ranged("time_entries") else SyncRun
+    steps = run(tables, attempt, run_date=run_date, announced=True).execute().report
     report = literal_table(spark, [(0, "fetch", fetch["status"], newly_landed)], REPORT_SCHEMA).union(steps)
     return attempt.write("report", report.select(F.lit(number).alias("attempt"), "*").coalesce(1))
 

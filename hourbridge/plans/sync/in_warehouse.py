@@ -9,7 +9,7 @@ from __future__ import annotations
 from contextlib import ExitStack
 from datetime import date
 from decimal import Decimal
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,11 @@ from hourbridge.feeds.pages import run_dates
 from hourbridge.feeds.records import newest_snapshot
 from hourbridge.feeds.specs import FEEDS
 from hourbridge.functions.hours import HOURS_PER_POINT
+from hourbridge.functions.ranges import range_start
 from hourbridge.operators.joins import narrow_to
 from hourbridge.operators.keyed import with_changes
 from hourbridge.plans.ledger.posting import open_entry_ids
+from hourbridge.plans.mirrors.changes import near_differences
 from hourbridge.plans.sync.run import REPORT_SCHEMA, STATE_TABLES, SyncRun, input_tables
 from hourbridge.plans.sync.steps import Step, Workspace, merged_rows
 from hourbridge.session import side_by_side, task_count
@@ -37,14 +39,23 @@ class WarehouseRun(SyncRun):
     """A run that publishes its tables as `hourbridge.sources.warehouse` describes.
 
     Input tables that are in that form keep their layout. The others are converted, once, to ``buckets``,
-    by default one for each task of a heavy stage, and files of about ``file_rows``.
+    by default one for each task of a heavy stage, and files of about ``file_rows``. With ``by_digest`` a feed
+    is shuffled only where its digests differ from the mirror's, which pays if changes are few or close together.
     """
 
     def __init__(
-        self, tables: Tables, folder: Folder, *, buckets: int | None = None, file_rows: int = FILE_ROWS, **options: Any
+        self,
+        tables: Tables,
+        folder: Folder,
+        *,
+        buckets: int | None = None,
+        file_rows: int = FILE_ROWS,
+        by_digest: bool = False,
+        **options: Any,
     ) -> None:
         super().__init__(tables, folder, **options)
-        self._layout = Layout(buckets or task_count(tables.spark), file_rows)
+        self._new_table = partial(_empty_table, tables.spark, buckets=buckets, file_rows=file_rows)
+        self._by_digest = by_digest
 
     def execute(self, stop_after: str | None = None) -> WarehouseRun:
         if self._published.exists():
@@ -63,10 +74,13 @@ class WarehouseRun(SyncRun):
             work.tables["work_ledger"] = narrow_to(work.tables.work_ledger, stage(open_entry_ids(work.tables)))
 
     def _compute(self, step: Step, work: Workspace) -> DataFrame:
-        if not (step.feed and (mirror := self._before.ranged(step.table))):
+        if not step.feed:
             return step.compute(work)
-        snapshot = mirror.aligned(newest_snapshot(work.intake.records, step.feed))
-        return merged_rows(work.tables[step.table], snapshot, step.feed)
+        stored, records, mirror = work.tables[step.table], work.intake.records, self._before.ranged(step.table)
+        if self._by_digest:
+            stored, records = near_differences(stored, records, step.feed)
+        snapshot = newest_snapshot(records, step.feed)
+        return merged_rows(stored, mirror.aligned(snapshot) if mirror else snapshot, step.feed)
 
     def _store(self, name: str, work: Workspace, draft: Folder) -> None:
         if (changes := work.net_changes(name)) is not None:
@@ -75,8 +89,7 @@ class WarehouseRun(SyncRun):
             stored.store_changed(changes, draft, name)
             return
         rows = self._before[name] if changes is None else with_changes(self._before[name], changes, KEYS[name])
-        layout = self._layout if name in MIRRORS else self._layout._replace(buckets=None)
-        RangedTable(self._spark, SCHEMAS[name], layout).store_whole(rows, draft, name)
+        self._new_table(name).store_whole(rows, draft, name)
 
 
 def sync_warehouse(
@@ -89,6 +102,7 @@ def sync_warehouse(
     database: str | None = None,
     buckets: int | None = None,
     file_rows: int = FILE_ROWS,
+    by_digest: bool = False,
     hours_per_point: Decimal = HOURS_PER_POINT,
 ) -> DataFrame:
     """Apply the landed runs not applied yet, oldest first, to bucketed tables. Returns their step reports.
@@ -102,22 +116,49 @@ def sync_warehouse(
     Every job reads a run's ``state`` like any data folder. With a ``database``, the catalog's five tables
     in it are also moved to the newest state, for those who query by SQL.
     """
-    tables, out = input_tables(spark, data_dir, feed_dir, state_dir), output_folder(spark, out_dir)
+    tables, out = input_tables(Tables(spark, data_dir), feed_dir, state_dir), output_folder(spark, out_dir)
     begun = [date.fromisoformat(name) for name in out.names()]
     last = max((run_date for run_date in begun if (out / f"{run_date}/state").exists()), default=None)
     if last:
         tables = tables.taking(f"{out.path}/{last}/state", STATE_TABLES)
-    options = {"buckets": buckets, "file_rows": file_rows, "hours_per_point": hours_per_point, "announced": True}
+    options = {"buckets": buckets, "file_rows": file_rows, "by_digest": by_digest, "hours_per_point": hours_per_point}
     reports = literal_table(spark, [], f"run_date date, {REPORT_SCHEMA}")
     for run_date in [landed for landed in run_dates(tables.feed_pages) if landed >= max(begun, default=landed)]:
         if run_date != last:
-            run = WarehouseRun(tables, out / str(run_date), run_date=run_date, **options).execute()
+            run = WarehouseRun(tables, out / str(run_date), run_date=run_date, announced=True, **options).execute()
             tables, last, reports = run.state, run_date, reports.union(run.report.select(F.lit(run_date), "*"))
     if database and last:
         register_state(spark, f"{out.path}/{last}/state", database)
     return reports
 
 
+def store_in_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    buckets: int | None = None,
+    file_rows: int = FILE_ROWS,
+) -> DataFrame:
+    """Write the folder's keyed tables anew in ranges and buckets, and list each range with its rows and keys.
+
+    This moves plain tables into that form, changes the layout of a state, or gathers a state that is spread
+    over many nights' folders so that those can go. Calling it again with the same ``out_dir`` finishes it.
+    """
+    tables, out = Tables(spark, data_dir), output_folder(spark, out_dir)
+
+    def convert(name: str) -> DataFrame:
+        if not Tables(spark, out.path).has(name):
+            _empty_table(spark, name, buckets, file_rows).store_whole(tables[name], out, name)
+        stored = Tables(spark, out.path).ranged(name)
+        place = F.lit(name).alias("table_name"), range_start(stored.key, stored.partitions).alias("keys_from")
+        measures = "count(*) AS rows", f"min({stored.key}) AS first_key", f"max({stored.key}) AS last_key"
+        return stored.rows.groupBy(*place).agg(*map(F.expr, measures))
+
+    names = [*STATE_TABLES, *filter(tables.has, ["employees"])]
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(convert, name) for name in names)))
+
+
 def register_state(spark: SparkSession, state_dir: str, database: str) -> None:
     """Point the tables of a catalog database at a state in ranges: the newest, or an older one to go back."""
     state, folder = Tables(spark, state_dir), Folder(spark, state_dir).qualified
@@ -131,3 +172,8 @@ def state_partitions(spark: SparkSession, state_dir: str) -> DataFrame:
     state = Tables(spark, state_dir)
     rows = [(name, *partition) for name in STATE_TABLES for partition in state.ranged(name).partitions.items()]
     return literal_table(spark, rows, "table_name string, keys_from bigint, location string")
+
+
+def _empty_table(spark: SparkSession, name: str, buckets: int | None, file_rows: int) -> RangedTable:
+    buckets = (buckets or task_count(spark)) if name in MIRRORS else None
+    return RangedTable(spark, SCHEMAS[name], Layout(buckets, file_rows))

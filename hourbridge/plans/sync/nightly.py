@@ -39,7 +39,7 @@ def sync_all(
     All tables are read from ``data_dir``, except the pages if ``feed_dir`` is given and the five
     tables that the sync changes if ``state_dir`` is, which is usually the last run's ``state``.
     """
-    tables, folder = input_tables(spark, data_dir, feed_dir, state_dir), output_folder(spark, out_dir)
+    tables, folder = input_tables(Tables(spark, data_dir), feed_dir, state_dir), output_folder(spark, out_dir)
     return SyncRun(tables, folder, run_date=run_date, hours_per_point=hours_per_point).execute().report
 
 
@@ -57,7 +57,7 @@ def sync_announced_run(
 
     Prefer this wherever the fetch announces its listings: pages alone cannot show that a whole listing was lost.
     """
-    tables, folder = input_tables(spark, data_dir, feed_dir, state_dir), output_folder(spark, out_dir)
+    tables, folder = input_tables(Tables(spark, data_dir), feed_dir, state_dir), output_folder(spark, out_dir)
     return SyncRun(tables, folder, run_date=run_date, hours_per_point=hours_per_point, announced=True).execute().report
 
 

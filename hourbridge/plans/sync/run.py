@@ -28,7 +28,7 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from hourbridge.feeds.pages import latest_run, of_run
 from hourbridge.feeds.specs import FeedSpec
@@ -64,9 +64,8 @@ class Outcome(NamedTuple):
     rows_schema: str | None = None
 
 
-def input_tables(spark: SparkSession, data_dir: str, feed_dir: str | None, state_dir: str | None) -> Tables:
-    """The tables of ``data_dir``, but what has landed from ``feed_dir`` and the changing ones from ``state_dir``."""
-    tables = Tables(spark, data_dir)
+def input_tables(tables: Tables, feed_dir: str | None, state_dir: str | None) -> Tables:
+    """The tables, but what has landed from ``feed_dir`` and the changing ones from ``state_dir``, where given."""
     if feed_dir:
         tables = tables.taking(feed_dir, ["feed_pages", "run_listings"])
     return tables.taking(state_dir, STATE_TABLES) if state_dir else tables

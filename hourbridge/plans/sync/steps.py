@@ -61,9 +61,7 @@ class Workspace:
             rows.selectExpr(*(name for name in self.tables[table].columns if name in rows.columns), f"{gone} _removed")
             for rows, gone in self._changes.get(table, ())
         ]
-        if not batches:
-            return None
-        return self.tables[table].limit(0).unionByName(net_changes(batches, KEYS[table]), allowMissingColumns=True)
+        return net_changes(batches, KEYS[table]) if batches else None
 
     def _change(self, table: str, result: DataFrame, rows: DataFrame, removed: bool = False) -> None:
         self.tables[table] = result

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourbridge.sources.storage import Folder, literal_table
 from hourbridge.sources.warehouse import RangedTable
@@ -71,6 +72,18 @@ class Tables:
         other = Tables(self.spark, folder)
         return self.replace(**{name: other._opened(name) for name in names})
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds the table, in either form."""
+        folder = Folder(self.spark, self.folder)
+        return folder.has_table(name) or RangedTable.open(folder, name, SCHEMAS[name]) is not None
+
+    def store_next(self, name: str, out: Folder, whole: DataFrame, changed: DataFrame, removed: bool = False) -> None:
+        """Publish a table's next state in its present form: ``whole``, or only the ranges of the ``changed`` rows."""
+        if ranged := self.ranged(name):
+            ranged.store_changed(changed.withColumn("_removed", F.lit(removed)), out, name)
+        else:
+            out.write(name, whole)
+
     def _opened(self, name: str) -> DataFrame | RangedTable:
         if name not in self._frames:
             folder = Folder(self.spark, self.folder)

@@ -116,22 +116,23 @@ class RangedTable:
             sql(f"ALTER TABLE {name} " + (f"{spec[start]} SET {at[start]}" if start in at else f"DROP {spec[start]}"))
 
     def store_whole(self, rows: DataFrame, folder: Folder, name: str) -> None:
-        """Store these rows, in this layout, as the table ``name`` of the folder."""
-        self._write(rows, self._cuts(rows, ()), folder / f"{name}.ranges", deal=True)
+        """Store these rows, in this layout, as the table ``name`` of the folder. After a stop, call it again."""
+        if not (folder / f"{name}.ranges").exists():
+            with folder.publishing(f"{name}.ranges") as draft:
+                self._write(rows, self._cuts(rows, ()), draft, deal=True)
         self._note(folder, name, kept={})
 
     def store_changed(self, changes: DataFrame | None, folder: Folder, name: str) -> None:
-        """Store this table `with_changes`, which are read several times, writing only the ranges that they touch."""
+        """As `store_whole` for this table `with_changes`, which are read several times; writes only their ranges."""
         touched = set() if changes is None else self._ranges_of(changes)
-        if touched:
+        if touched and not (folder / f"{name}.ranges").exists():
             outdated, buckets = self._only(touched), self.layout.buckets
-            keys = outdated.rows.select(self.key).union(changes.select(self.key))
-            starts = touched | self._cuts(keys, touched)
+            starts = touched | self._cuts(outdated.rows.select(self.key).union(changes.select(self.key)), touched)
             if buckets:
                 # With a broadcast Spark would read the stored rows by file and not by bucket.
                 changes = changes.repartition(buckets, self.key).hint("merge")
-            with outdated.bucketed_rows() as stored:
-                self._write(with_changes(stored, changes, self.key), starts, folder / f"{name}.ranges", not buckets)
+            with outdated.bucketed_rows() as stored, folder.publishing(f"{name}.ranges") as draft:
+                self._write(with_changes(stored, changes, self.key), starts, draft, deal=not buckets)
         self._note(folder, name, self._only(self.partitions.keys() - touched).partitions)
 
     def _only(self, starts: Collection[int]) -> RangedTable:

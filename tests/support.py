@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from hourbridge.definitions import definition
 from hourbridge.sources.storage import Folder
-from hourbridge.sources.tables import OPTIONAL_SCHEMAS, SCHEMAS
+from hourbridge.sources.tables import OPTIONAL_SCHEMAS
 
 # Plans as they are on large tables: no broadcasts by size, and no merging of small partitions.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -57,13 +57,12 @@ def sql(folder, statement: str) -> pa.Table:
     """Run DuckDB over the tables that the folder holds."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name, schema in (SCHEMAS | OPTIONAL_SCHEMAS).items():
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "**" / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-            elif name in OPTIONAL_SCHEMAS:
-                connection.execute(f"CREATE TABLE {name} ({schema})")
+        paths = {path.stem: path for path in Path(folder).glob("*.parquet")}
+        for name in (name for name in paths if name in statement):
+            files = paths[name] / "**" / "*.parquet" if paths[name].is_dir() else paths[name]
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for name in OPTIONAL_SCHEMAS.keys() - paths:
+            connection.execute(f"CREATE TABLE {name} ({OPTIONAL_SCHEMAS[name]})")
         return connection.sql(statement).to_arrow_table()
 
 

@@ -10,6 +10,7 @@ from hourbridge.feeds.pages import LISTING_KEY, PAGE_KEY, RepeatedPages
 from hourbridge.plans.ingest.landing import land_pages, landed_pages
 from hourbridge.plans.ingest.quality import feed_completeness
 from hourbridge.plans.sync.from_tracker import sync_from_tracker
+from hourbridge.plans.sync.in_warehouse import store_in_ranges
 from hourbridge.plans.sync.nightly import sync_announced_run
 from hourbridge.plans.sync.run import STATE_TABLES
 from hourbridge.sources.storage import Folder, stage
@@ -90,12 +91,14 @@ def test_a_night_from_an_endpoint_keeps_the_access_key_out_of_what_lands(spark,
     for resource, listed in served.items():
         Path(f"{tracker}/{resource}limit=100&offset=0&key={key}").write_text(make.body(listed))
     data, options = write_tables(tmp_path / "data"), {"endpoint": tracker.as_uri(), "access_key": key}
+    store_in_ranges(spark, write_tables(tmp_path, **POSTED), state := f"{tmp_path}/state")
 
-    report = sync_from_tracker(spark, data, out, run_date=RUN, state_dir=write_tables(tmp_path, **POSTED), **options)
+    report = sync_from_tracker(spark, data, out, run_date=RUN, state_dir=state, **options)
 
     changed = keyed(report.where("status != 'ok' OR changed_rows > 0"), "step", "changed_rows")
     assert changed == dict(fetch=3, entries=2, tombstones=2, postings=1, retractions=2)
-    assert key not in str(read_table(out, "feed_pages") + read_table(out / "attempts/1/state", "time_entries"))
+    mirror = Tables(spark, out / "attempts/1/state").ranged("time_entries")
+    assert key not in str(read_table(out, "feed_pages") + mirror.rows.collect())
     with pytest.raises(ValueError, match="belongs to the run of 2024-02-01"):
         sync_from_tracker(spark, data, out, run_date=RUN.replace(day=2), **options)
 

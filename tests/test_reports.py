@@ -4,11 +4,12 @@ from datetime import UTC, date, datetime, timedelta
 from hashlib import sha256
 
 from hourbridge.operators import overlap
+from hourbridge.plans.hierarchy.subtasks import inherit_work_orders, issue_tree_rollup
 from hourbridge.plans.reports.exports import audit_sample
 from hourbridge.plans.reports.hours import top_contributors
 from hourbridge.plans.reports.irregularities import near_duplicate_entries, near_duplicate_groups, unusual_hours
 from hourbridge.plans.reports.timesheets import late_logging, timesheet_gaps
-from tests.builders import WORK_DAY, booking, entry, land, write_tables
+from tests.builders import WORK_DAY, booking, entry, issue, issue_xml, land, pages, write_tables
 from tests.support import keyed
 
 
@@ -97,3 +98,16 @@ def test_numbered_comments_find_their_earliest_copy_in_few_comparisons(spark, tm
 
     assert earliest == {key: max(key // 2_000 - 3, 0) * 2_000 if key < 20_000 else key for key in range(22_000)}
     assert sum(compared) < 4 * overlap.FIRST_STRETCH * 20_000
+
+
+def test_subtasks_inherit_the_nearest_work_order_and_roll_their_hours_up(spark, tmp_path):
+    tree = [(1, 7, None), (2, "", 1), (3, "", 2), (4, 8, 2), (5, "", 4), (6, "", 99)]
+    listed = pages("issues", [issue_xml(issue(key, order), parent) for key, order, parent in tree])
+    entries = [entry(1, 3, hours=2), entry(2, 3, hours=4, posted=True), entry(3, 5), entry(4, 5, deleted=True)]
+    data = write_tables(tmp_path, feed_pages=listed, time_entries=entries, issues=[issue(1, 7, 3), issue(4, 8, 0.5)])
+
+    inherited = keyed(inherit_work_orders(spark, data), "issue_id", "work_order_id", "distance", "unposted_hours")
+    totals = keyed(issue_tree_rollup(spark, data), "issue_id", "depth", "tree_issues", "tree_points", "tree_hours")
+
+    assert inherited == {2: (7, 1, 0), 3: (7, 2, 2), 5: (8, 1, 1), 6: (None, None, 0)}
+    assert [totals[key] for key in (1, 2, 4, 6)] == [(0, 5, 3.5, 7), (1, 4, 0.5, 7), (2, 2, 0.5, 1), (0, 1, 0, 0)]

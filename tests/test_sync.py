@@ -2,14 +2,17 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
+from hourbridge.catalog import jobs
 from hourbridge.plans.sync.in_database import sync_all_in_database, sync_business_database
 from hourbridge.plans.sync.nightly import sync_all, sync_replay_runs
 from hourbridge.plans.sync.run import STATE_TABLES, SyncFailed, SyncRun, SyncStopped
 from hourbridge.plans.sync.steps import STEP_NAMES, WAVES
 from hourbridge.plans.sync.write_back import DATABASE_TABLES
+from hourbridge.session import side_by_side
 from hourbridge.sources.database import Database, embedded_database
 from hourbridge.sources.storage import Folder
 from hourbridge.sources.tables import Tables
@@ -94,6 +97,20 @@ def test_a_run_traced_by_hand_and_a_second_that_changes_nothing(spark, tmp_path)
         assert_same_rows(read_table(tmp_path / "second/state", name), read_table(state, name))
 
 
+def test_each_part_of_the_traced_run_on_its_own(spark, tmp_path):
+    parts = ("sync_users", "sync_issues", "upsert_snapshot", "sync_time_entries", "sync_all_resume")
+    data = scenario(tmp_path)
+
+    users, issues, merged, synced, ledger = side_by_side(spark, *(partial(jobs()[name], spark, data) for name in parts))
+
+    assert keyed(users, "id", "lastname", "employee_id") == {10: ("New", 1), 11: ("Last", 0), 12: ("Last", 3)}
+    assert keyed(issues, "id", "work_order_id") == {100: 1, 101: 1, 102: 2, 104: 3, 105: 4}
+    stored = {1: (False, 501), 2: (False, 502)} | dict.fromkeys(range(3, 8), (False, 0))
+    assert keyed(merged, "id", "deleted", "ledger_id") == stored and keyed(merged, "id", "hours")[1] == 3
+    assert keyed(synced, "id", "deleted", "ledger_id") == stored | {2: (True, 502), 3: (True, 0)}
+    assert keyed(ledger, "ledger_id", "source_entry_id") == {501: 1, 503: 4, 504: 5}
+
+
 def test_incomplete_feeds_merge_but_nothing_builds_on_them(spark, tmp_path):
     report = sync_all(spark, scenario(tmp_path, users=4, issues=7, time_entries=101))
 

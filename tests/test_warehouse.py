@@ -1,24 +1,31 @@
 """Tables in key ranges and buckets, and the sync on them."""
 
 import re
-from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hourbridge.functions.ranges import LOWEST_KEY, range_start
+from hourbridge.plans.ledger.posting import post_to_ledger, retract_postings
 from hourbridge.plans.ledger.reconciliation import posting_backlog
-from hourbridge.plans.sync.in_warehouse import WarehouseRun, register_state, state_partitions, sync_warehouse
+from hourbridge.plans.sync.in_warehouse import (
+    WarehouseRun,
+    register_state,
+    state_partitions,
+    store_in_ranges,
+    sync_warehouse,
+)
 from hourbridge.plans.sync.run import STATE_TABLES
 from hourbridge.sources.storage import Folder, literal_table, stage
-from hourbridge.sources.tables import Tables
+from hourbridge.sources.tables import SCHEMAS, Tables
 from hourbridge.sources.warehouse import Layout, RangedTable
 from tests import builders as make
 from tests.builders import booking, entry, issue, land, pages, write_tables
 from tests.messy import RUNS
 from tests.row_by_row import model_of
-from tests.support import assert_same_rows, fail_to_write, keyed, nodes, plan_of, settings
+from tests.support import assert_as_defined, assert_same_rows, fail_to_write, keyed, nodes, plan_of, settings
 
 SCHEMA = "id bigint, text string"
 
@@ -89,7 +96,7 @@ def test_a_catalog_table_that_owns_its_files_is_never_taken_over(spark, tmp_path
 def test_runs_on_small_ranges_match_the_row_by_row_sync(spark, messy, tmp_path):
     model = model_of(messy)
 
-    reports = sync_warehouse(spark, messy, tmp_path, buckets=2, file_rows=40)
+    reports = sync_warehouse(spark, messy, tmp_path, buckets=2, file_rows=40, by_digest=True)
 
     for run in RUNS:
         assert keyed(reports.where(reports.run_date == run), "step", "status", "changed_rows") == model.run(run)
@@ -115,7 +122,7 @@ def test_a_second_night_shuffles_no_mirror_keeps_other_ranges_and_survives_a_sto
         return rows
 
     def writing(table, rows, starts, target, deal):
-        plans[Path(target.path).name] = plan_of(rows), deal
+        plans[table.schema] = plan_of(rows), deal
         write(table, rows, starts, target, deal)
 
     monkeypatch.setattr(WarehouseRun, "_compute", computing)
@@ -125,7 +132,7 @@ def test_a_second_night_shuffles_no_mirror_keeps_other_ranges_and_survives_a_sto
     assert_same_rows(spark.table("books.work_ledger").drop("keys_from"), ledger)
     report = sync_warehouse(spark, data, out, database="books")
 
-    rewrite, dealt = plans["time_entries.ranges"]
+    rewrite, dealt = plans[SCHEMAS["time_entries"]]
     assert "Bucketed: true" in plans["entries"] and not re.search(r"Exchange\nInput .*posted", plans["entries"])
     assert "Bucketed: true" in rewrite and not dealt and nodes(rewrite, "Exchange") == rewrite.count("BY_NUM") == 2
     model, state = model_of(data), f"{out}/{RUNS[1]}/state"
@@ -141,6 +148,23 @@ def test_a_second_night_shuffles_no_mirror_keeps_other_ranges_and_survives_a_sto
     assert_same_rows(spark.table("books.work_ledger").drop("keys_from"), ledger)
 
 
+def test_posting_and_retracting_on_ranges_write_one_range_each_and_finish_after_a_stop(spark, tmp_path):
+    entries = [entry(key, posted=key < 60, ledger_id=key % 60, deleted=key == 25) for key in range(1, 61)]
+    ledger, ranged = [booking(key, key) for key in range(1, 60)], f"{tmp_path}/ranged"
+    data = write_tables(tmp_path, time_entries=entries, work_ledger=ledger, issues=[issue(100)])
+
+    layout = store_in_ranges(spark, data, ranged, buckets=2, file_rows=10).where("table_name = 'time_entries'")
+
+    assert keyed(layout, "first_key", "last_key", "rows") == {1: (20, 20), 21: (40, 20), 41: (60, 20)}
+    for job, flagged in ((post_to_ledger, "id = 60 AND ledger_id = 60"), (retract_postings, "id = 25 AND retracted")):
+        out = tmp_path / job.__name__
+        with patch.object(Folder, "save_note", side_effect=OSError("made-up stop")), pytest.raises(OSError):
+            job(spark, ranged, out)
+        assert_as_defined(job(spark, ranged, out), data, job.__name__)
+        written = Tables(spark, out).time_entries
+        assert (written.count(), written.where(flagged).count(), len([*out.glob("*.ranges/keys_from=*")])) == (60, 1, 2)
+
+
 @pytest.mark.parametrize("partitions", ["2", "3", "8"])
 def test_the_buckets_decide_a_join_whatever_the_number_of_shuffle_partitions(spark, tmp_path, as_if_large, partitions):
     table = stored(Folder(spark, tmp_path), dict.fromkeys(range(20), "stored"), Layout(3, 100))
