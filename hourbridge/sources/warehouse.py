@@ -4,7 +4,7 @@ Each partition holds a range of keys. Keys grow with time, and so a night's chan
 Only those are written again, and the table then takes every other partition from where it already lies::
 
     <name>.ranges/keys_from=<k>/    the partitions that were written for this state of the table
-    <name>.json                     the `Layout`, and the location of each partition kept from an earlier state
+    <name>.ranges.json              the `Layout`, and the location of each partition kept from an earlier state
 
 Partitions are swapped by location and not overwritten in place. A stop therefore never loses one, readers are
 not disturbed, and every earlier state stays readable. Within a partition rows may be bucketed by key, and
@@ -18,6 +18,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 import numpy as np
@@ -57,7 +58,7 @@ class RangedTable:
     @classmethod
     def open(cls, folder: Folder, name: str, schema: str) -> RangedTable | None:
         """The table as the folder holds it; None if it has none of that name in this form."""
-        if not (note := folder.load_note(name)):
+        if not (note := folder.load_note(f"{name}.ranges")):
             return None
         written = (folder / f"{name}.ranges").qualified
         own = {int(entry.removeprefix(f"{PARTITION}=")): (written / entry).path for entry in written.names()}
@@ -96,7 +97,7 @@ class RangedTable:
     def register(self, name: str, location: str) -> None:
         """Make the catalog's external table ``name`` show this state, creating it at ``location`` if need be.
 
-        Only the catalog changes. Repeating the call after a stop finishes the move.
+        Only the catalog changes, one partition after another. Repeating the call after a stop finishes the move.
         """
         key, buckets, sql = self.key, self.layout.buckets, self.spark.sql
         clustering = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS" if buckets else ""
@@ -110,9 +111,10 @@ class RangedTable:
         listed = {int(entry.partition.partition("=")[2]) for entry in sql(f"SHOW PARTITIONS {name}").collect()}
         spec = {start: f"PARTITION ({PARTITION} = '{start}')" for start in listed | self.partitions.keys()}
         at = {start: f"LOCATION {_literal(path)}" for start, path in self.partitions.items()}
+        shown = {unquote(file).replace(":///", ":/").rpartition("/")[0] for file in self.spark.table(name).inputFiles()}
         if added := at.keys() - listed:
             sql(f"ALTER TABLE {name} ADD {' '.join(f'{spec[start]} {at[start]}' for start in added)}")
-        for start in listed:
+        for start in (start for start in listed if self.partitions.get(start) not in shown):
             sql(f"ALTER TABLE {name} " + (f"{spec[start]} SET {at[start]}" if start in at else f"DROP {spec[start]}"))
 
     def store_whole(self, rows: DataFrame, folder: Folder, name: str) -> None:
@@ -162,7 +164,7 @@ class RangedTable:
             writer.saveAsTable(name, "parquet", path=target.qualified.path)
 
     def _note(self, folder: Folder, name: str, kept: Mapping[int, str]) -> None:
-        folder.save_note(name, {"layout": self.layout._asdict(), "kept": sorted(kept.items())})
+        folder.save_note(f"{name}.ranges", {"layout": self.layout._asdict(), "kept": sorted(kept.items())})
 
 
 @contextmanager

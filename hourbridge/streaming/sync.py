@@ -16,6 +16,7 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 from hashlib import sha256
+from math import inf
 from threading import Lock
 from typing import Any
 
@@ -46,7 +47,7 @@ def stream_sync_all(
 ) -> DataFrame:
     """Sync each run as soon as its pages have landed, and return the step reports with their run_date.
 
-    The stream tracks which pages are in, and decides whenever it has caught up with the landing folder.
+    A run whose pages are all in is applied at once, and an unfinished one when no unread file can hold its rest.
     A run for which more lands later is revised, with those after it, so the tables end the same for any
     landing order, but for the keys of new ledger rows: once published, a key stays with its entry.
     `synced_state` says where the tables are. A feed is not complete while a listing that ``run_listings``
@@ -56,15 +57,15 @@ def stream_sync_all(
     job = StreamJob(spark, data_dir, out_dir, pace)
     sync = _ContinuousSync(job, buckets=buckets, file_rows=file_rows)
     with job.running(job.stream("feed_pages"), sync.take_in) as query:
-        decided_at = 0
+        decided_on = None
         while not query.awaitTermination(POLL_SECONDS):
-            query.processAllAvailable()
-            if query.isActive and (batches := sync.landed.batches) != decided_at:
-                decided_at = batches
-                sync.apply_due_runs(hold_unfinished=True)
+            batches, behind = sync.landed.batches, query.status["isDataAvailable"]
+            if batches and (batches, behind) != decided_on:
+                decided_on = batches, behind
+                sync.apply_due_runs(may_wait=inf if behind else 1)
     reports = (
         (job.out / f"{revision}/state").read("report", REPORT_SCHEMA).select(F.lit(run_date), "*")
-        for run_date, revision in sync.apply_due_runs(hold_unfinished).items()
+        for run_date, revision in sync.apply_due_runs(may_wait=int(hold_unfinished)).items()
     )
     return reduce(DataFrame.union, reports, literal_table(spark, [], f"run_date date, {REPORT_SCHEMA}"))
 
@@ -90,13 +91,13 @@ class _ContinuousSync:
         with self._turn:
             self.landed.add(pages, batch_id)
 
-    def apply_due_runs(self, hold_unfinished: bool) -> dict[date, str]:
+    def apply_due_runs(self, may_wait: float) -> dict[date, str]:
         """Bring into force the revision that each due run should have, and return them all."""
         out, tables = self._job.out, self._job.tables
         with self._turn:
             listings = self.landed.listings().join(tables.run_listings.distinct(), LISTING_KEY, "full")
             in_force = _revisions_in_force(out)
-            due, revised, previous = _due_revisions(listings, in_force, hold_unfinished), [], None
+            due, revised, previous = _due_revisions(listings, in_force, may_wait), [], None
             for run_date, revision in due.items():
                 if revision != in_force.get(run_date):
                     before = tables.taking(f"{out.path}/{previous}/state", STATE_TABLES) if previous else tables
@@ -110,12 +111,12 @@ class _ContinuousSync:
             return due
 
 
-def _due_revisions(listings: DataFrame, in_force: dict[date, str], hold_unfinished: bool) -> dict[date, str]:
+def _due_revisions(listings: DataFrame, in_force: dict[date, str], may_wait: float) -> dict[date, str]:
     """The runs to sync, oldest first, each with the folder named by its digest.
 
-    Only the newest can be held, until every expected page of every known listing of all three feeds
+    So many of the newest ``may_wait`` until every expected page of every known listing of all three feeds
     is in. An older one is due as it stands, since its fetch has given way to the next; the sync's own
-    checks then keep an incomplete feed from doing harm. A run that was applied once stays due.
+    checks then keep an incomplete feed from doing harm. No run waits once it or a later one was applied.
     """
     synced = F.when(F.col("feed").isin([spec.name for spec in FEEDS]), F.col("feed"))
     per_run = listings.withColumn("feed", synced).groupBy("run_date").agg(
@@ -124,10 +125,10 @@ def _due_revisions(listings: DataFrame, in_force: dict[date, str], hold_unfinish
         F.expr(f"bool_and(all_landed IS TRUE OR feed IS NULL) AND count(DISTINCT feed) = {len(FEEDS)} AS finished"),
     )
     runs = sorted(per_run.where("begun").collect())
-    if hold_unfinished and runs and not (runs[-1].finished or runs[-1].run_date in in_force):
-        runs.pop()
     digest, revisions = sha256(), {}
-    for run in runs:
+    for place, run in enumerate(runs):
+        if len(runs) - place <= may_wait and not run.finished and all(run.run_date > applied for applied in in_force):
+            break
         digest.update(f"{run.run_date} {run.content} ".encode())
         revisions[run.run_date] = f"runs/{run.run_date}/{digest.hexdigest()[:16]}"
     return revisions

@@ -1,11 +1,14 @@
 """Late pages revise the streamed sync by their own ids, and never change what a ledger key means."""
 
+import time
+
 import pytest
 
 from hourbridge.feeds import xml_reader
 from hourbridge.plans.sync.run import SyncFailed
 from hourbridge.sources.tables import SCHEMAS, Tables
-from hourbridge.streaming import revisions
+from hourbridge.streaming import revisions, sync
+from hourbridge.streaming.runner import Pace
 from hourbridge.streaming.sinks import read_output
 from hourbridge.streaming.sync import stream_sync_all, synced_state
 from tests import builders as make
@@ -71,6 +74,28 @@ def test_a_key_stays_with_its_entry_through_withdrawal_a_stop_and_return(spark,
     assert keys == [{1: 5, 2: 6}, {1: 5, 3: 4}, {2: 6, 3: 4, 4: 3}]
 
 
+def test_a_finished_run_is_applied_while_later_files_still_wait(spark, tmp_path, monkeypatch):
+    def whole(run):
+        return pages("users", [], run) + pages("issues", [], run) + listing(run, 1, entry(1))
+
+    data, out, add = write_tables(tmp_path), tmp_path / "out", sync._ContinuousSync.take_in
+    for landed in (whole(RUNS[0]), whole(RUNS[1])[:1]):
+        time.sleep(0.01)
+        land(data, "feed_pages", landed)
+
+    def last_batch_after_the_first_run(job, batch, batch_id):
+        deadline = time.monotonic() + 180
+        while batch_id == 2 and not (out / "current").exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+        add(job, batch, batch_id)
+
+    monkeypatch.setattr(sync._ContinuousSync, "take_in", last_batch_after_the_first_run)
+    reports = stream_sync_all(spark, data, out, pace=Pace(files_per_batch=1), hold_unfinished=True)
+
+    assert keyed(reports.where("step = 'entries'"), "run_date", "status") == {RUNS[0]: "ok"}
+
+
 def test_messy_runs_whose_pages_are_all_replaced_late_end_as_their_replay(spark, messy, tmp_path):
     tables = {name: read_table(messy, name) for name in SCHEMAS}
     landed = [page for page in tables["feed_pages"] if page["run_date"] in (RUNS[0], RUNS[2])]
