@@ -1,7 +1,8 @@
 """Keeping every record whole, and answering from that archive when someone needs a field that no scan reads.
 
-The archive is the table ``feed_records``, in a folder per run and feed. A run is parsed once and appears whole,
-so archive a run when its fetch has ended. Reading needs neither the pages nor a Python worker.
+A run is parsed once and appears whole, as ``feed_records/run_date=<date>/fetches=<n>/feed=<feed>``. If more of
+it lands afterwards, it is archived again under its new number of fetches, and the highest number counts.
+Reading needs neither the pages nor a Python worker.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourbridge.feeds.archive import ARCHIVE_SCHEMA, archive_records, archived_records, listed_fields
-from hourbridge.feeds.pages import of_run, run_dates
+from hourbridge.feeds.pages import of_run
 from hourbridge.feeds.records import snapshots
 from hourbridge.feeds.specs import FEEDS, Field
 from hourbridge.session import side_by_side
@@ -33,19 +35,25 @@ ISSUE_DETAILS = {"subject": "subject", "status": "status.name", "parent": "paren
 
 
 def open_archive(data: Folder, folder: Folder) -> DataFrame:
-    """The folder's archive, after adding the runs that it lacks if ``data`` has pages."""
-    runs = folder / f"{ARCHIVE}.parquet"
+    """The folder's archive, after adding what it lacks if ``data`` has pages."""
+    spark, runs = data.spark, folder / ARCHIVE
 
-    def add(pages: DataFrame, run_date: date) -> None:
-        with runs.publishing(f"run_date={run_date}") as draft:
-            archive_records(of_run(pages, run_date)).drop("run_date").write.partitionBy("feed").parquet(draft.path)
+    def archived_fetches(run: Folder) -> int:
+        return max((int(name.removeprefix("fetches=")) for name in run.names()), default=0)
+
+    def add(pages: DataFrame, run_date: date, fetches: int) -> None:
+        if fetches > archived_fetches(run := runs / f"run_date={run_date}"):
+            with run.publishing(f"fetches={fetches}") as draft:
+                archive_records(of_run(pages, run_date)).drop("run_date").write.partitionBy("feed").parquet(draft.path)
 
     if data.has_table("feed_pages"):
-        pages, archived = Tables(data.spark, data.path).feed_pages, runs.names()
-        lacking = [run_date for run_date in run_dates(pages) if f"run_date={run_date}" not in archived]
-        for some in batched(lacking, RUNS_AT_ONCE):
-            side_by_side(data.spark, *(partial(add, pages, run_date) for run_date in some))
-    return folder.read(ARCHIVE, ARCHIVE_SCHEMA) if runs.names() else data.spark.createDataFrame([], ARCHIVE_SCHEMA)
+        pages = Tables(spark, data.path).feed_pages
+        for some in batched(pages.groupBy("run_date").agg(F.count_distinct("fetch_id")).collect(), RUNS_AT_ONCE):
+            side_by_side(spark, *(partial(add, pages, *run) for run in some))
+    newest = [f"{runs.path}/{run}/fetches={most}" for run in runs.names() if (most := archived_fetches(runs / run))]
+    if not newest:
+        return spark.createDataFrame([], ARCHIVE_SCHEMA)
+    return spark.read.schema(ARCHIVE_SCHEMA).option("basePath", runs.path).parquet(*newest).drop("fetches")
 
 
 def archive_feed_records(

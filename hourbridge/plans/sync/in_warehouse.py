@@ -54,7 +54,7 @@ class WarehouseRun(SyncRun):
         **options: Any,
     ) -> None:
         super().__init__(tables, folder, **options)
-        self._new_table = partial(_empty_table, tables.spark, buckets=buckets, file_rows=file_rows)
+        self._layout = {"buckets": buckets, "file_rows": file_rows}
         self._by_digest = by_digest
 
     def execute(self, stop_after: str | None = None) -> WarehouseRun:
@@ -83,13 +83,19 @@ class WarehouseRun(SyncRun):
         return merged_rows(stored, mirror.aligned(snapshot) if mirror else snapshot, step.feed)
 
     def _store(self, name: str, work: Workspace, draft: Folder) -> None:
-        if (changes := work.net_changes(name)) is not None:
-            changes = stage(changes)
-        if stored := self._before.ranged(name):
-            stored.store_changed(changes, draft, name)
-            return
-        rows = self._before[name] if changes is None else with_changes(self._before[name], changes, KEYS[name])
-        self._new_table(name).store_whole(rows, draft, name)
+        changes = work.net_changes(name)
+        store_ranged(self._before, name, None if changes is None else stage(changes), draft, **self._layout)
+
+
+def store_ranged(
+    tables: Tables, name: str, changes: DataFrame | None, folder: Folder, buckets: int | None, file_rows: int
+) -> None:
+    """Store one of the tables with these changes: just their ranges, or all of it if it is not in ranges yet."""
+    if stored := tables.ranged(name):
+        stored.store_changed(changes, folder, name)
+    else:
+        rows = tables[name] if changes is None else with_changes(tables[name], changes, KEYS[name])
+        _empty_table(tables.spark, name, buckets, file_rows).store_whole(rows, folder, name)
 
 
 def sync_warehouse(

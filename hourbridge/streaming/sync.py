@@ -6,6 +6,7 @@ it, say. When that changes, the digests change from that run on, and those runs
 `hourbridge.streaming.revisions`. A fetch that fails or says the same again changes none. The output folder holds::
 
     records/, fetches/, listings/, quarantine/    what has landed, as in `hourbridge.streaming.landed`
+    start/                   the five tables as they were before the first run
     ledger_keys/             the key of every entry that any revision has posted
     runs/<date>/<digest>/    one revision of a run, as in `hourbridge.plans.sync.in_warehouse`
     current/<n>.json         the revisions in force after the n-th decision; the last note counts
@@ -14,7 +15,7 @@ it, say. When that changes, the digests change from that run on, and those runs
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from hashlib import sha256
 from math import inf
 from threading import Lock
@@ -25,8 +26,9 @@ from pyspark.sql import functions as F
 
 from hourbridge.feeds.pages import LISTING_KEY
 from hourbridge.feeds.specs import FEEDS
-from hourbridge.plans.sync.in_warehouse import FILE_ROWS
+from hourbridge.plans.sync.in_warehouse import FILE_ROWS, store_ranged
 from hourbridge.plans.sync.run import REPORT_SCHEMA, STATE_TABLES
+from hourbridge.session import side_by_side
 from hourbridge.sources.storage import Folder, literal_table
 from hourbridge.streaming.landed import LandedRun, LandedRuns
 from hourbridge.streaming.revisions import LedgerKeys, RevisedRun
@@ -100,7 +102,7 @@ class _ContinuousSync:
             due, revised, previous = _due_revisions(listings, in_force, may_wait), [], None
             for run_date, revision in due.items():
                 if revision != in_force.get(run_date):
-                    before = tables.taking(f"{out.path}/{previous}/state", STATE_TABLES) if previous else tables
+                    before = tables.taking(self._state_after(previous), STATE_TABLES)
                     run = LandedRun(self.landed, run_date, self.landed.batches)
                     old, new = out / in_force[run_date] if run_date in in_force else None, out / revision
                     RevisedRun(before, new, run, listings, self._keys, old, revised, **self._layout).execute()
@@ -110,6 +112,15 @@ class _ContinuousSync:
                 (out / "current").save_note(f"{len((out / 'current').names()):010}", [*due.values()])
             return due
 
+    def _state_after(self, revision: str | None) -> str:
+        """The folder of a revision's tables, or of the starting ones, which are put into ranges once."""
+        out, tables = self._job.out, self._job.tables
+        if revision is None and not (out / "start").exists():
+            with out.publishing("start") as draft:
+                copies = (partial(store_ranged, tables, name, None, draft, **self._layout) for name in STATE_TABLES)
+                side_by_side(out.spark, *copies)
+        return (out / (f"{revision}/state" if revision else "start")).path
+
 
 def _due_revisions(listings: DataFrame, in_force: dict[date, str], may_wait: float) -> dict[date, str]:
     """The runs to sync, oldest first, each with the folder named by its digest.
