@@ -22,6 +22,7 @@ from hourbridge.functions.hours import HOURS_PER_POINT
 from hourbridge.functions.ranges import range_start
 from hourbridge.operators.joins import narrow_to
 from hourbridge.operators.keyed import with_changes
+from hourbridge.operators.sizing import source_bytes
 from hourbridge.plans.ledger.posting import open_entry_ids
 from hourbridge.plans.mirrors.changes import near_differences
 from hourbridge.plans.sync.run import REPORT_SCHEMA, STATE_TABLES, SyncRun, input_tables
@@ -32,15 +33,17 @@ from hourbridge.sources.tables import KEYS, SCHEMAS, Tables
 from hourbridge.sources.warehouse import Layout, RangedTable
 
 FILE_ROWS = 1_000_000
+# By default a mirror gets a bucket for each so many bytes, from one for each core to one for each shuffle partition.
+BUCKET_BYTES = 32 * 2**20
 MIRRORS = tuple(spec.table for spec in FEEDS)
 
 
 class WarehouseRun(SyncRun):
     """A run that publishes its tables as `hourbridge.sources.warehouse` describes.
 
-    Input tables that are in that form keep their layout. The others are converted, once, to ``buckets``,
-    by default one for each task of a heavy stage, and files of about ``file_rows``. With ``by_digest`` a feed
-    is shuffled only where its digests differ from the mirror's, which pays if changes are few or close together.
+    Input tables that are in that form keep their layout. The others are converted, once, to ``buckets``
+    and files of about ``file_rows``. With ``by_digest`` a feed is shuffled only where its digests differ from
+    the mirror's, which pays if changes are few or close together.
     """
 
     def __init__(
@@ -95,7 +98,7 @@ def store_ranged(
         stored.store_changed(changes, folder, name)
     else:
         rows = tables[name] if changes is None else with_changes(tables[name], changes, KEYS[name])
-        _empty_table(tables.spark, name, buckets, file_rows).store_whole(rows, folder, name)
+        _convert(rows, folder, name, buckets, file_rows)
 
 
 def sync_warehouse(
@@ -155,7 +158,7 @@ def store_in_ranges(
 
     def convert(name: str) -> DataFrame:
         if not Tables(spark, out.path).has(name):
-            _empty_table(spark, name, buckets, file_rows).store_whole(tables[name], out, name)
+            _convert(tables[name], out, name, buckets, file_rows)
         stored = Tables(spark, out.path).ranged(name)
         place = F.lit(name).alias("table_name"), range_start(stored.key, stored.partitions).alias("keys_from")
         measures = "count(*) AS rows", f"min({stored.key}) AS first_key", f"max({stored.key}) AS last_key"
@@ -180,6 +183,8 @@ def state_partitions(spark: SparkSession, state_dir: str) -> DataFrame:
     return literal_table(spark, rows, "table_name string, keys_from bigint, location string")
 
 
-def _empty_table(spark: SparkSession, name: str, buckets: int | None, file_rows: int) -> RangedTable:
-    buckets = (buckets or task_count(spark)) if name in MIRRORS else None
-    return RangedTable(spark, SCHEMAS[name], Layout(buckets, file_rows))
+def _convert(rows: DataFrame, folder: Folder, name: str, buckets: int | None, file_rows: int) -> None:
+    spark = folder.spark
+    by_size = min(task_count(spark), max(spark.sparkContext.defaultParallelism, source_bytes(rows) // BUCKET_BYTES))
+    layout = Layout((buckets or by_size) if name in MIRRORS else None, file_rows)
+    RangedTable(spark, SCHEMAS[name], layout).store_whole(rows, folder, name)

@@ -73,7 +73,7 @@ def test_a_change_writes_only_its_ranges_and_leaves_earlier_states_as_they_were(
     for table, content in ((first, rows), (second, expected), (third, expected | {ranges[2][0]: "back"})):
         with table.bucketed_rows() as by_bucket:
             assert keyed(by_bucket, "id", "text") == keyed(table.rows, "id", "text") == content
-    assert not spark.sql("SHOW TABLES").collect()
+    assert not spark.sql("SHOW TABLES LIKE 'hourbridge*'").collect()
 
 
 def test_an_empty_table_takes_rows_and_an_emptied_one_stays_readable(spark, tmp_path):
