@@ -46,7 +46,7 @@ def link_identities(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Link each unlinked account to the active employee with its address, the highest id if several."""
     tables = Tables(spark, data_dir)
     users = linked_users(tables.tracker_users, tables.employees)
-    output_folder(spark, out_dir).write("tracker_users", users.drop("newly_linked"))
+    tables.store_marked("tracker_users", output_folder(spark, out_dir), users, "newly_linked")
     return users.select("id", "employee_id", "newly_linked")
 
 

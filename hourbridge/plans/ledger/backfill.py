@@ -40,7 +40,7 @@ def backfill_ledger_sources(spark: SparkSession, data_dir: str, out_dir: str | N
     """Migrate an old ledger by recording each row's time entry, which safe restarts depend on."""
     tables = Tables(spark, data_dir)
     traced = trace_sources(tables.work_ledger, tables.time_entries)
-    output_folder(spark, out_dir).write("work_ledger", traced.drop("origin"))
+    tables.store_marked("work_ledger", output_folder(spark, out_dir), traced, "origin = 'backfilled'")
     return traced.select("ledger_id", "source_entry_id", "origin")
 
 
@@ -57,5 +57,6 @@ def backfill_ledger_names(spark: SparkSession, data_dir: str, out_dir: str | Non
     found = skew_join(authored, names, "user_id", spread_by="ledger_id").select("ledger_id", "who")
     named = stage(nameless.drop("who").join(found, "ledger_id", "left"))
 
-    output_folder(spark, out_dir).write("work_ledger", ledger.where("who IS NOT NULL").unionByName(named))
+    whole = ledger.where("who IS NOT NULL").unionByName(named)
+    tables.store_next("work_ledger", output_folder(spark, out_dir), whole, named.where("who IS NOT NULL"))
     return named.selectExpr("ledger_id", "who", "who IS NOT NULL AS filled")

@@ -131,8 +131,9 @@ def retract_postings(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def repair_posting_flags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set the flags of open entries that the ledger already names, where the match is unique."""
     tables = Tables(spark, data_dir)
-    repaired = update_rows(tables.time_entries, stage(new_flags(tables)), ["id"], among=OPEN_ENTRY)
-    output_folder(spark, out_dir).write("time_entries", repaired)
+    flags = stage(new_flags(tables))
+    repaired = update_rows(tables.time_entries, flags, ["id"], among=OPEN_ENTRY)
+    tables.store_next("time_entries", output_folder(spark, out_dir), repaired, flags)
 
     outcome = f"""
         CASE WHEN {OPEN_ENTRY} AND ledger_rows = 1 THEN 'repaired'

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,24 +50,26 @@ def repair_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None
         "ledger_id": F.coalesce("remaining", "ledger_id"),
         "retracted": F.expr("retracted OR (deleted AND entry_id IS NOT NULL)"),
     }
-    flagged = entries.join(booked, F.col("id") == F.col("entry_id"), "left").withColumns(flags)
-    written = {
-        "work_ledger": rows.where(STAYS).select(*ledger_columns),
-        "removed_rows": rows.where(f"NOT {STAYS}"),
-        "time_entries": flagged.select(*entries.columns),
-    }
+    changed = reduce(or_, (value != F.col(name) for name, value in flags.items()), F.col("revived"))
+    flagged = entries.join(booked, F.col("id") == F.col("entry_id"), "left").withColumns(flags | {"changed": changed})
+    ledger, goes = rows.where(STAYS).select(*ledger_columns), F.expr(f"NOT {STAYS}")
     with output_folder(spark, out_dir).publishing("state") as draft:
-        side_by_side(spark, *(partial(draft.write, name, table) for name, table in written.items()))
+        side_by_side(
+            spark,
+            partial(tables.store_next, "work_ledger", draft, ledger, rows.where("action != 'kept'"), goes),
+            partial(tables.store_marked, "time_entries", draft, flagged, "changed"),
+            partial(draft.write, "removed_rows", rows.where(goes)),
+        )
     return rows
 
 
 def _revived(tables: Tables) -> DataFrame:
-    """The entries, with neither flag of deletion on those that the newest run lists."""
+    """The entries, with ``revived`` and neither flag of deletion on those that the newest run lists."""
     listed = listed_ids(read_records(of_latest_run(tables.feed_pages, TIME_ENTRIES)), TIME_ENTRIES)
     flagged = "deleted OR retracted"
     alive = tables.time_entries.where(flagged).join(listed.select("id").distinct(), "id", "left_semi")
-    cleared = stage(alive.withColumns({"deleted": F.lit(False), "retracted": F.lit(False)}))
-    return update_rows(tables.time_entries, cleared, ["id"], among=flagged)
+    cleared = stage(alive.withColumns({"deleted": F.lit(False), "retracted": F.lit(False), "revived": F.lit(True)}))
+    return update_rows(tables.time_entries.withColumn("revived", F.lit(False)), cleared, ["id"], among=flagged)
 
 
 def _with_owners(ledger: DataFrame, entries: DataFrame) -> DataFrame:

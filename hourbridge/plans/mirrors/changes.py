@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,14 @@ def near_differences(stored: DataFrame, records: DataFrame, spec: FeedSpec) -> t
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a sync: label each account, issue and entry insert, update, unchanged or absent."""
-    return _for_each_feed(Tables(spark, data_dir), compare_mirror, "change")
+
+    def labels(tables: Tables, records: DataFrame, spec: FeedSpec) -> DataFrame:
+        def label(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
+            return compare_snapshot(stored, snapshot, "id", spec.local_defaults).select("id", "change")
+
+        return tables.join_in_place(spec.table, newest_snapshot(records, spec), label)
+
+    return _for_each_feed(Tables(spark, data_dir), labels, "change")
 
 
 def mirror_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +59,7 @@ def diff_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each stored value that the newest run would change, with its old and new value as text."""
 
     def cells(tables: Tables, records: DataFrame, spec: FeedSpec) -> DataFrame:
-        return changed_cells(tables[spec.table], newest_snapshot(records, spec), "id")
+        return tables.join_in_place(spec.table, newest_snapshot(records, spec), partial(changed_cells, key="id"))
 
     return _for_each_feed(Tables(spark, data_dir), cells, "column_name", "old_value", "new_value")
 

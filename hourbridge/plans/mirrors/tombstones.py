@@ -38,16 +38,19 @@ def tombstone_missing(spark: SparkSession, data_dir: str, out_dir: str | None =
     A record that validation rejects still keeps its entry alive.
     """
     tables = Tables(spark, data_dir)
-    entries = tables.time_entries
     records = stage(read_records(of_feeds(tables.feed_pages, TIME_ENTRIES)))
     lacking = F.array_except(date_array(trusted_runs(records, TIME_ENTRIES)), F.coalesce("listed_in", date_array([])))
-    marked = stage(
-        entries.join(runs_per_entry(records), "id", "left")
-        .select(*entries.columns, F.array_min(lacking).alias("missing_since"))
-        .withColumn("newly_deleted", F.expr("NOT deleted AND missing_since IS NOT NULL"))
-        .withColumn("deleted", F.expr("deleted OR newly_deleted"))
-    )
-    output_folder(spark, out_dir).write("time_entries", marked.select(*entries.columns))
+
+    def mark(entries: DataFrame, listings: DataFrame) -> DataFrame:
+        return (
+            entries.join(listings, "id", "left")
+            .select(*entries.columns, F.array_min(lacking).alias("missing_since"))
+            .withColumn("newly_deleted", F.expr("NOT deleted AND missing_since IS NOT NULL"))
+            .withColumn("deleted", F.expr("deleted OR newly_deleted"))
+        )
+
+    marked = tables.join_in_place("time_entries", runs_per_entry(records), mark, always_stage=True)
+    tables.store_marked("time_entries", output_folder(spark, out_dir), marked, "newly_deleted")
     return marked.select("id", "deleted", "newly_deleted", "missing_since")
 
 

@@ -31,14 +31,14 @@ def plan_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_progress_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Shrink logs in which one change was noted run after run; of each series the oldest note stays."""
-    repeated = F.lit(REPEATED_NOTE_PATTERN)
-    compacted = Tables(spark, data_dir).work_orders.withColumns(
+    tables, repeated = Tables(spark, data_dir), F.lit(REPEATED_NOTE_PATTERN)
+    compacted = tables.work_orders.withColumns(
         {
             "progress_log": F.regexp_replace("progress_log", repeated, F.lit("")),
             "notes_removed": or_zero(F.regexp_count("progress_log", repeated)),
         }
     )
-    output_folder(spark, out_dir).write("work_orders", compacted.drop("notes_removed"))
+    tables.store_marked("work_orders", output_folder(spark, out_dir), compacted, "notes_removed > 0")
     return compacted.drop("planned_hours")
 
 

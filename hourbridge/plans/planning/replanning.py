@@ -60,8 +60,9 @@ def reconcile_planned_hours(
     hours_per_point: Decimal = HOURS_PER_POINT,
 ) -> DataFrame:
     """Roll story points up into planned hours, overwrite stale plans and note each change in the log."""
-    work_orders = replanned(Tables(spark, data_dir), run_date, hours_per_point)
-    output_folder(spark, out_dir).write("work_orders", work_orders.drop("changed"))
+    tables = Tables(spark, data_dir)
+    work_orders = replanned(tables, run_date, hours_per_point)
+    tables.store_marked("work_orders", output_folder(spark, out_dir), work_orders, "changed")
     return work_orders
 
 
@@ -90,5 +91,5 @@ def reconcile_planned_hours_legacy(
             "outcome",
         )
     )
-    output_folder(spark, out_dir).write("work_orders", work_orders.drop("outcome"))
+    tables.store_marked("work_orders", output_folder(spark, out_dir), work_orders, "outcome = 'updated'")
     return work_orders.where("outcome IS NOT NULL")

@@ -26,8 +26,8 @@ from hourbridge.plans.ingest.landing import (
     planned_listings,
     with_filters,
 )
-from hourbridge.plans.sync.in_warehouse import WarehouseRun
-from hourbridge.plans.sync.run import REPORT_SCHEMA, SyncRun, input_tables
+from hourbridge.plans.sync.in_warehouse import run_on
+from hourbridge.plans.sync.run import REPORT_SCHEMA, input_tables
 from hourbridge.sources.storage import Folder, literal_table, output_folder, staging_scope
 from hourbridge.sources.tables import RUN_LISTINGS, Tables
 from hourbridge.sources.tracker import PageSource, RecordedSource
@@ -73,8 +73,7 @@ def sync_from_tracker(
     newly_landed = fetch["pages_so_far"] - (previous.load_note("fetch") or {}).get("pages_so_far", 0)
 
     tables = input_tables(recording, night.path, f"{previous.path}/state" if number > 1 else state_dir)
-    run = WarehouseRun if tables.ranged("time_entries") else SyncRun
-    steps = run(tables, attempt, run_date=run_date, announced=True).execute().report
+    steps = run_on(tables, attempt, run_date=run_date, announced=True).execute().report
     report = literal_table(spark, [(0, "fetch", fetch["status"], newly_landed)], REPORT_SCHEMA).union(steps)
     return attempt.write("report", report.select(F.lit(number).alias("attempt"), "*").coalesce(1))
 

@@ -6,6 +6,7 @@ are changed by key but never joined whole, so they have no buckets and much smal
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from contextlib import ExitStack
 from datetime import date
 from decimal import Decimal
@@ -26,7 +27,7 @@ from hourbridge.operators.sizing import source_bytes
 from hourbridge.plans.ledger.posting import open_entry_ids
 from hourbridge.plans.mirrors.changes import near_differences
 from hourbridge.plans.sync.run import REPORT_SCHEMA, STATE_TABLES, SyncRun, input_tables
-from hourbridge.plans.sync.steps import Step, Workspace, merged_rows
+from hourbridge.plans.sync.steps import STEP_NAMES, STEPS, Step, Workspace, merged_rows
 from hourbridge.session import side_by_side, task_count
 from hourbridge.sources.storage import Folder, literal_table, output_folder, stage, staging_scope
 from hourbridge.sources.tables import KEYS, SCHEMAS, Tables
@@ -64,7 +65,8 @@ class WarehouseRun(SyncRun):
         if self._published.exists():
             return self
         with staging_scope(), ExitStack() as scans:
-            ranged = {name: table for name in MIRRORS if (table := self._before.ranged(name))}
+            merged = [name for name in MIRRORS if name in self._written_tables]
+            ranged = {name: table for name in merged if (table := self._before.ranged(name))}
             bucketed = {name: scans.enter_context(table.bucketed_rows()) for name, table in ranged.items()}
             work = self._work_out(self._before.replace(**bucketed), stop_after)
             with self._folder.publishing("state") as draft:
@@ -90,6 +92,12 @@ class WarehouseRun(SyncRun):
         store_ranged(self._before, name, None if changes is None else stage(changes), draft, **self._layout)
 
 
+def run_on(tables: Tables, folder: Folder, steps: Collection[str] = STEP_NAMES, **options: Any) -> SyncRun:
+    """A run that leaves plain tables plain, and tables in ranges in their ranges and buckets."""
+    in_ranges = any(tables.ranged(step.table) for step in STEPS if step.name in steps)
+    return (WarehouseRun if in_ranges else SyncRun)(tables, folder, steps=steps, **options)
+
+
 def store_ranged(
     tables: Tables, name: str, changes: DataFrame | None, folder: Folder, buckets: int | None, file_rows: int
 ) -> None:

@@ -1,6 +1,7 @@
 """The sync as jobs: whole, resumed, replayed, or one feed at a time.
 
-Each writes a run folder, described in `hourbridge.plans.sync.run`, to ``out_dir``.
+Each writes a run folder, described in `hourbridge.plans.sync.run`, to ``out_dir``. Tables that are kept in
+key ranges stay so: no bucketed mirror is shuffled for a merge, and only the ranges that change are written.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hourbridge.feeds.pages import run_dates
 from hourbridge.feeds.specs import FEEDS
 from hourbridge.functions.hours import HOURS_PER_POINT
+from hourbridge.plans.sync.in_warehouse import run_on
 from hourbridge.plans.sync.intake import Intake
 from hourbridge.plans.sync.run import SyncRun, SyncStopped, input_tables
 from hourbridge.session import side_by_side
@@ -40,7 +42,7 @@ def sync_all(
     tables that the sync changes if ``state_dir`` is, which is usually the last run's ``state``.
     """
     tables, folder = input_tables(Tables(spark, data_dir), feed_dir, state_dir), output_folder(spark, out_dir)
-    return SyncRun(tables, folder, run_date=run_date, hours_per_point=hours_per_point).execute().report
+    return run_on(tables, folder, run_date=run_date, hours_per_point=hours_per_point).execute().report
 
 
 def sync_announced_run(
@@ -58,7 +60,7 @@ def sync_announced_run(
     Prefer this wherever the fetch announces its listings: pages alone cannot show that a whole listing was lost.
     """
     tables, folder = input_tables(Tables(spark, data_dir), feed_dir, state_dir), output_folder(spark, out_dir)
-    return SyncRun(tables, folder, run_date=run_date, hours_per_point=hours_per_point, announced=True).execute().report
+    return run_on(tables, folder, run_date=run_date, hours_per_point=hours_per_point, announced=True).execute().report
 
 
 def sync_all_resume(
@@ -71,8 +73,8 @@ def sync_all_resume(
     """
     folder = output_folder(spark, out_dir)
     with suppress(SyncStopped):
-        SyncRun(Tables(spark, data_dir), folder).execute(stop_after)
-    return SyncRun(Tables(spark, data_dir), folder).execute().state.work_ledger
+        run_on(Tables(spark, data_dir), folder).execute(stop_after)
+    return run_on(Tables(spark, data_dir), folder).execute().state.work_ledger
 
 
 def replay(tables: Tables, folders: Mapping[date, Folder]) -> list[SyncRun]:
@@ -88,7 +90,7 @@ def replay(tables: Tables, folders: Mapping[date, Folder]) -> list[SyncRun]:
 
     applied = []
     for run_date, following in pairwise([*folders, None]):
-        run = SyncRun(tables, folders[run_date], run_date=run_date)
+        run = run_on(tables, folders[run_date], run_date=run_date)
         side_by_side(tables.spark, run.execute, partial(read_ahead, following))
         applied.append(run)
         tables = run.state
@@ -123,4 +125,4 @@ def sync_time_entries(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _sync_steps(spark: SparkSession, data_dir: str, out_dir: str | None, *steps: str) -> Tables:
-    return SyncRun(Tables(spark, data_dir), output_folder(spark, out_dir), steps=steps).execute().state
+    return run_on(Tables(spark, data_dir), output_folder(spark, out_dir), steps=steps).execute().state

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbridge.sources.storage import Folder, literal_table
+from hourbridge.sources.storage import Folder, literal_table, stage, staging_scope
 from hourbridge.sources.warehouse import RangedTable
 
 # The first column is the key. An id of 0 in any other column means "none".
@@ -36,6 +36,8 @@ RUN_LISTINGS = "listing_id bigint, run_date date, feed string"
 # first request, and auditors' verdicts on posted entries.
 OPTIONAL_SCHEMAS = {"run_listings": RUN_LISTINGS, "entry_reviews": "entry_id bigint, reviewed_on date, wrong boolean"}
 
+Join = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def _table(name: str) -> property:
     return property(lambda tables: tables[name])
@@ -77,13 +79,34 @@ class Tables:
         folder = Folder(self.spark, self.folder)
         return folder.has_table(name) or RangedTable.open(folder, name, SCHEMAS[name]) is not None
 
-    def store_next(self, name: str, out: Folder, whole: DataFrame, changed: DataFrame, removed: bool = False) -> None:
+    def join_in_place(self, name: str, others: DataFrame, join: Join, always_stage: bool = False) -> DataFrame:
+        """``join(table, others)`` on the table's key, by which the others are aggregated.
+
+        A bucketed table is not shuffled. Its buckets are known only while it has a catalog entry, so the
+        result is then staged at once, and ``join`` should return no more columns than are needed.
+        """
+        ranged = self.ranged(name)
+        if not (ranged and ranged.layout.buckets):
+            joined = join(self[name], others)
+            return stage(joined) if always_stage else joined
+        with ranged.bucketed_rows() as stored:
+            return stage(join(stored, ranged.aligned(others)))
+
+    def store_next(
+        self, name: str, out: Folder, whole: DataFrame, changed: DataFrame, removed: bool | Column = False
+    ) -> None:
         """Publish a table's next state in its present form: ``whole``, or only the ranges of the ``changed`` rows."""
         if ranged := self.ranged(name):
-            ranged.store_changed(changed.withColumn("_removed", F.lit(removed)), out, name)
+            with staging_scope():
+                ranged.store_changed(stage(changed.withColumn("_removed", F.lit(removed))), out, name)
         else:
             out.write(name, whole)
 
+    def store_marked(self, name: str, out: Folder, rows: DataFrame, changed: str) -> None:
+        """`store_next` for all ``rows`` of the next state, whose further columns tell which of them ``changed``."""
+        columns = self[name].columns
+        self.store_next(name, out, rows.select(*columns), rows.where(changed).select(*columns))
+
     def _opened(self, name: str) -> DataFrame | RangedTable:
         if name not in self._frames:
             folder = Folder(self.spark, self.folder)

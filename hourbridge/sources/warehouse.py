@@ -94,6 +94,11 @@ class RangedTable:
         """Only the partitions in whose ranges these keys lie."""
         return self._only(self._ranges_of(keys))
 
+    def apart_from(self, other: RangedTable) -> RangedTable:
+        """Only the partitions that another state does not share. Files never change, so shared ones are equal."""
+        shared = set(other.partitions.values())
+        return self._only({start for start, path in self.partitions.items() if path not in shared})
+
     def register(self, name: str, location: str) -> None:
         """Make the catalog's external table ``name`` show this state, creating it at ``location`` if need be.
 
