@@ -21,15 +21,19 @@ from hourbridge.functions.strict import to_id
 
 ARCHIVE_SCHEMA = """
     run_date date, feed string, listing_id bigint, page_offset bigint, fetch_id bigint, position int,
-    record_id bigint, record variant"""
+    record_id bigint, record variant, problem string, total_count bigint"""
+PAGE_FACTS = ("problem", "total_count")
 CUSTOM_FIELDS = "array<struct<custom_field: array<struct<`@id`: string, value: array<struct<`#text`: string>>>>>>"
 
 
 def archive_records(pages: DataFrame) -> DataFrame:
-    """One row in `ARCHIVE_SCHEMA` per record of each page's last readable fetch, valid or not."""
+    """One row in `ARCHIVE_SCHEMA` per record of each page's last readable fetch, valid or not.
+
+    An empty page or an unreadable fetch leaves a row without a position, so that a feed can still be audited.
+    """
     records = explode_records(counted_fetches(pages, [Pick("whole", each(record_as_json))]))
     whole = F.parse_json("record.whole").alias("record")
-    return records.where("position >= 0").select(*PAGE_KEY, "fetch_id", "position", typed(ID).alias("record_id"), whole)
+    return records.select(*PAGE_KEY, "fetch_id", "position", typed(ID).alias("record_id"), whole, *PAGE_FACTS)
 
 
 def field_text(field: str) -> Column:
@@ -52,11 +56,17 @@ def listed_fields(archive: DataFrame, fields: Mapping[str, Sequence[str]]) -> Da
         of_feed = F.create_map(*(part for name in dict.fromkeys(names) for part in (F.lit(name), field_text(name))))
         values = F.when(F.col("feed") == feed, of_feed).otherwise(values)
     origin = ["run_date", "feed", "fetch_id", "position", "record_id"]
-    return archive.where(F.col("feed").isin(list(fields))).select(*origin, F.explode(values).alias("field", "value"))
+    records = archive.where(F.col("feed").isin(list(fields)) & F.isnotnull("position"))
+    return records.select(*origin, F.explode(values).alias("field", "value"))
 
 
-def archived_records(archive: DataFrame, spec: FeedSpec) -> DataFrame:
-    """A feed's records typed and judged as by `hourbridge.feeds.records.read_records`, from the archive alone."""
-    texts = F.struct(*(field_text(field.path).alias(field.name) for field in (ID, *spec.fields))).alias("record")
-    raw = of_feeds(archive, spec).select(*PAGE_KEY, "fetch_id", "position", unpack_once(F.struct(texts)))
-    return validate(raw, spec)
+def archived_records(archive: DataFrame, *specs: FeedSpec) -> DataFrame:
+    """The rows that `hourbridge.feeds.records.read_records` gives for these feeds, from the archive alone."""
+    texts = (
+        F.when(F.col("feed") == spec.name, field_text(field.path)).alias(field.name)
+        for spec in specs
+        for field in spec.fields
+    )
+    record = F.when(F.isnotnull("position"), F.struct(field_text(ID.path).alias(ID.name), *texts)).alias("record")
+    origin = [*PAGE_KEY, "fetch_id", *PAGE_FACTS, "position"]
+    return validate(of_feeds(archive, *specs).select(*origin, unpack_once(F.struct(record))), *specs)

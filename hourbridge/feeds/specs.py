@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column
@@ -95,3 +95,14 @@ TIME_ENTRIES = FeedSpec(
 )
 
 FEEDS = (USERS, ISSUES, TIME_ENTRIES)
+
+
+def feeds_reading(field_paths: Mapping[str, str]) -> list[FeedSpec]:
+    """The `FEEDS`, with the named columns read from other fields, such as story_points from ``cf_15``."""
+    if unknown := field_paths.keys() - {name for spec in FEEDS for name in spec.values}:
+        raise ValueError(f"no feed has the column {', '.join(sorted(unknown))}")
+
+    def moved(column: Field) -> Field:
+        return replace(column, path=field_paths.get(column.name, column.path))
+
+    return [replace(spec, fields=tuple(map(moved, spec.fields))) for spec in FEEDS]

@@ -1,8 +1,12 @@
 """Keeping every record whole, and answering from that archive when someone needs a field that no scan reads.
 
-A run is parsed once and appears whole, as ``feed_records/run_date=<date>/fetches=<n>/feed=<feed>``. If more of
-it lands afterwards, it is archived again under its new number of fetches, and the highest number counts.
-Reading needs neither the pages nor a Python worker.
+A run is parsed once and appears whole, as ``feed_records/run_date=<date>/fetches=<n>``, with two tables::
+
+    holds=records/feed=<feed>       one row per record
+    holds=bare_pages/feed=<feed>    the empty pages and unreadable fetches, by which a sync audits the feed
+
+If more of a run lands afterwards, it is archived again under its new number of fetches, and the highest
+number counts. Reading needs neither the pages nor a Python worker.
 """
 
 from __future__ import annotations
@@ -35,7 +39,7 @@ ISSUE_DETAILS = {"subject": "subject", "status": "status.name", "parent": "paren
 
 
 def open_archive(data: Folder, folder: Folder) -> DataFrame:
-    """The folder's archive, after adding what it lacks if ``data`` has pages."""
+    """Both tables of the folder's archive as one, after adding what it lacks if ``data`` has pages."""
     spark, runs = data.spark, folder / ARCHIVE
 
     def archived_fetches(run: Folder) -> int:
@@ -43,8 +47,10 @@ def open_archive(data: Folder, folder: Folder) -> DataFrame:
 
     def add(pages: DataFrame, run_date: date, fetches: int) -> None:
         if fetches > archived_fetches(run := runs / f"run_date={run_date}"):
+            rows = archive_records(of_run(pages, run_date)).drop("run_date")
+            holds = F.expr("IF(position IS NULL, 'bare_pages', 'records')")
             with run.publishing(f"fetches={fetches}") as draft:
-                archive_records(of_run(pages, run_date)).drop("run_date").write.partitionBy("feed").parquet(draft.path)
+                rows.withColumn("holds", holds).write.partitionBy("holds", "feed").parquet(draft.path)
 
     if data.has_table("feed_pages"):
         pages = Tables(spark, data.path).feed_pages
@@ -53,7 +59,7 @@ def open_archive(data: Folder, folder: Folder) -> DataFrame:
     newest = [f"{runs.path}/{run}/fetches={most}" for run in runs.names() if (most := archived_fetches(runs / run))]
     if not newest:
         return spark.createDataFrame([], ARCHIVE_SCHEMA)
-    return spark.read.schema(ARCHIVE_SCHEMA).option("basePath", runs.path).parquet(*newest).drop("fetches")
+    return spark.read.schema(ARCHIVE_SCHEMA).option("basePath", runs.path).parquet(*newest).drop("fetches", "holds")
 
 
 def archive_feed_records(

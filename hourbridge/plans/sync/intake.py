@@ -38,10 +38,14 @@ class Intake:
         announced: DataFrame | None = None,
     ) -> Intake:
         """Parse the run's pages, unless the folder already holds their records."""
-        parsed = read_records(of_feeds(of_run(pages, run_date), *feeds), *feeds)
+        return cls.keep(read_records(of_feeds(of_run(pages, run_date), *feeds), *feeds), folder, announced)
+
+    @classmethod
+    def keep(cls, records: DataFrame, folder: Folder, announced: DataFrame | None = None) -> Intake:
+        """Store the run's typed records, unless the folder already holds them."""
         if not folder.has_table("records"):
-            folder.write("records", parsed)
-        return cls(folder.read("records", parsed.schema), folder, announced)
+            folder.write("records", records)
+        return cls(folder.read("records", records.schema), folder, announced)
 
     def check(self) -> None:
         """Write the quarantine and audit the feeds."""

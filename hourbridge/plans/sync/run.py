@@ -4,6 +4,7 @@ A step stores only the rows that it changes, and later steps see the input table
 rows. Each large table is thus written once, at the end. A run's folder holds::
 
     run.json              the run date and the options, fixed when the run first starts
+    archive.json          for a run from the archive, the columns that it reads from other fields
     input_bytes.json      the sizes of the input tables, to notice a restart on other ones
     records.parquet       the run's pages, parsed
     feeds.json            whether each feed is complete and has records
@@ -19,7 +20,7 @@ one stopped or failed. The input tables are only ever read.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from functools import partial
@@ -30,8 +31,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from hourbridge.feeds.archive import archived_records
 from hourbridge.feeds.pages import latest_run, of_run
-from hourbridge.feeds.specs import FeedSpec
+from hourbridge.feeds.specs import FeedSpec, feeds_reading
 from hourbridge.functions.hours import HOURS_PER_POINT
 from hourbridge.operators.sizing import source_bytes
 from hourbridge.plans.ledger.posting import highest_ledger_id
@@ -82,6 +84,7 @@ class SyncRun:
     """One attempt to apply a landed run, the newest unless ``run_date`` is given, to ``tables``.
 
     With ``announced``, a feed is incomplete while a listing that ``run_listings`` names for it has no page.
+    An ``archive`` of records stands in for the pages, and ``field_paths`` then maps columns to other fields of it.
     """
 
     def __init__(
@@ -93,6 +96,8 @@ class SyncRun:
         steps: Collection[str] = STEP_NAMES,
         hours_per_point: Decimal = HOURS_PER_POINT,
         announced: bool = False,
+        archive: DataFrame | None = None,
+        field_paths: Mapping[str, str] | None = None,
     ) -> None:
         self._spark = tables.spark
         self._before = tables
@@ -103,9 +108,13 @@ class SyncRun:
         self._written_tables = sorted({step.table for step in self._steps.values()})
         self._hours_per_point = hours_per_point
         self._announced = announced
+        self._archive = archive
+        self._archived_feeds = feeds_reading(field_paths or {})
         self._outcomes: dict[str, Outcome] = {}
         self._errors: dict[str, Exception] = {}
         self.run_date = self._pin_run(run_date)
+        if archive is not None:
+            self._pin("archive", field_paths=dict(field_paths or {}))
 
     @property
     def state(self) -> Tables:
@@ -126,6 +135,9 @@ class SyncRun:
 
     def _intake(self, feeds: Sequence[FeedSpec]) -> Intake:
         announced = of_run(self._before.run_listings, self.run_date) if self._announced else None
+        if self._archive is not None:
+            records = archived_records(of_run(self._archive, self.run_date), *self._archived_feeds)
+            return Intake.keep(records, self._folder, announced)
         return Intake.parse(self._before.feed_pages, self.run_date, feeds, self._folder, announced)
 
     def _last_ledger_id(self) -> int:
@@ -157,7 +169,9 @@ class SyncRun:
         """Fix the run's settings on its first start, so that pages landing later cannot change them."""
         if run_date is None and (stored := self._folder.load_note("run")):
             run_date = date.fromisoformat(stored["run_date"])
-        run_date = run_date or latest_run(self._before.feed_pages) or self._last_work_day()
+        if run_date is None:
+            landed = self._before.feed_pages if self._archive is None else self._archive
+            run_date = latest_run(landed) or self._last_work_day()
         self._pin("run", run_date=str(run_date), steps=list(self._steps), hours_per_point=str(self._hours_per_point))
         return run_date
 
