@@ -42,18 +42,35 @@ def compare_snapshot(stored: DataFrame, snapshot: DataFrame, key: str, defaults:
 
 def changed_cells(stored: DataFrame, snapshot: DataFrame, key: str) -> DataFrame:
     """One row per key and differing column, with column_name, old_value and new_value as text."""
-    types = dict(snapshot.dtypes)
+    cells = _cells(dict(snapshot.dtypes), _differences(snapshot, key))
+    pairs = _pair(stored, snapshot, key, "inner")
+    return pairs.select(F.col(f"old_{key}").alias(key), cells).where("column_name IS NOT NULL")
+
+
+def table_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """As `changed_cells` for two states of one table, with row_key and the row's ``change``: insert, update or delete.
+
+    Both are stored, so here a null differs from an empty text. A row that only one of them has lists
+    all its values that are not null, the key among them.
+    """
+    cells = _cells(dict(after.dtypes), {name: f"old_{name} IS DISTINCT FROM new_{name}" for name in after.columns})
+    change = f"CASE WHEN old_{key} IS NULL THEN 'insert' WHEN new_{key} IS NULL THEN 'delete' ELSE 'update' END"
+    row = F.coalesce(f"old_{key}", f"new_{key}").alias("row_key"), F.expr(change).alias("change")
+    return _pair(before, after, key, "full").select(*row, cells).where("column_name IS NOT NULL")
+
+
+def _cells(types: Mapping[str, str], differs: Mapping[str, str]) -> Column:
+    """A generator of column_name, old_value and new_value per compared column; nulls where it does not differ."""
 
     def text(side: str, name: str) -> Column:
         value = F.col(f"{side}_{name}")
         return (utc_text(value) if types[name] == "timestamp" else value.cast("string")).alias(f"{side}_value")
 
-    cells = [
+    cells = (
         F.when(F.expr(condition), F.struct(F.lit(name).alias("column_name"), text("old", name), text("new", name)))
-        for name, condition in _differences(snapshot, key).items()
-    ]
-    pairs = _pair(stored, snapshot, key, "inner")
-    return pairs.select(F.col(f"old_{key}").alias(key), F.inline(F.array(*cells))).where("column_name IS NOT NULL")
+        for name, condition in differs.items()
+    )
+    return F.inline(F.array(*cells))
 
 
 def _pair(stored: DataFrame, snapshot: DataFrame, key: str, how: str) -> DataFrame:
