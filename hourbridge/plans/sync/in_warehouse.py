@@ -28,7 +28,7 @@ from hourbridge.plans.ledger.posting import open_entry_ids
 from hourbridge.plans.mirrors.changes import near_differences
 from hourbridge.plans.sync.run import REPORT_SCHEMA, STATE_TABLES, SyncRun, input_tables
 from hourbridge.plans.sync.steps import STEP_NAMES, STEPS, Step, Workspace, merged_rows
-from hourbridge.session import side_by_side, task_count
+from hourbridge.session import release_finished_queries, side_by_side, task_count
 from hourbridge.sources.storage import Folder, literal_table, output_folder, stage, staging_scope
 from hourbridge.sources.tables import KEYS, SCHEMAS, Tables
 from hourbridge.sources.warehouse import Layout, RangedTable
@@ -144,6 +144,7 @@ def sync_warehouse(
         if run_date != last:
             run = WarehouseRun(tables, out / str(run_date), run_date=run_date, announced=True, **options).execute()
             tables, last, reports = run.state, run_date, reports.union(run.report.select(F.lit(run_date), "*"))
+            release_finished_queries(spark)
     if database and last:
         register_state(spark, f"{out.path}/{last}/state", database)
     return reports

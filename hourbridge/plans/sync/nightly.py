@@ -21,7 +21,7 @@ from hourbridge.functions.hours import HOURS_PER_POINT
 from hourbridge.plans.sync.in_warehouse import run_on
 from hourbridge.plans.sync.intake import Intake
 from hourbridge.plans.sync.run import SyncRun, SyncStopped, input_tables
-from hourbridge.session import side_by_side
+from hourbridge.session import release_finished_queries, side_by_side
 from hourbridge.sources.storage import Folder, output_folder
 from hourbridge.sources.tables import Tables
 
@@ -94,6 +94,7 @@ def replay(tables: Tables, folders: Mapping[date, Folder]) -> list[SyncRun]:
         side_by_side(tables.spark, run.execute, partial(read_ahead, following))
         applied.append(run)
         tables = run.state
+        release_finished_queries(tables.spark)
     return applied
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -43,6 +44,16 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def release_finished_queries(spark: SparkSession) -> None:
+    """Have Spark free the broadcasts and shuffle files of queries that nothing refers to any more.
+
+    Its cleaner learns of them only through a garbage collection, which it asks for every half hour. A job
+    that applies run after run would until then hold those of all its runs.
+    """
+    gc.collect()
+    spark._jvm.java.lang.System.gc()
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's tail does not idle the cluster.
 
