@@ -1,8 +1,11 @@
-"""The model that learns from auditors' verdicts."""
+"""Rankings of entries against auditors' verdicts."""
 
 from statistics import mean
 
+import numpy as np
+
 from hourbridge.plans.models.reviews import predict_review_verdicts
+from hourbridge.plans.models.suspects import score_suspect_entries
 from tests.builders import entry, read_table, write_tables
 from tests.support import keyed
 
@@ -32,3 +35,16 @@ def test_the_reason_is_what_auditors_objected_to_and_without_reviews_there_is_no
 
     assert keyed(taught.where("risk > 0.5 AND NOT posted"), "id", "review_rank", "reason") == {92: (1, "hours")}
     assert set(keyed(untaught, "id", "risk", "reason").values()) == {(0.5, None)}
+
+
+def test_departing_from_habits_goes_with_verdicts_that_the_score_never_saw(spark, samples, tmp_path):
+    tables = {name: read_table(samples / "sf0.1", name) for name in ("time_entries", "issues")}
+    verdicts = keyed(read_table(samples / "sf0.1", "entry_reviews"), "entry_id", "wrong")
+    # Only unposted entries are scored, so the reviewed ones are put back in the queue for the test.
+    queued = [row | {"posted": row["id"] not in verdicts} for row in tables["time_entries"]]
+
+    found = score_suspect_entries(spark, write_tables(tmp_path, **tables | {"time_entries": queued}))
+
+    scores = keyed(found, "id", "score")
+    wrong, sound = ([scores[key] for key in scores if verdicts[key] is verdict] for verdict in (True, False))
+    assert np.greater.outer(wrong, sound).mean() > 0.6
