@@ -25,6 +25,9 @@ RECOMMENDED_SETTINGS = {
     # A sync has a few hundred generated classes, which replays and streams use again and again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # These pools start a thread for every stage until they are full, which by default is at 1,024 each.
+    "spark.sql.shuffleExchange.maxThreadThreshold": "64",
+    "spark.sql.resultQueryStage.maxThreadThreshold": "64",
 }
 
 
