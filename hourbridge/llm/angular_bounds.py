@@ -94,6 +94,14 @@ class Vectors:
     def extent(self) -> Extent:
         return Extent(*(np.array([values.min(axis=0), values.max(axis=0)]) for values in (self.norms, self.angles)))
 
+    def first_copies(self, count: int) -> Vectors:
+        """The rows less those that have ``count`` copies, of the same label and vector, with smaller ids."""
+        # The hash only brings copies together; it is the components that are compared.
+        hashes = self.components @ np.random.default_rng(0).integers(2**62, size=self.components.shape[1])
+        order, places = np.lexsort((self.ids, self.labels, hashes)), np.arange(len(self))
+        opens = changes(self.labels[order], *self.components[order].T)
+        return self[order[places - np.maximum.accumulate(places * opens) < count]]
+
     def strips(self) -> Iterator[tuple[int, Vectors]]:
         """Small sets of rows at similar angles from one nearest direction, each with that direction."""
         nearest = self.angles.argmin(axis=1)
@@ -122,7 +130,8 @@ def best_in_windows(
     Anchor i has the windows from ``floors[i]`` to ``ceilings[i]``, ends included. Higher scores are better,
     then smaller ids. An anchor meets the other rows of its label, or else the rows of other labels.
     """
-    strips, found = list(rows.strips()), [np.empty((4, 0), np.int64)]
+    # Copies tie, so only the first of them can be among the best, and one of those may be the anchor itself.
+    strips, found = list(rows.first_copies(count + 1).strips()), [np.empty((4, 0), np.int64)]
     for first in range(0, len(anchors), ANCHORS_AT_ONCE):
         some = slice(first, first + ANCHORS_AT_ONCE)
         leaders = _Leaders(anchors[some], floors[some], ceilings[some], count)

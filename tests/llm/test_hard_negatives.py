@@ -65,16 +65,35 @@ def test_bounds_hold_for_parallel_opposite_zero_and_huge_vectors(width):
         assert (least <= true.min(axis=1)).all() and (true.max(axis=1) <= greatest).all()
 
 
-def test_most_pairs_of_clustered_vectors_are_never_scored(monkeypatch):
-    points, homes = clustered(1, 4_000, width=8, clusters=16)
-    vectors, scored, score = indexed(np.floor(256 * points), homes), [], angular_bounds.scores_between
-    anchors = vectors[::50]
+@pytest.fixture
+def scored(monkeypatch):
+    """How many pairs passed the bounds, strip by strip."""
+    counts, score = [], angular_bounds.scores_between
 
     def counting(anchors, rows, wanted, *limits):
-        scored.append(wanted.sum())
+        counts.append(wanted.sum())
         return score(anchors, rows, wanted, *limits)
 
     monkeypatch.setattr(angular_bounds, "scores_between", counting)
+    return counts
+
+
+def test_an_anchor_meets_only_the_first_of_many_copies(scored):
+    components = np.tile([[3, 4], [3, 4], [4, 3]], (10_000, 1))
+    vectors = indexed(components, np.arange(len(components)) % 2)[::-1]
+    anchors, any_score = vectors[-600:], np.full((600, 1), 100)
+
+    anchor_ids, _, ids, scores = best_in_windows(anchors, -any_score, any_score, vectors, 2, same_label=True)
+
+    assert [ids[anchor_ids == anchor].tolist() for anchor in (0, 4, 598, 5)] == [[4, 6], [0, 6], [0, 4], [11, 17]]
+    assert (scores == 25).all() and sum(scored) <= 6 * len(anchors)
+
+
+def test_most_pairs_of_clustered_vectors_are_never_scored(scored):
+    points, homes = clustered(1, 4_000, width=8, clusters=16)
+    vectors = indexed(np.floor(256 * points), homes)
+    anchors = vectors[::50]
+
     own = (anchors.norms[:, None] ** 2).astype(np.int64)
     found = best_in_windows(anchors, own // 2, own * 95 // 100, vectors, 3, same_label=False)
 
