@@ -84,8 +84,8 @@ class WarehouseRun(SyncRun):
         stored, records, mirror = work.tables[step.table], work.intake.records, self._before.ranged(step.table)
         if self._by_digest:
             stored, records = near_differences(stored, records, step.feed)
-        snapshot = newest_snapshot(records, step.feed)
-        return merged_rows(stored, mirror.aligned(snapshot) if mirror else snapshot, step.feed)
+        merged = merged_rows(stored, newest_snapshot(records, step.feed), step.feed)
+        return mirror.aligned(merged) if mirror else merged
 
     def _store(self, name: str, work: Workspace, draft: Folder) -> None:
         changes = work.net_changes(name)

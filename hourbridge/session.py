@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses, and concurrent submission of Spark actions."""
+"""The Spark session that the command line uses, settings for single queries, and concurrent Spark actions."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these; the jobs run on any session.
 RECOMMENDED_SETTINGS = {
@@ -47,6 +48,32 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same query, to be planned and run under these settings.
+
+    It moves to a copy of its session, so the caller's stays as it is for whatever runs beside it or afterwards.
+    """
+    spark = rows.sparkSession
+    if all(spark.conf.get(name) == value for name, value in settings.items()):
+        return rows
+    copy = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    return in_session(rows, copy)
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same query as a DataFrame of that session of the application."""
+    if rows.sparkSession is spark:
+        return rows
+    view = f"hourbridge_{uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def release_finished_queries(spark: SparkSession) -> None:
     """Have Spark free the broadcasts and shuffle files of queries that nothing refers to any more.
 

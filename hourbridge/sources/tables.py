@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourbridge.session import in_session
 from hourbridge.sources.storage import Folder, literal_table, stage, staging_scope
 from hourbridge.sources.warehouse import RangedTable
 
@@ -90,7 +91,7 @@ class Tables:
             joined = join(self[name], others)
             return stage(joined) if always_stage else joined
         with ranged.bucketed_rows() as stored:
-            return stage(join(stored, ranged.aligned(others)))
+            return in_session(stage(ranged.aligned(join(stored, others))), self.spark)
 
     def store_next(
         self, name: str, out: Folder, whole: DataFrame, changed: DataFrame, removed: bool | Column = False

@@ -27,12 +27,15 @@ from pyspark.sql import functions as F
 
 from hourbridge.functions.ranges import range_start
 from hourbridge.operators.keyed import with_changes
+from hourbridge.session import with_settings
 from hourbridge.sources.storage import Folder, literal_table
 
 PARTITION = "keys_from"
 SAMPLES_PER_RANGE = 32
 # A range that is written again is cut up once it holds this many times its intended rows.
 OVERFULL = 1.5
+# Where the second is set, adaptive execution prefers it to the first.
+SHUFFLE_WIDTHS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
 
 class Layout(NamedTuple):
@@ -85,10 +88,14 @@ class RangedTable:
             self.register(name, min(self.partitions.values()).rpartition("/")[0])
             yield self.spark.table(name).drop(PARTITION)
 
-    def aligned(self, rows: DataFrame) -> DataFrame:
-        """Rows aggregated by the key, dealt like the buckets. Spark would else shuffle whichever side has fewer."""
-        as_shuffled = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return rows if self.layout.buckets in (None, as_shuffled) else rows.repartition(self.layout.buckets, self.key)
+    def aligned(self, joined: DataFrame) -> DataFrame:
+        """A join with the `bucketed_rows`, planned with a shuffle partition for each bucket.
+
+        The shuffle that aggregates the other side by the key then also brings it to the buckets. With any
+        other number Spark would add a second shuffle, of whichever side has fewer partitions.
+        """
+        buckets, widths = self.layout.buckets, [name for name in SHUFFLE_WIDTHS if self.spark.conf.get(name)]
+        return with_settings(joined, dict.fromkeys(widths, str(buckets))) if buckets else joined
 
     def around(self, keys: DataFrame) -> RangedTable:
         """Only the partitions in whose ranges these keys lie."""

@@ -75,8 +75,9 @@ def test_only_the_feed_is_shuffled_to_meet_a_bucketed_mirror(spark, messy, range
     monkeypatch.setattr(tables_module, "stage", lambda rows: stage(noted(rows)))
     monkeypatch.setattr(WarehouseRun, "_compute", lambda *arguments: noted(compute(*arguments)))
 
-    with settings(spark, {"spark.sql.shuffle.partitions": str(BUCKETS)}):
-        assert_as_defined(jobs()[job](spark, ranged), messy, job)
+    with settings(spark, {"spark.sql.shuffle.partitions": str(BUCKETS + 1)}):
+        assert_as_defined(result := jobs()[job](spark, ranged), messy, job)
 
+    assert result.sparkSession is spark
     joins = [plan for plan in plans if "Join" in plan]
     assert joins and all("Bucketed: true" in plan and nodes(plan, "Exchange") == 1 for plan in joins)

@@ -170,5 +170,20 @@ def test_the_buckets_decide_a_join_whatever_the_number_of_shuffle_partitions(spa
     table = stored(Folder(spark, tmp_path), dict.fromkeys(range(20), "stored"), Layout(3, 100))
 
     with settings(spark, {"spark.sql.shuffle.partitions": partitions}), table.bucketed_rows() as rows:
-        joined = rows.join(table.aligned(spark.range(30).groupBy((F.col("id") + 5).alias("id")).count()), "id")
-        assert not re.search(r"Exchange\nInput .*text", plan_of(joined)) and len(joined.collect()) == 15
+        joined = table.aligned(rows.join(spark.range(30).groupBy((F.col("id") + 5).alias("id")).count(), "id"))
+        plan = plan_of(joined)
+        assert not re.search(r"Exchange\nInput .*text", plan) and len(joined.collect()) == 15
+        assert nodes(plan, "Exchange") == 1 and "partial_count" in plan and "Broadcast" not in plan
+        assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
+def test_the_buckets_also_overrule_an_adaptive_first_number_of_partitions(spark, tmp_path):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    own.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "50")
+    table = stored(Folder(own, tmp_path), dict.fromkeys(range(20), "stored"), Layout(4, 100))
+
+    with table.bucketed_rows() as rows:
+        joined = table.aligned(rows.join(own.range(30).groupBy((F.col("id") + 5).alias("id")).count(), "id"))
+        assert nodes(plan_of(joined), "Exchange") == 1 and len(joined.collect()) == 15
+    assert not own.sql("SHOW VIEWS IN global_temp LIKE 'hourbridge*'").collect()
