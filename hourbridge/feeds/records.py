@@ -16,6 +16,7 @@ from hourbridge.feeds.specs import ID, FeedSpec, Field
 from hourbridge.feeds.xml_reader import Pick
 from hourbridge.functions import unpack_once
 from hourbridge.functions.strict import matches
+from hourbridge.functions.text import fingerprint
 from hourbridge.operators.keyed import latest_per_key
 from hourbridge.sources.storage import Folder
 
@@ -80,6 +81,18 @@ def listed_ids(records: DataFrame, spec: FeedSpec) -> DataFrame:
     return of_feeds(records, spec).where("id IS NOT NULL").select("run_date", "id")
 
 
+def changed_ids(earlier: DataFrame, later: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The ids that only one of two runs lists, or whose last accepted records differ. Only digests are shuffled."""
+    version = F.when(F.col("verdict") == "accepted", F.struct(*FEED_ORDER, fingerprint(*spec.values).alias("digest")))
+    old, new = (
+        of_feeds(records, spec).where("id IS NOT NULL").select("id", F.lit(run).alias("run"), version.alias("version"))
+        for run, records in enumerate([earlier, later])
+    )
+    before, after = (F.max(F.when(F.col("run") == run, F.col("version")))["digest"] for run in (0, 1))
+    same = (F.min("run") < F.max("run")) & before.eqNullSafe(after)
+    return old.union(new).groupBy("id").agg(same.alias("same")).where("NOT same").select("id")
+
+
 def rejects(records: DataFrame) -> DataFrame:
     """Unreadable fetches, at position -1, and rejected records, each with the reason."""
     return records.where("problem IS NOT NULL OR verdict = 'rejected'").selectExpr(

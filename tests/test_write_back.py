@@ -1,6 +1,7 @@
 """Writing to an embedded database while others, made up here, write to it too."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
 from threading import Barrier
 
 import pytest
@@ -12,7 +13,8 @@ from hourbridge.sources import database as database_module
 from hourbridge.sources.database import Change, Database, Guard, embedded_database, open_database
 from hourbridge.sources.storage import literal_table
 from hourbridge.sources.tables import Tables
-from tests.builders import RUN, booking, employee, entry, issue, note, user, work_order, write_tables
+from tests.builders import RUN, booking, employee, entry, entry_xml, issue, note, pages, user, work_order, write_tables
+from tests.messy import RUNS
 from tests.row_by_row import model_of
 from tests.support import assert_same_rows, keyed
 from tests.test_sync import scenario, statuses
@@ -124,6 +126,75 @@ def test_two_syncs_that_commit_at_once_end_as_one_and_keep_a_remark(spark, tmp_p
             assert_same_rows(database.read(name), model.rows(name))
 
 
+@pytest.fixture
+def picked(monkeypatch):
+    """By table, the keys that each read by staged values brought out of the database."""
+    keys, read_matching = {}, Database.read_matching
+
+    def noting(database, table, *arguments):
+        rows = read_matching(database, table, *arguments)
+        keys.setdefault(table, []).append(sorted(keyed(rows, rows.columns[0])))
+        return rows
+
+    monkeypatch.setattr(Database, "read_matching", noting)
+    return keys
+
+
+def test_only_the_accounts_and_names_in_use_are_read(spark, tmp_path, picked):
+    data = write_tables(
+        tmp_path,
+        employees=[employee(key, f"{key}@example.org", f"name {key}") for key in range(1, 6)],
+        tracker_users=[user(10, "1@example.org"), user(12, employee_id=2), user(13, employee_id=3)],
+        issues=[issue(100)],
+        time_entries=[entry(1, user_id=10), entry(2, user_id=12), entry(3, user_id=13, posted=True, ledger_id=7)],
+    )
+
+    with open_database(Tables(spark, data), DATABASE_TABLES, None) as database:
+        WriteBack(database, ["links", "postings"]).run()
+        assert keyed(database.read("work_ledger"), "source_entry_id", "who") == {1: "name 1", 2: "name 2"}
+
+    assert (picked["tracker_users"], picked["employees"]) == ([[10, 12]], [[1, 2]])
+
+
+def test_a_sync_after_a_complete_one_reads_only_changed_and_pending_entries(spark, tmp_path, picked):
+    def night(run, keys, edited, rejected=None):
+        listed = {key: entry_xml(entry(key, comments="edited") if key in edited else entry(key)) for key in keys}
+        if rejected:
+            listed[rejected] = listed[rejected].replace("<hours>", "<hours>about ")
+        return pages("time_entries", list(listed.values()), run)
+
+    # Entry 30 stays pending, as its issue is unknown. On the second night 2 is edited, 3 vanishes, 4 loses
+    # its edit, the rejected 5 vanishes, 6 is rejected and 31 is new.
+    entries = [*(entry(key, posted=True, ledger_id=key) for key in range(1, 30)), entry(30)]
+    first, second = night(RUNS[0], range(1, 31), [4, 7], 5), night(RUNS[1], {*range(1, 32)} - {3, 5}, [2, 7], 6)
+    ledger = [booking(key, key) for key in range(1, 30)]
+    data = write_tables(tmp_path, time_entries=entries, work_ledger=ledger, feed_pages=first + second)
+    model = model_of(data)
+
+    with embedded_database(spark) as url:
+        for previous, run in pairwise(["never finished", *RUNS[:2]]):
+            options = {"url": url, "create_missing": True, "run_date": run, "previous_dir": f"{tmp_path}/{previous}"}
+            assert statuses(sync_all_in_database(spark, data, f"{tmp_path}/{run}", **options)) == model.run(run)
+        assert_same_rows(Database(spark, url).read("time_entries"), model.rows("time_entries"))
+
+    assert picked["time_entries"] == [[2, 3, 4, 5, 6, 30]]
+
+
+def test_syncs_that_build_on_each_other_match_the_row_by_row_sync(spark, messy, tmp_path, picked):
+    model, complete = model_of(messy), []
+
+    with embedded_database(spark) as url:
+        for previous, run in pairwise([None, *RUNS]):
+            options = {"url": url, "create_missing": True, "run_date": run, "previous_dir": f"{tmp_path}/{previous}"}
+            report = statuses(sync_all_in_database(spark, messy, f"{tmp_path}/{run}", **options))
+            assert report == model.run(run)
+            complete.append(report["tombstones"][0] == "ok")
+        for name in STATE_TABLES:
+            assert_same_rows(Database(spark, url).read(name), model.rows(name))
+
+    assert len(picked["time_entries"]) == sum(complete[:-1])
+
+
 def test_a_sync_reads_only_ledger_rows_of_open_entries_and_logs_of_stale_plans(spark, tmp_path, monkeypatch):
     data, select, sent = scenario(tmp_path), Database._select, {}
 
