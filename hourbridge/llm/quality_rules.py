@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Sequence
 from fractions import Fraction
 from functools import partial
+from math import inf, isnan
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ from hourbridge.llm.corpus import named, over_all_cores
 REPEAT_WINDOW = 8
 MAX_RULES = 1_000
 THRESHOLD_DENOMINATOR = 10**6
+COUNT_LIMIT = 2**31
 AROUND_WORDS = ".,;:!?\"'()"
 
 # The commonest function words of English, German, French and Spanish, one language to a line.
@@ -38,6 +40,7 @@ STOP_WORDS = frozenset(
 class Rule(NamedTuple):
     """A text passes if ``measure``, divided by ``per`` where that is given, is within the bounds, ends included.
 
+    An end is open if its bound is None, NaN, which is how pandas fills a blank cell, or infinite on its own side.
     A ratio of nothing to nothing passes. ``applies_to`` is an SQL condition on the document's columns, such
     as ``lang = 'de'``; rows on which it is false or null pass.
     """
@@ -175,12 +178,16 @@ def read_rules(table: DataFrame) -> list[Rule]:
 
 
 def _breaks(rule: Rule, counted: Column) -> Column:
-    def excess_over(threshold: float) -> Column:
-        bound = Fraction(threshold).limit_denominator(THRESHOLD_DENOMINATOR)
+    def excess_over(threshold: float | None, open_end: float) -> Column:
+        if threshold is None or isnan(threshold := float(threshold)) or threshold == open_end:
+            return F.lit(0)
+        # No count, and so no ratio, goes beyond the limit, and a finer bound near it could overflow the products.
+        threshold = min(max(threshold, -COUNT_LIMIT), COUNT_LIMIT)
+        finest = min(THRESHOLD_DENOMINATOR, int(COUNT_LIMIT / max(abs(threshold), 1)))
+        bound = Fraction(threshold).limit_denominator(finest)
         return counted[rule.measure] * bound.denominator - (counted[rule.per] if rule.per else 1) * bound.numerator
 
-    below = F.lit(False) if rule.at_least is None else excess_over(rule.at_least) < 0
-    above = F.lit(False) if rule.at_most is None else excess_over(rule.at_most) > 0
+    below, above = excess_over(rule.at_least, -inf) < 0, excess_over(rule.at_most, inf) > 0
     return F.expr(rule.applies_to or "true") & (below | above)
 
 

@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from decimal import Decimal
+from math import inf, nan
 
 import pytest
 
@@ -101,6 +103,20 @@ def test_rules_from_a_table_are_exact_at_their_bounds_and_may_apply_to_some_rows
         read_rules(table)
 
 
+def test_blank_infinite_huge_and_textual_bounds_as_threshold_files_hold_them(spark):
+    rules = [
+        Rule("blank", "n_words", at_least=nan, at_most=nan),
+        Rule("endless", "n_digits", "n_capitals", at_least=-inf, at_most=inf),
+        Rule("huge", "word_chars", "n_words", at_least=-1e300, at_most=1e300),
+        Rule("unreachable", "n_words", at_least=inf),
+        Rule("typed", "n_digits", "text_chars", at_least="0.2", at_most=Decimal("0.25")),
+    ]
+
+    failed = keyed(apply_rules(documents(spark, ["abc 1", "abc 12", None]), rules), "doc_id", "failed")
+
+    assert failed == {0: ["unreachable"], 1: ["unreachable", "typed"], 2: ["unreachable"]}
+
+
 def test_null_ids_repeated_rows_clashing_columns_and_an_empty_table(spark):
     docs = documents(spark, [sound(1), sound(1), sound(2), None], ids=[5, 5, None, None], clashing=True)
 
