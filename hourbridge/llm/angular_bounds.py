@@ -2,8 +2,9 @@
 
 If two vectors are at angles a and b from a reference direction, the angle between them is from |a - b| to
 a + b. The cosines of those ends, times both norms, bound their inner product. A row is scored only if its
-bounds overlap a window of the anchor, and a window's floor rises as it fills. The bounds are widened by more
-than any rounding, so the result is that of scoring everything.
+bounds overlap a window of the anchor. A window's floor rises as it fills, so an anchor meets the rows around
+its own nearest direction first. The bounds are widened by more than any rounding, so the result is that of
+scoring everything.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
 from functools import cached_property
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 
@@ -23,6 +24,8 @@ STRIP_ROWS = 512
 ANCHORS_AT_ONCE = 512
 # Above one overlapping pair in so many, a matrix product is cheaper than picking the pairs out.
 SPARSE_ONE_IN = 32
+# Of many scores within the windows, one in so many is offered first. That raises the floors above most of the rest.
+EARLY_ONE_IN = 6
 FITTING_ROUNDS = 5
 
 
@@ -102,9 +105,14 @@ class Vectors:
         opens = changes(self.labels[order], *self.components[order].T)
         return self[order[places - np.maximum.accumulate(places * opens) < count]]
 
+    @cached_property
+    def nearest(self) -> np.ndarray:
+        """Each row's nearest direction."""
+        return self.angles.argmin(axis=1)
+
     def strips(self) -> Iterator[tuple[int, Vectors]]:
         """Small sets of rows at similar angles from one nearest direction, each with that direction."""
-        nearest = self.angles.argmin(axis=1)
+        nearest = self.nearest
         order = np.lexsort((self.ids, self.angles.min(axis=1), nearest))
         for first, end in pairwise([*np.flatnonzero(changes(nearest[order])), len(order)]):
             for start in range(first, end, STRIP_ROWS):
@@ -132,11 +140,13 @@ def best_in_windows(
     """
     # Copies tie, so only the first of them can be among the best, and one of those may be the anchor itself.
     strips, found = list(rows.first_copies(count + 1).strips()), [np.empty((4, 0), np.int64)]
+    by_direction = np.argsort(anchors.nearest, kind="stable")
     for first in range(0, len(anchors), ANCHORS_AT_ONCE):
-        some = slice(first, first + ANCHORS_AT_ONCE)
-        leaders = _Leaders(anchors[some], floors[some], ceilings[some], count)
-        for direction, strip in strips:
-            leaders.meet(strip, direction, same_label)
+        some = by_direction[first : first + ANCHORS_AT_ONCE]
+        leaders, homes = _Leaders(anchors[some], floors[some], ceilings[some], count), anchors.nearest[some]
+        for at_home, (direction, strip) in product((True, False), strips):
+            if (visiting := (homes == direction) == at_home).any():
+                leaders.meet(visiting, strip, direction, same_label)
         found.append(leaders.result())
     return np.concatenate(found, axis=1)
 
@@ -150,9 +160,10 @@ class _Leaders:
         self._floor_ids = np.full(floors.shape, np.iinfo(np.int64).max)
         self._best = np.empty((3, 0), np.int64)
 
-    def meet(self, strip: Vectors, direction: int, same_label: bool) -> None:
+    def meet(self, visiting: np.ndarray, strip: Vectors, direction: int, same_label: bool) -> None:
+        """Let the ``visiting`` anchors score those rows of the strip whose bounds overlap one of their windows."""
         is_open = strip.extent.overlaps(self._anchors, self._floors, self._ceilings)
-        near = np.flatnonzero(is_open.any(axis=1))
+        near = np.flatnonzero(visiting & is_open.any(axis=1))
         if not len(near):
             return
         anchors, limits = self._anchors[near], np.iinfo(np.int64)
@@ -162,8 +173,10 @@ class _Leaders:
         wanted = (anchors.labels[:, None] == strip.labels) == same_label
         wanted &= (upper >= floor.astype(float)) & (lower <= ceiling.astype(float))
         anchor, row, scores = scores_between(anchors, strip, wanted, floor, ceiling)
-        others = anchors.ids[anchor] != strip.ids[row]
-        self._offer(near[anchor[others]], strip.ids[row[others]], scores[others])
+        others, early = np.flatnonzero(anchors.ids[anchor] != strip.ids[row]), slice(None, None, EARLY_ONE_IN)
+        many = len(others) > EARLY_ONE_IN * self._count * len(near)
+        for some in (others[early], np.delete(others, early)) if many else (others,):
+            self._offer(near[anchor[some]], strip.ids[row[some]], scores[some])
 
     def result(self) -> np.ndarray:
         windows, ids, scores = self._best
@@ -177,10 +190,11 @@ class _Leaders:
         if not len(offers):
             return
         windows = anchors[offers] * self._floors.shape[1] + numbers
-        pool = np.concatenate((self._best, [windows, ids[offers], scores[offers]]), axis=1)
+        contested = np.bincount(windows, minlength=self._floors.size)[self._best[0]] > 0
+        pool = np.concatenate((self._best[:, contested], [windows, ids[offers], scores[offers]]), axis=1)
         pool = pool[:, np.lexsort((pool[1], -pool[2], pool[0]))]
         places = np.arange(pool.shape[1]) - np.searchsorted(pool[0], pool[0])
-        self._best = pool[:, places < self._count]
+        self._best = np.concatenate((self._best[:, ~contested], pool[:, places < self._count]), axis=1)
         full, last_ids, last_scores = pool[:, places == self._count - 1]
         self._floors.flat[full], self._floor_ids.flat[full] = last_scores, last_ids
 

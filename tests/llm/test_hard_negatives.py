@@ -100,6 +100,18 @@ def test_most_pairs_of_clustered_vectors_are_never_scored(scored):
     assert found.shape[1] > len(anchors) and sum(scored) < 0.15 * len(anchors) * len(vectors)
 
 
+def test_an_open_window_fills_in_the_anchors_own_cluster_before_others_are_scored(scored):
+    points, homes = clustered(4, 4_000, width=32, clusters=16)
+    vectors = indexed(np.floor(256 * points), homes * 0)
+    anchors, any_score = vectors[::50], np.full((80, 1), 2**62)
+
+    anchor_ids, _, _, scores = best_in_windows(anchors, -any_score, any_score, vectors, 5, same_label=True)
+
+    true = np.where(anchors.ids[:, None] == vectors.ids, -inf, anchors.components @ vectors.components.T)
+    assert [scores[anchor_ids == key].tolist() for key in anchors.ids] == (-np.sort(-true)[:, :5]).tolist()
+    assert sum(scored) < 0.1 * len(anchors) * len(vectors)
+
+
 @pytest.mark.parametrize("options", [{}, {"positives": 2, "negatives": 7, "percent_band": (0, 110)}])
 def test_small_tiles_with_a_hot_label_and_many_copies_equal_brute_force(spark, monkeypatch, as_if_large, options):
     monkeypatch.setattr(hard_negatives, "TILE_ROW_BYTES", 20_000)
