@@ -58,7 +58,9 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
         return rows
     copy = spark.newSession()
     for name, value in {**spark.conf.getAll, **settings}.items() - copy.conf.getAll.items():
-        copy.conf.set(name, value)
+        # Settings of the whole application cannot be set again. Those without the prefix are the file systems'.
+        if copy.conf.isModifiable(name) or not name.startswith("spark."):
+            copy.conf.set(name, value)
     return in_session(rows, copy)
 
 
