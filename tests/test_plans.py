@@ -95,6 +95,15 @@ def test_a_side_is_broadcast_by_its_own_size_and_not_by_its_source(spark):
         assert "BroadcastHashJoin" in plan_of(skew_join(left, summary, "id", spread_by="id"))
 
 
+def test_exploded_rows_on_the_left_are_not_broadcast_either(spark):
+    exploded = stage(spark.range(3)).selectExpr("explode(sequence(id, 100000)) AS id")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        joined = skew_join(exploded, spark.range(50_000), "id", spread_by="id")
+
+        assert "Broadcast" not in plan_of(joined) and joined.count() == 3 * 50_000 - 3
+
+
 def test_logs_are_parsed_without_a_shuffle(spark, messy):
     assert nodes(plan_of(plan_change_history(spark, messy)), "Exchange") == 0
 
