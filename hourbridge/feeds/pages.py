@@ -13,6 +13,7 @@ from hourbridge.feeds.xml_reader import Pick, parse_page
 from hourbridge.functions import unpack_once
 from hourbridge.operators.keyed import latest_per_key
 from hourbridge.operators.sizing import broadcast_limit, use_all_cores
+from hourbridge.session import use_small_batches
 
 LISTING_KEY = ["run_date", "feed", "listing_id"]
 PAGE_KEY = [*LISTING_KEY, "page_offset"]
@@ -46,13 +47,17 @@ def of_feeds(rows: DataFrame, *specs: FeedSpec) -> DataFrame:
 
 def check_fetches(pages: DataFrame) -> DataFrame:
     """Each landed row with its total_count if the body is readable, and else with the problem."""
-    return use_all_cores(pages).select("*", unpack_once(parse_page([])))
+    return _parsed(pages, [])
 
 
 def parse_fetches(pages: DataFrame, picks: Sequence[Pick]) -> DataFrame:
     """Each landed row with problem, total_count and records, which hold the raw id and ``picks``."""
-    page = parse_page([Pick(ID.name, ID.read), *picks])
-    return use_all_cores(pages).select("*", unpack_once(page))
+    return _parsed(pages, [Pick(ID.name, ID.read), *picks])
+
+
+def _parsed(pages: DataFrame, picks: Sequence[Pick]) -> DataFrame:
+    use_small_batches(pages.sparkSession)
+    return use_all_cores(pages).select("*", unpack_once(parse_page(picks)))
 
 
 class RepeatedPages:

@@ -2,9 +2,14 @@
 
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from functools import partial
+
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from hourbridge.feeds.completeness import later_pages
-from hourbridge.feeds.pages import check_fetches
+from hourbridge.feeds.pages import check_fetches, parse_fetches
 from hourbridge.plans.ingest.history import entry_version_history
 from hourbridge.plans.ingest.quality import (
     feed_completeness,
@@ -211,3 +216,18 @@ def test_a_version_outlasts_an_absence_and_a_return_is_a_new_one(spark, tmp_path
         "version", "day(valid_from) AS first", "day(last_seen) AS last", "day(valid_to) AS next"
     )
     assert keyed(periods, "version", "first", "last", "next") == {1: (1, 3, 4), 2: (4, 4, 5), 3: (5, 5, None)}
+
+
+@pytest.mark.parametrize("read", [check_fetches, partial(parse_fetches, picks=[])], ids=["checked", "parsed"])
+def test_a_task_hands_its_pages_to_python_a_few_megabytes_at_a_time(spark, monkeypatch, read):
+    @F.arrow_udf("bigint")
+    def batch_bytes(bodies: pa.Array) -> pa.Array:
+        return pa.array([bodies.nbytes] * len(bodies))
+
+    monkeypatch.setattr("hourbridge.operators.sizing.SMALL_BYTES_PER_CORE", 1)
+    monkeypatch.setattr("hourbridge.feeds.pages.parse_page", lambda picks: F.struct(batch_bytes("body").alias("held")))
+    landed = spark.newSession().range(800, numPartitions=1).selectExpr("id", "lpad(id, 35000, ' ') AS body")
+
+    held = keyed(read(landed).drop("body"), "id", "held")
+
+    assert len(held) == 800 and max(held.values()) < 9 * 2**20
