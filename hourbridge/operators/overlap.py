@@ -23,6 +23,8 @@ from hourbridge.sources.storage import stage
 RARITY_BUCKETS = 16_384
 FIRST_STRETCH = 8
 STRETCH_GROWTH = 4
+# A window with more of one owner's rows than this is searched through queues.
+CROWD = 256
 MASK = "aggregate(items, 0L, (bits, item) -> bits | shiftleft(1L, hash(item) & 63))"
 
 
@@ -52,14 +54,52 @@ def similar_sets(rows: DataFrame, threshold: Fraction, *, within: int, min_size:
 def earliest_similar(rows: DataFrame, threshold: Fraction, *, within: int, min_size: int = 1) -> DataFrame:
     """For every row, the first by ``since`` and id among itself and its partners in `similar_sets`.
 
-    Returns id, earliest_id and similarity, null where a row names itself. The sets that have a rare item
-    stand in a queue by age, and each set tries the queues near it from the front, in ever longer stretches,
-    until nobody is left who is older than its best partner. However many partners a set has, it
-    therefore meets few more than stand before the first of them.
+    Returns id, earliest_id and similarity, null where a row names itself. A row is at home in one window
+    of ``at`` and a guest in the other that it reaches, so its home holds all its partners. Most windows have
+    few rows of an owner and are settled in one shuffle. Only crowded ones need the queues, which shuffle far more.
+    """
+    rows, cell = stage(rows), ["owner", "window"]
+    searched, comparable = f"size(items) >= {min_size}", "owner IS NOT NULL AND at IS NOT NULL AND size(items) > 0"
+    placed = rows.where(searched).selectExpr("*", f"explode_outer({_windows(within, within)}) AS window")
+    placed = placed.selectExpr("*", f"window <=> {_windows(within, 0)}[0] AS at_home")
+    crowds = stage(placed.groupBy(*cell).count().where(f"count > {CROWD}").select(*cell))
+    few, many = (
+        skew_join(placed.where(comparable), crowds, cell, how, spread_by="id") for how in ("left_anti", "left_semi")
+    )
+    found = _earliest_among_few(few, threshold, within)
+    if not (many := stage(many.unionByName(placed.where(f"NOT ({comparable})")))).isEmpty():
+        found = found.union(_earliest_in_crowds(many, threshold, within))
+    too_small = rows.where(f"({searched}) IS NOT TRUE").select("id")
+    return found.unionByName(too_small, allowMissingColumns=True).selectExpr(
+        "id", "ifnull(best.first.id, id) AS earliest_id", "IF(best.first.id != id, best.similarity, NULL) AS similarity"
+    )
+
+
+def _earliest_among_few(rows: DataFrame, threshold: Fraction, within: int) -> DataFrame:
+    """id and the ``best`` older partner, if any, of each row at home, from all the rows of its owner and window."""
+    shared, either = "size(array_intersect(a.items, b.items))", "size(array_union(a.items, b.items))"
+    partners = f"""filter(together, b ->
+        {_may_be_similar(threshold, "{side}.{name}")} AND abs(a.at - b.at) <= {within} AND b.first < a.first
+        AND {shared} * {threshold.denominator} >= {either} * {threshold.numerator})"""
+    best = f"array_min(transform({partners}, b -> struct(b.first AS first, {shared} / {either} AS similarity)))"
+    member = f"struct(struct(since, id) AS first, at, at_home, items, size(items) AS size, {MASK} AS mask)"
+    return (
+        rows.repartition("owner", "window")
+        .groupBy("owner", "window")
+        .agg(F.expr(f"collect_list({member}) AS together"))
+        .selectExpr(f"inline(transform(filter(together, a -> a.at_home), a -> (a.first.id, {best}))) AS (id, best)")
+    )
+
+
+def _earliest_in_crowds(rows: DataFrame, threshold: Fraction, within: int) -> DataFrame:
+    """id and the ``best`` among itself and its partners of each row at home.
+
+    The sets that have a rare item stand in a queue by age, and each set tries the queues near it from the front,
+    in ever longer stretches, until nobody is left who is older than its best partner. However many partners a
+    set has, it therefore meets few more than stand before the first of them.
     """
     members = _keyed(rows)
-    sets = members.where(F.size("items") >= min_size).groupBy("key", "owner", "at", "items")
-    sets = stage(sets.agg(F.min(F.struct("since", "id")).alias("first")))
+    sets = stage(members.groupBy("key", "owner", "at", "items").agg(F.min(F.struct("since", "id")).alias("first")))
     queues, visits = _queues(sets, threshold, within)
     best = sets.selectExpr("key AS key_a", "struct(first, 1D AS similarity) AS best")
     tried, reach = 0, FIRST_STRETCH
@@ -73,9 +113,8 @@ def earliest_similar(rows: DataFrame, threshold: Fraction, *, within: int, min_s
         offers = _verified(stage(older.distinct()), sets, threshold).selectExpr("key_a", "struct(first, similarity)")
         best = stage(best.union(offers).groupBy("key_a").agg(F.min("best").alias("best")))
         tried, reach = reach, reach * STRETCH_GROWTH
-    return skew_join(members.selectExpr("id", "key AS key_a"), best, "key_a", "left", spread_by="id").selectExpr(
-        "id", "ifnull(best.first.id, id) AS earliest_id", "IF(best.first.id != id, best.similarity, NULL) AS similarity"
-    )
+    at_home = members.where("at_home").selectExpr("id", "key AS key_a")
+    return skew_join(at_home, best, "key_a", "left", spread_by="id").select("id", "best")
 
 
 def _queues(sets: DataFrame, threshold: Fraction, within: int) -> tuple[DataFrame, DataFrame]:
@@ -124,15 +163,13 @@ def _rarest_first(rows: DataFrame) -> Column:
 
 def _candidates(sets: DataFrame, threshold: Fraction, within: int) -> DataFrame:
     """key_a, key_b and apart of the pairs of different sets that may be similar, each once."""
-    width = 2 * within + 1
 
     def by_rare_item(side: str, must_share: Fraction, reach: int) -> DataFrame:
         rare = f"slice(items, 1, {_rare_count(must_share)})"
-        windows = f"sequence(floor((at - {reach}) / {width}), floor((at + {reach}) / {width}))"
         described = (f"{name} AS {name}_{side}" for name in ("key", "at", "size", "mask"))
         return (
             sets.selectExpr("*", "size(items) AS size", f"{MASK} AS mask")
-            .selectExpr("*", f"explode({windows}) AS window")
+            .selectExpr("*", f"explode({_windows(within, reach)}) AS window")
             .selectExpr("owner", "window", f"explode({rare}) AS item", *described)
         )
 
@@ -147,17 +184,24 @@ def _candidates(sets: DataFrame, threshold: Fraction, within: int) -> DataFrame:
     )
 
 
+def _windows(within: int, reach: int) -> str:
+    """The windows that lie at most ``reach`` from ``at``. They are so wide that ``within`` reaches two at most."""
+    width = 2 * within + 1
+    return f"sequence(floor((at - {reach}) / {width}), floor((at + {reach}) / {width}))"
+
+
 def _rare_count(must_share: Fraction) -> str:
     """How many of a set's rarest items are sure to include a shared one."""
     may_differ = 1 - must_share
     return f"int(size * {may_differ.numerator} DIV {may_differ.denominator}) + 1"
 
 
-def _may_be_similar(threshold: Fraction) -> str:
+def _may_be_similar(threshold: Fraction, column: str = "{name}_{side}") -> str:
     """A bit in which two masks differ is an item that one set lacks, which rules most pairs out cheaply."""
     slack = (1 - threshold) / (1 + threshold)
-    unshared = "greatest(bit_count(mask_a ^ mask_b), abs(size_a - size_b))"
-    return f"{unshared} * {slack.denominator} <= (size_a + size_b) * {slack.numerator}"
+    mask_a, mask_b, size_a, size_b = (column.format(name=name, side=side) for name in ("mask", "size") for side in "ab")
+    unshared = f"greatest(bit_count({mask_a} ^ {mask_b}), abs({size_a} - {size_b}))"
+    return f"{unshared} * {slack.denominator} <= ({size_a} + {size_b}) * {slack.numerator}"
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -14,7 +14,7 @@ from hourbridge.operators.components import connected_components
 from hourbridge.operators.forest import climb
 from hourbridge.operators.joins import skew_join
 from hourbridge.operators.numbering import number_rows
-from hourbridge.operators.overlap import similar_sets
+from hourbridge.operators.overlap import earliest_similar, similar_sets
 from hourbridge.operators.quantiles import exact_quantiles
 from hourbridge.operators.spelling import near_spellings
 from hourbridge.sources.storage import literal_table, stage
@@ -230,3 +230,26 @@ def test_bloom_filter_never_denies_a_key_and_rarely_admits_a_stranger(spark):
     )
 
     assert 0 not in absent and absent[1] > 0.995 * 30_000
+
+
+def test_the_earliest_similar_row_is_found_across_crowded_and_quiet_windows(spark, dice, monkeypatch):
+    monkeypatch.setattr("hourbridge.operators.overlap.CROWD", 40)
+    days = [*range(-15, 22), *[0, 3, 6] * 10]
+    rows = [
+        (key, key % 2, dice.choice(days), dice.randrange(50), dice.sample("abcdef", dice.randint(2, 5)))
+        for key in range(200)
+    ]
+    rows += rows[:10]
+
+    def earliest(key, owner, at, since, items):
+        partners = [
+            (other_since, other_key, len({*items} & {*others}) / len({*items, *others}))
+            for other_key, other_owner, other_at, other_since, others in rows
+            if other_owner == owner and abs(at - other_at) <= 3 and min(len(items), len(others)) >= 3
+        ]
+        _, first, similarity = min((one for one in partners if one[2] >= 0.75), default=(since, key, None))
+        return {"id": key, "earliest_id": first, "similarity": None if first == key else similarity}
+
+    table = literal_table(spark, rows, "id bigint, owner bigint, at int, since int, items array<string>")
+
+    assert_same_rows(earliest_similar(table, Fraction(3, 4), within=3, min_size=3), [earliest(*row) for row in rows])

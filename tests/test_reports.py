@@ -80,6 +80,21 @@ def test_near_copies_share_three_quarters_of_their_words_an_account_and_three_da
     assert keyed(near_duplicate_groups(spark, data), "id", "earliest_id") == {1: 1, 2: 1, 3: 2, 4: 4, 5: 5}
 
 
+def test_accounts_with_few_entries_a_week_write_no_more_rows_than_they_have(spark, tmp_path, monkeypatch):
+    entries = [entry(key, comments="fix the login form", spent_on=WORK_DAY + timedelta(key)) for key in range(300)]
+    written, stage = [], overlap.stage
+
+    def counting(rows):
+        written.append((staged := stage(rows)).count())
+        return staged
+
+    monkeypatch.setattr(overlap, "stage", counting)
+    groups = near_duplicate_groups(spark, write_tables(tmp_path, time_entries=entries))
+
+    assert keyed(groups, "id", "earliest_id") == {key: max(key - 3, 0) for key in range(300)}
+    assert sum(written) <= len(entries)
+
+
 def test_numbered_comments_find_their_earliest_copy_in_few_comparisons(spark, tmp_path, monkeypatch):
     def numbered(key):
         text = f"worked all day on the support ticket {key}"
