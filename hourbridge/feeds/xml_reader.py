@@ -7,11 +7,11 @@ page pass for a good one or stop the run. Typing and validation stay in Spark ex
 
 from __future__ import annotations
 
-import json
 import re
 import sys
 from collections.abc import Callable, Iterable, Sequence
-from operator import methodcaller
+from json.encoder import encode_basestring as quoted
+from operator import attrgetter, methodcaller
 from typing import Any, NamedTuple
 from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 from xml.parsers import expat
@@ -34,6 +34,7 @@ NESTED_LEVELS = 64
 # Takes the records of a page and returns one value for each.
 Reader = Callable[[Iterable[Element]], list]
 _is_number = re.compile(r"[0-9]{1,18}").fullmatch
+_tail = attrgetter("tail")
 
 
 class Pick(NamedTuple):
@@ -109,17 +110,28 @@ class FieldPath(NamedTuple):
 
 def record_as_json(record: Element) -> str:
     """The record with all its elements and attributes, in the form that `hourbridge.feeds.archive` describes."""
-
-    def described(element: Element, text: str, depth: int) -> dict:
-        node = {f"@{name}": value for name, value in element.items()}
-        if text:
-            node["#text"] = text
-        for child in element if depth < NESTED_LEVELS else list(element.iter())[1:] if depth == NESTED_LEVELS else ():
-            node.setdefault(child.tag, []).append(described(child, "".join(child.itertext()), depth + 1))
-        return node
-
-    own_text = "".join(filter(None, (record.text, *(child.tail for child in record)))).strip()
-    return json.dumps({"#tag": record.tag} | described(record, own_text, 0), ensure_ascii=False)
+    own_text = "".join(filter(None, [record.text, *map(_tail, record)])).strip()
+    members = _json_members(record, own_text, 0)
+    return f'{{"#tag":{quoted(record.tag)}{members and ","}{members}}}'
+
+
+def _json_members(element: Element, text: str | None, depth: int) -> str:
+    """The inside of an element's JSON object. Writing it directly spares a dict and a list for every element."""
+    members = [f"{quoted('@' + name)}:{quoted(value)}" for name, value in element.items()]
+    if text:
+        members.append(f'"#text":{quoted(text)}')
+    if len(element) and depth <= NESTED_LEVELS:
+        by_tag = {}
+        for child in element if depth < NESTED_LEVELS else list(element.iter())[1:]:
+            if len(child):
+                inside = _json_members(child, "".join(child.itertext()), depth + 1)
+            elif child.keys():
+                inside = _json_members(child, child.text, depth + 1)
+            else:
+                inside = f'"#text":{quoted(child.text)}' if child.text else ""
+            by_tag.setdefault(child.tag, []).append(inside)
+        members += [f"{quoted(tag)}:[{{{'},{'.join(children)}}}]" for tag, children in by_tag.items()]
+    return ",".join(members)
 
 
 def field_outline(record: Element) -> tuple[str, str]:
