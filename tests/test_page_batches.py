@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourbridge.feeds.xml_reader import parse_page
+from hourbridge.plans.ingest.archive import archive_feed_records
 from hourbridge.plans.mirrors.changes import classify_changes
 from hourbridge.plans.sync.from_tracker import sync_from_tracker
 from hourbridge.plans.sync.states import compare_states
@@ -15,6 +16,7 @@ JOBS_AND_RUNS = [
     (sync_from_tracker, 1),
     (compare_states, 1),
     (classify_changes, 1),
+    (archive_feed_records, 1),
 ]
 
 
