@@ -10,6 +10,7 @@ from hourbridge.plans.ingest.history import entry_version_history
 from hourbridge.plans.mirrors.changes import classify_changes
 from hourbridge.plans.sync.from_tracker import sync_from_tracker
 from hourbridge.plans.sync.states import compare_states
+from hourbridge.streaming.sync import stream_sync_all
 from tests.builders import entry, entry_xml, pages, write_tables
 from tests.messy import RUNS
 
@@ -19,6 +20,7 @@ JOBS_AND_RUNS = [
     (classify_changes, 1),
     (archive_feed_records, 1),
     (entry_version_history, 2),
+    (stream_sync_all, 1),
 ]
 
 
