@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hourbridge.feeds.xml_reader import parse_page
 from hourbridge.plans.ingest.archive import archive_feed_records
-from hourbridge.plans.ingest.history import entry_version_history
+from hourbridge.plans.ingest.history import entry_version_history, snapshot_churn
 from hourbridge.plans.mirrors.changes import classify_changes
 from hourbridge.plans.sync.from_tracker import sync_from_tracker
 from hourbridge.plans.sync.states import compare_states
@@ -21,6 +21,7 @@ JOBS_AND_RUNS = [
     (archive_feed_records, 1),
     (entry_version_history, 2),
     (stream_sync_all, 1),
+    (snapshot_churn, 2),
 ]
 
 
